@@ -125,6 +125,7 @@ def _strongest_tree(information: np.ndarray) -> dict[int, int]:
 
 
 def _conditional_bits(counts: np.ndarray) -> np.ndarray:
+    """A record is judged by all the others: its own count is left out, or it would vouch for itself."""
     overall = counts.sum(axis=0) + 0.5
-    smoothed = counts + _PRIOR_ROWS * overall / overall.sum()
-    return -np.log2(smoothed / smoothed.sum(axis=1, keepdims=True))
+    alike = np.maximum(counts - 1, 0) + _PRIOR_ROWS * overall / overall.sum()
+    return -np.log2(alike / (np.maximum(counts.sum(axis=1, keepdims=True) - 1, 0) + _PRIOR_ROWS))

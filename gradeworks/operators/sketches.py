@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import record
 from gradeworks.functions.numbers import finite
+from gradeworks.functions.statistics import total
+from gradeworks.operators.stacking import stack
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -44,14 +46,12 @@ def approximate_distinct(frame: DataFrame, group: str, keys: Sequence[str]) -> D
     # Spark's hashes skip nulls, so each value is preceded by whether it is one.
     key = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
     sketches = frame.groupBy(group).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg(key, _HLL_REGISTER_BITS).alias("sketch")
+        F.count("*").alias("total_rows"), F.hll_sketch_agg(key, _HLL_REGISTER_BITS).alias("sketch")
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.rollup(group).agg(
-        (F.grouping(group) == 1).alias("is_total"),
-        F.sum("rows").alias("total_rows"),
-        F.least(estimate, F.sum("rows")).alias("distinct_keys"),
-    ).select("is_total", group, "total_rows", "distinct_keys")
+    overall = sketches.agg(total("total_rows").alias("total_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "total_rows").alias("distinct_keys")
+    both = stack([sketches.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
+    return both.select("is_total", group, "total_rows", estimate)
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -61,10 +61,13 @@ def validate_newest_saved(spark: SparkSession, reports: str) -> DataFrame:
     return validate_report(read_csv(spark, snapshot_path(reports, run_ts), report.SCHEMA), run_ts)
 
 
-def require_valid(results: DataFrame) -> None:
-    """Raise unless every check of :func:`validate_report` passed."""
-    if failed := [row.check_name for row in results.collect() if not row.passed and row.check_name != OVERALL]:
-        raise InvalidReportError(f"The newest report fails these checks: {', '.join(failed)}")
+def require_valid(results: DataFrame) -> dict[str, bool]:
+    """The results of :func:`validate_report` by check name. It raises unless all of them passed."""
+    passed = dict(results.select("check_name", "passed").collect())
+    if not passed[OVERALL]:
+        failed = ", ".join(name for name in CHECKS if not passed[name])
+        raise InvalidReportError(f"The newest report is missing or fails these checks: {failed}")
+    return passed
 
 
 def _check_aggregates() -> dict[str, Column]:

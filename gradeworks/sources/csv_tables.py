@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from gradeworks.errors import MissingInputError
 from gradeworks.storage import MARK_WHEN_COMPLETE, exists
 
-# Quotes are doubled. A fixed line separator keeps carriage returns inside values as they are.
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Quotes are doubled and nothing else escapes; by default a NUL before a quote would be swallowed.
+# A fixed line separator keeps carriage returns inside values as they are.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # A file whose values may hold line breaks is read by a single task, so files are kept moderate.
 _MAX_RECORDS_PER_FILE = 1_000_000
 

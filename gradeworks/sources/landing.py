@@ -17,7 +17,8 @@ from gradeworks.operators.ranking import latest_per_key
 from gradeworks.sources.archives import csv_members
 from gradeworks.sources.delimited import inspect_files, read_records
 from gradeworks.sources.folders import read_folder
-from gradeworks.sources.parquet import load_table
+from gradeworks.sources.parquet import load_table, table_path
+from gradeworks.storage import exists
 
 LEGACY = "legacy"
 MIRROR = "mirror"
@@ -42,6 +43,12 @@ class Landing:
     files: DataFrame
     archives: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Landing":
+        """Read the folder's landing tables if it has them, and else its plain files."""
+        has_tables = exists(spark, table_path(folder, "landing_files"))
+        return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder)
+
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Landing":
         """Read the Parquet tables ``landing_files`` and ``landing_archives`` of a data folder."""
