@@ -1,8 +1,10 @@
 """Small helpers for combining columns."""
 
+import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +29,28 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(fields))
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A lookup table as one literal; ``lit`` would build an expression for each of its elements."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def rows_of(records: Iterable[Column]) -> Column:
     """A generator that turns each struct into an output row."""
     return F.inline(F.array(*records))
 
 
-def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, which keeps Spark from inlining them into each filter."""
-    return frame.select("*", rows_of([record(**columns)]))
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column], per_step: int) -> DataFrame:
+    """Like ``withColumns``, for expressions that are long or slow.
+
+    They are computed ``per_step`` at a time in one-row generators. Spark then does not copy them into
+    later filters, and it generates a Java method per step. All in one method they could exceed 8,000
+    bytes, which the JVM only interprets, at a tenth of the speed.
+    """
+    for names in batched(columns, per_step):
+        results = {f"_new_{name}": columns[name] for name in names}
+        computed = frame.select("*", rows_of([record(**results)]))
+        frame = computed.withColumns(dict(zip(names, map(F.col, results)))).drop(*results)
+    return frame
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -57,7 +73,7 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def first_match(cases: Mapping[str, Column]) -> Column:
+def first_match(cases: Mapping[str | int, Column]) -> Column:
     """The label of the first condition that holds; null, or ``.otherwise(...)``, if none does."""
     (label, condition), *others = cases.items()
     return reduce(lambda chain, case: chain.when(case[1], case[0]), others, F.when(condition, label))

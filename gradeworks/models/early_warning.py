@@ -3,14 +3,16 @@
 import logging
 import math
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.functions.columns import holds, named, sum_of
+from gradeworks.functions.statistics import total, varies
 from gradeworks.models.training import SPLIT, TEST, TRAIN, UNLABELLED, data_split, within_ranges
 from gradeworks.operators.windows import running_total, with_ordered
 from gradeworks.plans.rules import valid_grades
@@ -38,19 +40,22 @@ class EarlyWarning:
     def fit(cls, train: DataFrame) -> "EarlyWarning":
         """Learn from rows with a label ``failed``.
 
-        The features take few values, so equal rows are counted first and the optimiser iterates over
-        those counts instead of the table.
+        The features take few values, so equal rows are counted first. Newton steps then need only a
+        handful of passes over those counts.
         """
         features = _features()
         counts = materialize(train.groupBy("failed", *named(features)).agg(F.count("*").alias("rows")))
-        outcomes = dict(counts.groupBy("failed").sum("rows").collect())
-        if len(outcomes) < 2:
-            return cls({_INTERCEPT: math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))})
-        learner = LogisticRegression(
-            labelCol="failed", weightCol="rows", regParam=_PRIOR_ROWS / sum(outcomes.values()), maxIter=50, tol=1e-4
+        n_rows, n_failed, *is_varied = counts.agg(
+            total("rows"), total(F.col("rows") * F.col("failed")), *map(varies, features)
+        ).first()
+        inputs = list(compress(features, is_varied))
+        if not inputs or n_failed in (0, n_rows):
+            return cls({_INTERCEPT: math.log((n_failed + 1) / (n_rows - n_failed + 1))})
+        learner = GeneralizedLinearRegression(
+            family="binomial", labelCol="failed", weightCol="rows", regParam=_PRIOR_ROWS / n_rows, tol=1e-3
         )
-        model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*features))))
-        return cls({_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))})
+        model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*inputs))))
+        return cls({_INTERCEPT: model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EarlyWarning":

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.models.training import SPLIT, TEST, TRAIN, UNLABELLED, data_split, level, level_count
-from gradeworks.storage import small_table
+from gradeworks.models.training import SPLIT, TEST, TRAIN, data_split, level_count, with_levels
+from gradeworks.operators.skew import spread_over_cores
+from gradeworks.plans.rules import valid_grades
+from gradeworks.storage import cached, small_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,17 +31,25 @@ def attribute_importance(gold: DataFrame, trees: int = 16, depth: int = 7, seed:
     ``test_rmse`` is the forest's error on held-out rows and ``baseline_rmse`` that of predicting their
     mean. The gap between the two says how much there is to explain at all.
     """
-    labelled = gold.withColumn(SPLIT, data_split()).filter(F.col(SPLIT) != UNLABELLED)
-    rows = labelled.select(SPLIT, F.col("g3").alias("label"), _feature_vector())
-    train = rows.filter(F.col(SPLIT) == TRAIN)
-    if train.isEmpty():
-        return small_table(gold.sparkSession, [], _SCHEMA)
-    forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, minInstancesPerNode=20, featureSubsetStrategy="0.5", subsamplingRate=0.5, seed=seed
-    ).fit(train)
-
-    errors = _held_out_errors(forest, rows.filter(F.col(SPLIT) == TEST))
+    labelled = with_levels(gold.filter(valid_grades("g3")), _INPUTS)
+    # One byte per input keeps the rows small while the learner passes over them several times.
+    compact = labelled.select(data_split().alias(SPLIT), F.col("g3").alias("label"), F.array(*_INPUTS).alias("levels"))
+    learner = RandomForestRegressor(
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=20,
+        featureSubsetStrategy="0.5",
+        subsamplingRate=0.5,
+        seed=seed,
+    )
+    with cached(spread_over_cores(compact)) as rows:
+        train, test = (rows.filter(F.col(SPLIT) == side).select("label", _feature_vector()) for side in (TRAIN, TEST))
+        if not train.count():
+            return small_table(gold.sparkSession, [], _SCHEMA)
+        forest = learner.fit(train)
+        errors = _held_out_errors(forest, test)
     logger.info("Errors on test rows: %s", errors)
+
     gains = forest.featureImportances.toArray()[: len(ATTRIBUTES)]
     shares = dict(zip(ATTRIBUTES, (gains / (gains.sum() or 1)).tolist()))
     ranked = enumerate(sorted(ATTRIBUTES, key=lambda name: (-shares[name], name)), start=1)
@@ -48,14 +58,14 @@ def attribute_importance(gold: DataFrame, trees: int = 16, depth: int = 7, seed:
 
 
 def _feature_vector() -> Column:
-    """The levels of all inputs, with the text ones declared as unordered categories."""
+    """The levels as a vector, with those of text columns declared as unordered categories."""
     slots = {"nominal": [], "numeric": []}
     for index, name in enumerate(_INPUTS):
         if name in pupils.CATEGORIES:
             slots["nominal"].append({"idx": index, "name": name, "num_vals": level_count(name)})
         else:
             slots["numeric"].append({"idx": index, "name": name})
-    vector = array_to_vector(F.array(*map(level, _INPUTS)).cast("array<double>"))
+    vector = array_to_vector(F.col("levels").cast("array<double>"))
     return vector.alias("features", metadata={"ml_attr": {"attrs": slots, "num_attrs": len(_INPUTS)}})
 
 

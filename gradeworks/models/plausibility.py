@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import computed_once
-from gradeworks.models.training import level, level_count
+from gradeworks.functions.columns import constant_array, sum_of, with_costly_columns
+from gradeworks.models.training import level_count, with_levels
 from gradeworks.plans.rules import check_rows
+from gradeworks.storage import materialize
 
 COLUMNS = ("subject", *(name for name in pupils.COLUMNS if name != "school"))
 # The share of the sound records that is flagged for review.
@@ -62,13 +63,11 @@ class DependencyTree:
             {COLUMNS[child]: _conditional_bits(tables[child]) for child in indices},
         )
 
-    def surprises(self) -> Column:
-        """Over a table of levels: the array of each column's surprise given its parent."""
-        lookups = (
-            f"array({', '.join(f'{value}D' for value in bits.flat)})[{self.parents[name]} * {bits.shape[1]} + {name}]"
-            for name, bits in self.bits.items()
-        )
-        return F.expr(f"array({', '.join(lookups)})")
+    def surprise(self, column: str) -> Column:
+        """Over a table of levels: the bits of surprise at the column's level, given its parent's."""
+        bits = self.bits[column]
+        cell = F.col(self.parents[column]) * bits.shape[1] + F.col(column)
+        return F.get(constant_array(bits.ravel().tolist(), "double"), cell)
 
 
 def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
@@ -78,18 +77,21 @@ def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) ->
     """
     checked = check_rows(gold)
     record = F.struct("row_id", "school", "subject").alias("record")
-    levels = checked.frame.filter(checked.passed).select(record, *(level(name).alias(name) for name in COLUMNS))
+    levels = with_levels(checked.frame.filter(checked.passed).select(record, *COLUMNS), COLUMNS)
     tree = DependencyTree.fit(levels)
 
-    oddest = F.array_position("surprises", F.array_max("surprises")).cast("int") - 1
-    scored = computed_once(levels, surprises=tree.surprises()).select(
-        "record.*",
-        F.expr(" + ".join(f"surprises[{index}]" for index in range(len(COLUMNS)))).alias("surprise_bits"),
-        F.lit(list(tree.parents))[oddest].alias("oddest_column"),
-        F.lit(list(tree.parents.values()))[oddest].alias("given_column"),
-    )
+    surprises = {f"{name}_bits": tree.surprise(name) for name in COLUMNS}
+    oddest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int") - 1
+    scores = {"surprise_bits": sum_of(map(F.col, surprises)), "oddest": oddest}
+    measured = with_costly_columns(with_costly_columns(levels, surprises, per_step=16), scores, per_step=1)
+    scored = materialize(measured.select("record.*", *scores))
     usual_limit = scored.agg(F.percentile_approx("surprise_bits", 1 - flagged_share)).first()[0]
-    return scored.withColumn("is_implausible", F.col("surprise_bits") > F.lit(usual_limit))
+    return scored.select(
+        *scored.drop("oddest").columns,
+        F.get(constant_array(COLUMNS, "string"), "oddest").alias("oddest_column"),
+        F.get(constant_array([tree.parents[name] for name in COLUMNS], "string"), "oddest").alias("given_column"),
+        (F.col("surprise_bits") > F.lit(usual_limit)).alias("is_implausible"),
+    )
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,12 @@
 """What the models share: the split into train and test rows, and numeric codes for answers."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import all_of, holds
+from gradeworks.functions.columns import all_of, first_match, holds, with_costly_columns
 from gradeworks.plans.rules import valid_grades
 
 SPLIT = "data_split"
@@ -34,10 +36,20 @@ def level_count(column: str) -> int:
     return high - low + 2
 
 
-def level(column: str) -> Column:
-    """The value's place among the column's valid values from 1; 0 for null, unseen text and numbers out of range."""
+def with_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column by its level: the value's place among the column's valid values, from 1.
+
+    Null, unseen text and numbers out of range get level 0.
+    """
+    return with_costly_columns(rows, {name: _level(name) for name in columns}, per_step=12)
+
+
+def _level(column: str) -> Column:
+    value = F.col(column)
     if column in pupils.CATEGORIES:
-        place = F.array_position(F.lit(list(pupils.CATEGORIES[column])), F.col(column))
+        places = enumerate(pupils.CATEGORIES[column], start=1)
+        place = first_match({place: value == answer for place, answer in places})
     else:
-        place = F.when(within_ranges(column), F.floor(column) - pupils.RANGES[column][0] + 1)
-    return F.coalesce(place, F.lit(0)).cast("tinyint")
+        low, high = pupils.RANGES[column]
+        place = F.when(value.between(low, high), F.floor(value) - (low - 1))
+    return place.otherwise(0).cast("tinyint")

@@ -101,7 +101,7 @@ def _side_sizes(rows: DataFrame) -> DataFrame:
 def _pair_twins(rows: DataFrame) -> DataFrame:
     """Pair the n-th left row with the n-th right row among those with the same answers."""
     profiled = rows.withColumn("profile", fingerprint(["group", "answers"]))
-    numbered = number_rows(profiled, ["profile", "is_right"], ["id"])
+    numbered = number_rows(profiled, ["profile", "is_right"], [], "id")
     couples = numbered.groupBy("profile", RANK).agg(
         F.collect_list(F.struct(*_ROW)).alias("couple"),
         F.when(F.count("*") == 2, F.max_by("id", "is_right")).alias("partner"),
@@ -126,7 +126,7 @@ def _sweep(rows: DataFrame, block_rows: int, distance: int) -> tuple[DataFrame,
     earlier blocks, which is just the order in which ties are broken.
     """
     block = F.floor((F.col(RANK) - 1) / block_rows).alias("block")
-    numbered = number_rows(rows, ["group", "is_right"], ["id"])
+    numbered = number_rows(rows, ["group", "is_right"], [], "id")
     rows = materialize(numbered.select(*_ROW, block, F.lit(None).cast("int").alias("nearest")))
     last_step = sum(row[1] for row in rows.groupBy("is_right").agg(F.max("block")).collect())
     found = []

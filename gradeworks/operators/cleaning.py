@@ -1,11 +1,19 @@
 """Deduplication, typing, stripping and range filters."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import ColumnOrName, all_of, as_column, present_columns, require_columns
+from gradeworks.functions.columns import (
+    ColumnOrName,
+    all_of,
+    as_column,
+    present_columns,
+    require_columns,
+    with_costly_columns,
+)
 from gradeworks.functions.numbers import parse_bigint, parse_double
 from gradeworks.functions.text import strip
 
@@ -15,17 +23,19 @@ COPIES = "copies"
 def distinct_rows(frame: DataFrame, position: Sequence[str]) -> DataFrame:
     """Of rows equal in all but ``position`` keep the first, and count them in ``copies``.
 
-    Copies collapse before the shuffle, so a row repeated a billion times costs no more than any other.
+    ``position`` is an id, or an integer id and a record number within it. Copies collapse before the
+    shuffle, so a row repeated a billion times costs no more than any other.
     """
     content = [name for name in frame.columns if name not in position]
-    copies = F.count("*").alias(COPIES)
-    if len(position) == 1:
-        firsts = frame.groupBy(*content).agg(F.min(position[0]).alias(position[0]), copies)
-    else:
-        # The least of several columns needs a sort; a leading hash settles nearly all its comparisons.
-        groups = frame.groupBy(F.xxhash64(*content), *content)
-        firsts = groups.agg(F.min(F.struct(*position)).alias("_first"), copies).select(*content, "_first.*", COPIES)
-    return firsts.select(*frame.columns, COPIES)
+    firsts = [F.min_by(name, _as_one_number(*position)).alias(name) for name in position]
+    return frame.groupBy(*content).agg(*firsts, F.count("*").alias(COPIES)).select(*frame.columns, COPIES)
+
+
+def _as_one_number(major: str, minor: str | None = None) -> Column:
+    """A position that hash aggregation can compare; a struct would make Spark sort the whole table."""
+    if minor is None:
+        return F.col(major)
+    return F.col(major).cast("decimal(19,0)") * F.lit(Decimal(10**19)) + F.col(minor)
 
 
 def coerce_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,13 +51,13 @@ def coerce_integer(frame: DataFrame, columns: Sequence[str], strict: bool = True
     require_columns(frame, columns)
 
     def convert(name: str) -> Column:
-        whole = parse_bigint(_text(name))
+        text = _text(name)
         if not strict:
-            return whole
-        refusal = F.raise_error(F.concat(F.lit(f"Column {name} holds a number that is no integer: "), _text(name)))
-        return F.coalesce(whole, F.when(parse_double(_text(name)).isNotNull(), refusal))
+            return parse_bigint(text)
+        refusal = F.raise_error(F.concat(F.lit(f"Column {name} holds a number that is no integer: "), text))
+        return F.coalesce(parse_bigint(text), F.when(parse_double(text).isNotNull(), refusal))
 
-    return frame.withColumns({name: convert(name) for name in columns})
+    return with_costly_columns(frame, {name: convert(name) for name in columns}, per_step=4)
 
 
 def junk_columns(frame: DataFrame, columns: Sequence[str]) -> Column:
@@ -58,7 +68,11 @@ def junk_columns(frame: DataFrame, columns: Sequence[str]) -> Column:
 
 def strip_strings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip surrounding white space. Case and nulls stay, and absent columns are skipped."""
-    return frame.withColumns({name: strip(name) for name in present_columns(frame, columns)})
+    columns = present_columns(frame, columns)
+    # Most rows hold only visible ASCII, and one test per row costs far less than stripping each value.
+    marked = frame.withColumn("_maybe_padded", F.concat_ws("", *columns).rlike("[^!-~]"))
+    stripped = {name: F.when(F.col("_maybe_padded"), strip(name)).otherwise(F.col(name)) for name in columns}
+    return marked.withColumns(stripped).drop("_maybe_padded")
 
 
 def in_range(values: Sequence[ColumnOrName], low: float, high: float | None = None, *, nulls_pass: bool) -> Column:

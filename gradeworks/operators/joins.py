@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gradeworks.functions.columns import all_of
+from gradeworks.functions.columns import all_of, sum_of
 from gradeworks.functions.statistics import total
 from gradeworks.operators.skew import GROUP_ROWS, KEY_HASH, heavy_groups, key_hash
 from gradeworks.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
 
 # A key's pairs grow with the square of its rows, so joins split keys far earlier than windows do.
 _JOIN_SHARE_OF_GROUP_LIMIT = 50
+_SLOT_BYTES = 8
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -20,10 +22,19 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     The second mark also keeps Spark from broadcasting the other side on a poor size estimate. Adaptive
     execution splits the skewed partitions of a sort-merge join.
     """
-    size = frame.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = frame.select(total(_bytes_of(F.struct("*"), frame.schema))).first()[0]
     return F.broadcast(frame) if size <= max_broadcast_bytes(frame.sparkSession) else frame.hint("merge")
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes up in a row: a slot, plus its content if that varies in length."""
+    if isinstance(kind, StructType):
+        return sum_of(_bytes_of(value[field.name], field.dataType) for field in kind) + _SLOT_BYTES
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return F.coalesce(F.octet_length(value.cast("string")).cast("bigint"), F.lit(0)) + _SLOT_BYTES
+    return F.lit(_SLOT_BYTES)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. The keys appear once in the result."""
     theirs = {key: f"_right_{key}" for key in keys}

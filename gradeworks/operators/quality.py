@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.errors import EmptyTableError
-from gradeworks.functions.columns import absent_columns, all_of, holds, named, record
+from gradeworks.functions.columns import absent_columns, all_of, holds, named, record, with_costly_columns
 from gradeworks.functions.keys import row_key
+from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.windows import with_first_and_count
+from gradeworks.storage import materialize
 
 PASS = "PASS"
 FAIL = "FAIL"
@@ -89,12 +91,18 @@ class CheckedRows:
         """The rows that break a rule, with all their columns and every rule's result."""
         return self.frame.filter(~self.passed)
 
-    def with_unique_key(self, name: str, columns: Sequence[str], position: Column, key: str) -> "CheckedRows":
-        """Add the hashed ``key`` of ``columns`` and a rule that only its first row by ``position`` meets."""
+    def with_unique_key(self, name: str, columns: Sequence[str], position: str, key: str) -> "CheckedRows":
+        """Add the hashed ``key`` of ``columns`` and a rule that only its first row by ``position`` meets.
+
+        The repeats are found once, from keys and positions alone. While they are few enough to
+        broadcast, the rows themselves are never shuffled.
+        """
         keyed = self.frame.withColumn(key, row_key(self.frame, columns))
-        marked = with_first_and_count(keyed, [key], position, "_first", "_count")
-        result = marked.withColumn(check_column(name), position.eqNullSafe(F.col("_first")))
-        return CheckedRows(result.drop("_first", "_count"), (*self.rule_names, name))
+        marked = with_first_and_count(keyed.select(key, position), [key], position, "_first", "_count")
+        repeats = materialize(marked.filter(F.col(position) != F.col("_first")).select(position).toDF("_repeat"))
+        joined = self.frame.join(broadcast_if_small(repeats), F.col(position) == F.col("_repeat"), "left")
+        results = {key: row_key(self.frame, columns), check_column(name): F.isnull("_repeat")}
+        return CheckedRows(joined.withColumns(results).drop("_repeat"), (*self.rule_names, name))
 
     def verdict(self, groups: Sequence[str | Column] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Per group ``total_rows``, ``failed_rows`` (each row once), ``failed_ratio`` and ``status``."""
@@ -167,19 +175,23 @@ def domain_counts(frame: DataFrame, valid: Mapping[str, Column], row_id: str) ->
     """Per column, how many values are null or NaN, valid and invalid, and the first row with an invalid one."""
     floating = _floating_columns(frame)
 
-    def counts(name: str, is_valid: Column) -> Column:
+    def verdict(name: str) -> Column:
         known = F.isnotnull(name) & ~F.isnan(name) if name.lower() in floating else F.isnotnull(name)
-        n_known, n_valid = F.count_if(known), F.count_if(known & is_valid)
+        return F.when(known, holds(valid[name]))
+
+    def counts(name: str) -> Column:
         return record(
             column_name=F.lit(name),
-            n_null=F.count("*") - n_known,
-            n_valid=n_valid,
-            n_invalid=n_known - n_valid,
-            first_invalid_row_id=F.min(F.when(known & ~is_valid, F.col(row_id))),
+            n_known=F.count(name),
+            n_valid=F.count_if(name),
+            first_invalid_row_id=F.min(F.when(~F.col(name), F.col(row_id))),
         )
 
-    entries = F.array(*(counts(name, is_valid) for name, is_valid in valid.items()))
-    return frame.agg(entries.alias("entries")).select(F.inline("entries"))
+    verdicts = with_costly_columns(frame, {name: verdict(name) for name in valid}, per_step=12)
+    totals = verdicts.agg(F.count("*").alias("n_rows"), F.array(*map(counts, valid)).alias("columns"))
+    return totals.select("n_rows", F.inline("columns")).selectExpr(
+        "column_name", "n_rows - n_known AS n_null", "n_valid", "n_known - n_valid AS n_invalid", "first_invalid_row_id"
+    )
 
 
 def _floating_columns(frame: DataFrame) -> set[str]:

@@ -1,4 +1,4 @@
-"""Sorting, numbering and top-k selection within groups."""
+"""Sorting, numbering and top-k selection within groups, none of which sends a whole group to one task."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import ColumnOrName
 from gradeworks.operators.joins import broadcast_if_small, join_null_safe
+from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import running_total, with_ordered
+from gradeworks.session import max_group_rows
 from gradeworks.storage import materialize
 
 RANK = "rk"
@@ -23,9 +25,23 @@ def descending(*columns: str) -> list[Column]:
     return [F.desc_nulls_last(name) for name in columns]
 
 
-def number_rows(frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``rk``, the row's position in its group from 1. ``order`` must leave no ties."""
-    return with_ordered(frame, groups, order, **{RANK: running_total(F.lit(1))})
+def number_rows(frame: DataFrame, groups: Sequence[str], scores: Sequence[str], row_id: str) -> DataFrame:
+    """Add ``rk``, the row's position in its group from 1, by descending scores and then lowest ``row_id``.
+
+    ``row_id`` is an integer that is unique within the group. Rows with equal scores and nearby ids form
+    a cell, whose size is thus bounded even in a huge tie. Counting the cells tells how many rows precede
+    each, and rows are then numbered within their cell alone.
+    """
+    id_range = F.call_function("div", F.col(row_id), F.lit(max_group_rows(frame.sparkSession)))
+    rows = frame.withColumns({"_id_range": id_range, "_weight": F.lit(1)})
+    cell = [*groups, *scores, "_id_range"]
+    sizes = materialize(_tie_sizes(rows, cell))
+    reached = with_ordered(sizes, groups, [*descending(*scores), "_id_range"], _reached=running_total("_tied"))
+    # The rows before a cell enter it as one extra row without an id, which saves a join.
+    earlier = reached.select(*cell, (F.col("_reached") - F.col("_tied")).alias("_weight"))
+    so_far = Window.partitionBy(*cell).orderBy(F.asc_nulls_first(row_id)).rowsBetween(Window.unboundedPreceding, 0)
+    numbered = stack([rows, earlier]).select(*frame.columns, F.sum("_weight").over(so_far).alias(RANK))
+    return numbered.dropna(subset=row_id)
 
 
 def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -35,17 +51,16 @@ def top_k(frame: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]
     ``k``. Beyond that limit the rows are numbered slice by slice instead.
     """
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return number_rows(frame, groups, order).filter(F.col(RANK) <= k)
+        return with_ordered(frame, groups, order, **{RANK: running_total(F.lit(1))}).filter(F.col(RANK) <= k)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn(RANK, position).filter(F.col(RANK) <= k).withColumn(RANK, F.col(RANK).cast("bigint"))
 
 
 def rank_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """Add ``rk``: one plus the number of the group's rows with strictly higher scores."""
-    levels = with_ordered(
-        _score_levels(frame, groups, scores), groups, descending(*scores), _reached=running_total("_tied")
-    )
-    return join_null_safe(frame, _ranks(levels, groups, scores), [*groups, *scores])
+    level = [*groups, *scores]
+    reached = with_ordered(_tie_sizes(frame, level), groups, descending(*scores), _reached=running_total("_tied"))
+    return join_null_safe(frame, reached.select(*level, _shared_rank()), level)
 
 
 def top_k_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[str], k: int) -> DataFrame:
@@ -53,11 +68,12 @@ def top_k_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[st
 
     Distinct score levels are ranked rather than rows, so a huge tie never meets in one task.
     """
+    level = [*groups, *scores]
+    best_levels = top_k(_tie_sizes(frame, level), groups, descending(*scores), k)
     best_first = Window.partitionBy(*groups).orderBy(*descending(*scores))
-    levels = top_k(_score_levels(frame, groups, scores), groups, descending(*scores), k)
-    ranks = _ranks(levels.withColumn("_reached", F.sum("_tied").over(best_first)), groups, scores)
-    honoured = materialize(ranks.filter(F.col(RANK) <= k))
-    return join_null_safe(frame, broadcast_if_small(honoured), [*groups, *scores])
+    reached = best_levels.withColumn("_reached", F.sum("_tied").over(best_first))
+    honoured = materialize(reached.select(*level, _shared_rank()).filter(F.col(RANK) <= k))
+    return join_null_safe(frame, broadcast_if_small(honoured), level)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,9 +83,9 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return frame.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(*frame.columns)
 
 
-def _score_levels(frame: DataFrame, groups: Sequence[str], scores: Sequence[str]) -> DataFrame:
-    return frame.groupBy(*groups, *scores).agg(F.count("*").alias("_tied"))
+def _tie_sizes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return frame.groupBy(*columns).agg(F.count("*").alias("_tied"))
 
 
-def _ranks(levels: DataFrame, groups: Sequence[str], scores: Sequence[str]) -> DataFrame:
-    return levels.select(*groups, *scores, (F.col("_reached") - F.col("_tied") + 1).alias(RANK))
+def _shared_rank() -> Column:
+    return (F.col("_reached") - F.col("_tied") + 1).alias(RANK)

@@ -36,7 +36,7 @@ def heavy_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
     """Hash and estimated size of the groups above ``max_rows``, ready to be joined; None if there are none."""
     rate = min(1.0, _PROBE_ROWS_AT_LIMIT / max_rows)
     sizes = (
-        frame.sample(rate, seed=0)
+        frame.filter(F.rand(seed=0) < rate)
         .groupBy(key_hash(keys).alias(KEY_HASH))
         .agg(F.ceil(F.count("*") / rate).alias(GROUP_ROWS))
         .filter(F.col(GROUP_ROWS) > max_rows)
@@ -58,6 +58,15 @@ def split_heavy(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
     return frame.join(heavy, listed, "left_anti"), frame.join(heavy, listed, "left_semi")
 
 
+def spread_over_cores(frame: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than cores to all of them, ahead of work that is slow per row.
+
+    A large table has enough splits and is left as it is.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+
+
 def map_light_groups(
     frame: DataFrame,
     keys: Sequence[str],

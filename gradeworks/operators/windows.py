@@ -82,6 +82,8 @@ def with_ordered(
 
     ``order`` must leave no ties within a group. Without ``groups`` the table is one group.
     """
+    if not groups:
+        return _by_slices(frame, groups, order, functions)
     light, heavy = split_heavy(frame, groups)
     window = Window.partitionBy(*groups).orderBy(*order)
     result = light.withColumns({name: f.combine(f.within(window), F.lit(None)) for name, f in functions.items()})

@@ -4,20 +4,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.functions import features
-from gradeworks.functions.columns import any_of, computed_once, first_match, named, require_columns
+from gradeworks.functions.columns import any_of, first_match, named, require_columns
 from gradeworks.functions.keys import fingerprint
-from gradeworks.functions.numbers import parse_bigint, parse_double
+from gradeworks.functions.numbers import parse_double
 from gradeworks.functions.statistics import total
-from gradeworks.operators.cleaning import COPIES, distinct_rows, in_range, strip_strings
+from gradeworks.operators.cleaning import COPIES, coerce_integer, distinct_rows, in_range, strip_strings
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import cached, join
+from gradeworks.storage import join
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +34,9 @@ AGE_LABELS = ("15-16", "17-18", "19-22")
 # The rating of workday or weekend drinking from which it counts as heavy.
 HEAVY_DRINKING = 3
 
+# Judged rows keep each measure as it was stored, and hold its integer value under this name.
+_AS_INTEGER = {name: f"_integer_{name}" for name in pupils.MEASURES}
+
 
 @dataclass(frozen=True)
 class CleaningResult:
@@ -45,14 +48,18 @@ class CleaningResult:
 
 
 def clean_table(unified: DataFrame, output: str, position: Sequence[str] = ("row_id",)) -> CleaningResult:
-    """Write the CSV table ``clean`` and the Parquet table ``set_aside``, and log what each step removed."""
-    with cached(judge_distinct(unified, position)) as judged:
-        clean = write_csv(surviving_rows(judged), join(output, "clean"))
-        fractional = judged.filter(F.col(OUTCOME) == NON_INTEGER).select(*unified.columns)
-        set_aside = write_parquet(fractional, join(output, "set_aside"))
-        counts = audit(judged).first().asDict()
-    logger.info("Cleaning counts: %s", counts)
-    return CleaningResult(clean, set_aside, counts)
+    """Write the CSV table ``clean`` and the Parquet table ``set_aside``, and log what each step removed.
+
+    The table is shuffled once: the counts are taken while the clean rows are written, and the few rows
+    to set aside are picked out before they are deduplicated.
+    """
+    steps = Observation()
+    judged = judge_distinct(unified, position).observe(steps, *_counts_per_step())
+    clean = write_csv(surviving_rows(judged), join(output, "clean"))
+    fractional = _judge(unified).filter(F.col(OUTCOME) == NON_INTEGER).select(*unified.columns)
+    set_aside = write_parquet(distinct_rows(fractional, position).drop(COPIES), join(output, "set_aside"))
+    logger.info("Cleaning counts: %s", steps.get)
+    return CleaningResult(clean, set_aside, steps.get)
 
 
 def cleaned(unified: DataFrame) -> DataFrame:
@@ -71,29 +78,29 @@ def judge_distinct(unified: DataFrame, position: Sequence[str] = ("row_id",)) ->
 
 def surviving_rows(judged: DataFrame) -> DataFrame:
     """The judged rows that are kept, typed and stripped, with the derived features."""
-    kinds = dict(judged.dtypes)
-    typed = {name: F.col(_whole(name)) for name in pupils.MEASURES}
-    typed |= {name: parse_bigint(name) for name in pupils.CODES if kinds.get(name) == "string"}
-    kept = judged.filter(F.col(OUTCOME) == KEPT).withColumns(typed).drop(COPIES, OUTCOME, *map(_whole, pupils.MEASURES))
-    return strip_strings(kept, pupils.TEXT_COLUMNS).select("*", *derived_features().values())
-
-
-def derived_features() -> dict[str, Column]:
-    """The five features of a typed row, each aliased to its key."""
-    return {
-        "g_avg": features.row_mean(pupils.GRADES).alias("g_avg"),
-        "passed": features.threshold_flag("g3", pupils.PASS_MARK).alias("passed"),
-        "study_load": features.ordered_category("studytime", "study_load"),
-        "alc_heavy": features.any_threshold_flag(["dalc", "walc"], HEAVY_DRINKING).alias("alc_heavy"),
-        "age_bin": features.bucketize("age", AGE_EDGES, AGE_LABELS).alias("age_bin"),
-    }
+    kept = judged.filter(F.col(OUTCOME) == KEPT)
+    typed = kept.withColumns({name: F.col(integer) for name, integer in _AS_INTEGER.items()})
+    typed = typed.drop(COPIES, OUTCOME, *_AS_INTEGER.values())
+    if text_codes := [name for name, kind in typed.dtypes if name in pupils.CODES and kind == "string"]:
+        typed = coerce_integer(typed, text_codes, strict=False)
+    return with_features(strip_strings(typed, pupils.TEXT_COLUMNS))
+
+
+def with_features(typed: DataFrame) -> DataFrame:
+    """Add the mean grade, whether the pupil passed, study load, heavy drinking and the age band."""
+    return typed.select(
+        "*",
+        features.row_mean(pupils.GRADES).alias("g_avg"),
+        features.threshold_flag("g3", pupils.PASS_MARK).alias("passed"),
+        features.ordered_category("studytime", "study_load"),
+        features.any_threshold_flag(["dalc", "walc"], HEAVY_DRINKING).alias("alc_heavy"),
+        features.bucketize("age", AGE_EDGES, AGE_LABELS).alias("age_bin"),
+    )
 
 
 def audit(judged: DataFrame) -> DataFrame:
     """One row with ``input_rows`` and a count per outcome; the counts add up to the input."""
-    counts = {"input": total(COPIES), DUPLICATE: total(F.col(COPIES) - 1)}
-    counts |= {outcome: F.count_if(F.col(OUTCOME) == outcome) for outcome in (*REJECT_REASONS, KEPT)}
-    return judged.agg(*(count.alias(f"{name}_rows") for name, count in counts.items()))
+    return judged.agg(*_counts_per_step())
 
 
 def rejected_rows(unified: DataFrame) -> DataFrame:
@@ -110,19 +117,23 @@ def rejected_rows(unified: DataFrame) -> DataFrame:
     return judged.select("row_id", *named(verdict), *shown).filter(F.col("reject_reason") != KEPT)
 
 
-def _whole(measure: str) -> str:
-    return f"_whole_{measure}"
+def _counts_per_step() -> list[Column]:
+    counts = {"input": total(COPIES), DUPLICATE: total(F.col(COPIES) - 1)}
+    counts |= {outcome: F.count_if(F.col(OUTCOME) == outcome) for outcome in (*REJECT_REASONS, KEPT)}
+    return [count.alias(f"{name}_rows") for name, count in counts.items()]
 
 
 def _judge(rows: DataFrame) -> DataFrame:
     """Add each measure as an integer and the row's outcome. Null grades and absences pass; a null age does not."""
     text = {name: F.col(name).cast("string") for name in pupils.MEASURES}
-    parsed = computed_once(rows, **{_whole(name): parse_bigint(value) for name, value in text.items()})
-    faults = (
-        any_of(F.isnull(_whole(name)) & parse_double(value).isNotNull() for name, value in text.items()),
-        ~in_range([_whole(grade) for grade in pupils.GRADES], *pupils.GRADE_RANGE, nulls_pass=True),
-        F.isnull(_whole("age")),
-        ~in_range([_whole("age")], *pupils.AGE_RANGE, nulls_pass=False),
-        ~in_range([_whole("absences")], 0, nulls_pass=True),
-    )
-    return parsed.withColumn(OUTCOME, first_match(dict(zip(REJECT_REASONS, faults, strict=True))).otherwise(KEPT))
+    integer = {name: F.col(_AS_INTEGER[name]) for name in pupils.MEASURES}
+    copied = rows.withColumns({_AS_INTEGER[name]: value for name, value in text.items()})
+    parsed = coerce_integer(copied, list(_AS_INTEGER.values()), strict=False)
+    faults = {
+        NON_INTEGER: any_of(integer[name].isNull() & parse_double(text[name]).isNotNull() for name in pupils.MEASURES),
+        "bad_grade": ~in_range([integer[grade] for grade in pupils.GRADES], *pupils.GRADE_RANGE, nulls_pass=True),
+        "null_age": integer["age"].isNull(),
+        "bad_age": ~in_range([integer["age"]], *pupils.AGE_RANGE, nulls_pass=False),
+        "bad_absences": ~in_range([integer["absences"]], 0, nulls_pass=True),
+    }
+    return parsed.withColumn(OUTCOME, first_match(faults).otherwise(KEPT))

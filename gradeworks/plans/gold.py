@@ -20,6 +20,7 @@ from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.delimited import OK, inspect_files
 from gradeworks.sources.landing import (
     ARCHIVE,
+    FILE_KEY,
     LEGACY,
     LOCAL,
     SUBJECT_KEYWORDS,
@@ -38,6 +39,7 @@ logger = logging.getLogger(__name__)
 
 _BY_SIZE = "largest"
 _FILE_COLUMNS = ("delivery_id", "file_path", "subject")
+_FACTS = (*FILE_KEY, "file_path", "size_bytes", "corrupt", "status")
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def decide_deliveries(landing: Landing) -> DataFrame:
     A delivery with an archive draws on its members and its local files, a member hiding a local file
     of the same path. A delivery without an archive, or without any such CSV file, uses the legacy files.
     """
-    facts = materialize(inspect_files(_possible_files(landing)).drop("file_bytes", "text", "header", "encoding"))
+    facts = materialize(inspect_files(_possible_files(landing)).select(*_FACTS))
     is_legacy = F.col("origin") == LEGACY
     in_folder = facts.filter(~is_legacy & F.isnotnull("file_id")).withColumn("is_member", F.col("origin") == ARCHIVE)
     candidates = latest_per_key(in_folder, ["delivery_id", "file_path"], ["is_member", "file_id"])

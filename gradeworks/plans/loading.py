@@ -11,7 +11,7 @@ from gradeworks.functions.columns import any_of, first_match, holds, record, row
 from gradeworks.functions.text import mentions
 from gradeworks.operators.stacking import stack
 from gradeworks.sources.csv_tables import write_csv
-from gradeworks.sources.delimited import OK, UTF_8, inspect_files, record_count
+from gradeworks.sources.delimited import OK, UTF_8, inspect_files
 from gradeworks.sources.landing import (
     ARCHIVE,
     LEGACY,
@@ -71,8 +71,8 @@ def source_attempts(landing: Landing) -> DataFrame:
     ``outcome`` is ``ok`` or the first fault among ``corrupt``, ``missing``, ``bad_encoding`` (the loader
     takes only UTF-8) and ``unreadable``. ``files`` names the source's file for each subject.
     """
-    facts = inspect_files(_offered_files(landing)).withColumn("n_records", record_count())
-    facts = stack([facts.drop("file_bytes", "text", "header"), landing.files.select("delivery_id")])
+    # A delivery none of whose files is offered still gets its attempts.
+    facts = stack([inspect_files(_offered_files(landing)), landing.files.select("delivery_id")])
     found = F.struct("file_id", "encoding", "status", "n_records")
     offers = facts.groupBy("delivery_id").agg(
         holds(F.max("corrupt")).alias("corrupt"),

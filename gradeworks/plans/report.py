@@ -45,7 +45,7 @@ def best_first(rows: DataFrame) -> list[Column]:
 def rank_pupils(gold: DataFrame) -> DataFrame:
     """Every row's position ``rk`` in its subject, over all schools."""
     graded = with_finite_measures(gold.select("row_id", "subject", *pupils.GRADES))
-    return number_rows(graded, ["subject"], best_first(graded))
+    return number_rows(graded, ["subject"], MERIT, "row_id")
 
 
 def top_pupils(gold: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def check_rows(rows: DataFrame, uniqueness: bool = False) -> CheckedRows:
     if not uniqueness:
         return apply_rules(rows, standard_rules())
     checked = apply_rules(rows.withColumn("_position", _position(rows)), standard_rules())
-    unique = checked.with_unique_key(UNIQUENESS_RULE, pupils.STUDENT_KEY, F.col("_position"), STUDENT_KEY_COLUMN)
+    unique = checked.with_unique_key(UNIQUENESS_RULE, pupils.STUDENT_KEY, "_position", STUDENT_KEY_COLUMN)
     return CheckedRows(unique.frame.drop("_position"), unique.rule_names)
 
 

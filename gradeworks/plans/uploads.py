@@ -16,15 +16,7 @@ from gradeworks.operators.inference import inferred_type
 from gradeworks.operators.quality import apply_rules, check_column
 from gradeworks.operators.stacking import stack
 from gradeworks.plans.rules import numeric_rules
-from gradeworks.sources.delimited import (
-    OK,
-    column_positions,
-    inspect_files,
-    read_records,
-    record_count,
-    split_lines,
-    value_or_null,
-)
+from gradeworks.sources.delimited import OK, count_values, inspect_files, read_records
 from gradeworks.sources.landing import (
     ARCHIVE,
     LEGACY,
@@ -54,18 +46,19 @@ class ArchiveScan:
 
 def scan_archives(archives: DataFrame, errors_path: str) -> ArchiveScan:
     """Read all archives as one table of text, and write what could not be read to ``errors_path``."""
-    members = inspect_files(archive_members(archives).withColumnRenamed("file_path", "member_name"))
+    members = archive_members(archives).selectExpr("delivery_id", "file_path AS member_name", "corrupt", "file_bytes")
     unreadable = F.isnotnull("member_name") & (F.col("status") != OK)
     error = F.when(F.col("corrupt"), "corrupt_archive").when(unreadable, F.col("status")).alias("error")
-    errors = write_parquet(members.select("delivery_id", "member_name", error).dropna(subset="error"), errors_path)
+    faults = inspect_files(members).select("delivery_id", "member_name", error).dropna(subset="error")
+    errors = write_parquet(faults, errors_path)
     if count := errors.count():
         logger.warning("%d archives and members cannot be read; see %s", count, errors_path)
-    return ArchiveScan(read_records(members, ["delivery_id", "member_name"], pupils.COLUMNS), errors)
+    return ArchiveScan(read_records(members.drop("corrupt"), pupils.COLUMNS).drop("encoding"), errors)
 
 
 def scan_uploads(files: DataFrame) -> DataFrame:
     """The records of all readable CSV uploads as text, with the encoding that each file turned out to have."""
-    return read_records(_inspected_csv(files), ["file_id", "encoding"], pupils.COLUMNS)
+    return read_records(_csv_uploads(files), pupils.COLUMNS)
 
 
 def file_manifest(landing: Landing) -> DataFrame:
@@ -85,44 +78,28 @@ def file_manifest(landing: Landing) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each uploaded CSV file's encoding and status, and for a readable one its shape."""
-    facts = _inspected_csv(files).withColumns(
-        {"n_columns": F.size("header"), "n_non_ascii": F.char_length(F.regexp_replace("text", r"\p{ASCII}++", ""))}
-    )
-    lines = split_lines(facts, ["file_id", "encoding", "status", "n_columns", "n_non_ascii"])
-    shape = {
-        "n_columns": F.max("n_columns"),
-        "n_records": F.max("record_no"),
-        "n_short": F.count_if(F.size("fields") < F.col("n_columns")),
-        "n_non_ascii": F.max("n_non_ascii"),
-    }
-    return lines.groupBy("file_id", "encoding", "status").agg(
-        *(F.when(F.col("status") == OK, value).cast("bigint").alias(name) for name, value in shape.items())
-    )
+    facts = inspect_files(_csv_uploads(files))
+    n_columns = F.array_size("header").cast("bigint").alias("n_columns")
+    return facts.select("file_id", "encoding", "status", n_columns, "n_records", "n_short", "n_non_ascii")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For every header field of every readable CSV file, the type that fits all its values."""
-    lines = split_lines(_inspected_csv(files).withColumn("n_records", record_count()), ["file_id", "n_records"])
-    cells = lines.select("file_id", "n_records", "record_no", F.posexplode("fields").alias("position", "field"))
-    value = F.when(F.col("record_no") > 0, value_or_null(F.col("field")))
-    # With the name as a key the aggregation over all cells stays hashed; a text buffer would need a sort.
-    name = F.when(F.col("record_no") == 0, F.col("field")).alias("name")
-    parts = cells.groupBy("file_id", "n_records", "position", name).agg(
-        inferred_type(value).alias("type"), F.count(value).alias("values")
-    )
-    return parts.groupBy("file_id", (F.col("position") + 1).alias("column_no")).agg(
-        F.max("name").alias("column_name"),
-        F.max_by("type", "values").alias("inferred_type"),
-        F.sum("values").alias("n_values"),
-        (F.max("n_records") - F.sum("values")).alias("n_nulls"),
+    by_column = count_values(_csv_uploads(files)).groupBy("file_id", "column_no", "column_name")
+    return by_column.agg(
+        inferred_type("value").alias("inferred_type"),
+        total(F.when(F.isnotnull("value"), F.col("n"))).alias("n_values"),
+        total(F.when(F.isnull("value"), F.col("n"))).alias("n_nulls"),
     )
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """The distinct header layouts of readable CSV files and how each departs from the standard columns."""
-    by_layout = _readable_csv(files).groupBy(F.transform("header", lambda name: F.lower(name)).alias("names"))
-    layouts = by_layout.agg(
-        F.min("file_id").alias("first_file_id"), F.count("*").alias("n_files"), F.sum(record_count()).alias("n_records")
+    readable = inspect_files(_csv_uploads(files)).filter(F.col("status") == OK)
+    layouts = readable.groupBy(F.transform("header", lambda name: F.lower(name)).alias("names")).agg(
+        F.min("file_id").alias("first_file_id"),
+        F.count("*").alias("n_files"),
+        F.sum("n_records").alias("n_records"),
     )
     standard = F.lit(list(pupils.COLUMNS))
     return layouts.select(
@@ -140,17 +117,18 @@ def rule_failures_per_file(files: DataFrame) -> DataFrame:
     """The numeric quality rules applied to each readable CSV file; an absent column fails every record."""
     rules = numeric_rules()
     columns = [rule.inputs[0] for rule in rules]
-    readable = _readable_csv(files).withColumn("positions", column_positions(columns))
-    records = read_records(readable, ["file_id", "positions"], columns, with_headers=True)
-    checked = apply_rules(coerce_numeric(records, columns), rules).frame
+    lines = read_records(_csv_uploads(files), columns, with_headers=True)
+    # The header line has a value in just those columns that the file has.
+    marked = lines.withColumns({f"has_{column}": F.isnotnull(column) for column in columns})
+    checked = apply_rules(coerce_numeric(marked, columns), rules).frame
     is_record = F.col("record_no") > 0
     results = (
         record(
-            rule_name=F.when(F.max(F.col("positions")[index]) > 0, rule.name).otherwise(rule.name_if_absent),
+            rule_name=F.when(F.max(f"has_{column}"), rule.name).otherwise(rule.name_if_absent),
             total_rows=F.count_if(is_record),
             failed_rows=F.count_if(is_record & ~F.col(check_column(rule.name))),
         )
-        for index, rule in enumerate(rules)
+        for column, rule in zip(columns, rules)
     )
     return checked.groupBy("file_id").agg(rows_of(results))
 
@@ -186,18 +164,14 @@ def compare_mirror(files: DataFrame) -> DataFrame:
 
 def _mirrored_pairs(contents: DataFrame) -> DataFrame:
     """Per path present at both origins, a struct per origin on its current file; no count means unreadable."""
-    facts = record(file_id="file_id", digest=F.sha2("file_bytes", 256), n_records=record_count())
-    described = inspect_files(contents).select(*_MIRRORED_PATH, "origin", "file_id", facts.alias("facts"))
+    described = inspect_files(contents.withColumn("digest", F.sha2("file_bytes", 256)))
+    facts = F.struct("file_id", "digest", "n_records")
     current = (
-        F.max_by("facts", F.when(F.col("origin") == origin, F.col("file_id"))).alias(origin)
+        F.max_by(facts, F.when(F.col("origin") == origin, F.col("file_id"))).alias(origin)
         for origin in _MIRRORED_ORIGINS
     )
     return described.groupBy(*_MIRRORED_PATH).agg(*current).dropna(subset=list(_MIRRORED_ORIGINS))
 
 
-def _inspected_csv(files: DataFrame) -> DataFrame:
-    return inspect_files(files.filter(is_csv("file_path")).select("file_id", "file_bytes"))
-
-
-def _readable_csv(files: DataFrame) -> DataFrame:
-    return _inspected_csv(files).filter(F.col("status") == OK)
+def _csv_uploads(files: DataFrame) -> DataFrame:
+    return files.filter(is_csv("file_path")).select("file_id", "file_bytes")

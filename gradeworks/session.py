@@ -33,7 +33,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size of a lookup table that is copied to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,17 +6,24 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from gradeworks.sources.unpacking import unpack_column
 
 _MEMBER_FIELDS = "corrupt boolean, member_no bigint, member_name string, size_bytes bigint, file_bytes binary"
-_CHUNK_BYTES = 8 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
 # What the standard library raises on damaged, encrypted or unsupported archives.
 _ARCHIVE_ERRORS = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, OverflowError, RuntimeError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
     ValueError,
 )
 
@@ -28,34 +35,19 @@ def csv_members(archives: DataFrame, key: str, with_bytes: bool = True) -> DataF
     or with any entry that fails its checksum. A corrupt archive has no members. Members in folders
     count, inner archives stay closed, and of equal names the last one counts.
     """
-    schema = StructType([archives.schema[key], *StructType.fromDDL(_MEMBER_FIELDS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, held_bytes = [], 0
-            for name, content in zip(batch[key], batch["file_bytes"]):
-                for row in _archive_rows(content.as_py(), with_bytes):
-                    rows.append({key: name.as_py(), **row})
-                    held_bytes += len(row.get("file_bytes", b""))
-                    if held_bytes >= _CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, held_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return archives.select(key, "file_bytes").mapInArrow(unpack, schema)
+    unpack = partial(_archive_rows, with_bytes=with_bytes)
+    return unpack_column(archives.select(key, "file_bytes"), "file_bytes", unpack, _MEMBER_FIELDS, "file_bytes")
 
 
-def _archive_rows(content: bytes | None, with_bytes: bool) -> Iterator[dict]:
+def _archive_rows(content: bytes | None, with_bytes: bool) -> Iterator[tuple]:
     archive = _open_if_intact(content)
-    yield {"corrupt": archive is None}
+    yield archive is None, None, None, None, None
     if archive is None:
         return
     last_of_name = {entry.filename: (number, entry) for number, entry in enumerate(archive.infolist())}
     for name, (number, entry) in last_of_name.items():
         if name.lower().endswith(".csv"):
-            row = {"corrupt": False, "member_no": number, "member_name": name, "size_bytes": entry.file_size}
-            yield {**row, "file_bytes": archive.read(entry)} if with_bytes else row
+            yield False, number, name, entry.file_size, archive.read(entry) if with_bytes else None
 
 
 def _open_if_intact(content: bytes | None) -> zipfile.ZipFile | None:

@@ -1,22 +1,28 @@
-"""Delimited text held as bytes in a column, each file with its own header and encoding.
+"""Delimited text held as bytes in a column ``file_bytes``, each file with its own header and encoding.
 
-Spark's CSV reader applies one schema and one encoding to all files and silently repairs broken
-ones. Uploads need the opposite, so they are taken apart with regular expressions inside the JVM:
+Spark's CSV reader applies one schema and one encoding to all files and silently repairs broken ones.
+Uploads need the opposite, so the executors split them with the standard ``csv`` module:
 
 * A file is UTF-8, where a leading byte-order mark is no content, or else Latin-1 as a whole.
 * Lines end in LF, CRLF or CR, and empty lines are skipped. The first line is the header.
 * A field that starts with a quote may hold separators, line breaks and doubled quotes. Any other
   quote, and text after the closing one, is ordinary content.
 
-All quantifiers are possessive, so matching takes linear time and constant stack on any input.
+Only the splitting happens here. Choosing files, typing values and counting are left to Spark.
 """
 
-from collections.abc import Sequence
+import csv
+import io
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import computed_once, first_match
+from gradeworks.sources.unpacking import unpack_column
 
 OK = "ok"
 UTF_8 = "utf-8"
@@ -25,117 +31,155 @@ SEPARATOR = ";"
 # The spellings of a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_LINES_PER_BLOCK = 1000
+_FACT_FIELDS = (
+    "encoding string, status string, header array<string>, n_records bigint, n_short bigint, n_non_ascii bigint"
+)
+_RECORDS_PER_BLOCK = 1000
+# A field may fill its whole file, and Spark holds a value of up to this many bytes.
+_LONGEST_FIELD = 2**31 - 1
 
 
 def inspect_files(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """Add ``encoding``, ``text``, ``header`` and ``status`` to a table with a column ``file_bytes``.
+    """Replace ``file_bytes`` by the file's ``encoding``, its ``status`` and, if it is readable, its shape.
 
     ``status`` is the first that applies of ``missing`` (no bytes), ``empty`` (no header), ``open_quote``,
-    ``extra_fields`` (a record longer than the header) and ``ok``. Only ``ok`` files are readable.
+    ``extra_fields`` (a record longer than the header) and ``ok``. Only ``ok`` files are readable. Their
+    shape is ``header``, ``n_records``, ``n_short`` (records shorter than the header) and ``n_non_ascii``.
     """
-    raw = F.col("file_bytes").cast("string")
-    utf_8 = F.when(raw.startswith("\N{BOM}"), F.substr("file_bytes", F.lit(4)).cast("string")).otherwise(raw)
-    encoding = F.when(F.is_valid_utf8(raw), UTF_8).when(raw.isNotNull(), LATIN_1)
-    text = F.when(F.col("encoding") == UTF_8, utf_8).otherwise(F.decode("file_bytes", "ISO-8859-1"))
-    decoded = computed_once(computed_once(files, encoding=encoding), text=text)
-    headed = computed_once(decoded, _first_line=F.regexp_extract("text", rf"\A[\r\n]*+({_line(separator)})", 1))
-    headed = computed_once(headed, header=_split_fields(F.col("_first_line"), separator))
-
-    field, between = _field(separator), _literal(separator)
-    quotes_close = rf"\A(?:{field}[{between}\r\n])*+{field}\z"
-    short_line = rf"{field}(?:{between}{field}){{0,%1$d}}+"
-    lines_fit = F.format_string(rf"\A(?:{short_line}[\r\n]++)*+{short_line}\z", F.size("header") - 1)
-    status = first_match(
-        {
-            "missing": F.isnull("text"),
-            "empty": ~F.col("text").rlike(r"[^\r\n]"),
-            OK: F.regexp_like("text", lines_fit),
-            "extra_fields": F.col("text").rlike(quotes_close),
-        }
-    )
-    return computed_once(headed, status=status.otherwise("open_quote")).drop("_first_line")
-
-
-def record_count(separator: str = SEPARATOR) -> Column:
-    """Over inspected files: the number of records of a readable file, else null."""
-    dot_per_line = F.regexp_replace("text", rf"[\r\n]*+{_line(separator)}[\r\n]*+", ".")
-    return F.when(F.col("status") == OK, F.octet_length(dot_per_line).cast("bigint") - 1)
-
-
-def split_lines(files: DataFrame, keep: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
-    """One row per line of the inspected files, with the columns to ``keep``, ``record_no`` and ``fields``.
-
-    The header is record 0, and an unreadable file gives a single row of nulls. Files are cut into
-    blocks of lines that are dealt to all tasks, so one huge file does not hold up the job.
-    """
-    line = _line(separator)
-    blocks = F.regexp_extract_all("text", F.lit(rf"(?:{line}[\r\n]*+){{1,{_LINES_PER_BLOCK}}}+"), 0)
-    each_block = F.posexplode_outer(F.when(F.col("status") == OK, blocks)).alias("_block_no", "_block")
-    each_line = F.posexplode_outer(F.regexp_extract_all("_block", F.lit(line), 0)).alias("_line_no", "_line")
-    lines = files.select(*keep, each_block).hint("rebalance").select(*keep, "_block_no", each_line)
-    record_no = F.col("_block_no").cast("bigint") * _LINES_PER_BLOCK + F.col("_line_no")
-    split = computed_once(lines, fields=_split_fields(F.col("_line"), separator))
-    return split.select(*keep, record_no.alias("record_no"), "fields")
-
-
-def column_positions(columns: Sequence[str]) -> Column:
-    """Over inspected files: where each column first occurs in the header, from 1, or 0. Case is ignored."""
-    lowered = F.array(F.transform("header", lambda name: F.lower(name)))
-    wanted = F.lit([name.lower() for name in columns])
-    return F.transform(lowered, lambda header: F.transform(wanted, lambda name: F.array_position(header, name)))[0]
-
-
-def value_or_null(field: Column) -> Column:
-    """The field, or null for a null token."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    return unpack_column(files, "file_bytes", partial(_facts, separator=separator), _FACT_FIELDS)
 
 
 def read_records(
     files: DataFrame,
-    keep: Sequence[str],
     columns: Sequence[str],
     separator: str = SEPARATOR,
+    *,
     with_headers: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """One row per record of the readable inspected files: ``keep``, ``record_no`` from 1, and ``columns``.
+    """Replace ``file_bytes`` by one row per record: ``encoding``, ``record_no`` from 1, and ``columns``.
 
-    Columns are found by name in each file's own header. Values are untrimmed text, and null for null
-    tokens, absent columns and short records. ``with_headers`` adds a row of nulls with ``record_no`` 0
-    per file, so that files without records can be told from files that were not read.
+    Columns are found by name in each file's own header, ignoring case. Values are untrimmed text, and
+    null for null tokens, absent columns and short records. ``with_headers`` adds each file's header as
+    record 0, which shows the columns that it has. An unreadable file gives no rows or, if ``strict``,
+    fails the query.
     """
-    lines = split_lines(files.withColumn("_positions", column_positions(columns)), [*keep, "_positions"], separator)
-    values = F.transform("_positions", lambda position: value_or_null(F.get("fields", position - 1)))
-    records = lines.filter(F.col("record_no") >= (0 if with_headers else 1))
-    ordered = computed_once(records, _values=F.when(F.col("record_no") > 0, values))
-    return ordered.selectExpr(*keep, "record_no", *(f"_values[{at}] AS `{name}`" for at, name in enumerate(columns)))
-
-
-def _field(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{_literal(separator)}\r\n]*+'
+    unpack = partial(_records, columns=columns, separator=separator)
+    fields = ", ".join(["_line_no int", *(f"`{name}` string" for name in columns)])
+    lines = unpack_column(_readable_blocks(files, separator, strict), "_block", unpack, fields)
+    is_file_header = (F.col("_line_no") == 0) & (F.col("_records_before") == 0)
+    record_no = (F.col("_records_before") + F.col("_line_no")).alias("record_no")
+    wanted = lines.filter((F.col("_line_no") > 0) | (is_file_header & with_headers))
+    return wanted.select(*files.drop("file_bytes").columns, "encoding", record_no, *columns)
 
 
-def _line(separator: str) -> str:
-    return rf"(?=[^\r\n]){_field(separator)}(?:{_literal(separator)}{_field(separator)})*+"
+def count_values(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
+    """Replace ``file_bytes`` by partial counts ``n`` of each ``value`` under ``column_no`` and ``column_name``.
 
-
-def _literal(separator: str) -> str:
-    if len(separator) != 1 or separator.isalnum() or separator in '"%\r\n':
-        raise ValueError(f"{separator!r} cannot separate fields.")
-    return "\\" + separator
-
-
-def _split_fields(line: Column, separator: str) -> Column:
-    """The unquoted fields of one well-formed line."""
-    between = _literal(separator)
-    plain_field = rf'(?:"[^"{between}]*+"|[^"{between}]*+)'
-    quotes_are_needless = line.rlike(rf"\A{plain_field}(?:{between}{plain_field})*+\z")
-    plain = F.split(F.replace(line, F.lit('"')), between)
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({_field(separator)}){between}"), 1)
-    return F.when(quotes_are_needless, plain).otherwise(F.transform(as_written, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    Every header field of every readable file appears, and its counts add up to the file's records.
+    """
+    fields = "column_no int, column_name string, _counts map<string, bigint>"
+    unpack = partial(_value_counts, separator=separator)
+    per_field = unpack_column(_readable_blocks(files, separator).drop("_records_before"), "_block", unpack, fields)
+    counts = per_field.select("*", F.explode_outer("_counts").alias("value", "n")).drop("_counts")
+    return counts.withColumn("value", F.when(~F.col("value").isin(*NULL_TOKENS), F.col("value")))
+
+
+def _readable_blocks(files: DataFrame, separator: str, strict: bool = False) -> DataFrame:
+    """Cut files into blocks and deal these to all tasks, so that a huge file does not hold up the job."""
+    fields = "encoding string, status string, _records_before bigint, _block string"
+    blocks = unpack_column(files, "file_bytes", partial(_blocks, separator=separator), fields, "_block")
+    readable = F.col("status") == OK
+    if strict:
+        file = F.to_json(F.struct(*files.drop("file_bytes").columns, "status"))
+        readable = F.assert_true(readable, F.concat(F.lit("A file cannot be read: "), file)).isNull()
+    return blocks.filter(readable).drop("status").hint("rebalance")
+
+
+@dataclass
+class _Layout:
+    """A decoded file and, for each of its lines, the number of fields and the offset at which it ends."""
+
+    status: str
+    encoding: str | None = None
+    text: str = ""
+    widths: list[int] = field(default_factory=list)
+    ends: list[int] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, content: bytes | None, separator: str) -> "_Layout":
+        if content is None:
+            return cls("missing")
+        try:
+            layout = cls(OK, UTF_8, content.decode(UTF_8).removeprefix("\N{BOM}"))
+        except UnicodeDecodeError:
+            layout = cls(OK, LATIN_1, content.decode(LATIN_1))
+        stream = io.StringIO(layout.text, newline="")
+        # An extra empty line comes back without fields, unless a quote that never closes swallows it.
+        for fields in _split(chain(stream, [""]), separator):
+            if fields:
+                layout.widths.append(len(fields))
+                layout.ends.append(stream.tell())
+        if not layout.widths:
+            layout.status = "empty"
+        elif fields:
+            layout.status = "open_quote"
+        elif max(layout.widths) > layout.widths[0]:
+            layout.status = "extra_fields"
+        return layout
+
+    @property
+    def header_line(self) -> str:
+        return self.text[: self.ends[0]]
+
+    @property
+    def n_records(self) -> int:
+        return len(self.widths) - 1
+
+
+def _split(lines: Iterator[str], separator: str) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    return csv.reader(lines, delimiter=separator)
+
+
+def _lines(text: str, separator: str) -> list[list[str]]:
+    return [fields for fields in _split(io.StringIO(text, newline=""), separator) if fields]
+
+
+def _facts(content: bytes | None, separator: str) -> Iterator[tuple]:
+    file = _Layout.of(content, separator)
+    if file.status != OK:
+        yield file.encoding, file.status, None, None, None, None
+        return
+    [header] = _lines(file.header_line, separator)
+    n_short = len(file.widths) - file.widths.count(len(header))
+    n_non_ascii = len(file.text) - len(file.text.encode("ascii", "ignore"))
+    yield file.encoding, OK, header, file.n_records, n_short, n_non_ascii
+
+
+def _blocks(content: bytes | None, separator: str) -> Iterator[tuple]:
+    """Runs of records, each under a copy of the header. A file without records is one block."""
+    file = _Layout.of(content, separator)
+    if file.status != OK:
+        yield file.encoding, file.status, None, None
+        return
+    for before in range(0, max(file.n_records, 1), _RECORDS_PER_BLOCK):
+        last = min(before + _RECORDS_PER_BLOCK, file.n_records)
+        yield file.encoding, OK, before, file.header_line + file.text[file.ends[before] : file.ends[last]]
+
+
+def _records(block: str, columns: Sequence[str], separator: str) -> Iterator[tuple]:
+    lines = _lines(block, separator)
+    header = [name.lower() for name in lines[0]]
+    # An absent column points just past the header, where every padded line has an empty field.
+    positions = [header.index(name) if name in header else len(header) for name in map(str.lower, columns)]
+    null_tokens = frozenset(NULL_TOKENS)
+    for line_no, fields in enumerate(lines):
+        fields += [""] * (len(header) + 1 - len(fields))
+        yield line_no, *[None if (value := fields[at]) in null_tokens else value for at in positions]
+
+
+def _value_counts(block: str, separator: str) -> Iterator[tuple]:
+    columns = zip_longest(*_lines(block, separator), fillvalue="")
+    for column_no, (name, *values) in enumerate(columns, start=1):
+        yield column_no, name, list(Counter(values).items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeworks.errors import MissingInputError
 from gradeworks.functions.text import is_csv
-from gradeworks.sources.delimited import OK, SEPARATOR, inspect_files, read_records
+from gradeworks.sources.delimited import SEPARATOR, read_records
 from gradeworks.storage import exists, qualified
 
 
@@ -31,7 +31,5 @@ def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], separator
 
     Each file is read by its own header, as UTF-8 or else Latin-1. An unreadable file fails the query.
     """
-    files = inspect_files(read_folder(spark, folder).filter(is_csv("file_path")), separator)
-    refusal = F.raise_error(F.format_string("Cannot read %s: %s", "file_path", "status"))
-    readable = files.filter(F.when(F.col("status") == OK, True).otherwise(refusal))
-    return read_records(readable, ["file_path", "encoding"], columns, separator)
+    files = read_folder(spark, folder).filter(is_csv("file_path")).select("file_path", "file_bytes")
+    return read_records(files, columns, separator, strict=True)

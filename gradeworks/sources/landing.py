@@ -15,7 +15,7 @@ from gradeworks.functions.columns import first_match
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.sources.archives import csv_members
-from gradeworks.sources.delimited import inspect_files, read_records
+from gradeworks.sources.delimited import read_records
 from gradeworks.sources.folders import read_folder
 from gradeworks.sources.parquet import load_table, table_path
 from gradeworks.storage import exists
@@ -116,4 +116,4 @@ def chosen_records(contents: DataFrame, chosen: DataFrame, keep: Sequence[str])
     the records of superseded uploads and unused sources.
     """
     files = contents.select(*FILE_KEY, "file_bytes").join(broadcast_if_small(chosen), list(FILE_KEY))
-    return read_records(inspect_files(files), keep, pupils.COLUMNS)
+    return read_records(files.select(*keep, "file_bytes"), pupils.COLUMNS).drop("encoding")

@@ -1,6 +1,5 @@
-"""The landing jobs worked out row by row with the standard library, to compare Spark's results with."""
+"""The landing jobs worked out row by row in plain Python, to compare Spark's results with."""
 
-import csv
 import io
 import math
 import re
@@ -14,7 +13,8 @@ from tests.support.frames import stored_rows
 
 NULL_TOKENS = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"}
 KEYWORDS = {"Math": "mat", "Portuguese": "por"}
-_END = "end of the file"
+# A quoted part, the text after it and the character that ends the field.
+_FIELD = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^;\r\n]*)([;\r\n])')
 
 
 def as_double(text):
@@ -34,6 +34,22 @@ def typed(record):
     return [parsers[pupils.gold_type(name)](value) for name, value in zip(pupils.COLUMNS, record)]
 
 
+def split_text(text):
+    """The non-empty lines as lists of fields, or None if a quote never closes."""
+    lines, line, position, text = [], [], 0, text + "\n"
+    while position < len(text):
+        if not (found := _FIELD.match(text, position)):
+            return None
+        quoted, rest, end = found.groups()
+        if line or quoted is not None or rest or end == ";":
+            line.append((quoted or "").replace('""', '"') + rest)
+        if line and end != ";":
+            lines.append(line)
+            line = []
+        position = found.end()
+    return lines
+
+
 @dataclass
 class File:
     path: str
@@ -52,8 +68,8 @@ class File:
             self.text, self.encoding = self.content.decode("utf-8-sig"), "utf-8"
         except UnicodeDecodeError:
             self.text, self.encoding = self.content.decode("latin-1"), "latin-1"
-        *lines, last = filter(None, csv.reader(io.StringIO(f"{self.text}\n{_END}", newline=""), delimiter=";"))
-        if last != [_END]:
+        lines = split_text(self.text)
+        if lines is None:
             self.status = "open_quote"
         elif not lines:
             self.status = "empty"
@@ -109,16 +125,18 @@ def label(candidates):
     if len(files) < 2:
         return [(file, None, "too_few") for file in files]
     largest = sorted(files, key=lambda file: 1 if file.size is None else -file.size)
-    return [
-        (file, next((subject for subject, word in KEYWORDS.items() if word in file.base_name.lower()), default), "largest")
-        for file, default in zip(largest, KEYWORDS)
-    ]
+    choices = []
+    for file, default in zip(largest, KEYWORDS):
+        subjects = [subject for subject, word in KEYWORDS.items() if word in file.base_name.lower()]
+        choices.append((file, subjects[0] if subjects else default, "largest"))
+    return choices
 
 
 class PlainLanding:
     def __init__(self, data_dir):
         self.uploads, self.current = [], {}
-        self.archives = {row["delivery_id"]: _members(row["file_bytes"]) for row in stored_rows(data_dir, "landing_archives")}
+        archives = stored_rows(data_dir, "landing_archives")
+        self.archives = {row["delivery_id"]: _members(row["file_bytes"]) for row in archives}
         self.deliveries = set(self.archives)
         for row in sorted(stored_rows(data_dir, "landing_files"), key=lambda row: row["file_id"]):
             self.deliveries.add(row["delivery_id"])
@@ -168,7 +186,8 @@ class PlainLanding:
         if members is None:
             return False, []
         candidates = self.folder(delivery, "local") | members if delivery in self.archives else {}
-        chosen = [choice[:2] for choice in label(candidates.values())] or list(zip(self.offer(delivery, "legacy"), KEYWORDS))
+        labelled = [(file, subject) for file, subject, _ in label(candidates.values())]
+        chosen = labelled or list(zip(self.offer(delivery, "legacy"), KEYWORDS))
         return not candidates, chosen if all(file.status == "ok" and subject for file, subject in chosen) else []
 
     def gold(self):

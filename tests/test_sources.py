@@ -1,5 +1,6 @@
 """Readers and writers. The files here, broken ones included, are made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from gradeworks.operators.inference import with_inferred_types
 from gradeworks.queries import tables
 from gradeworks.sources import parquet
 from gradeworks.sources.csv_tables import read_csv, write_csv
-from gradeworks.sources.delimited import inspect_files, read_records, record_count, split_lines
+from gradeworks.sources.delimited import count_values, inspect_files, read_records
 from gradeworks.sources.folders import scan_csv
 from gradeworks.sources.run_log import RunLog
 from gradeworks.sources.snapshots import SnapshotStore, latest_run_ts, snapshot_path
@@ -27,24 +28,41 @@ def put(path, content):
         pq.write_table(arrow_table(content, "row_id bigint"), path)
 
 
-def test_arbitrary_bytes_are_split_as_the_standard_library_splits_them(spark):
+def test_arbitrary_bytes_are_split_as_the_file_format_says(spark):
     random = Random(0)
-    pieces = [b"a", b"b", b";", b";", b'"', b'""', b"\n", b"\r", b"\r\n", b" ", b"\\", b"\xc3\xa9", b"\xef\xbb\xbf", b"\x85"]
+    pieces = [*map(str.encode, ["a", "b", ";", ";", '"', '""', "\n", "\r", "\r\n", " ", "\\", "é", "\N{BOM}"]), b"\x85"]
     files = [File("", b"".join(random.choices(pieces, k=random.randrange(14))), number) for number in range(4000)]
-    inspected = inspect_files(frame_of(spark, [(f.file_id, f.content) for f in files], "file_id int, file_bytes binary"))
-    facts = [(f.file_id, f.encoding, f.status, len(f.lines) if f.status == "ok" else None) for f in files]
-    assert_rows(inspected.select("file_id", "encoding", "status", record_count()), facts)
-    lines = [(f.file_id, *line) for f in files if f.status == "ok" for line in enumerate([f.header, *f.lines])]
-    assert_rows(split_lines(inspected, ["file_id"]).dropna(), lines)
+    readable = [file for file in files if file.status == "ok"]
+    uploads = frame_of(spark, [(file.file_id, file.content) for file in files], "file_id int, file_bytes binary")
+
+    facts = inspect_files(uploads)
+    assert_rows(facts.select("file_id", "encoding", "status"), [(f.file_id, f.encoding, f.status) for f in files])
+    shapes = [(file.file_id, file.header, len(file.lines)) for file in readable]
+    assert_rows(facts.dropna().select("file_id", "header", "n_records"), shapes)
+    records = [
+        (file.file_id, file.encoding, number, *values)
+        for file in readable
+        for number, values in enumerate(zip(file.values("a"), file.values("b")), start=1)
+    ]
+    assert_rows(read_records(uploads, ["a", "b"]), records)
+    cells = Counter(
+        (file.file_id, index + 1, value)
+        for file in readable
+        for index in range(len(file.header))
+        for value in file.column(index)
+    )
+    counts = count_values(uploads).dropna(subset="n").groupBy("file_id", "column_no", "value").sum("n")
+    assert_rows(counts, [(*cell, n) for cell, n in cells.items()])
 
 
 def test_a_long_file_with_a_huge_field_keeps_its_order(spark):
     essay = 'so "long";\n' * 50_000
     quoted = '"' + essay.replace('"', '""') + '"'
     content = "\n".join(["no;text", *(f"{number};{quoted if number == 1500 else 'x'}" for number in range(1, 3500))])
-    files = inspect_files(frame_of(spark, [(content.encode(),)], "file_bytes binary"))
+    files = frame_of(spark, [(content.encode(),)], "file_bytes binary")
     expected = [(number, essay if number == 1500 else "x", str(number)) for number in range(1, 3500)]
-    assert_rows(read_records(files, [], ["text", "no"]), expected)
+    lines = read_records(files, ["text", "no"], with_headers=True).drop("encoding")
+    assert_rows(lines, [(0, "text", "no"), *expected])
 
 
 def test_a_folder_is_read_file_by_file_with_inferred_types(spark, tmp_path):
@@ -53,7 +71,8 @@ def test_a_folder_is_read_file_by_file_with_inferred_types(spark, tmp_path):
     put(tmp_path / "readme.txt", b'"')
     records = with_inferred_types(scan_csv(spark, str(tmp_path), ["name", "g1", "g2"]), ["name", "g1", "g2"])
     assert records.dtypes[-3:] == [("name", "string"), ("g1", "bigint"), ("g2", "double")]
-    assert_rows(records, [("a b/é+%20.csv", "utf-8", 1, "José", 12, None), ("old.CSV", "latin-1", 1, "José", None, 9.5)])
+    expected = [("a b/é+%20.csv", "utf-8", 1, "José", 12, None), ("old.CSV", "latin-1", 1, "José", None, 9.5)]
+    assert_rows(records, expected)
 
 
 def test_another_separator(spark, tmp_path):
@@ -63,7 +82,7 @@ def test_another_separator(spark, tmp_path):
 
 def test_an_unreadable_file_fails_the_folder_scan(spark, tmp_path):
     put(tmp_path / "broken.csv", b"a\n1;2\n")
-    with pytest.raises(SparkRuntimeException, match="broken.csv: extra_fields"):
+    with pytest.raises(SparkRuntimeException, match="broken.csv.*extra_fields"):
         scan_csv(spark, str(tmp_path), ["a"]).collect()
 
 
