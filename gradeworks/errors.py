@@ -13,6 +13,10 @@ class MissingColumnError(GradeworksError):
     """A table lacks a column that the job cannot do without."""
 
 
+class OccupiedOutputError(GradeworksError):
+    """A location that a job would replace holds something other than an earlier result."""
+
+
 class EmptyTableError(GradeworksError):
     """A table has no rows, so no verdict about it would mean anything."""
 

@@ -1,8 +1,7 @@
 """Small helpers for combining columns."""
 
-import json
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from itertools import batched
 
@@ -29,11 +28,6 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(fields))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
-    """A lookup table as one literal; ``lit`` would build an expression for each of its elements."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
 def rows_of(records: Iterable[Column]) -> Column:
     """A generator that turns each struct into an output row."""
     return F.inline(F.array(*records))
@@ -90,6 +84,11 @@ def present_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if not absent_columns(frame, [name])]
 
 
+def floating_columns(frame: DataFrame) -> set[str]:
+    """The lower-cased names of the columns that can hold NaN."""
+    return {name.lower() for name, kind in frame.dtypes if kind in ("float", "double")}
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     """Raise unless the table has all of ``names``."""
     if absent := absent_columns(frame, names):

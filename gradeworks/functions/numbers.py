@@ -5,7 +5,6 @@ a finite value and perhaps ASCII white space around it. Any other text is junk.
 are too generous (``12d``, ``NaN``, ``0x1p3``), so every cast is guarded by a pattern.
 """
 
-import math
 import sys
 
 from pyspark.sql import Column
@@ -82,10 +81,7 @@ def round_ratio_half_even(numerator: Column, denominator: Column, places: int) -
 def plain_decimal(value: ColumnOrName) -> Column:
     """A double as text without exponent or needless digits: ``15``, ``9.75``, ``inf``; null for NaN."""
     value = as_column(value).cast("double")
-    size = F.abs(value)
-    return (
-        F.when((size < _LARGEST_EXACT_WHOLE) & (value == F.rint(value)), value.cast("bigint").cast("string"))
-        .when(size <= sys.float_info.max, F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL_FORMAT)))
-        .when(value == math.inf, "inf")
-        .when(value == -math.inf, "-inf")
-    )
+    is_whole = (F.abs(value) < _LARGEST_EXACT_WHOLE) & (value == F.rint(value))
+    digits = F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL_FORMAT))
+    spelled_out = F.replace(digits, F.lit("\N{INFINITY}"), F.lit("inf"))
+    return F.when(is_whole, value.cast("bigint").cast("string")).when(~F.isnan(value), spelled_out)

@@ -7,15 +7,15 @@ model needs to encode it, so a final grade of 19 after a second-period 3 stands
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gradeworks import pupils
-from gradeworks.functions.columns import constant_array, sum_of, with_costly_columns
 from gradeworks.models.training import level_count, with_levels
 from gradeworks.plans.rules import check_rows
 from gradeworks.storage import materialize
@@ -24,9 +24,10 @@ COLUMNS = ("subject", *(name for name in pupils.COLUMNS if name != "school"))
 # The share of the sound records that is flagged for review.
 FLAGGED_SHARE = 0.005
 
-_EDGES = np.cumsum([0, *map(level_count, COLUMNS)]).tolist()
-_SPANS = [slice(start, end) for start, end in zip(_EDGES, _EDGES[1:])]
-_LEVELS = _EDGES[-1]
+# All columns' levels lie side by side on both axes of one count matrix, of a few hundred rows.
+_OFFSETS = np.cumsum([0, *map(level_count, COLUMNS)]).tolist()
+_SPANS = {name: slice(start, end) for name, (start, end) in zip(COLUMNS, pairwise(_OFFSETS))}
+_LEVELS = _OFFSETS[-1]
 # Each conditional distribution is blended with this many rows drawn from the column's own distribution.
 _PRIOR_ROWS = 2.0
 
@@ -44,30 +45,33 @@ class DependencyTree:
     @classmethod
     def fit(cls, levels: DataFrame) -> "DependencyTree":
         """Learn from a table of levels in one scan, which counts how often any two levels occur together."""
+        per_task = levels.select(*COLUMNS).mapInArrow(_count_in_task, "cell int, n bigint")
+        counts = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         together = np.zeros((_LEVELS, _LEVELS))
-        partial = levels.select(*COLUMNS).mapInArrow(_count_in_task, "cell int, n bigint")
-        counts = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         together.flat[counts["cell"].to_numpy()] = counts["n"].to_numpy()
-        together += together.T
+        together = together + together.T
+        tables = {(a, b): together[_SPANS[a], _SPANS[b]] for a in COLUMNS for b in COLUMNS}
 
-        def table(first: int, second: int) -> np.ndarray:
-            return together[_SPANS[first], _SPANS[second]]
+        parents = _strongest_tree({pair: _mutual_information(table) for pair, table in tables.items()})
+        root, other = COLUMNS[:2]
+        tables[root, root] = np.tile(tables[other, root].sum(axis=0), (level_count(root), 1))
+        return cls(parents, {name: _conditional_bits(tables[parents[name], name]) for name in COLUMNS})
 
-        indices = range(len(COLUMNS))
-        information = np.array([[_mutual_information(table(a, b)) for b in indices] for a in indices])
-        parents = _strongest_tree(information)
-        tables = {child: table(parent, child) for child, parent in parents.items()}
-        tables[0] = np.tile(table(1, 0).sum(axis=0), (level_count(COLUMNS[0]), 1))
-        return cls(
-            {COLUMNS[child]: COLUMNS[parents[child]] for child in indices},
-            {COLUMNS[child]: _conditional_bits(tables[child]) for child in indices},
-        )
+    def score(self, levels: DataFrame) -> DataFrame:
+        """Replace the levels by the row's ``surprise_bits``, its ``oddest_column`` and that one's ``given_column``."""
+        added = StructType.fromDDL("surprise_bits double, oddest_column string, given_column string")
+        schema = StructType([*levels.drop(*COLUMNS).schema, *added])
+        given = [self.parents[name] for name in COLUMNS]
 
-    def surprise(self, column: str) -> Column:
-        """Over a table of levels: the bits of surprise at the column's level, given its parent's."""
-        bits = self.bits[column]
-        cell = F.col(self.parents[column]) * bits.shape[1] + F.col(column)
-        return F.get(constant_array(bits.ravel().tolist(), "double"), cell)
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                level = {name: batch[name].to_numpy() for name in COLUMNS}
+                bits = np.array([self.bits[name][level[parent], level[name]] for name, parent in zip(COLUMNS, given)])
+                oddest = bits.argmax(axis=0)
+                scores = [bits.sum(axis=0), pa.array(COLUMNS).take(oddest), pa.array(given).take(oddest)]
+                yield pa.record_batch([*batch.drop_columns(COLUMNS).columns, *scores], names=schema.names)
+
+        return levels.mapInArrow(score_batches, schema)
 
 
 def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
@@ -78,29 +82,20 @@ def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) ->
     checked = check_rows(gold)
     record = F.struct("row_id", "school", "subject").alias("record")
     levels = with_levels(checked.frame.filter(checked.passed).select(record, *COLUMNS), COLUMNS)
-    tree = DependencyTree.fit(levels)
-
-    surprises = {f"{name}_bits": tree.surprise(name) for name in COLUMNS}
-    oddest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int") - 1
-    scores = {"surprise_bits": sum_of(map(F.col, surprises)), "oddest": oddest}
-    measured = with_costly_columns(with_costly_columns(levels, surprises, per_step=16), scores, per_step=1)
-    scored = materialize(measured.select("record.*", *scores))
+    scored = materialize(DependencyTree.fit(levels).score(levels))
     usual_limit = scored.agg(F.percentile_approx("surprise_bits", 1 - flagged_share)).first()[0]
-    return scored.select(
-        *scored.drop("oddest").columns,
-        F.get(constant_array(COLUMNS, "string"), "oddest").alias("oddest_column"),
-        F.get(constant_array([tree.parents[name] for name in COLUMNS], "string"), "oddest").alias("given_column"),
-        (F.col("surprise_bits") > F.lit(usual_limit)).alias("is_implausible"),
-    )
+    is_implausible = (F.col("surprise_bits") > F.lit(usual_limit)).alias("is_implausible")
+    return scored.select("record.*", "surprise_bits", "oddest_column", "given_column", is_implausible)
 
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the 528 pairs of columns in place; as Spark rows they would multiply the table by as much."""
     together = np.zeros((_LEVELS, _LEVELS), np.int64)
     for batch in batches:
-        levels = [column.to_numpy().astype(np.int64) for column in batch.columns]
-        for first, second in combinations(range(len(levels)), 2):
+        level = {name: batch[name].to_numpy().astype(np.int16) for name in COLUMNS}
+        for first, second in combinations(COLUMNS, 2):
             table = together[_SPANS[first], _SPANS[second]]
-            cells = levels[first] * table.shape[1] + levels[second]
+            cells = level[first] * table.shape[1] + level[second]
             table += np.bincount(cells, minlength=table.size).reshape(table.shape)
     seen = np.flatnonzero(together)
     yield pa.record_batch({"cell": seen.astype(np.int32), "n": together.flat[seen]})
@@ -116,12 +111,12 @@ def _mutual_information(counts: np.ndarray) -> float:
     return float((counts[seen] @ np.log(counts[seen] / independent[seen]) - freedom / 2) / rows)
 
 
-def _strongest_tree(information: np.ndarray) -> dict[int, int]:
-    """Each column's parent in the maximum spanning tree, grown from column 0."""
-    parents = {0: 0}
-    while len(parents) < len(information):
-        links = ((parent, child) for parent in parents for child in range(len(information)) if child not in parents)
-        parent, child = max(links, key=information.__getitem__)
+def _strongest_tree(information: dict[tuple[str, str], float]) -> dict[str, str]:
+    """Each column's parent in the maximum spanning tree, grown from the first column."""
+    parents = {COLUMNS[0]: COLUMNS[0]}
+    while len(parents) < len(COLUMNS):
+        links = ((parent, child) for parent in parents for child in COLUMNS if child not in parents)
+        parent, child = max(links, key=information.get)
         parents[child] = parent
     return parents
 

@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 FEATURES = ("g1", "g2", "studytime", "failures", "absences")
 _TERMS = ("intercept", *FEATURES)
+# Sums are taken around the middle of each valid range, which keeps them small and accurate.
+_CENTRES = {name: sum(pupils.RANGES[name]) / 2 for name in (*FEATURES, "g3")}
 # Features whose correlation matrix has an eigenvalue below this depend on each other.
 _RANK_TOLERANCE = 1e-11
 
@@ -31,13 +33,14 @@ class GradeRegression:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "GradeRegression":
-        """Fit all subjects from one aggregation of means and covariances."""
-        variables = (*FEATURES, "g3")
+        """Fit all subjects from one aggregation of sums and sums of products."""
+        centred = [F.col(name) - centre for name, centre in _CENTRES.items()]
         known = train.filter(F.col("subject").isin(*pupils.SUBJECTS))
         moments = known.groupBy("subject").agg(
             all_of(map(varies, FEATURES)).alias("all_vary"),
-            F.array(*map(F.avg, variables)).alias("means"),
-            F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(variables, 2))).alias("covariances"),
+            F.count("*").alias("n"),
+            F.array(*map(F.sum, centred)).alias("sums"),
+            F.array(*(F.sum(x * y) for x, y in combinations_with_replacement(centred, 2))).alias("products"),
         )
         fits = {row.subject: _solve(row) for row in moments.filter("all_vary").collect()}
         return cls({subject: fit for subject, fit in fits.items() if fit})
@@ -81,13 +84,18 @@ def held_out_errors(predicted: DataFrame) -> dict[str, float | None]:
 
 
 def _solve(moments: Row) -> tuple[float, ...] | None:
-    size = len(moments.means)
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = moments.covariances
-    covariance = upper + np.triu(upper, 1).T
+    """Solve one subject's normal equations; None if they have no unique solution."""
+    products = np.zeros((len(_CENTRES), len(_CENTRES)))
+    upper = np.triu_indices_from(products)
+    products[upper] = products.T[upper] = moments.products
+    offsets = np.array(moments.sums) / moments.n
+    covariance = products / moments.n - np.outer(offsets, offsets)
     among_features, with_label = covariance[:-1, :-1], covariance[:-1, -1]
-    deviations = np.sqrt(among_features.diagonal())
-    if np.linalg.eigvalsh(among_features / np.outer(deviations, deviations)).min() < _RANK_TOLERANCE:
+    variances = among_features.diagonal()
+    if variances.min() <= 0:
+        return None
+    if np.linalg.eigvalsh(among_features / np.sqrt(np.outer(variances, variances))).min() < _RANK_TOLERANCE:
         return None
     weights = np.linalg.solve(among_features, with_label)
-    return (float(moments.means[-1] - weights @ moments.means[:-1]), *weights.tolist())
+    *feature_means, label_mean = offsets + list(_CENTRES.values())
+    return (float(label_mean - weights @ feature_means), *weights.tolist())

@@ -16,14 +16,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.functions.keys import fingerprint
-from gradeworks.operators.joins import broadcast_if_small
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.ranking import RANK, number_rows
-from gradeworks.operators.skew import map_light_groups, split_heavy
+from gradeworks.operators.skew import map_light_groups, split_heavy, value_codes
 from gradeworks.session import max_group_rows
 from gradeworks.storage import materialize
 
@@ -45,17 +44,16 @@ def match_one_to_one(
     Returns ``left_id``, ``right_id``, the ``carried`` columns of the left row and ``n_differences``.
     Null equals null and differs from any value.
     """
-    rows = reduce(
-        DataFrame.union,
-        (
-            side.select(fingerprint(keys), F.lit(is_right), row_id, F.struct(*compared), F.struct(*carried)).toDF(*_ROW)
-            for side, is_right in ((left, False), (right, True))
-        ),
-    )
-    light, heavy = split_heavy(rows, ["group"])
-    found = [_pairs(_settle(light, F.lit(0), len(compared)))]
+
+    def as_rows(side: DataFrame) -> DataFrame:
+        values = fingerprint(keys), "is_right", row_id, F.struct(*compared), F.struct(*carried)
+        return side.select(*values).toDF(*_ROW)
+
+    both = left.withColumn("is_right", F.lit(False)).unionByName(right.withColumn("is_right", F.lit(True)))
+    light, heavy = split_heavy(both, keys)
+    found = [_pairs(_settle(as_rows(light), F.lit(0), len(compared)))]
     if heavy is not None:
-        found.extend(_match_large_groups(heavy, len(compared)))
+        found.extend(_match_large_groups(materialize(as_rows(heavy)), len(compared)))
     return reduce(DataFrame.union, found)
 
 
@@ -75,7 +73,7 @@ def _match_large_groups(rows: DataFrame, any_distance: int) -> Iterator[DataFram
         smaller, larger = sizes.agg(F.max("smaller"), F.max("larger")).first()
         if larger is None:
             return
-        sized = rows.join(broadcast_if_small(sizes), "group")
+        sized = look_up(rows, sizes, ["group"], "inner")
         if larger <= 2 * block_rows:
             yield _pairs(_settle(sized, F.lit(0), any_distance))
             return
@@ -158,8 +156,7 @@ def _settle(rows: DataFrame, tile: Column, max_distance: int) -> DataFrame:
 
 def _settle_tiles(batch: pa.Table, offsets: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row of the batch the index of its partner, or -1, and their distance."""
-    encoded = (pc.dictionary_encode(column, null_encoding="encode") for column in batch["answers"].chunk(0).flatten())
-    answers = np.column_stack([column.indices.to_numpy() for column in encoded])
+    answers = np.column_stack([value_codes(column) for column in batch["answers"].flatten()])
     answers = answers.astype(np.min_scalar_type(answers.max()))
     partner, distance = np.full(len(batch), -1), np.full(len(batch), _NO_CANDIDATE, np.int32)
     starts, ends = offsets[:-1], offsets[1:]

@@ -1,56 +1,16 @@
-"""Connected components, and clusters of records that differ in at most one column."""
-
-from collections.abc import Sequence
-from functools import reduce
+"""Connected components of a graph that falls apart into blocks, any of which may be huge."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import record, rows_of
-from gradeworks.functions.keys import fingerprint
+from gradeworks.functions.columns import record
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.skew import map_light_groups, split_heavy
-from gradeworks.operators.windows import with_first_and_count
 from gradeworks.storage import materialize
 
 
-def link_clusters(records: DataFrame, block: str, columns: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Group records joined by chains of links; a link needs the same ``block`` and at most one other difference.
-
-    Returns ``identity``, the struct ``first_member`` with the cluster's lowest identity, and
-    ``cluster_size``. A record with a null ``block`` stays alone; in ``columns`` null equals null.
-
-    Pairs are never compared. Copies collapse into one profile, and each profile is filed once per
-    column, under its values without that column. Profiles filed together are linked through the
-    first of them, so the work is linear in the records.
-    """
-    node = fingerprint([block, *columns]).alias("node")
-    linkable = records.dropna(subset=block)
-    profiles = linkable.select(block, *columns).distinct()
-    filed = _file_without_each_column(profiles.select("*", node), block, columns)
-    edges = with_first_and_count(filed, ["high", "low"], "node", "other", "_profiles").filter("node <> other")
-    components = connected_components(edges.select("block", "node", "other"))
-
-    member = F.struct(*identity)
-    labelled = linkable.select(*identity, node).join(components.hint("merge"), "node", "left")
-    labelled = materialize(labelled.select(*identity, F.coalesce("component", "node").alias("component")))
-    clustered = with_first_and_count(labelled, ["component"], member, "first_member", "cluster_size")
-    alone = records.filter(F.isnull(block)).select(*identity, member, F.lit(1))
-    return clustered.drop("component").union(alone)
-
-
-def _file_without_each_column(profiles: DataFrame, block: str, columns: Sequence[str]) -> DataFrame:
-    """One row per profile and column, keyed by a 128-bit hash (``high``, ``low``) of the other values."""
-    halves = ("high", "low")
-    cells = {f"_{half}_{name}": F.xxhash64(F.lit(f"{half} {name}"), name) for half in halves for name in (block, *columns)}
-    # Combining the cells by exclusive or lets one of them be taken out again in a single step.
-    wholes = {half: reduce(Column.bitwiseXOR, (F.col(f"_{half}_{name}") for name in (block, *columns))) for half in halves}
-    keys = (record(**{half: F.col(half).bitwiseXOR(F.col(f"_{half}_{name}")) for half in halves}) for name in columns)
-    hashed = materialize(profiles.withColumns(cells).withColumns(wholes).drop(block, *columns))
-    return hashed.select(F.col(f"_high_{block}").alias("block"), "node", rows_of(keys))
-
-
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give every ``node`` of an edge list a ``component``, which is one of that component's nodes.
 
@@ -65,10 +25,22 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
         return solved
     leaders = materialize(_leaders(heavy, seed))
     merged = connected_components(_contracted(heavy, leaders), seed + 1).withColumnRenamed("node", "leader")
-    followers = leaders.join(merged.hint("merge"), "leader", "left")
+    followers = look_up(leaders, materialize(merged), ["leader"])
     return solved.union(followers.select("node", F.coalesce("component", "leader")))
 
 
+def lowest_connected(n_nodes: int, edges: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes from 0, the lowest that it is connected to by the two rows of ``edges``."""
+    root = np.arange(n_nodes)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        # Hook the higher root of every edge under the lower one, then flatten the trees.
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        edges = root[edges]
+    return root
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node the one with the lowest random number among itself and its neighbours."""
     ends = [record(draw=F.xxhash64(F.lit(seed), end), node=end) for end in ("node", "other")]
@@ -79,20 +51,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("node", "other"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        edges = look_up(edges, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
     ordered = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
     return edges.filter("node <> other").select("block", *ordered).distinct()
 
 
 def _components_in_task(edges: pa.Table, offsets: np.ndarray) -> pa.Table:
-    """Hook roots under lower roots and flatten the trees, for all blocks of the batch at once."""
     ends = pa.concat_arrays([*edges["node"].chunks, *edges["other"].chunks]).dictionary_encode()
-    open_edges = ends.indices.to_numpy().reshape(2, offsets[-1])
-    root = np.arange(len(ends.dictionary))
-    while open_edges.size:
-        np.minimum.at(root, open_edges.max(axis=0), open_edges.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        open_edges = root[open_edges]
-        open_edges = open_edges[:, open_edges[0] != open_edges[1]]
+    root = lowest_connected(len(ends.dictionary), ends.indices.to_numpy().reshape(2, offsets[-1]))
     return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(root)})

@@ -1,86 +1,108 @@
-"""Correlation of every pair of many columns in one scan."""
+"""Correlation of every pair of many columns in one scan.
+
+Sixteen columns would need some 2,000 aggregation buffers, far beyond what Spark compiles. Each task
+therefore reduces its rows to centred moments with matrix products, and Spark merges one row per pair
+and task. Moments are merged as in Chan, Golub and LeVeque (1983).
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.functions.statistics import correlation_from_moments, total, without_noise
+from gradeworks.operators.stacking import stack
 from gradeworks.storage import small_table
 
-# What is known of one pair of columns over the rows that have both: the count, each column's mean,
-# least and greatest value, and the centred sums of products.
-_MOMENTS = ("n", "mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa", "bb", "ab")
+_PAIR = ("column_a", "column_b")
+_PAIR_FIELDS = "column_a string, column_b string"
+_MOMENT_FIELDS = (
+    "n double, mean_a double, mean_b double, min_a double, min_b double, max_a double, max_b double, "
+    "aa double, bb double, ab double"
+)
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per pair of columns, with Pearson's r over the rows where both are finite.
+    """One row per pair of columns, with Pearson's r over the ``n_pairs`` rows where both are finite.
 
-    ``pearson_r`` is null where either column is constant on those rows. Sixteen columns would need
-    some 2,000 aggregation buffers, far beyond what Spark compiles, so each task reduces its rows to
-    centred moments with matrix products and Spark merges one row per pair and task.
+    ``pearson_r`` is null where either column is constant on those rows.
     """
-    columns = sorted(columns)
-    numbers = frame.select(*(F.col(name).cast("double") for name in columns))
-    partial = numbers.mapInArrow(_task_moments, "pair int, " + ", ".join(f"{name} double" for name in _MOMENTS))
-    pair, n = Window.partitionBy("pair"), F.col("n")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.sum(n * F.col(f"mean_{side}")).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
-    ab, aa, bb = (F.sum(F.col(x + y) + n * F.col(f"shift_{x}") * F.col(f"shift_{y}")) for x, y in ("ab", "aa", "bb"))
-    defined = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
-    names = small_table(
-        frame.sparkSession,
-        [{"pair": index, "column_a": a, "column_b": b} for index, (a, b) in enumerate(combinations(columns, 2))],
-        "pair int, column_a string, column_b string",
-    )
+    numbers = frame.select(*(F.col(name).cast("double") for name in sorted(columns)))
+    per_task = numbers.mapInArrow(_task_moments, f"{_PAIR_FIELDS}, {_MOMENT_FIELDS}").filter("n > 0")
+    every_pair = [dict(zip(_PAIR, pair)) for pair in combinations(numbers.columns, 2)]
+    n, same_pair = F.col("n"), Window.partitionBy(*_PAIR)
+
+    def offset(mean: str) -> Column:
+        return F.col(mean) - F.sum(n * F.col(mean)).over(same_pair) / F.sum(n).over(same_pair)
+
+    def moment(x: str, y: str) -> Column:
+        return F.sum(F.col(x + y) + n * F.col(f"offset_{x}") * F.col(f"offset_{y}"))
+
+    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    pearson_r = without_noise(correlation_from_moments(moment("a", "b"), moment("a", "a"), moment("b", "b")))
     return (
-        names.unionByName(partial.filter(n > 0), allowMissingColumns=True)
-        .withColumns(shifts)
-        .groupBy("pair")
-        .agg(
-            F.max("column_a").alias("column_a"),
-            F.max("column_b").alias("column_b"),
-            total(n).cast("bigint").alias("n_pairs"),
-            F.when(defined, without_noise(correlation_from_moments(ab, aa, bb))).alias("pearson_r"),
-        )
-        .drop("pair")
+        stack([per_task, small_table(frame.sparkSession, every_pair, _PAIR_FIELDS)])
+        .withColumns({"offset_a": offset("mean_a"), "offset_b": offset("mean_b")})
+        .groupBy(*_PAIR)
+        .agg(total(n).cast("bigint").alias("n_pairs"), F.when(both_vary, pearson_r).alias("pearson_r"))
     )
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """Square matrices whose entry [a, b] describes column a over the rows that have both a and b."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Moments":
+        values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = np.isfinite(values)
+        # Sums are taken around the median, which keeps them accurate and which no wild value can move.
+        medians = np.array([[np.median(column[has]) if has.any() else 0] for column, has in zip(values, known)])
+        centred, present = np.where(known, values - medians, 0), known.astype(float)
+        n, sums = present @ present.T, centred @ present.T
+        shift = sums / np.maximum(n, 1)
+        return cls(
+            n=n,
+            mean=medians + shift,
+            least=np.column_stack([values.min(axis=1, where=known & has, initial=np.inf) for has in known]),
+            greatest=np.column_stack([values.max(axis=1, where=known & has, initial=-np.inf) for has in known]),
+            squares=centred**2 @ present.T - sums * shift,
+            products=centred @ centred.T - sums * shift.T,
+        )
+
+    def merge(self, other: "_Moments") -> "_Moments":
+        share = other.n / np.maximum(self.n + other.n, 1)
+        step = other.mean - self.mean
+        return _Moments(
+            n=self.n + other.n,
+            mean=self.mean * (1 - share) + other.mean * share,
+            least=np.minimum(self.least, other.least),
+            greatest=np.maximum(self.greatest, other.greatest),
+            squares=self.squares + other.squares + self.n * share * step * step,
+            products=self.products + other.products + self.n * share * step * step.T,
+        )
+
+    def per_pair(self, columns: Sequence[str]) -> pa.RecordBatch:
+        a, b = np.triu_indices(len(columns), 1)
+        fields = {"column_a": np.take(columns, a), "column_b": np.take(columns, b), "n": self.n[a, b]}
+        for name, matrix in (("mean", self.mean), ("min", self.least), ("max", self.greatest)):
+            fields |= {f"{name}_a": matrix[a, b], f"{name}_b": matrix[b, a]}
+        return pa.record_batch(fields | {"aa": self.squares[a, b], "bb": self.squares[b, a], "ab": self.products[a, b]})
+
+
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold batches together with the pairwise update of Chan, Golub and LeVeque (1983)."""
-    n, mean, low, high, square, product = 0.0, 0.0, np.inf, -np.inf, 0.0, 0.0
-    for batch in batches:
-        new_n, new_mean, new_low, new_high, new_square, new_product = _batch_moments(batch)
-        share = new_n / np.maximum(n + new_n, 1)
-        step = new_mean - mean
-        square = square + new_square + n * share * step * step
-        product = product + new_product + n * share * step * step.T
-        n, mean, low, high = n + new_n, mean + share * step, np.minimum(low, new_low), np.maximum(high, new_high)
-    if np.ndim(n):
-        pairs = np.triu_indices(len(n), 1)
-        matrices = (n, mean, mean.T, low, low.T, high, high.T, square, square.T, product)
-        values = [np.arange(len(pairs[0]), dtype=np.int32), *(matrix[pairs] for matrix in matrices)]
-        yield pa.record_batch(values, names=["pair", *_MOMENTS])
-
-
-def _batch_moments(batch: pa.RecordBatch) -> np.ndarray:
-    """Six square matrices whose entry [a, b] describes column a over the rows that have both a and b."""
-    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-    known = np.isfinite(values)
-    moments = np.zeros((6, len(values), len(values)))
-    moments[2], moments[3] = np.inf, -np.inf
-    for a, b in combinations(range(len(values)), 2):
-        both = values[[a, b]].compress(known[a] & known[b], axis=1)
-        if both.size:
-            mean = both.mean(axis=1)
-            centred = both - mean[:, None]
-            sums = np.einsum("ik,jk->ij", centred, centred)
-            found = ([both.shape[1]] * 2, mean, both.min(axis=1), both.max(axis=1), sums.diagonal(), [sums[0, 1]] * 2)
-            moments[:, [a, b], [b, a]] = found
-    return moments
+    first = next(batches, None)
+    if first is not None:
+        yield reduce(_Moments.merge, map(_Moments.of, batches), _Moments.of(first)).per_pair(first.column_names)

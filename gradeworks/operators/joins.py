@@ -11,28 +11,26 @@ from gradeworks.functions.statistics import total
 from gradeworks.operators.skew import GROUP_ROWS, KEY_HASH, heavy_groups, key_hash
 from gradeworks.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
 
-# A key's pairs grow with the square of its rows, so joins split keys far earlier than windows do.
-_JOIN_SHARE_OF_GROUP_LIMIT = 50
+# A key's pairs grow with the square of its rows, so matching splits keys far earlier than windows do.
+_MATCH_SHARE_OF_GROUP_LIMIT = 50
+# Spark's planning time doubles with every column of one expression that is renamed later on.
+_SALT_COLUMNS = 3
 _SLOT_BYTES = 8
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a materialized table and mark it for a broadcast join, or else for a sort-merge join.
-
-    The second mark also keeps Spark from broadcasting the other side on a poor size estimate. Adaptive
-    execution splits the skewed partitions of a sort-merge join.
-    """
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a materialized table: is it small enough to be copied to every executor?"""
     size = frame.select(total(_bytes_of(F.struct("*"), frame.schema))).first()[0]
-    return F.broadcast(frame) if size <= max_broadcast_bytes(frame.sparkSession) else frame.hint("merge")
+    return size <= max_broadcast_bytes(frame.sparkSession)
 
 
-def _bytes_of(value: Column, kind: DataType) -> Column:
-    """About what a value takes up in a row: a slot, plus its content if that varies in length."""
-    if isinstance(kind, StructType):
-        return sum_of(_bytes_of(value[field.name], field.dataType) for field in kind) + _SLOT_BYTES
-    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
-        return F.coalesce(F.octet_length(value.cast("string")).cast("bigint"), F.lit(0)) + _SLOT_BYTES
-    return F.lit(_SLOT_BYTES)
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a materialized table for a broadcast join if it fits, and else for a sort-merge join.
+
+    The second mark also keeps Spark from broadcasting the other side on a poor size estimate. Use
+    :func:`look_up` instead where a key may repeat on the other side.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,46 +40,76 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, null-safely, with a materialized table that has one row per key.
+
+    The table is broadcast if it fits. Otherwise the rows of a hot key are dealt to several tasks, each
+    of which gets a copy of that key's entry.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    part_rows = max_group_rows(rows.sparkSession)
+    heavy = heavy_groups(rows, keys, part_rows)
+    if heavy is not None:
+        rows, table = _salt(rows, table, heavy, keys, part_rows, "_part")
+        keys = [*keys, "_part"]
+    return join_null_safe(rows, table.hint("merge"), keys, how).drop("_part")
+
+
 def match_rows(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    suffixes: tuple[str, str] = ("_x", "_y"),
+    left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "_y")
 ) -> DataFrame:
     """Every pair of a left and a right row with equal keys, null included; other columns get a suffix.
 
-    A key with many rows on either side is cut into a grid: that side's rows are dealt to parts by
-    ``row_id``, and the other side's rows are copied to each part. Every pair meets in exactly one cell.
+    A key with many rows on either side is cut into a grid: that side's rows are dealt to parts, and the
+    other side's rows are copied to each part. Every pair meets in exactly one cell.
     """
     spark = left.sparkSession
-    part_rows = max(1, max_group_rows(spark) // _JOIN_SHARE_OF_GROUP_LIMIT)
+    part_rows = max(1, max_group_rows(spark) // _MATCH_SHARE_OF_GROUP_LIMIT)
     heavy_left, heavy_right = (heavy_groups(side, keys, part_rows) for side in (left, right))
-    left, right = (
-        side.withColumnsRenamed({name: name + suffix for name in side.drop(*keys).columns})
-        for side, suffix in zip((left, right), suffixes)
-    )
     grid = []
     if heavy_left is not None:
         grid.append("_left_part")
-        left, right = _deal(left, right, heavy_left, keys, row_id + suffixes[0], part_rows, grid[-1])
+        left, right = _salt(left, right, heavy_left, keys, part_rows, "_left_part")
     if heavy_right is not None:
         grid.append("_right_part")
-        right, left = _deal(right, left, heavy_right, keys, row_id + suffixes[1], part_rows, grid[-1])
-    if grid:
-        # Few input bytes can yield very many pairs, so the cells must not be coalesced by size.
-        left = left.repartition(shuffle_partitions(spark), key_hash(keys), *grid)
-    return join_null_safe(left, right, [*keys, *grid]).drop(*grid)
+        right, left = _salt(right, left, heavy_right, keys, part_rows, "_right_part")
 
+    # Structs compare null-safely, and the hash in front spares a sort nearly all of those comparisons.
+    cell = [KEY_HASH, "_key", *grid]
 
-def _deal(
-    dealt: DataFrame, copied: DataFrame, heavy: DataFrame, keys: Sequence[str], row_id: str, part_rows: int, part: str
+    def by_cell(side: DataFrame, suffix: str) -> DataFrame:
+        own = [F.col(name).alias(name + suffix) for name in side.drop(*keys, *grid).columns]
+        rows = side.select(key_hash(keys).alias(KEY_HASH), F.struct(*keys).alias("_key"), *grid, *own)
+        # Few input bytes can yield very many pairs, so the cells of a grid must not be coalesced by size.
+        return rows.repartition(shuffle_partitions(spark), *cell).hint("merge") if grid else rows
+
+    pairs = by_cell(left, suffixes[0]).join(by_cell(right, suffixes[1]), cell)
+    return pairs.select("_key.*", *pairs.drop(*cell).columns)
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, heavy: DataFrame, keys: Sequence[str], part_rows: int, part: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of ``dealt`` one part number of its key, and each row of ``copied`` all of them."""
+    """Give each row of ``dealt`` one ``part`` number of its key, and each row of ``copied`` all of them.
+
+    The number follows from the row's leading columns, which should identify it, so a retried task sends
+    the row to the same part.
+    """
+
+    def with_part(side: DataFrame, number: Column) -> DataFrame:
+        return side.join(heavy, key_hash(keys) == F.col(KEY_HASH), "left").select(*side.columns, number.alias(part))
+
     wanted = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / part_rows)
     parts = F.least(wanted, F.lit(shuffle_partitions(dealt.sparkSession)))
-    numbers = (F.pmod(F.xxhash64(row_id), parts), F.explode(F.sequence(F.lit(0), parts - 1)))
-    return tuple(
-        side.join(heavy, key_hash(keys) == F.col(KEY_HASH), "left").select(*side.columns, number.alias(part))
-        for side, number in zip((dealt, copied), numbers)
-    )
+    own_part = F.pmod(key_hash(dealt.drop(*keys).columns[:_SALT_COLUMNS]), parts)
+    return with_part(dealt, own_part), with_part(copied, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes up in a row: a slot, plus its content if that varies in length."""
+    if isinstance(kind, StructType):
+        return sum_of(_bytes_of(value[field.name], field.dataType) for field in kind) + _SLOT_BYTES
+    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
+        return F.coalesce(F.octet_length(value.cast("string")).cast("bigint"), F.lit(0)) + _SLOT_BYTES
+    return F.lit(_SLOT_BYTES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import ColumnOrName
 from gradeworks.functions.keys import fingerprint
+from gradeworks.functions.statistics import total, weighted_mean
 from gradeworks.operators.joins import join_null_safe
 from gradeworks.operators.quantiles import ROWS, VALUE, histogram, summarize_histogram
-from gradeworks.functions.statistics import total, weighted_mean
 from gradeworks.operators.skew import map_light_groups, split_heavy
 from gradeworks.storage import materialize
 
@@ -28,12 +28,13 @@ def box_stats(frame: DataFrame, groups: Sequence[str], value: ColumnOrName) -> D
     """Per group with finite values: their count, quartiles, whisker ends and number of outliers."""
     fenced = _with_quartiles(_finite_histogram(frame, groups, value), groups)
     inside = F.when(_within_fences(), F.col(VALUE))
-    return fenced.groupBy(*groups, *_QUARTILES).agg(
+    boxes = fenced.groupBy(*groups, *_QUARTILES).agg(
         F.sum(ROWS).alias("n"),
         F.least(F.min(inside), "q1").alias("whisker_lo"),
         F.greatest(F.max(inside), "q3").alias("whisker_hi"),
         total(F.when(~_within_fences(), F.col(ROWS))).alias("n_outliers"),
-    ).select(*groups, "n", *_QUARTILES, "whisker_lo", "whisker_hi", "n_outliers")
+    )
+    return boxes.select(*groups, "n", *_QUARTILES, "whisker_lo", "whisker_hi", "n_outliers")
 
 
 def trim_outliers(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -92,20 +93,24 @@ def _trim_by_passes(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _trim_in_task(counts: pa.Table, offsets: np.ndarray) -> pa.Table:
-    values = counts[VALUE].to_numpy()
-    rows_before = np.append(0, np.cumsum(counts[ROWS].to_numpy()))
+    """Trim a batch of sorted histograms side by side, until a pass removes nothing from any of them."""
+    values, rows = counts[VALUE].to_numpy(), counts[ROWS].to_numpy()
     removed_in = np.zeros(len(values), np.int32)
-    for start, end in pairwise(offsets):
-        for number in count(1):
-            position = np.array([0.25, 0.75]) * (rows_before[end] - rows_before[start] - 1)
-            neighbours = rows_before[start] + np.array([np.floor(position), np.ceil(position)], np.int64)
-            below, above = values[rows_before.searchsorted(neighbours, "right") - 1]
-            weight = position % 1
-            low, high = _fences(*np.where(below == above, below, below * (1 - weight) + above * weight))
-            remaining = values[start:end]
-            first, last = start + remaining.searchsorted(low), start + remaining.searchsorted(high, "right")
-            if (first, last) == (start, end):
-                break
-            removed_in[start:first] = removed_in[last:end] = number
-            start, end = first, last
-    return counts.append_column(_REMOVED_IN, pa.array(removed_in))
+    for number in count(1):
+        remaining = np.where(removed_in == 0, rows, 0)
+        quartiles = (_quantile_in_task(values, remaining, offsets, _QUARTILES[name]) for name in ("q1", "q3"))
+        low, high = (np.repeat(fence, np.diff(offsets)) for fence in _fences(*quartiles))
+        outliers = (remaining > 0) & ((values < low) | (values > high))
+        if not outliers.any():
+            return counts.append_column(_REMOVED_IN, pa.array(removed_in))
+        removed_in[outliers] = number
+
+
+def _quantile_in_task(values: np.ndarray, rows: np.ndarray, offsets: np.ndarray, fraction: float) -> np.ndarray:
+    """The interpolated quantile of each of the histograms that begin at ``offsets``."""
+    rows_before = np.append(0, np.cumsum(rows))
+    position = fraction * (np.diff(rows_before[offsets]) - 1)
+    neighbours = rows_before[offsets[:-1]] + np.array([np.floor(position), np.ceil(position)], np.int64)
+    below, above = values[rows_before.searchsorted(neighbours, "right") - 1]
+    weight = position % 1
+    return np.where(below == above, below, below * (1 - weight) + above * weight)

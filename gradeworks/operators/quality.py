@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.errors import EmptyTableError
-from gradeworks.functions.columns import absent_columns, all_of, holds, named, record, with_costly_columns
+from gradeworks.functions.columns import (
+    absent_columns,
+    all_of,
+    floating_columns,
+    holds,
+    named,
+    record,
+    with_costly_columns,
+)
 from gradeworks.functions.keys import row_key
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.windows import with_first_and_count
@@ -136,7 +144,7 @@ class CheckedRows:
 
 def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> CheckedRows:
     """Evaluate all rules on all rows in a single projection."""
-    floating = _floating_columns(frame)
+    floating = floating_columns(frame)
     results = {}
     for rule in rules:
         if absent_columns(frame, rule.inputs):
@@ -173,7 +181,7 @@ def estimate_verdict(checked: CheckedRows, row_id: str, rate: float, threshold:
 
 def domain_counts(frame: DataFrame, valid: Mapping[str, Column], row_id: str) -> DataFrame:
     """Per column, how many values are null or NaN, valid and invalid, and the first row with an invalid one."""
-    floating = _floating_columns(frame)
+    floating = floating_columns(frame)
 
     def verdict(name: str) -> Column:
         known = F.isnotnull(name) & ~F.isnan(name) if name.lower() in floating else F.isnotnull(name)
@@ -192,7 +200,3 @@ def domain_counts(frame: DataFrame, valid: Mapping[str, Column], row_id: str) ->
     return totals.select("n_rows", F.inline("columns")).selectExpr(
         "column_name", "n_rows - n_known AS n_null", "n_valid", "n_known - n_valid AS n_invalid", "first_invalid_row_id"
     )
-
-
-def _floating_columns(frame: DataFrame) -> set[str]:
-    return {name.lower() for name, kind in frame.dtypes if kind in ("float", "double")}

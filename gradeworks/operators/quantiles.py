@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gradeworks.functions.columns import ColumnOrName, named
 from gradeworks.functions.numbers import finite
 from gradeworks.functions.statistics import total, weighted_mean
-from gradeworks.operators.joins import broadcast_if_small, join_null_safe
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.windows import group_total, running_total, with_ordered
 from gradeworks.storage import materialize
 
@@ -104,5 +104,5 @@ def _narrowed(frame: DataFrame, groups: Sequence[str], value: ColumnOrName, frac
     moved = F.when(own.isNull() | F.col("_edges").isNull(), own)
     for low, high in zip(bounds[::2], bounds[1::2]):
         moved = moved.when(own <= high, F.greatest(own, low))
-    bracketed = join_null_safe(values, broadcast_if_small(materialize(brackets)), groups, "left")
+    bracketed = look_up(values, materialize(brackets), groups)
     return bracketed.select(*groups, moved.otherwise(bounds[-1]).alias(VALUE))

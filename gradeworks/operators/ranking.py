@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import ColumnOrName
-from gradeworks.operators.joins import broadcast_if_small, join_null_safe
+from gradeworks.operators.joins import join_null_safe, look_up
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import running_total, with_ordered
 from gradeworks.session import max_group_rows
@@ -73,7 +73,7 @@ def top_k_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[st
     best_first = Window.partitionBy(*groups).orderBy(*descending(*scores))
     reached = best_levels.withColumn("_reached", F.sum("_tied").over(best_first))
     honoured = materialize(reached.select(*level, _shared_rank()).filter(F.col(RANK) <= k))
-    return join_null_safe(frame, broadcast_if_small(honoured), level)
+    return look_up(frame, honoured, level, "inner")
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

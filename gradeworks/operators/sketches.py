@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import record
+from gradeworks.functions.columns import floating_columns, record
 from gradeworks.functions.numbers import finite
 from gradeworks.functions.statistics import total
 from gradeworks.operators.stacking import stack
@@ -41,8 +41,8 @@ def approximate_distinct(frame: DataFrame, group: str, keys: Sequence[str]) -> D
 
     NaN counts as null and nulls are equal. The overall figure merges the groups' sketches.
     """
-    kinds = dict(frame.select(*keys).dtypes)
-    values = [F.nanvl(name, F.lit(None)) if kind in ("float", "double") else F.col(name) for name, kind in kinds.items()]
+    floating = floating_columns(frame)
+    values = [F.nanvl(name, F.lit(None)) if name.lower() in floating else F.col(name) for name in keys]
     # Spark's hashes skip nulls, so each value is preceded by whether it is one.
     key = F.xxhash64(*(part for value in values for part in (value.isNull(), value)))
     sketches = frame.groupBy(group).agg(

@@ -88,6 +88,11 @@ def map_light_groups(
     return frame.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def value_codes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Within a task: number the distinct values from 0, null being one of them, and give each row its number."""
+    return pc.index_in(column, pc.unique(column)).to_numpy().astype(np.int64)
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut sorted batches anew so that no group is split between two of them."""
     held = None

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import ColumnOrName, as_column, named
-from gradeworks.operators.joins import broadcast_if_small, join_null_safe
+from gradeworks.operators.joins import join_null_safe, look_up
 from gradeworks.operators.skew import split_heavy
 from gradeworks.storage import materialize
 
@@ -124,4 +124,4 @@ def with_first_and_count(
     if heavy is None:
         return result
     totals = materialize(heavy.groupBy(*keys).agg(*named(aggregates)))
-    return result.unionByName(join_null_safe(heavy, broadcast_if_small(totals), keys))
+    return result.unionByName(look_up(heavy, totals, keys))

@@ -10,8 +10,8 @@ from gradeworks.functions.columns import named
 from gradeworks.functions.features import threshold_flag
 from gradeworks.functions.statistics import correlation_from_moments, total, without_noise
 from gradeworks.operators.assignment import match_one_to_one
-from gradeworks.operators.components import link_clusters
 from gradeworks.operators.joins import match_rows
+from gradeworks.operators.linkage import link_clusters
 from gradeworks.operators.stacking import stack_sources
 from gradeworks.plans.rules import valid_grades
 from gradeworks.pupils import MATCH_KEY, MATH, PORTUGUESE
@@ -30,7 +30,7 @@ def both_subjects(math: DataFrame, portuguese: DataFrame) -> DataFrame:
 
 def match_students(math: DataFrame, portuguese: DataFrame) -> DataFrame:
     """The Math and Portuguese rows that agree in the match key; other columns end in ``_x`` and ``_y``."""
-    pairs = match_rows(math, portuguese, MATCH_KEY, "row_id")
+    pairs = match_rows(math, portuguese, MATCH_KEY)
     leading = ["row_id_x", "row_id_y", *MATCH_KEY]
     return pairs.select(*leading, *pairs.drop(*leading).columns)
 

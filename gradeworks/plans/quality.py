@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.errors import EmptyTableError
+from gradeworks.functions.columns import named
 from gradeworks.functions.keys import row_key
-from gradeworks.operators.joins import broadcast_if_small, join_null_safe
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.quality import DEFAULT_THRESHOLD, PASS, CheckedRows, check_column, with_verdict
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.plans.rules import STUDENT_KEY_COLUMN, UNIQUENESS_RULE, check_rows
@@ -36,6 +37,15 @@ class QualityRun:
     log_row: DataFrame
 
 
+@dataclass(frozen=True)
+class SchoolGate:
+    """A verdict per school, the sound rows of passing schools, and all other rows with their reasons."""
+
+    verdicts: DataFrame
+    published: DataFrame
+    quarantine: DataFrame
+
+
 def run_log_path(output: str) -> str:
     """Where the run log lies within the job's output folder."""
     return join(output, "run_log")
@@ -89,11 +99,11 @@ def student_key_repeats(gold: DataFrame) -> DataFrame:
     return counted.withColumn(check_column(UNIQUENESS_RULE), F.col("row_id") == F.col("first_row_id"))
 
 
-def gate_schools(gold: DataFrame, output: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Judge each school by itself, so that a careless one does not hold back the rest, and return the verdicts.
+def gate_schools(gold: DataFrame, output: str, threshold: float = DEFAULT_THRESHOLD) -> SchoolGate:
+    """Judge each school by itself, so that a careless one does not hold back the rest.
 
-    One write puts the sound rows of passing schools in ``rows/route=published`` and all others in
-    ``rows/route=quarantine``, so every row lands in exactly one of the two tables.
+    The verdicts are stored first. Both tables of rows are cut by those stored verdicts, so every row
+    lands in exactly one of them.
     """
     checked = check_rows(gold)
     school_passes = F.col("status") == PASS
@@ -101,10 +111,12 @@ def gate_schools(gold: DataFrame, output: str, threshold: float = DEFAULT_THRESH
     verdicts = checked.verdict(["school"], threshold).withColumn("published_rows", published_rows)
     verdicts = write_parquet(verdicts, join(output, "verdicts"))
 
-    judged = join_null_safe(checked.frame, broadcast_if_small(verdicts.select("school", "status")), ["school"])
-    route = F.when(school_passes & checked.passed, "published").otherwise("quarantine").alias("route")
-    judged.select(*gold.columns, route).write.parquet(join(output, "rows"), "overwrite", partitionBy="route")
-    return verdicts
+    judged = look_up(checked.frame, verdicts.select("school", "status"), ["school"])
+    publishable = school_passes & checked.passed
+    reasons = named({"school_status": "status", "failed_rules": checked.failed_rules})
+    published = write_parquet(judged.filter(publishable).select(*gold.columns), join(output, "published"))
+    quarantine = write_parquet(judged.filter(~publishable).select(*gold.columns, *reasons), join(output, "quarantine"))
+    return SchoolGate(verdicts, published, quarantine)
 
 
 def _detail_path(output: str, run_ts: str) -> str:

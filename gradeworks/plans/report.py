@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gradeworks import pupils
 from gradeworks.functions.columns import present_columns
 from gradeworks.functions.numbers import finite
-from gradeworks.operators.ranking import RANK, ascending, descending, number_rows, top_k
+from gradeworks.operators.ranking import RANK, ascending, descending, number_rows, top_k, top_k_with_ties
 from gradeworks.operators.stacking import stack_sections
 from gradeworks.plans.kpis import final_grade_averages, final_grade_percentiles, grade_correlations
 from gradeworks.sources.csv_tables import write_csv
@@ -49,8 +49,12 @@ def rank_pupils(gold: DataFrame) -> DataFrame:
 
 
 def top_pupils(gold: DataFrame) -> DataFrame:
-    """The ten best rows of each subject with their position."""
-    best = top_k(with_finite_measures(gold), ["subject"], best_first(gold), TOP_PLACES)
+    """The ten best rows of each subject with their position.
+
+    Counting the final grades first shows which of them reach the top ten, so only those rows are sorted.
+    """
+    contenders = top_k_with_ties(with_finite_measures(gold), ["subject"], ["g3"], TOP_PLACES).drop(RANK)
+    best = top_k(contenders, ["subject"], best_first(gold), TOP_PLACES)
     return best.select("school", "sex", "age", "subject", *pupils.GRADES, RANK)
 
 

@@ -1,10 +1,10 @@
 """Summaries of the cleaned data, and what cleaning does to the KPIs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import named
+from gradeworks.functions.columns import record, with_costly_columns
 from gradeworks.functions.numbers import parse_double, round_ratio_half_even
 from gradeworks.functions.statistics import total, weighted_mean
 from gradeworks.operators.cleaning import COPIES, strip_strings
@@ -13,12 +13,18 @@ from gradeworks.plans.cleaning import KEPT, OUTCOME, judge_distinct
 
 def subject_summary(clean: DataFrame) -> DataFrame:
     """Mean grades and pass rate per subject. Means are exact quotients, rounded with halves to even."""
-    sums = {name: (F.sum(name), F.count(name)) for name in pupils.GRADES}
-    sums["g_avg"] = (F.sum(F.rint(F.col("g_avg") * 100).cast("bigint")), F.count("g_avg") * 100)
-    sums["passed"] = (F.sum("passed"), F.count("passed"))
-    means = {name: round_ratio_half_even(*parts, places=2) for name, parts in sums.items()}
-    means["pass_rate_pct"] = round_ratio_half_even(F.sum("passed") * 100, F.count("passed"), places=1)
-    return clean.groupBy("subject").agg(*named(means))
+    # A row's mean grade has two decimal places, so its hundredths add up without rounding error.
+    in_units = clean.withColumn("g_avg", F.rint(F.col("g_avg") * 100).cast("bigint"))
+    averaged = (*pupils.GRADES, "g_avg", "passed")
+    sums = [record(sum=F.sum(name), n=F.count(name)).alias(name) for name in averaged]
+    totals = in_units.groupBy("subject").agg(*sums)
+
+    def mean(name: str, places: int, times: int = 1, over: int = 1) -> Column:
+        return round_ratio_half_even(F.col(f"{name}.sum") * times, F.col(f"{name}.n") * over, places)
+
+    means = {"pass_rate_pct": mean("passed", 1, times=100), "g_avg": mean("g_avg", 2, over=100)}
+    means |= {name: mean(name, 2) for name in (*pupils.GRADES, "passed")}
+    return with_costly_columns(totals, means, per_step=3)
 
 
 def risk_segments(clean: DataFrame) -> DataFrame:

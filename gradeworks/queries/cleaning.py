@@ -93,7 +93,9 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.distinct_rows(_unified(spark, data_dir), ["row_id"])
 
 
-DISTINCT_ROWS_SQL = "SELECT min(row_id) AS row_id, * EXCLUDE (row_id), count(*) AS copies FROM unified_rows GROUP BY ALL"
+DISTINCT_ROWS_SQL = """
+SELECT min(row_id) AS row_id, * EXCLUDE (row_id), count(*) AS copies FROM unified_rows GROUP BY ALL
+"""
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

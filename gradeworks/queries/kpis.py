@@ -117,7 +117,8 @@ ROUND_MEASURE_SQL = f"SELECT row_id, {sql.rounded('(g1 + g2 + g3) / 3')} AS mean
 
 
 def _stacked(column: str, **sections: str) -> str:
-    return " UNION ALL BY NAME ".join(f"SELECT '{name}' AS {column}, * FROM ({rows})" for name, rows in sections.items())
+    labelled = (f"SELECT '{name}' AS {column}, * FROM ({rows})" for name, rows in sections.items())
+    return " UNION ALL BY NAME ".join(labelled)
 
 
 def kpi_export(spark: SparkSession, data_dir: str, run_ts: str = "20250701_0500") -> DataFrame:

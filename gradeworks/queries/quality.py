@@ -113,7 +113,7 @@ FROM ({ROW_KEY_HASH_SQL}) WINDOW same AS (PARTITION BY student_key)
 
 def dq_school_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per school; the sound rows of passing schools are published and all others quarantined."""
-    return quality.gate_schools(load_gradebook(spark, data_dir), work_folder(spark, "school-gate"))
+    return quality.gate_schools(load_gradebook(spark, data_dir), work_folder(spark, "school-gate")).verdicts
 
 
 DQ_SCHOOL_GATE_SQL = f"""

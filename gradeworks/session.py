@@ -1,5 +1,8 @@
 """Session defaults and the library's own settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -17,7 +20,7 @@ _DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "gradeworks", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "gradeworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``.
 
     The master, the memory and the number of shuffle partitions are left to ``spark-submit``.
@@ -26,6 +29,19 @@ def build_session(app_name: str = "gradeworks", settings: dict[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session has not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one group that a single task handles; larger groups are spread over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from gradeworks.errors import MissingInputError
-from gradeworks.storage import MARK_WHEN_COMPLETE, exists
+from gradeworks.storage import MARK_WHEN_COMPLETE, exists, require_replaceable
 
 # Quotes are doubled and nothing else escapes; by default a NUL before a quote would be swallowed.
 # A fixed line separator keeps carriage returns inside values as they are.
@@ -24,6 +24,7 @@ def write_csv(
     Null is an empty field. Empty text is a pair of quotes, or without ``keep_empty_text`` an empty field
     too. Every other value survives unchanged. A sorted table is in order when read by file name.
     """
+    require_replaceable(frame.sparkSession, path)
     writer = frame.write.options(maxRecordsPerFile=_MAX_RECORDS_PER_FILE, **MARK_WHEN_COMPLETE, **_DIALECT)
     writer.partitionBy(*partition_by).csv(
         path,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.errors import MissingInputError
-from gradeworks.storage import MARK_WHEN_COMPLETE, join
+from gradeworks.storage import MARK_WHEN_COMPLETE, join, require_replaceable
 
 _PARQUET_FILES = "*.parquet"
 _ANY_DEPTH = "/**/"
@@ -59,6 +59,7 @@ def with_filename(frame: DataFrame) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.options(**MARK_WHEN_COMPLETE).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

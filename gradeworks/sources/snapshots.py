@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeworks.session import shuffle_partitions
+from gradeworks.session import default_settings, shuffle_partitions
 from gradeworks.storage import exists, join, list_names, small_table
 
 RUN_TS = "run_ts"
@@ -18,6 +18,7 @@ TO_THE_SECOND = "%Y%m%d_%H%M%S"
 TO_THE_MINUTE = "%Y%m%d_%H%M"
 
 _FOLDER_PREFIX = f"{RUN_TS}="
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def current_run_ts(precision: str = TO_THE_SECOND) -> str:
@@ -84,4 +85,8 @@ class SnapshotStore:
     def _read(self, folder: str | None) -> DataFrame:
         if folder is None:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folder).select(self.schema.names)
+        # By default Spark lists many folders with a task for each, which takes longer than reading them.
+        listing_tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with default_settings(self.spark, listing_tasks):
+            stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folder)
+        return stored.select(self.schema.names)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gradeworks.errors import GradeworksError
+from gradeworks.errors import GradeworksError, OccupiedOutputError
 
 # Writer options that leave the marker which is_complete looks for, whatever the cluster's default.
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -55,6 +55,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless ``folder`` is absent, empty or a table written by Spark, so that no other files are lost."""
+    if is_complete(spark, folder):
+        return
+    for name in list_names(spark, folder):
+        if not name.startswith(("part-", "_temporary", ".spark-staging-", ".part-")) and "=" not in name:
+            raise OccupiedOutputError(f"{folder} holds {name}, which is no part of a table. Choose another location.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gradeworks import pupils
 from gradeworks.functions.columns import holds
@@ -30,9 +31,13 @@ class GoldUpsert(StreamJob):
 
     def __init__(self, gold: DataFrame, updates: DataFrame, folder: str):
         super().__init__(updates, folder)
+        self._gold = gold
         self._initial = join(folder, "initial")
+
+    def start(self, **trigger) -> StreamingQuery:
         if not is_complete(self.spark, self._initial):
-            write_parquet(gold, self._initial)
+            write_parquet(self._gold, self._initial)
+        return super().start(**trigger)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source

@@ -2,18 +2,23 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gradeworks.session import default_settings
 from gradeworks.sources.batches import BatchTable
 from gradeworks.storage import is_file, join
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# Keys never expire here, so their state is kept off the heap, and a batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,7 +55,8 @@ class StreamJob(ABC):
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self._changes.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", join(self.folder, "progress"))
-        with _state_on_disk(self.spark):
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -63,19 +69,3 @@ class StreamJob(ABC):
     ) -> BatchTable:
         """One of the job's stored tables, by default with the columns of its batches."""
         return BatchTable(self.spark, join(self.folder, name), schema or self._changes.schema, merge)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keys never expire here, so their state must not live on the heap, unless the session says otherwise.
-
-    A query copies the session's settings when it starts, so the session itself is left as it was.
-    """
-    chosen = spark.conf.get(_STATE_PROVIDER, None) is not None
-    if not chosen:
-        spark.conf.set(_STATE_PROVIDER, _ON_DISK_STATE)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_PROVIDER)

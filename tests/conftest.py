@@ -9,11 +9,13 @@ from tests.support.frames import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "gradeworks-tests",
         {
-            "spark.master": "local[*]",
+            # Like a cluster, try a failed task again.
+            "spark.master": "local[*,2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -81,10 +81,11 @@ def test_gold_without_ids_keeps_the_first_of_a_key_in_file_order(spark, tmp_path
 
 def test_the_school_gate_puts_each_row_in_one_table(spark, small_dir, tmp_path):
     gold = load_gradebook(spark, small_dir)
-    verdicts = quality.gate_schools(gold, str(tmp_path))
-    published, held = (read_parquet(spark, f"{tmp_path}/rows/route={route}") for route in ("published", "quarantine"))
-    assert_rows(published.union(held), tuples(gold))
-    assert_rows(published.groupBy("school").count(), tuples(verdicts.filter("status = 'PASS'").select("school", "published_rows")))
+    gate = quality.gate_schools(gold, str(tmp_path))
+    assert_rows(gate.published.union(gate.quarantine.select(gold.columns)), tuples(gold))
+    passing = gate.verdicts.filter("status = 'PASS'").select("school", "published_rows")
+    assert_rows(gate.published.groupBy("school").count(), tuples(passing))
+    assert gate.quarantine.filter("school_status = 'PASS' AND failed_rules = ''").isEmpty()
 
 
 def test_cleaning_sets_fractions_aside_and_keeps_padded_repeats(spark, tmp_path):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from gradeworks.errors import MissingInputError
+from gradeworks.errors import MissingInputError, OccupiedOutputError
 from gradeworks.operators.inference import with_inferred_types
 from gradeworks.queries import tables
 from gradeworks.sources import parquet
@@ -99,6 +99,15 @@ def test_csv_export_loses_nothing_and_replaces_earlier_output(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), schema), rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, parquet.write_parquet])
+@pytest.mark.parametrize("target", ["", "letter.txt"])
+def test_a_write_never_replaces_what_is_no_table(spark, tmp_path, write, target):
+    put(tmp_path / "letter.txt", b"keep this")
+    with pytest.raises(OccupiedOutputError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "letter.txt").read_bytes() == b"keep this"
+
+
 def test_overlapping_patterns_read_each_parquet_file_once(spark, tmp_path):
     put(tmp_path / "top.parquet", [(1,)])
     put(tmp_path / "a [1]" / "b c" / "deep.parquet", [(2,), (3,)])
