@@ -15,11 +15,13 @@ from gradeworks import pupils, queries
 from gradeworks.errors import GradeworksError, InvalidReportError, QualityGateError
 from gradeworks.operators.quality import DEFAULT_THRESHOLD
 from gradeworks.plans import cleaning, corrections, gold, kpis, loading, matching, quality, refresh, report, validation
+from gradeworks.plans.kpi_maintenance import SchoolAverages, backfill_daily_kpis
 from gradeworks.session import build_session
 from gradeworks.sources.csv_tables import read_csv
 from gradeworks.sources.landing import FILES_SCHEMA, Landing
 from gradeworks.sources.parquet import read_parquet, run_sql, write_parquet
 from gradeworks.sources.snapshots import TO_THE_MINUTE, current_run_ts
+from gradeworks.storage import join
 from gradeworks.streaming import monitors
 from gradeworks.streaming.corrections import GoldUpsert, TopPupils
 from gradeworks.streaming.ingest import FileIngest
@@ -31,6 +33,15 @@ EXIT_ERROR = 1
 # The job ran to its end and found the data or the report unfit.
 EXIT_REFUSED = 2
 
+_STREAMS = {
+    "file-ingest": (FileIngest, FILES_SCHEMA),
+    "routing": (monitors.CorrectionRouter, corrections.UPDATES_SCHEMA),
+    "daily-verdicts": (monitors.DailyVerdicts, corrections.UPDATES_SCHEMA),
+    "running-kpis": (monitors.RunningKpis, pupils.GRADEBOOK_SCHEMA),
+    "repeated-keys": (monitors.RepeatedKeys, pupils.GRADEBOOK_SCHEMA),
+    "gold-upsert": (GoldUpsert, corrections.UPDATES_SCHEMA),
+    "top-pupils": (TopPupils, corrections.UPDATES_SCHEMA),
+}
 _OPTIONS = {
     "landing": {"required": True, "help": "folder with the landing tables, or with plain delivery folders"},
     "gold": {"required": True, "help": "gold Parquet file or folder"},
@@ -49,20 +60,11 @@ _OPTIONS = {
     "statement": {"required": True, "help": "Spark SQL over the view gold"},
     "name": {"required": True, "help": "a function of gradeworks.queries, such as box_stats"},
     "data": {"required": True, "help": "folder with one Parquet table per name"},
+    "job": {"required": True, "choices": _STREAMS, "help": "the streaming job"},
     "source": {"required": True, "help": "folder in which Parquet files arrive"},
     "initial-gold": {"help": "the gold table that gold-upsert and top-pupils start from"},
     "every": {"help": "keep running with this interval, such as '1 minute' (default: catch up and stop)"},
 }
-_STREAMS = {
-    "file-ingest": (FileIngest, FILES_SCHEMA),
-    "routing": (monitors.CorrectionRouter, corrections.UPDATES_SCHEMA),
-    "daily-verdicts": (monitors.DailyVerdicts, corrections.UPDATES_SCHEMA),
-    "running-kpis": (monitors.RunningKpis, pupils.GRADEBOOK_SCHEMA),
-    "repeated-keys": (monitors.RepeatedKeys, pupils.GRADEBOOK_SCHEMA),
-    "gold-upsert": (GoldUpsert, corrections.UPDATES_SCHEMA),
-    "top-pupils": (TopPupils, corrections.UPDATES_SCHEMA),
-}
-_OPTIONS["job"] = {"required": True, "choices": _STREAMS, "help": "the streaming job"}
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,6 +111,12 @@ def _check_quality(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {**run.log_row.first().asDict(), "rule_failures": run.rule_failures}
 
 
+def _gate_schools(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Publish the sound rows of the schools that pass the quality gate, and quarantine the rest."""
+    verdicts = quality.gate_schools(read_parquet(spark, args.gold), args.output, args.threshold).verdicts
+    return dict(verdicts.groupBy("status").count().collect())
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Build gold, publish the report and apply the quality gate, as one restartable job."""
     landing, run_ts = Landing.open(spark, args.landing), args.run_ts or current_run_ts()
@@ -127,6 +135,19 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.upsert_gold(rows, updates, args.output, args.run_ts or current_run_ts())
 
 
+def _refresh_averages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a batch of corrections into the stored school averages, storing those of gold first if need be."""
+    rows, averages = read_parquet(spark, args.gold), SchoolAverages(spark, args.output)
+    averages.initialise(rows)
+    averages.apply(rows, read_parquet(spark, args.updates))
+    write_parquet(averages.read(), join(args.output, "averages"))
+
+
+def _backfill_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the subject KPIs of every day with a correction, as gold stood at the end of that day."""
+    backfill_daily_kpis(read_parquet(spark, args.gold), read_parquet(spark, args.updates), args.output)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL statement over gold and save the result as Parquet."""
     write_parquet(run_sql(read_parquet(spark, args.gold), args.statement), args.output)
@@ -134,7 +155,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and save the result as Parquet."""
-    write_parquet(find_query(args.name)(spark, args.data), args.output)
+    query = ready_made_queries().get(args.name)
+    if query is None:
+        raise GradeworksError(f"There is no query named {args.name}; the command list-queries shows all.")
+    write_parquet(query(spark, args.data), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,27 +182,30 @@ _COMMANDS = {
     "report": (_report, "gold reports run-ts"),
     "validate-report": (_validate_report, "reports"),
     "check-quality": (_check_quality, "gold output run-ts uniqueness threshold"),
+    "gate-schools": (_gate_schools, "gold output threshold"),
     "refresh": (_refresh, "landing output run-ts uniqueness stop-on-fail"),
     "match": (_match, "math portuguese output"),
     "upsert": (_upsert, "gold updates output run-ts"),
+    "refresh-averages": (_refresh_averages, "gold updates output"),
+    "backfill-kpis": (_backfill_kpis, "gold updates output"),
     "sql": (_sql, "gold statement output"),
     "query": (_query, "name data output"),
     "stream": (_stream, "job source initial-gold output every"),
 }
 
 
-def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    """The ready-made query of that name."""
-    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        function = getattr(importlib.import_module(entry.name), name, None)
-        if inspect.isfunction(function) and function.__module__ == entry.name:
-            if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters:
-                return function
-    raise GradeworksError(f"There is no query named {name}.")
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``gradeworks.queries`` that take a data folder, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, print its summary as JSON if it has one, and return the exit status."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gradeworks", description="Jobs on pupil grades, run on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
@@ -186,7 +213,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         command.set_defaults(run=run)
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
-    args = parser.parse_args(argv)
+    commands.add_parser("list-queries", help="Show the ready-made queries and what each returns.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job, print its summary as JSON if it has one, and return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.command == "list-queries":
+        print(json.dumps({name: query.__doc__ for name, query in ready_made_queries().items()}, indent=2))
+        return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gradeworks").setLevel(logging.INFO)

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from gradeworks import cli, pupils
-from gradeworks.sources.parquet import table_path
+from gradeworks.sources.parquet import read_parquet, table_path
 from tests.support.odd_tables import sound_pupil, zip_bytes
 
 
@@ -31,7 +31,8 @@ def landing(tmp_path):
     legacy.mkdir(parents=True)
     for name in ("student-mat.csv", "student-por.csv"):
         (legacy / name).write_bytes(subject_file())
-    (tmp_path / "landing" / "2.zip").write_bytes(zip_bytes([("x/mat.csv", subject_file()), ("por.csv", subject_file())]))
+    archive = zip_bytes([("x/mat.csv", subject_file()), ("por.csv", subject_file())])
+    (tmp_path / "landing" / "2.zip").write_bytes(archive)
     return tmp_path / "landing"
 
 
@@ -57,6 +58,28 @@ def test_a_failed_quality_run_is_a_result(run, odd_dir, tmp_path):
     assert (status, entry["status"], len(entry["rule_failures"])) == (0, "FAIL", 7)
 
 
+@pytest.mark.parametrize(
+    "command, tables, result",
+    [
+        ("gate-schools", {"--gold": "gradebook"}, "quarantine"),
+        ("match", {"--math": "math_rows", "--portuguese": "portuguese_rows"}, ""),
+        ("upsert", {"--gold": "gradebook", "--updates": "grade_updates"}, "gold"),
+        ("refresh-averages", {"--gold": "gradebook", "--updates": "grade_updates"}, "averages"),
+        ("backfill-kpis", {"--gold": "gradebook", "--updates": "grade_updates"}, ""),
+        ("stream --job top-pupils", {"--initial-gold": "gradebook", "--source": "grade_updates"}, "ranking"),
+    ],
+)
+def test_a_job_writes_its_table(run, spark, odd_dir, tmp_path, command, tables, result):
+    inputs = [part for option, name in tables.items() for part in (option, table_path(odd_dir, name))]
+    assert run(*command.split(), *inputs, "--output", tmp_path)[0] == 0
+    assert not read_parquet(spark, str(tmp_path / result)).isEmpty()
+
+
+def test_every_listed_query_says_what_it_returns(run):
+    status, descriptions = run("list-queries")
+    assert status == 0 and "daily_report" in descriptions and all(descriptions.values())
+
+
 def test_queries_and_statements(run, spark, odd_dir, tmp_path):
     assert run("query", "--name", "dq_rule_counts", "--data", odd_dir, "--output", tmp_path / "rules")[0] == 0
     statement = "SELECT count(*) AS n FROM gold"
