@@ -32,11 +32,12 @@ class Segmentation:
 
     def distances(self) -> Column:
         """The array of squared standardised distances from the row to each centre."""
-        squares = (
-            " + ".join(f"pow(({name} - {mean}D) * {factor}D, 2)" for name, mean, factor in zip(HABITS, centre, self.scale))
-            for centre in self.centres
-        )
-        return F.expr(f"array({', '.join(squares)})").cast("array<double>")
+
+        def distance(centre: np.ndarray) -> str:
+            terms = zip(HABITS, centre, self.scale)
+            return " + ".join(f"pow(({name} - {mean}D) * {factor}D, 2)" for name, mean, factor in terms)
+
+        return F.expr(f"array({', '.join(map(distance, self.centres))})").cast("array<double>")
 
     def nearest(self) -> Column:
         """The number of the row's nearest centre, from 0."""

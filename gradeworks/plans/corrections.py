@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.functions.columns import absent_columns, holds
+from gradeworks.functions.numbers import finite
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.operators.stacking import stack
@@ -60,19 +61,51 @@ def apply_winners(gold: DataFrame, winners: DataFrame) -> DataFrame:
     Gold that was merged before keeps the rows that are newer than their winner. While the winners are
     small enough to broadcast, gold is not shuffled at all.
     """
-    gold = gold.select("*", *(F.lit(None).cast(_APPLIED[name]).alias(name) for name in absent_columns(gold, _APPLIED)))
+    gold = gold.withColumns({name: F.lit(None).cast(_APPLIED[name]) for name in absent_columns(gold, _APPLIED)})
     winners = winners.withColumnsRenamed(dict(zip(CHRONOLOGY, _APPLIED)))
     lookup = broadcast_if_small(winners.select("row_id", F.struct("*").alias("_winner")))
 
-    wins = F.isnotnull("_winner") & (F.struct(*(f"_winner.{name}" for name in _APPLIED)) >= F.struct(*_APPLIED))
-    values = {name: F.when(wins, F.col(f"_winner.{name}")).otherwise(F.col(name)) for name in (*CORRECTED, *_APPLIED)}
-    merged = gold.join(lookup, "row_id", "left").filter(~holds(wins & F.col("_winner.withdrawn"))).withColumns(values)
+    winner = F.col("_winner")
+    is_newer = winner.isNotNull() & (F.struct(*(winner[name] for name in _APPLIED)) >= F.struct(*_APPLIED))
+    values = {name: F.when(is_newer, winner[name]).otherwise(F.col(name)) for name in (*CORRECTED, *_APPLIED)}
+    merged = gold.join(lookup, "row_id", "left").filter(~holds(is_newer & winner["withdrawn"])).withColumns(values)
 
-    known_ids = gold.select("row_id").join(lookup, "row_id", "left_semi")
-    inserted = winners.filter(~holds(F.col("withdrawn"))).join(known_ids, "row_id", "left_anti")
+    corrected_ids = gold.select("row_id").join(lookup, "row_id", "left_semi")
+    inserted = winners.filter(~holds(F.col("withdrawn"))).join(corrected_ids.hint("merge"), "row_id", "left_anti")
     return stack([merged, inserted]).select(*gold.columns)
 
 
+def gold_as_of(gold: DataFrame, updates: DataFrame, moment: str) -> DataFrame:
+    """Gold with just the corrections made up to a local time such as ``2025-01-31 23:59:59``."""
+    made_by_then = updates.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
+    return apply_winners(gold, materialize(winning_updates(made_by_then)))
+
+
+def correction_effects(gold: DataFrame, updates: DataFrame) -> DataFrame:
+    """What corrections did to final grades, per school and subject of the rows as first handed in.
+
+    Honest corrections go both ways. A school whose corrections mostly lift pupils over the pass mark
+    stands out in ``n_now_passing`` against ``n_now_failing``.
+    """
+    winners = winning_updates(updates.select("row_id", *CHRONOLOGY, "withdrawn", "g3"))
+    withdrawn = holds(F.col("withdrawn"))
+    outcomes = materialize(winners.select("row_id", "withdrawn", F.when(~withdrawn, finite("g3")).alias("new_g3")))
+    old, new = finite("g3"), F.col("new_g3")
+    return (
+        gold.join(broadcast_if_small(outcomes), "row_id")
+        .groupBy("school", "subject")
+        .agg(
+            F.count("*").alias("n_corrected"),
+            F.count_if(withdrawn).alias("n_withdrawn"),
+            F.count_if(new > old).alias("n_raised"),
+            F.count_if(new < old).alias("n_lowered"),
+            F.count_if((old < pupils.PASS_MARK) & (new >= pupils.PASS_MARK)).alias("n_now_passing"),
+            F.count_if((old >= pupils.PASS_MARK) & (new < pupils.PASS_MARK)).alias("n_now_failing"),
+            F.avg(new - old).alias("avg_change"),
+        )
+    )
+
+
 def upsert_gold(gold: DataFrame, updates: DataFrame, output: str, run_ts: str) -> UpsertResult:
     """Write merged ``gold`` and the ``rejected`` updates under the run's timestamp.
 

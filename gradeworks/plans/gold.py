@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import first_match, holds, record, rows_of
+from gradeworks.functions.columns import first_match, holds, record
 from gradeworks.functions.text import base_name, is_csv, mentions
 from gradeworks.operators.cleaning import coerce_integer, coerce_numeric
 from gradeworks.operators.ranking import RANK, latest_per_key, top_k
@@ -33,11 +33,10 @@ from gradeworks.sources.landing import (
     standard_subject,
 )
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import join, materialize
+from gradeworks.storage import join
 
 logger = logging.getLogger(__name__)
 
-_BY_SIZE = "largest"
 _FILE_COLUMNS = ("delivery_id", "file_path", "subject")
 _FACTS = (*FILE_KEY, "file_path", "size_bytes", "corrupt", "status")
 
@@ -62,7 +61,7 @@ def build_gold(landing: Landing, output: str) -> GoldResult:
     origin is outside the delivery's own folder. Gold is written last: if it is complete, all is.
     """
     decisions = write_parquet(decide_deliveries(landing), join(output, "deliveries"))
-    rejected = decisions.dropna(subset="reject_reason").select("delivery_id", "reject_reason")
+    rejected = rejected_deliveries(decisions)
     for reason, deliveries in rejected.groupBy("reject_reason").count().collect():
         logger.warning("Rejected %d deliveries: %s", deliveries, reason)
 
@@ -90,85 +89,97 @@ def decide_deliveries(landing: Landing) -> DataFrame:
     A delivery with an archive draws on its members and its local files, a member hiding a local file
     of the same path. A delivery without an archive, or without any such CSV file, uses the legacy files.
     """
-    facts = materialize(inspect_files(_possible_files(landing)).select(*_FACTS))
-    is_legacy = F.col("origin") == LEGACY
-    in_folder = facts.filter(~is_legacy & F.isnotnull("file_id")).withColumn("is_member", F.col("origin") == ARCHIVE)
-    candidates = latest_per_key(in_folder, ["delivery_id", "file_path"], ["is_member", "file_id"])
-    evidence = stack(
-        [
-            label_files(candidates),
-            current_files(facts.filter(is_legacy)).withColumn("subject", standard_subject()),
-            facts.filter(F.isnull("file_id")),
-            landing.files.select("delivery_id"),
-        ]
+    # Every delivery also has a row without a file: that of its archive, or else one added here.
+    facts = stack([inspect_files(_possible_files(landing)).select(*_FACTS), landing.files.select("delivery_id")])
+    is_legacy, is_member = (holds(F.col("origin") == origin) for origin in (LEGACY, ARCHIVE))
+    marked = facts.withColumns({"is_legacy": is_legacy, "is_member": is_member})
+    current = latest_per_key(marked, ["delivery_id", "is_legacy", "file_path"], ["is_member", "file_id"])
+    deliveries = _front_runners(
+        current,
+        is_candidate=~is_legacy & F.isnotnull("file_id"),
+        legacy_math=is_legacy & (standard_subject() == MATH),
+        legacy_portuguese=is_legacy & (standard_subject() == PORTUGUESE),
+        delivery=F.isnull("file_id"),
     )
-    # A delivery has at most two labelled and two legacy files, which bounds the lists.
-    file = F.struct("origin", "file_id", "file_path", "subject", "status")
-    deliveries = evidence.groupBy("delivery_id").agg(
-        holds(F.max(F.col("origin") == ARCHIVE)).alias("has_archive"),
-        holds(F.max("corrupt")).alias("corrupt"),
-        F.collect_list(F.when(F.isnotnull("method"), file)).alias("labelled"),
-        F.collect_list(F.when(is_legacy, file)).alias("legacy"),
-    )
-    from_legacy = ~F.col("has_archive") | (F.size("labelled") == 0)
-    files = F.sort_array(F.when(from_legacy, F.col("legacy")).otherwise(F.col("labelled")))
+
+    legacy = F.array(_label("legacy_math", MATH, "path"), _label("legacy_portuguese", PORTUGUESE, "path"))
+    has_candidates = F.col("delivery.is_member") & F.isnotnull("largest")
+    chosen = deliveries.withColumn("labels", F.when(has_candidates, _labels()).otherwise(legacy))
     reason = first_match(
         {
-            "corrupt_archive": F.col("corrupt"),
-            "too_few_candidates": F.exists(files, lambda file: file["subject"].isNull()),
-            "missing_file": (from_legacy & (F.size(files) < 2)) | F.array_contains(files["status"], "missing"),
-            "unreadable_file": F.exists(files, lambda file: file["status"] != OK),
+            "corrupt_archive": F.col("delivery.corrupt"),
+            "too_few_candidates": F.array_contains("labels.method", "too_few"),
+            "missing_file": F.exists("labels", lambda label: label["file"]["size_bytes"].isNull()),
+            "unreadable_file": F.exists("labels", lambda label: label["file"]["status"] != OK),
         }
     )
-    return deliveries.select("delivery_id", files.alias("files"), reason.alias("reject_reason"))
+
+    def describe(label: Column) -> Column:
+        facts = {name: label["file"][name] for name in ("origin", "file_id", "file_path", "status")}
+        return record(**facts, subject=label["subject"])
+
+    return chosen.select("delivery_id", F.transform("labels", describe).alias("files"), reason.alias("reject_reason"))
+
+
+def rejected_deliveries(decisions: DataFrame) -> DataFrame:
+    """The deliveries that stay out of gold, each with its ``reject_reason``."""
+    return decisions.dropna(subset="reject_reason").select("delivery_id", "reject_reason")
 
 
 def label_raw_folders(files: DataFrame) -> DataFrame:
-    """:func:`label_files` applied to the current local CSV files of each delivery."""
-    labelled = label_files(current_files(loose_files(files, _is_local_csv()).drop("file_bytes")))
-    return labelled.select("file_id", "delivery_id", "file_path", "subject", "method")
+    """The current local CSV files that hold each delivery's subjects, and the ``method`` that chose them."""
+    candidates = current_files(loose_files(files, _is_local_csv()).drop("file_bytes"))
+    labelled = _front_runners(candidates, is_candidate=F.lit(True)).select(F.inline(_labels()))
+    return labelled.select("file.file_id", "file.delivery_id", "file.file_path", "subject", "method")
 
 
-def label_files(candidates: DataFrame) -> DataFrame:
-    """The candidates that hold each delivery's subjects, with ``subject`` and the ``method`` that chose them.
+def _front_runners(files: DataFrame, is_candidate: Column, **other_roles: Column) -> DataFrame:
+    """One row per delivery, however many files it has, with a struct for the file that wins each role.
 
-    By ``keyword``, each subject gets the lowest path whose base name has its keyword; a file that wins
-    both is ``ambiguous`` and counts as Portuguese. If a subject has no such file, the two ``largest``
-    are taken. A lone file that is not ambiguous is ``too_few`` and gets no subject.
+    Among the candidates, ``math`` and ``portuguese`` go to the lowest path whose base name has the
+    subject's keyword, and ``largest`` and ``second`` go by size. Other roles go to the lowest path
+    that meets their condition.
+    """
+    roles = {
+        "math": is_candidate & _names(MATH),
+        "portuguese": is_candidate & _names(PORTUGUESE),
+        "largest": is_candidate,
+        **other_roles,
+    }
+    eligible_for = F.explode(F.array(*(F.when(is_eligible, role) for role, is_eligible in roles.items())))
+    entries = files.select("delivery_id", F.struct("*").alias("file"), eligible_for.alias("role")).dropna(subset="role")
+    by_size = F.col("role") == "largest"
+    order = [F.when(by_size, F.col("file.size_bytes")).desc_nulls_last(), "file.file_path"]
+    won = F.when(F.col(RANK) == 1, F.col("role")).when(by_size, "second")
+    winners = (F.max(F.when(won == role, F.col("file"))).alias(role) for role in (*roles, "second"))
+    return top_k(entries, ["delivery_id", "role"], order, 2).groupBy("delivery_id").agg(*winners)
+
+
+def _labels() -> Column:
+    """Over the front runners: the one or two files to read, each with its ``subject`` and ``method``.
+
+    By ``keyword`` each subject gets the file named for it; a file that wins both is ``ambiguous`` and
+    counts as Portuguese. If a subject has no such file, the two ``largest`` are taken. A lone file
+    that is not ambiguous is ``too_few`` and gets no subject.
     """
 
-    def label(file: str, subject: Column | str | None, method: str) -> Column:
-        return record(file=file, subject=F.lit(subject).cast("string"), method=F.lit(method))
-
-    def by_size(file: str, default: str) -> Column:
-        subject = first_match({subject: _names(subject, f"{file}.file_path") for subject in pupils.SUBJECTS})
-        return label(file, subject.otherwise(default), _BY_SIZE)
+    def by_size(role: str, default: str) -> Column:
+        subject = first_match({subject: _names(subject, f"{role}.file_path") for subject in pupils.SUBJECTS})
+        return _label(role, subject.otherwise(default), "largest")
 
     one_file = F.col("math.file_path") == F.col("portuguese.file_path")
-    labels = (
-        F.when(one_file, F.array(label("portuguese", PORTUGUESE, "ambiguous")))
-        .when(~one_file, F.array(label("math", MATH, "keyword"), label("portuguese", PORTUGUESE, "keyword")))
+    return (
+        F.when(one_file, F.array(_label("portuguese", PORTUGUESE, "ambiguous")))
+        .when(~one_file, F.array(_label("math", MATH, "keyword"), _label("portuguese", PORTUGUESE, "keyword")))
         .when(F.isnotnull("second"), F.array(by_size("largest", MATH), by_size("second", PORTUGUESE)))
-        .otherwise(F.array(label("largest", None, "too_few")))
-    )
-    return _front_runners(candidates).select(F.inline(labels)).select("file.*", "subject", "method")
-
-
-def _front_runners(candidates: DataFrame) -> DataFrame:
-    """Per delivery the first file named for ``math`` and for ``portuguese``, the ``largest`` and the ``second``."""
-    contests = [record(contest=F.when(_names(subject), subject), weight=F.lit(None)) for subject in pupils.SUBJECTS]
-    contests.append(record(contest=F.lit(_BY_SIZE), weight="size_bytes"))
-    entries = candidates.select("delivery_id", F.struct("*").alias("file"), rows_of(contests)).dropna(subset="contest")
-    placed = top_k(entries, ["delivery_id", "contest"], [F.desc_nulls_last("weight"), "file.file_path"], 2)
-    places = {"math": (MATH, 1), "portuguese": (PORTUGUESE, 1), "largest": (_BY_SIZE, 1), "second": (_BY_SIZE, 2)}
-    return placed.groupBy("delivery_id").agg(
-        *(
-            F.max(F.when((F.col("contest") == contest) & (F.col(RANK) == place), F.col("file"))).alias(name)
-            for name, (contest, place) in places.items()
-        )
+        .otherwise(F.array(_label("largest", None, "too_few")))
     )
 
 
+def _label(role: str, subject: Column | str | None, method: str) -> Column:
+    return record(file=role, subject=F.lit(subject).cast("string"), method=F.lit(method))
+
+
 def _is_local_csv() -> Column:
     return (F.col("origin") == LOCAL) & is_csv("file_path")
 

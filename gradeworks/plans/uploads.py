@@ -15,10 +15,12 @@ from gradeworks.operators.cleaning import coerce_numeric
 from gradeworks.operators.inference import inferred_type
 from gradeworks.operators.quality import apply_rules, check_column
 from gradeworks.operators.stacking import stack
+from gradeworks.operators.windows import with_first_and_count
 from gradeworks.plans.rules import numeric_rules
 from gradeworks.sources.delimited import OK, count_values, inspect_files, read_records
 from gradeworks.sources.landing import (
     ARCHIVE,
+    FILE_KEY,
     LEGACY,
     MIRROR,
     Landing,
@@ -76,6 +78,18 @@ def file_manifest(landing: Landing) -> DataFrame:
     )
 
 
+def repeated_uploads(files: DataFrame) -> DataFrame:
+    """The current CSV files that are byte for byte a current file of the lower ``first_delivery_id``.
+
+    Gold keeps repeats, so such a file makes its pupils count twice. Files without content are left out.
+    """
+    uploads = files.filter(is_csv("file_path"))
+    digest = F.when(F.octet_length("file_bytes") > 0, F.sha2("file_bytes", 256)).alias("digest")
+    current = materialize(current_files(uploads.select(*FILE_KEY, "file_path", digest)).dropna(subset="digest"))
+    marked = with_first_and_count(current, ["digest"], "delivery_id", "first_delivery_id", "n_copies")
+    return marked.filter("delivery_id > first_delivery_id").drop("digest")
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Each uploaded CSV file's encoding and status, and for a readable one its shape."""
     facts = inspect_files(_csv_uploads(files))

@@ -7,6 +7,8 @@ from gradeworks.queries import sql_parts as sql
 from gradeworks.sources.parquet import load_gradebook, load_table, write_parquet
 from gradeworks.storage import work_folder
 
+MID_YEAR = "2025-01-31 23:59:59"
+
 
 def gold_upsert(spark: SparkSession, data_dir: str, run_ts: str = "20250701_040000") -> DataFrame:
     """Gold with corrections, new rows and withdrawals merged in, written as a new table."""
@@ -17,6 +19,30 @@ def gold_upsert(spark: SparkSession, data_dir: str, run_ts: str = "20250701_0400
 GOLD_UPSERT_SQL = f"SELECT * EXCLUDE (last_changed_at) FROM {sql.CORRECTED_GOLD}"
 
 
+def gold_as_of(spark: SparkSession, data_dir: str, moment: str = MID_YEAR) -> DataFrame:
+    """Gold as it stood at a past moment, to reproduce what a report of that time was based on."""
+    return corrections.gold_as_of(*_gold_and_updates(spark, data_dir), moment)
+
+
+GOLD_AS_OF_SQL = f"SELECT * EXCLUDE (last_update_id), last_update_id FROM {sql.corrected_gold(MID_YEAR)}"
+
+
+def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and subject, how many final grades were raised, lowered or moved across the pass mark."""
+    return corrections.correction_effects(*_gold_and_updates(spark, data_dir))
+
+
+CORRECTION_EFFECTS_SQL = f"""
+SELECT a.school, a.subject, count(*) AS n_corrected, count(*) FILTER (b.row_id IS NULL) AS n_withdrawn,
+    count(*) FILTER (b.g3 > a.g3) AS n_raised, count(*) FILTER (b.g3 < a.g3) AS n_lowered,
+    count(*) FILTER (a.g3 < 10 AND b.g3 >= 10) AS n_now_passing,
+    count(*) FILTER (a.g3 >= 10 AND b.g3 < 10) AS n_now_failing, avg(b.g3 - a.g3) AS avg_change
+FROM {sql.FINITE_GOLD} a
+LEFT JOIN (SELECT row_id, {sql.finite("g3")} AS g3 FROM {sql.CORRECTED_GOLD}) b ON a.row_id = b.row_id
+WHERE a.row_id IN (SELECT row_id FROM {sql.ACCEPTED_UPDATES}) GROUP BY a.school, a.subject
+"""
+
+
 def grade_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each gold row with its period of validity, written as a table for audits and appeals."""
     versions = corrections.change_history(*_gold_and_updates(spark, data_dir))

@@ -5,6 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeworks.plans import gold, loading, refresh, uploads
+from gradeworks.plans.rules import check_rows
 from gradeworks.sources.landing import Landing
 from gradeworks.sources.parquet import load_table
 from gradeworks.storage import materialize, small_table, work_folder
@@ -48,6 +49,32 @@ def raw_copy_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.save_raw_copy(landing, materialize(gold.decide_deliveries(landing)), work_folder(spark, "raw-copy"))
 
 
+def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that cannot go into gold and why, so that their schools can be asked to send them again."""
+    return gold.rejected_deliveries(gold.decide_deliveries(Landing.from_tables(spark, data_dir)))
+
+
+def dq_delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality verdict on each delivery in freshly built gold, which traces a failing run to its hand-ins."""
+    return check_rows(build_gold(spark, data_dir)).verdict(["delivery_id"])
+
+
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were already handed in with another delivery, whose pupils would count twice."""
+    return uploads.repeated_uploads(_files(spark, data_dir))
+
+
+REPEATED_UPLOADS_SQL = """
+SELECT delivery_id, origin, file_id, file_path,
+    min(delivery_id) OVER same AS first_delivery_id, count(*) OVER same AS n_copies
+FROM (
+    SELECT * FROM landing_files WHERE file_path ILIKE '%.csv'
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY delivery_id, origin, file_path)
+)
+WHERE octet_length(file_bytes) > 0 WINDOW same AS (PARTITION BY file_bytes) QUALIFY delivery_id > first_delivery_id
+"""
+
+
 def source_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which file of each raw folder holds which subject, told by name or else by size."""
     return gold.label_raw_folders(_files(spark, data_dir))

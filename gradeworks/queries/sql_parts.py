@@ -1,6 +1,7 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
 from gradeworks import pupils
+from gradeworks.plans.corrections import CORRECTED
 
 PUPIL_COLUMNS = ", ".join(pupils.COLUMNS)
 MATCH_KEY = ", ".join(pupils.MATCH_KEY)
@@ -124,17 +125,23 @@ CLEAN_ROWS = f"""(
 
 ACCEPTED_UPDATES = "(SELECT DISTINCT * FROM grade_updates WHERE row_id IS NOT NULL AND changed_at IS NOT NULL)"
 
-CORRECTED_GOLD = f"""(
+
+def corrected_gold(moment: str = "infinity") -> str:
+    """Gold with each row's last accepted update up to that moment applied."""
+    return f"""(
     SELECT g.* REPLACE (
             coalesce(g.row_id, u.row_id) AS row_id,
-            {each("CASE WHEN u.row_id IS NULL THEN g.@ ELSE u.@ END AS @", pupils.STUDENT_KEY)}
+            {each("CASE WHEN u.row_id IS NULL THEN g.@ ELSE u.@ END AS @", CORRECTED)}
         ),
         u.update_id AS last_update_id,
         u.changed_at AS last_changed_at
     FROM gradebook g
     FULL JOIN (
-        SELECT * FROM {ACCEPTED_UPDATES}
+        SELECT * FROM {ACCEPTED_UPDATES} WHERE changed_at <= TIMESTAMP '{moment}'
         QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY changed_at DESC, update_id DESC) = 1
     ) u ON g.row_id = u.row_id
     WHERE u.withdrawn IS NOT TRUE
 )"""
+
+
+CORRECTED_GOLD = corrected_gold()

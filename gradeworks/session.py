@@ -3,20 +3,27 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gradeworks.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.gradeworks.maxBroadcastBytes"
 
-_DEFAULTS = {
+# Settings that are fixed when the session starts.
+_START_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has the application to itself, so its stages and stream batches can share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+# Settings that give way to those of spark-submit.
+_SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pupil rows grow some forty times when they are read from Parquet, so splits are kept small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -25,16 +32,15 @@ def build_session(app_name: str = "gradeworks", settings: Mapping[str, str] | No
 
     The master, the memory and the number of shuffle partitions are left to ``spark-submit``.
     """
-    conf = SparkConf().setAppName(app_name).setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_START_DEFAULTS, **(settings or {})}).getOrCreate()
+    _set_if_unset(spark, _SQL_DEFAULTS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use these values for the settings that the session has not set itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = _set_if_unset(spark, defaults)
     try:
         yield
     finally:
@@ -42,6 +48,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one group that a single task handles; larger groups are spread over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))

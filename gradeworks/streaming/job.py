@@ -21,14 +21,16 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, or a single Parquet file, as a stream."""
+def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet files that appear in a folder, or a single Parquet file, as a stream.
+
+    A backlog is taken in several batches, so that a stop loses only the work on the last one.
+    """
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named as a pattern.
         folder, name = posixpath.split(path)
         path = join(folder, f"{{{name}}}")
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class StreamJob(ABC):

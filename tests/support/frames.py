@@ -22,7 +22,8 @@ _ARROW_TYPES = {
 def arrow_table(rows, schema):
     """Tuples, or dictionaries that may leave columns out, as a table with a flat schema in Spark's notation."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    by_name = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(by_name, fields)
 
 
 def frame_of(spark, rows, schema):

@@ -16,9 +16,12 @@ from gradeworks.sources import run_log
 from gradeworks.sources.landing import FILES_SCHEMA
 from tests.support.frames import arrow_table
 
-ODD_TEXT = (None, "", " ", "nan", " home\t", "\xa0yes\N{IDEOGRAPHIC SPACE}", 'a "b", c;', "x\r\ny\n", "a|b", "mãe", "\\")
+ODD_TEXT = (None, "", " ", "nan", " home\t", "\xa0yes\u3000", 'a "b", c;', "x\r\ny\n", "a|b", "mãe", "\\")
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -0.0, -1.0, 9.75, 20.5, 99.0)
 ODD_NUMBER_TEXT = (None, "", " 12 ", "+12", "012", "12.0", "120E-1", "12.5", ".5", "12d", "inf", "-1", "25", "1e19")
+ODD_FIELDS = (
+    "NA", '"None"', "", '"a;b"', '"x\r\n\ny"', '"say ""hi"""', '"a"b"c', 'in"side', "\\", " mãe ", "12.5", "1e1",
+)
 FILE_NAMES = (
     "student-mat.csv", "student-por.csv", "STUDENT-MAT.CSV", "old/student-mat.csv", "a/student-por.csv", "mat.csv",
     "por.csv", "report.csv", "mat_por.csv", "format/class_a.csv", "class_b.csv", "português.csv", "readme.txt",
@@ -82,12 +85,13 @@ def grade_updates():
     random, gold = Random(4), gradebook()
     rows = []
     for update_id in random.sample(range(2000), 500):
-        row_id = random.choices([gold[0]["row_id"], random.choice(gold)["row_id"], 10**6 + update_id % 9, None], [6, 12, 2, 1])
+        hot, known, new = gold[0]["row_id"], random.choice(gold)["row_id"], 10**6 + update_id % 9
+        [row_id] = random.choices([hot, known, new, None], [6, 12, 2, 1])
         changed_at = datetime(2025, 3, 28) + timedelta(hours=random.randrange(0, 400, 5))
         values = random.choice(gold)
         row = {
             "update_id": update_id,
-            "row_id": row_id[0],
+            "row_id": row_id,
             "changed_at": None if random.random() < 0.04 else changed_at,
             "withdrawn": random.choice([True, False, False, False, None]),
             **{name: values[name] for name in CORRECTED},
@@ -145,12 +149,12 @@ def lineitem():
 
 def csv_bytes(random):
     """A subject file in some dialect, at times with a broken record or in Latin-1."""
-    header = random.choices([list(pupils.COLUMNS), random.sample(pupils.COLUMNS, 30) + ["Notes", "G3", " g1"]], [3, 1])[0]
+    unusual_header = random.sample(pupils.COLUMNS, 30) + ["Notes", "G3", " g1"]
+    [header] = random.choices([list(pupils.COLUMNS), unusual_header], [3, 1])
     lines = [";".join(random.choice([name, name.upper(), f'"{name}"']) for name in header)]
-    odd_fields = ("NA", '"None"', "", '"a;b"', '"x\r\n\ny"', '"say ""hi"""', '"a"b"c', 'in"side', "\\", " mãe ", "12.5", "1e1")
     for _ in range(random.choice([0, 2, 3, 5])):
         pupil = sound_pupil(random)
-        fields = [random.choice(odd_fields) if random.random() < 0.04 else str(pupil.get(name, "x")) for name in header]
+        fields = [random.choice(ODD_FIELDS) if random.random() < 0.04 else str(pupil.get(name, "x")) for name in header]
         lines += [";".join(fields[: random.choice([99, 99, 99, 20])])] * random.choice([1, 1, 2])
     lines += random.choices([[], [""], ["", '""', " ", ""], ['"never closed;x'], [";" * 40]], [8, 8, 2, 1, 1])[0]
     text = random.choice(["\n", "\r\n", "\r"]).join(lines)
@@ -177,6 +181,7 @@ def landing_files():
                 uploads.append((delivery, "mirror", path, random.choice([*legacy, *shuffled, csv_bytes(random)])))
         paths = random.choices(FILE_NAMES, k=random.choice([0, 0, 1, 2, 4]))
         uploads += [(delivery, "local", path, csv_bytes(random)) for path in paths]
+    uploads += [(delivery, "local", "template.csv", b"school;G3\nVQ;12") for delivery in range(180, 200)]
     uploads.append((200, "elsewhere", "readme.txt", b"nothing"))
     return [(number, *upload[:3], None, upload[3]) for number, upload in enumerate(uploads, start=-5)]
 

@@ -180,15 +180,25 @@ class PlainLanding:
                 for number, record in enumerate(file.records, start=1):
                     yield delivery, source, subject, number, *record
 
-    def accepted(self, delivery):
-        """Whether the delivery's gold comes from legacy, and its (file, subject) pairs; none if it is rejected."""
-        members = self.archives.get(delivery, {})
-        if members is None:
-            return False, []
-        candidates = self.folder(delivery, "local") | members if delivery in self.archives else {}
+    def chosen(self, delivery):
+        """Whether the delivery's gold would come from legacy, and the (file, subject) pairs to read."""
+        candidates = self.folder(delivery, "local") | self.archives[delivery] if delivery in self.archives else {}
         labelled = [(file, subject) for file, subject, _ in label(candidates.values())]
-        chosen = labelled or list(zip(self.offer(delivery, "legacy"), KEYWORDS))
-        return not candidates, chosen if all(file.status == "ok" and subject for file, subject in chosen) else []
+        return not candidates, labelled or list(zip(self.offer(delivery, "legacy"), KEYWORDS))
+
+    def reject_reason(self, delivery):
+        if self.archives.get(delivery, {}) is None:
+            return "corrupt_archive"
+        _, chosen = self.chosen(delivery)
+        faults = {
+            "too_few_candidates": any(subject is None for _, subject in chosen),
+            "missing_file": any(file.content is None for file, _ in chosen),
+            "unreadable_file": any(file.status != "ok" for file, _ in chosen),
+        }
+        return next((reason for reason, found in faults.items() if found), None)
+
+    def accepted(self, delivery):
+        return (False, []) if self.reject_reason(delivery) else self.chosen(delivery)
 
     def gold(self):
         for delivery in self.deliveries:

@@ -64,7 +64,8 @@ def test_frequent_values(spark, data_dir, gold):
 
 
 def test_the_sampled_verdict_is_close_and_repeatable(spark, medium_dir):
-    exact, preview = quality.dq_verdict(spark, medium_dir).first(), quality.sampled_dq_estimate(spark, medium_dir).first()
+    exact = quality.dq_verdict(spark, medium_dir).first()
+    preview = quality.sampled_dq_estimate(spark, medium_dir).first()
     assert preview.total_rows == exact.total_rows
     assert abs(preview.sample_rows - 0.1 * exact.total_rows) <= 5 * math.sqrt(0.09 * exact.total_rows)
     assert abs(preview.est_failed_ratio - exact.failed_ratio) <= 5 * math.sqrt(exact.failed_ratio / preview.sample_rows)

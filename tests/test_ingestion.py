@@ -47,7 +47,9 @@ def test_build_gold(spark, data_dir, plain, tmp_path):
     result = gold.build_gold(Landing.open(spark, data_dir), str(tmp_path))
     assert_rows(result.gold, plain.gold())
     decisions = {delivery: plain.accepted(delivery) for delivery in plain.deliveries}
-    assert_rows(result.rejected.select("delivery_id"), [(key,) for key, (_, files) in decisions.items() if not files])
+    rejected = [(delivery, reason) for delivery in plain.deliveries if (reason := plain.reject_reason(delivery))]
+    assert_rows(result.rejected, rejected)
+    assert_rows(ingestion.delivery_rejections(spark, data_dir), rejected)
     raw_copy = [
         (str(delivery), file.path, str(number), *record, subject)
         for delivery, (from_legacy, files) in decisions.items()
@@ -57,6 +59,21 @@ def test_build_gold(spark, data_dir, plain, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path / "raw_copy")), raw_copy)
 
 
+def test_dq_delivery_verdicts(spark, odd_dir):
+    bounds = {"absences": (0, math.inf), "age": (10, 30), **dict.fromkeys(pupils.GRADES, (0, 20))}
+    rows, failed = Counter(), Counter()
+    for delivery, _, _, *values in PlainLanding(odd_dir).gold():
+        row = dict(zip(pupils.COLUMNS, values))
+        in_range = all(row[name] is not None and low <= row[name] <= high for name, (low, high) in bounds.items())
+        rows[delivery] += 1
+        failed[delivery] += row["school"] is None or not in_range
+    expected = [
+        (delivery, n, failed[delivery], failed[delivery] / n, "PASS" if failed[delivery] / n <= 0.02 else "FAIL")
+        for delivery, n in rows.items()
+    ]
+    assert_rows(ingestion.dq_delivery_verdicts(spark, odd_dir), expected)
+
+
 def test_load_and_clean(spark, data_dir, plain):
     firsts = {}
     for delivery, _, subject, number, *record in plain.unified():
@@ -93,7 +110,11 @@ def test_archive_member_pick(spark, data_dir, plain):
 def test_zip_csv_scan(spark, data_dir, plain, tmp_path):
     members = [(delivery, file) for delivery, files in plain.archives.items() for file in (files or {}).values()]
     scan = uploads.scan_archives(Landing.open(spark, data_dir).archives, str(tmp_path))
-    records = [(key, file.path, number, *record) for key, file in members for number, record in enumerate(file.records, 1)]
+    records = [
+        (delivery, file.path, number, *record)
+        for delivery, file in members
+        for number, record in enumerate(file.records, start=1)
+    ]
     assert_rows(scan.records, records)
     errors = [(delivery, file.path, file.status) for delivery, file in members if file.status != "ok"]
     errors += [(delivery, None, "corrupt_archive") for delivery, files in plain.archives.items() if files is None]
@@ -198,7 +219,8 @@ def test_mirror_consistency(spark, data_dir, plain):
 def test_stream_file_ingest(spark, data_dir, plain):
     readable = {file.file_id: file for file in plain.readable}
     legacy = Landing.open(spark, data_dir).files.filter("origin = 'legacy'").select("file_id", "delivery_id")
-    newest = {(key, readable[number].path): readable[number] for number, key in sorted(tuples(legacy)) if number in readable}
+    in_order = [(delivery, readable[file_id]) for file_id, delivery in sorted(tuples(legacy)) if file_id in readable]
+    newest = {(delivery, file.path): file for delivery, file in in_order}
     expected = [
         (delivery, file.file_id, number, *typed(record), subject)
         for delivery in plain.deliveries

@@ -35,7 +35,9 @@ def saved_csv(folder):
 
 def sound_gold(spark, count, failing=0):
     random = Random(0)
-    rows = [{**sound_pupil(random), "row_id": row_id} | ({"g3": 21} if row_id < failing else {}) for row_id in range(count)]
+    rows = [{**sound_pupil(random), "row_id": row_id} for row_id in range(count)]
+    for row in rows[:failing]:
+        row["g3"] = 21
     return frame_of(spark, rows, pupils.GRADEBOOK_SCHEMA)
 
 
@@ -76,7 +78,8 @@ def test_gold_without_ids_keeps_the_first_of_a_key_in_file_order(spark, tmp_path
     gold = write_parquet(rows.coalesce(1), str(tmp_path / "gold"))
     run = quality.run_quality_checks(gold, str(tmp_path), RUN_TS, uniqueness=True)
     detail = read_parquet(spark, run.detail_path)
-    assert_rows(detail.selectExpr("health", "length(student_key)", "check_unique_student_key"), [(1, 32, False), (2, 32, False)])
+    repeats = detail.selectExpr("health", "length(student_key)", "check_unique_student_key")
+    assert_rows(repeats, [(1, 32, False), (2, 32, False)])
 
 
 def test_the_school_gate_puts_each_row_in_one_table(spark, small_dir, tmp_path):
@@ -90,7 +93,8 @@ def test_the_school_gate_puts_each_row_in_one_table(spark, small_dir, tmp_path):
 
 def test_cleaning_sets_fractions_aside_and_keeps_padded_repeats(spark, tmp_path):
     sound = {"school": "VQ", "age": "16", "g3": "12.0"}
-    changes = [{}, {}, {"school": " VQ"}, {"g3": "12.5"}, {"g3": "21"}, {"age": None}, {"age": "23"}, {"absences": "-1"}]
+    faults = [{"g3": "12.5"}, {"g3": "21"}, {"age": None}, {"age": "23"}, {"absences": "-1"}]
+    changes = [{}, {}, {"school": " VQ"}, *faults]
     unified = frame_of(spark, [{**sound, **change, "row_id": at} for at, change in enumerate(changes)], UNIFIED_SCHEMA)
     result = cleaning.clean_table(unified, str(tmp_path))
     assert [(row["school"], row["g3"]) for row in saved_csv(tmp_path / "clean")] == [("VQ", "12")] * 2
@@ -117,7 +121,8 @@ def test_the_saved_report_is_in_order_and_valid(spark, tmp_path, tiny_limits):
     assert all(validation.require_valid(validation.validate_newest_saved(spark, str(tmp_path))).values())
 
     def place(row):
-        return report.SECTIONS.index(row["section"]), "" if row["rk"] else row["school"], row["subject"], int(row["rk"] or 0)
+        school = "" if row["rk"] else row["school"]
+        return report.SECTIONS.index(row["section"]), school, row["subject"], int(row["rk"] or 0)
 
     rows = saved_csv(tmp_path / f"run_ts={RUN_TS}")
     assert rows == sorted(rows, key=place)
@@ -149,7 +154,8 @@ def test_absent_report_columns(spark):
 
 
 def test_a_refresh_counts_what_it_built(spark, odd_dir):
-    gold = frame_of(spark, PlainLanding(odd_dir).gold(), f"delivery_id bigint, path string, no bigint, {pupils.GOLD_FIELDS}")
+    schema = f"delivery_id bigint, file_path string, record_no bigint, {pupils.GOLD_FIELDS}"
+    gold = frame_of(spark, PlainLanding(odd_dir).gold(), schema)
     verdict = quality.check_rows(gold).verdict().first()
     counts = gold.select("delivery_id").distinct().count(), gold.count(), report.daily_report(gold).count()
     assert ingestion.gated_refresh(spark, odd_dir).first()[:6] == (RUN_TS, *counts, verdict.failed_rows, verdict.status)
@@ -157,7 +163,8 @@ def test_a_refresh_counts_what_it_built(spark, odd_dir):
 
 def test_a_refresh_retries_stages_and_restarts_without_doubling_anything(spark, odd_dir, tmp_path, monkeypatch):
     def run(**options):
-        return refresh.gated_refresh(Landing.open(spark, odd_dir), str(tmp_path), RUN_TS, retry_delay_seconds=0, **options)
+        landing = Landing.open(spark, odd_dir)
+        return refresh.gated_refresh(landing, str(tmp_path), RUN_TS, retry_delay_seconds=0, **options)
 
     log = RunLog(spark, quality.run_log_path(str(tmp_path)))
     for stage, times in (("build_gold", 2), ("publish_report", 2), ("run_quality_checks", 1)):
@@ -196,7 +203,8 @@ def test_merging_the_same_updates_again_changes_nothing(spark, odd_dir, tmp_path
     first = corrections.upsert_gold(load_gradebook(spark, odd_dir), updates, str(tmp_path), "1")
     second = corrections.upsert_gold(first.gold, updates, str(tmp_path), "2")
     assert_rows(second.gold, tuples(first.gold))
-    unplaced = {row["update_id"] for row in stored_rows(odd_dir, "grade_updates") if None in (row["row_id"], row["changed_at"])}
+    stored = stored_rows(odd_dir, "grade_updates")
+    unplaced = {row["update_id"] for row in stored if None in (row["row_id"], row["changed_at"])}
     assert_rows(first.rejected.select("update_id"), zip(unplaced))
 
 

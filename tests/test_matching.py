@@ -32,7 +32,8 @@ def closest_first(left, right, keys, compared):
 
 
 def plain_clusters(data_dir):
-    rows = {(name, row["row_id"]): row for name in pupils.SUBJECTS for row in stored_rows(data_dir, f"{name.lower()}_rows")}
+    tables = {subject: stored_rows(data_dir, f"{subject.lower()}_rows") for subject in pupils.SUBJECTS}
+    rows = {(subject, row["row_id"]): row for subject, table in tables.items() for row in table}
     clusters = {member: {member} for member in rows}
     for (one, a), (other, b) in combinations(rows.items(), 2):
         if a["school"] is not None and a["school"] == b["school"] and differences(a, b, pupils.MATCH_KEY) <= 1:
@@ -65,7 +66,8 @@ def test_groups_too_large_for_a_task_are_matched_exactly(spark, tiny_limits):
 
     left = side(varied("both", 24) + varied("few left", 3) + varied(None, 60) + [("copies", 1, 1, 1, 1)] * 20)
     right = side(varied("both", 30) + varied("few left", 70) + varied(None, 5) + varied("alone", 20))
-    right += [{**row, "row_id": row["row_id"] + 1000} for row in side([("copies", 2, 2, 1, 1), ("copies", 1, 1, 2, 2)] * 8)]
+    copies = side([("copies", 2, 2, 1, 1), ("copies", 1, 1, 2, 2)] * 8)
+    right += [{**row, "row_id": row["row_id"] + 1000} for row in copies]
     schema = "row_id bigint, school string, a bigint, b bigint, c bigint, d bigint"
     frames = [frame_of(spark, rows, schema) for rows in (left, right)]
     pairs = match_one_to_one(*frames, ["school"], compared, "row_id", ["school"])

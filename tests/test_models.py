@@ -67,7 +67,8 @@ def test_regression_is_least_squares_on_the_train_rows(spark, data_dir, tmp_path
         np.testing.assert_allclose(found.predicted_g3[rows.index], expected, atol=1e-9)
         assert errors[subject] == pytest.approx(np.sqrt(np.square(expected - rows.g3)[split == "test"].mean()))
     saved = regression.GradeRegression.load(spark, str(tmp_path))
-    assert by_row_id(gold.select("row_id", saved.prediction().alias("again"))).again[found.index].equals(found.predicted_g3)
+    rescored = by_row_id(gold.select("row_id", saved.prediction().alias("predicted_g3")))
+    assert rescored.predicted_g3[found.index].equals(found.predicted_g3)
 
 
 @pytest.mark.parametrize("change", [lambda pupil: {"failures": 0}, lambda pupil: {"g2": 20 - pupil["g1"]}])
@@ -83,7 +84,10 @@ def test_risks_are_as_good_on_held_out_rows_as_the_first_grade_alone(spark, smal
     rows = by_row_id(scored).join(valid_rows(small_dir, "g1").g1, how="outer")
     assert rows.fail_risk.between(0, 1).all() and rows.g1.notna().all()
     train, test = rows[rows.data_split == "train"], rows[rows.data_split == "test"]
-    quality = {"roc_auc": roc_auc(test.fail_risk, test.failed), "brier_score": np.square(test.fail_risk - test.failed).mean()}
+    quality = {
+        "roc_auc": roc_auc(test.fail_risk, test.failed),
+        "brier_score": np.square(test.fail_risk - test.failed).mean(),
+    }
     plain_risk = test.g1.map(train.groupby("g1").failed.mean()).fillna(train.failed.mean())
     assert quality["roc_auc"] >= roc_auc(-test.g1, test.failed) - 0.02
     assert quality["brier_score"] <= 1.1 * np.square(plain_risk - test.failed).mean()

@@ -1,16 +1,18 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+import inspect
+
 import pytest
 
+from gradeworks.cli import ready_made_queries
 from gradeworks.errors import EmptyTableError
-from gradeworks.queries import analytics, cleaning, corrections, history, kpis, matching, quality, streams, tables
+from gradeworks.queries import quality
 from tests.support.frames import assert_matches_statement
 
 STATED = {
-    name.removesuffix("_SQL").lower(): (getattr(module, name.removesuffix("_SQL").lower()), statement)
-    for module in (analytics, cleaning, corrections, history, kpis, matching, quality, streams, tables)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
+    name: (query, statement)
+    for name, query in ready_made_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 MAIN_JOBS = (
     "clean_table", "kpi_export", "daily_report", "dq_run_with_uniqueness", "validate_report", "match_students",
@@ -21,7 +23,7 @@ WITH_ROUTES_FOR_LARGE_DATA = (
     "dq_run_with_uniqueness", "dq_school_gate", "dq_unique_key", "exact_percentiles_continuous", "gold_upsert",
     "grade_change_history", "incremental_kpi_refresh", "iterative_outlier_trim", "kpi_cube", "match_students",
     "rank_in_group", "report_dq_status", "report_drift", "report_snapshot_store", "school_honour_roll",
-    "school_report_cards", "stream_top_pupils",
+    "school_report_cards", "stream_top_pupils", "correction_effects", "repeated_uploads",
 )
 DEFINED_WITHOUT_ROWS = (
     "box_stats", "clean_table", "cleaning_audit", "correlation_matrix", "daily_kpi_backfill", "daily_report",

@@ -88,7 +88,8 @@ def test_gold_upsert(spark, odd_dir, tmp_path):
 
 
 def test_top_pupils(spark, odd_dir, tmp_path):
-    feed = Feed(spark, tmp_path, UPDATES_SCHEMA, lambda *args: TopPupils(load_gradebook(spark, odd_dir), *args, reserve=14))
+    gold = load_gradebook(spark, odd_dir)
+    feed = Feed(spark, tmp_path, UPDATES_SCHEMA, lambda *args: TopPupils(gold, *args, reserve=14))
     result = feed.deliver_unsteadily(stored_rows(odd_dir, "grade_updates"))
     assert_as_stated(result, streams.STREAM_TOP_PUPILS_SQL, odd_dir)
 
