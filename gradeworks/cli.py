@@ -124,9 +124,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _match(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Find the pupils who take both subjects."""
+    """Find the pupils who take both subjects and save them as the Parquet table pairs."""
     pairs = matching.match_students(read_parquet(spark, args.math), read_parquet(spark, args.portuguese))
-    return {"pairs": write_parquet(pairs, args.output).count()}
+    return {"pairs": write_parquet(pairs, join(args.output, "pairs")).count()}
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,16 +149,16 @@ def _backfill_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer a SQL statement over gold and save the result as Parquet."""
-    write_parquet(run_sql(read_parquet(spark, args.gold), args.statement), args.output)
+    """Answer a SQL statement over gold and save it as the Parquet table result."""
+    write_parquet(run_sql(read_parquet(spark, args.gold), args.statement), join(args.output, "result"))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query and save the result as Parquet."""
+    """Run a ready-made query and save it as a Parquet table of its name."""
     query = ready_made_queries().get(args.name)
     if query is None:
         raise GradeworksError(f"There is no query named {args.name}; the command list-queries shows all.")
-    write_parquet(query(spark, args.data), args.output)
+    write_parquet(query(spark, args.data), join(args.output, args.name))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import compress
 
@@ -21,13 +22,14 @@ from gradeworks.storage import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
-# The grades at which the effect of the first-period grade on the log-odds may bend.
-_GRADE_KNOTS = (4, 7, 10, 13, 16)
 _NUMBERS = ("failures", "studytime", "absences", "walc")
 _ANSWERS = {"subject": pupils.MATH, "higher": "no"}
 _INTERCEPT = "intercept"
 # The ridge penalty weighs like this many rows, so it matters only where rows are few.
-_PRIOR_ROWS = 1.0
+_PRIOR_ROWS = 10.0
+# A record that makes up more than this share of the rows gets a weight of its own; at most 19 can.
+_DOMINANT_SHARE = 0.05
+_PROFILE = "profile_"
 
 
 @dataclass(frozen=True)
@@ -38,23 +40,32 @@ class EarlyWarning:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "EarlyWarning":
-        """Learn from rows with a label ``failed``.
+        """Learn from rows with a valid first-period grade and a label ``failed``.
 
         The features take few values, so equal rows are counted first. Newton steps then need only a
         handful of passes over those counts.
         """
         features = _features()
         counts = materialize(train.groupBy("failed", *named(features)).agg(F.count("*").alias("rows")))
-        n_rows, n_failed, *is_varied = counts.agg(
-            total("rows"), total(F.col("rows") * F.col("failed")), *map(varies, features)
+        n_rows, n_failed, grades, *is_varied = counts.agg(
+            total("rows"), total(F.col("rows") * F.col("failed")), F.collect_set(F.floor("g1")), *map(varies, features)
         ).first()
-        inputs = list(compress(features, is_varied))
+        inputs = {name: F.col(name) for name in compress(features, is_varied)}
+        if len(grades) > 1:
+            inputs |= _grade_flags(sorted(grades))
         if not inputs or n_failed in (0, n_rows):
             return cls({_INTERCEPT: math.log((n_failed + 1) / (n_rows - n_failed + 1))})
-        learner = GeneralizedLinearRegression(
-            family="binomial", labelCol="failed", weightCol="rows", regParam=_PRIOR_ROWS / n_rows, tol=1e-3
-        )
-        model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*inputs))))
+
+        profile = _profile(map(F.col, features))
+        profiles = counts.groupBy(profile).agg(F.sum("rows").alias("rows"))
+        dominant = [digest for digest, _ in profiles.filter(F.col("rows") > _DOMINANT_SHARE * n_rows).collect()]
+        inputs |= _profile_flags(profile, sorted(dominant))
+        # The learner takes its first guess from the weights, and diverges if they are large counts.
+        share = F.col("rows") / n_rows
+        examples = counts.withColumns({"share": share, "features": array_to_vector(F.array(*inputs.values()))})
+        model = GeneralizedLinearRegression(
+            family="binomial", labelCol="failed", weightCol="share", regParam=_PRIOR_ROWS / n_rows, tol=1e-3
+        ).fit(examples)
         return cls({_INTERCEPT: model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))})
 
     @classmethod
@@ -68,7 +79,10 @@ class EarlyWarning:
 
     def risk(self) -> Column:
         """The probability of failing, for any row with a valid first-period grade."""
-        inputs = {_INTERCEPT: F.lit(1.0), **_features()}
+        features = _features()
+        dominant = [name.removeprefix(_PROFILE) for name in self.weights if name.startswith(_PROFILE)]
+        flags = _grade_flags(pupils.WHOLE_GRADES) | _profile_flags(_profile(features.values()), dominant)
+        inputs = {_INTERCEPT: F.lit(1.0), **features, **flags}
         return 1 / (1 + F.exp(-sum_of(inputs[name] * weight for name, weight in self.weights.items())))
 
 
@@ -95,9 +109,23 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     return quality.first().asDict()
 
 
+def _grade_flags(grades: Iterable[int]) -> dict[str, Column]:
+    """A flag per whole first-period grade, which lets its risk depart from the trend if its rows show that."""
+    return {f"g1_is_{grade}": (F.floor("g1") == grade).cast("double") for grade in grades}
+
+
+def _profile(features: Iterable[Column]) -> Column:
+    return F.hex(F.xxhash64(*features))
+
+
+def _profile_flags(profile: Column, dominant: Iterable[str]) -> dict[str, Column]:
+    """A flag per very often repeated record, so that its copies do not bend the weights for all other pupils."""
+    return {_PROFILE + digest: (profile == digest).cast("double") for digest in dominant}
+
+
 def _features() -> dict[str, Column]:
     """Never-null numbers. A missing or impossible value counts as 0 and sets a flag of its own."""
-    features = {f"g1_above_{knot}": F.greatest(F.col("g1") - knot, F.lit(0)) for knot in (0, *_GRADE_KNOTS)}
+    features = {"g1": F.col("g1")}
     for name in _NUMBERS:
         features[f"{name}_value"] = F.when(within_ranges(name), F.col(name)).otherwise(0)
         features[f"{name}_unknown"] = ~holds(within_ranges(name))

@@ -14,7 +14,7 @@ from gradeworks.storage import materialize
 
 # The penalty on squared effects. It weighs like this many rows without any effect.
 SHRINKAGE = 10.0
-_WHOLE_GRADES = pupils.GRADE_RANGE[1] + 1
+_WHOLE_GRADES = len(pupils.WHOLE_GRADES)
 _INTAKES = len(pupils.SUBJECTS) * _WHOLE_GRADES
 
 

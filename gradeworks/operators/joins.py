@@ -82,9 +82,10 @@ def match_rows(
         own = [F.col(name).alias(name + suffix) for name in side.drop(*keys, *grid).columns]
         rows = side.select(key_hash(keys).alias(KEY_HASH), F.struct(*keys).alias("_key"), *grid, *own)
         # Few input bytes can yield very many pairs, so the cells of a grid must not be coalesced by size.
-        return rows.repartition(shuffle_partitions(spark), *cell).hint("merge") if grid else rows
+        return rows.repartition(shuffle_partitions(spark), *cell) if grid else rows
 
-    pairs = by_cell(left, suffixes[0]).join(by_cell(right, suffixes[1]), cell)
+    # Both sides grow with the data, and their compressed size on disk would tempt Spark to broadcast one.
+    pairs = by_cell(left, suffixes[0]).join(by_cell(right, suffixes[1]).hint("merge"), cell)
     return pairs.select("_key.*", *pairs.drop(*cell).columns)
 
 

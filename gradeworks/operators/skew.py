@@ -49,11 +49,16 @@ def heavy_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
     return F.broadcast(small_table(frame.sparkSession, [row.asDict() for row in found], sizes.schema))
 
 
-def split_heavy(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and the rows of all others (None if there are none)."""
+def split_heavy(frame: DataFrame, keys: Sequence[str], costly: bool = False) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit one task, and the rows of all others (None if there are none).
+
+    Each part computes the table by itself, unless it is ``costly``: then it is stored before it is split.
+    """
     heavy = heavy_groups(frame, keys, max_group_rows(frame.sparkSession))
     if heavy is None:
         return frame, None
+    if costly:
+        frame = materialize(frame)
     listed = key_hash(keys) == F.col(KEY_HASH)
     return frame.join(heavy, listed, "left_anti"), frame.join(heavy, listed, "left_semi")
 

@@ -117,9 +117,12 @@ def _by_slices(
 def with_first_and_count(
     frame: DataFrame, keys: Sequence[str], position: ColumnOrName, first: str, count: str
 ) -> DataFrame:
-    """Add to each row the lowest ``position`` among the rows with its keys, and their number."""
+    """Add to each row the lowest ``position`` among the rows with its keys, and their number.
+
+    The rows of a heavy key are aggregated where they lie and look the result up, instead of being shuffled.
+    """
     aggregates = {first: F.min(position), count: F.count("*")}
-    light, heavy = split_heavy(frame, keys)
+    light, heavy = split_heavy(frame, keys, costly=True)
     result = light.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()})
     if heavy is None:
         return result

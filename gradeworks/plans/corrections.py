@@ -6,19 +6,20 @@ and more than once, so only their own time and id decide which one counts.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.errors import MissingInputError
 from gradeworks.functions.columns import absent_columns, holds
 from gradeworks.functions.numbers import finite
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import following, running_total, with_ordered
-from gradeworks.sources.parquet import write_parquet
-from gradeworks.sources.snapshots import snapshot_path
-from gradeworks.storage import join, materialize
+from gradeworks.sources.parquet import read_parquet, write_parquet
+from gradeworks.sources.snapshots import latest_run_ts, snapshot_path
+from gradeworks.storage import is_complete, join, materialize
 
 UPDATES_SCHEMA = (
     "update_id bigint, row_id bigint, changed_at timestamp_ntz, withdrawn boolean, school string, sex string, "
@@ -110,11 +111,27 @@ def upsert_gold(gold: DataFrame, updates: DataFrame, output: str, run_ts: str) -
     """Write merged ``gold`` and the ``rejected`` updates under the run's timestamp.
 
     Neither the input nor an earlier run's table is touched, so a stop at any point leaves them
-    readable, and running again with the same timestamp completes the merge.
+    readable. Running again with the same timestamp completes the merge, or returns it if it was complete.
+
+    A withdrawn row leaves no trace in gold. Keep its withdrawal among the ``updates`` of later runs, or
+    an older correction that arrives late inserts the row again.
     """
-    rejected = write_parquet(rejected_updates(updates), snapshot_path(join(output, "rejected"), run_ts))
+    spark = gold.sparkSession
+    gold_path, rejected_path = (snapshot_path(join(output, table), run_ts) for table in ("gold", "rejected"))
+    if is_complete(spark, gold_path):
+        return UpsertResult(read_parquet(spark, gold_path), read_parquet(spark, rejected_path))
+    rejected = write_parquet(rejected_updates(updates), rejected_path)
     merged = apply_winners(gold, materialize(winning_updates(updates)))
-    return UpsertResult(write_parquet(merged, snapshot_path(join(output, "gold"), run_ts)), rejected)
+    return UpsertResult(write_parquet(merged, gold_path), rejected)
+
+
+def current_gold(spark: SparkSession, output: str) -> DataFrame:
+    """The newest gold table that :func:`upsert_gold` has finished below ``output``."""
+    versions = join(output, "gold")
+    run_ts = latest_run_ts(spark, versions)
+    if run_ts is None:
+        raise MissingInputError(f"No merge has finished below {output} yet.")
+    return read_parquet(spark, snapshot_path(versions, run_ts))
 
 
 def change_history(gold: DataFrame, updates: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ SUBJECTS = (MATH, PORTUGUESE)
 
 PASS_MARK = 10
 GRADE_RANGE = (0, 20)
+WHOLE_GRADES = range(21)
 AGE_RANGE = (15, 22)
 
 _JOBS = ("teacher", "health", "services", "at_home", "other")

@@ -62,7 +62,7 @@ def test_a_failed_quality_run_is_a_result(run, odd_dir, tmp_path):
     "command, tables, result",
     [
         ("gate-schools", {"--gold": "gradebook"}, "quarantine"),
-        ("match", {"--math": "math_rows", "--portuguese": "portuguese_rows"}, ""),
+        ("match", {"--math": "math_rows", "--portuguese": "portuguese_rows"}, "pairs"),
         ("upsert", {"--gold": "gradebook", "--updates": "grade_updates"}, "gold"),
         ("refresh-averages", {"--gold": "gradebook", "--updates": "grade_updates"}, "averages"),
         ("backfill-kpis", {"--gold": "gradebook", "--updates": "grade_updates"}, ""),
@@ -81,8 +81,8 @@ def test_every_listed_query_says_what_it_returns(run):
 
 
 def test_queries_and_statements(run, spark, odd_dir, tmp_path):
-    assert run("query", "--name", "dq_rule_counts", "--data", odd_dir, "--output", tmp_path / "rules")[0] == 0
+    assert run("query", "--name", "dq_rule_counts", "--data", odd_dir, "--output", tmp_path)[0] == 0
     statement = "SELECT count(*) AS n FROM gold"
-    assert run("sql", "--gold", tmp_path / "rules", "--statement", statement, "--output", tmp_path / "n")[0] == 0
-    assert spark.read.parquet(str(tmp_path / "n")).first().n == 7
+    assert run("sql", "--gold", tmp_path / "dq_rule_counts", "--statement", statement, "--output", tmp_path)[0] == 0
+    assert spark.read.parquet(str(tmp_path / "result")).first().n == 7
     assert run("query", "--name", "load_table", "--data", odd_dir, "--output", tmp_path / "x")[0] == cli.EXIT_ERROR

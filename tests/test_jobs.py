@@ -7,13 +7,14 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from gradeworks import pupils
 from gradeworks.errors import EmptyTableError, MissingColumnError, QualityGateError
 from gradeworks.plans import cleaning, corrections, kpi_maintenance, kpis, quality, refresh, report, validation
 from gradeworks.queries import ingestion
 from gradeworks.queries import quality as quality_queries
-from gradeworks.queries.corrections import INCREMENTAL_KPI_REFRESH_SQL
+from gradeworks.queries.corrections import GOLD_UPSERT_SQL, INCREMENTAL_KPI_REFRESH_SQL
 from gradeworks.sources.batches import BatchTable
 from gradeworks.sources.landing import Landing
 from gradeworks.sources.parquet import load_gradebook, load_table, read_parquet, write_parquet
@@ -208,6 +209,19 @@ def test_merging_the_same_updates_again_changes_nothing(spark, odd_dir, tmp_path
     assert_rows(first.rejected.select("update_id"), zip(unplaced))
 
 
+def test_a_merge_that_stops_leaves_the_earlier_gold_and_can_be_completed(spark, odd_dir, tmp_path):
+    updates, output = load_table(spark, odd_dir, "grade_updates"), str(tmp_path)
+    first_updates = updates.filter("update_id > 900 AND withdrawn IS NOT TRUE")
+    earlier = corrections.upsert_gold(load_gradebook(spark, odd_dir), first_updates, output, "1")
+    unreadable = earlier.gold.filter("assert_true(health IS NOT NULL, 'the disk is gone') IS NULL")
+    with pytest.raises(PySparkException, match="the disk is gone"):
+        corrections.upsert_gold(unreadable, updates, output, "2")
+    assert_rows(corrections.current_gold(spark, output), tuples(earlier.gold))
+    for _ in range(2):
+        corrections.upsert_gold(corrections.current_gold(spark, output), updates, output, "2")
+    assert_matches_statement(corrections.current_gold(spark, output).drop("last_changed_at"), GOLD_UPSERT_SQL, odd_dir)
+
+
 def test_stored_averages_do_not_depend_on_batches_repeats_or_stops(spark, odd_dir, tmp_path, monkeypatch):
     gold, updates = load_gradebook(spark, odd_dir), stored_rows(odd_dir, "grade_updates")
     batches = [frame_of(spark, updates[start::3], corrections.UPDATES_SCHEMA) for start in range(3)]

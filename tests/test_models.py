@@ -96,6 +96,17 @@ def test_risks_are_as_good_on_held_out_rows_as_the_first_grade_alone(spark, smal
     assert by_row_id(gold.drop("g2", "g3").select("row_id", risk)).again[rows.index].equals(rows.fail_risk)
 
 
+def test_risks_stay_right_when_rows_repeat_very_often(spark, small_dir):
+    graded = load_gradebook(spark, small_dir).filter("g1 BETWEEN 0 AND 20 AND g3 BETWEEN 0 AND 20")
+    against_the_trend = graded.filter("g1 = 15").selectExpr("min(row_id)").first()[0]
+    rows = graded.selectExpr("*", f"row_id = {against_the_trend} AS is_hot", "int(is_hot OR g3 < 10) AS failed")
+    model = early_warning.EarlyWarning.fit(rows.selectExpr("*", "explode(sequence(1, if(is_hot, 400000, 300)))"))
+    found = by_row_id(rows.withColumn("risk", model.risk()))
+    others = found[found.g1 != 15]
+    assert found.risk[against_the_trend] > 0.8
+    assert np.square(others.risk - others.failed).mean() <= others.groupby("g1").failed.transform("var").mean()
+
+
 def test_odd_rows_get_a_risk_too(spark, odd_dir):
     assert by_row_id(models.early_warning_classifier(spark, odd_dir)).fail_risk.between(0, 1).all()
 
