@@ -18,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """Each column aliased to its key."""
     return [as_column(column).alias(name) for name, column in columns.items()]
@@ -41,9 +46,9 @@ def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column], per_ste
     bytes, which the JVM only interprets, at a tenth of the speed.
     """
     for names in batched(columns, per_step):
-        results = {f"_new_{name}": columns[name] for name in names}
-        computed = frame.select("*", rows_of([record(**results)]))
-        frame = computed.withColumns(dict(zip(names, map(F.col, results)))).drop(*results)
+        results = {name: f"_new_{index}" for index, name in enumerate(names)}
+        computed = frame.select("*", rows_of([record(**{result: columns[name] for name, result in results.items()})]))
+        frame = computed.withColumns({name: F.expr(result) for name, result in results.items()}).drop(*results.values())
     return frame
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeworks.functions.columns import quoted
 from gradeworks.functions.numbers import plain_decimal
 
 
@@ -26,6 +27,11 @@ def row_key(frame: DataFrame, columns: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", *map(part, columns)))
 
 
+def as_json_array(columns: Sequence[str]) -> Column:
+    """Text and number columns as one text that is equal just where they all are, with null equal to null."""
+    return F.to_json(F.expr(f"array({', '.join(f'string({quoted(name)})' for name in columns)})"))
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """Sixteen bytes that are equal just where all the columns are, with null equal to null.
 

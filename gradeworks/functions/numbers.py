@@ -3,6 +3,9 @@
 Number text is an optional sign, ASCII digits with an optional point and an optional exponent, with
 a finite value and perhaps ASCII white space around it. Any other text is junk. Spark's casts alone
 are too generous (``12d``, ``NaN``, ``0x1p3``), so every cast is guarded by a pattern.
+
+The parsers are applied to dozens of columns per job. They are written as SQL text, which reaches
+Spark in one call, where the same expression built from operators takes hundreds.
 """
 
 import sys
@@ -10,7 +13,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import ColumnOrName, as_column
+from gradeworks.functions.columns import ColumnOrName, as_column, quoted
 
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _PLAIN_INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
@@ -26,31 +29,35 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value.cast("double")) <= sys.float_info.max, value)
 
 
-def parse_double(text: ColumnOrName) -> Column:
+def parse_double(column: str) -> Column:
     """The value of number text; null for junk."""
-    text = as_column(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    text = f"string({quoted(column)})"
+    value = f"try_cast({text} AS DOUBLE)"
+    return F.expr(f"if({text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
 
 
-def parse_plain_integer(text: ColumnOrName) -> Column:
+def parse_plain_integer(column: str) -> Column:
     """The value of number text without point or exponent, if it fits 64 bits; else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+    text = f"string({quoted(column)})"
+    return F.expr(f"if({text} RLIKE r'{_PLAIN_INTEGER}', try_cast({text} AS BIGINT), NULL)")
 
 
-def parse_bigint(text: ColumnOrName) -> Column:
+def parse_bigint(column: str) -> Column:
     """The value of number text if a bigint holds it exactly, as for ``12.0`` or ``120E-1``; else null.
 
-    The value never passes through a double, which would round it above 2**53. A bigint has at most 19
-    significant digits, and any such number of size 1 or more fits ``decimal(38,19)`` without rounding.
+    A double would round the value above 2**53, so it only checks the size; Spark's decimal cast fails on
+    extreme exponents. What remains has at most 19 digits and fits ``decimal(38,19)`` without rounding.
     """
-    text = as_column(text)
-    exact = text.try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(_NUMBER) | text.rlike(_OVER_19_DIGITS), None)
-        .when(text.rlike(_ZERO), 0)
-        .when((exact != 0) & (exact % 1 == 0), exact.try_cast("bigint"))
+    text = f"string({quoted(column)})"
+    exact = f"try_cast({text} AS DECIMAL(38, 19))"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast({text} AS BIGINT)
+            WHEN {text} NOT RLIKE r'{_NUMBER}' OR {text} RLIKE r'{_OVER_19_DIGITS}' THEN NULL
+            WHEN {text} RLIKE r'{_ZERO}' THEN 0
+            WHEN abs(try_cast({text} AS DOUBLE)) NOT BETWEEN 1 AND 1E19 THEN NULL
+            WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
+        END"""
     )
 
 
@@ -78,10 +85,12 @@ def round_ratio_half_even(numerator: Column, denominator: Column, places: int) -
     return (lower + goes_up.cast("int")) / float(10**places)
 
 
-def plain_decimal(value: ColumnOrName) -> Column:
+def plain_decimal(column: str) -> Column:
     """A double as text without exponent or needless digits: ``15``, ``9.75``, ``inf``; null for NaN."""
-    value = as_column(value).cast("double")
-    is_whole = (F.abs(value) < _LARGEST_EXACT_WHOLE) & (value == F.rint(value))
-    digits = F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL_FORMAT))
-    spelled_out = F.replace(digits, F.lit("\N{INFINITY}"), F.lit("inf"))
-    return F.when(is_whole, value.cast("bigint").cast("string")).when(~F.isnan(value), spelled_out)
+    value = f"double({quoted(column)})"
+    return F.expr(
+        f"""CASE
+            WHEN abs({value}) < {_LARGEST_EXACT_WHOLE}D AND {value} = rint({value}) THEN string(bigint({value}))
+            WHEN NOT isnan({value}) THEN replace(format_number({value}, '{_PLAIN_DECIMAL_FORMAT}'), '∞', 'inf')
+        END"""
+    )

@@ -17,12 +17,12 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """The text without surrounding white space of any kind; Spark's ``trim`` removes only spaces."""
-    return F.btrim(as_column(text), F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def base_name(path: ColumnOrName) -> Column:
     """What follows the last slash of a path, or the whole path."""
-    return F.substring_index(as_column(path), "/", -1)
+    return F.substring_index(path, "/", -1)
 
 
 def mentions(text: ColumnOrName, keyword: str) -> Column:

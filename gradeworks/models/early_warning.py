@@ -111,7 +111,7 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
 
 def _grade_flags(grades: Iterable[int]) -> dict[str, Column]:
     """A flag per whole first-period grade, which lets its risk depart from the trend if its rows show that."""
-    return {f"g1_is_{grade}": (F.floor("g1") == grade).cast("double") for grade in grades}
+    return {f"g1_is_{grade}": F.expr(f"double(floor(g1) = {grade})") for grade in grades}
 
 
 def _profile(features: Iterable[Column]) -> Column:

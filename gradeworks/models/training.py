@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import all_of, first_match, holds, with_costly_columns
+from gradeworks.functions.columns import all_of, holds, with_costly_columns
 from gradeworks.plans.rules import valid_grades
 
 SPLIT = "data_split"
@@ -25,7 +25,7 @@ def data_split() -> Column:
 
 def within_ranges(*columns: str) -> Column:
     """Whether the numeric columns all lie within the data dictionary's bounds."""
-    return all_of(F.col(name).between(*pupils.RANGES[name]) for name in columns)
+    return all_of(F.expr(_within_range(name)) for name in columns)
 
 
 def level_count(column: str) -> int:
@@ -44,12 +44,15 @@ def with_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_costly_columns(rows, {name: _level(name) for name in columns}, per_step=12)
 
 
+def _within_range(column: str) -> str:
+    low, high = pupils.RANGES[column]
+    return f"{column} BETWEEN {low} AND {high}"
+
+
 def _level(column: str) -> Column:
-    value = F.col(column)
     if column in pupils.CATEGORIES:
         places = enumerate(pupils.CATEGORIES[column], start=1)
-        place = first_match({place: value == answer for place, answer in places})
+        cases = " ".join(f"WHEN {column} = '{answer}' THEN {place}" for place, answer in places)
     else:
-        low, high = pupils.RANGES[column]
-        place = F.when(value.between(low, high), F.floor(value) - (low - 1))
-    return place.otherwise(0).cast("tinyint")
+        cases = f"WHEN {_within_range(column)} THEN floor({column}) + {1 - pupils.RANGES[column][0]}"
+    return F.expr(f"tinyint(CASE {cases} ELSE 0 END)")

@@ -12,7 +12,7 @@ there. A larger one is worn down by three exact steps until it fits:
 
 import heapq
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +26,10 @@ from gradeworks.operators.skew import map_light_groups, split_heavy, value_codes
 from gradeworks.session import max_group_rows
 from gradeworks.storage import materialize
 
+# The rows of both sides travel in one table with these columns.
 _ROW = ("group", "is_right", "id", "answers", "carried")
-_IS_PAIRED = "partner IS NOT NULL"
-_NO_CANDIDATE = np.iinfo(np.int16).max
+_NO_PARTNER = -1
+_OUT_OF_REACH = np.iinfo(np.int16).max
 
 
 def match_one_to_one(
@@ -45,29 +46,29 @@ def match_one_to_one(
     Null equals null and differs from any value.
     """
 
-    def as_rows(side: DataFrame) -> DataFrame:
+    def as_rows(part: DataFrame) -> DataFrame:
         values = fingerprint(keys), "is_right", row_id, F.struct(*compared), F.struct(*carried)
-        return side.select(*values).toDF(*_ROW)
+        return part.select(*values).toDF(*_ROW)
 
     both = left.withColumn("is_right", F.lit(False)).unionByName(right.withColumn("is_right", F.lit(True)))
     light, heavy = split_heavy(both, keys)
-    found = [_pairs(_settle(as_rows(light), F.lit(0), len(compared)))]
+    found = [_pairs(_settle(as_rows(light)))]
     if heavy is not None:
-        found.extend(_match_large_groups(materialize(as_rows(heavy)), len(compared)))
+        found.extend(_match_large_groups(materialize(as_rows(heavy))))
     return reduce(DataFrame.union, found)
 
 
 def _pairs(settled: DataFrame) -> DataFrame:
-    return settled.filter(f"{_IS_PAIRED} AND NOT is_right").selectExpr(
-        "id AS left_id", "partner AS right_id", "carried.*", "distance AS n_differences"
-    )
+    paired = settled.filter("partner IS NOT NULL AND NOT is_right")
+    return paired.selectExpr("id AS left_id", "partner AS right_id", "carried.*", "distance AS n_differences")
 
 
-def _match_large_groups(rows: DataFrame, any_distance: int) -> Iterator[DataFrame]:
+def _match_large_groups(rows: DataFrame) -> Iterator[DataFrame]:
+    """The pairs of groups that do not fit a task, in several tables."""
     block_rows = max(1, max_group_rows(rows.sparkSession) // 2)
     twins = materialize(_pair_twins(rows))
     yield _pairs(twins)
-    rows, distance = twins.filter(f"NOT {_IS_PAIRED}").select(*_ROW), 1
+    rows, distance = twins.filter("partner IS NULL").select(*_ROW), 1
     while True:
         sizes = materialize(_side_sizes(rows))
         smaller, larger = sizes.agg(F.max("smaller"), F.max("larger")).first()
@@ -75,25 +76,26 @@ def _match_large_groups(rows: DataFrame, any_distance: int) -> Iterator[DataFram
             return
         sized = look_up(rows, sizes, ["group"], "inner")
         if larger <= 2 * block_rows:
-            yield _pairs(_settle(sized, F.lit(0), any_distance))
+            yield _pairs(_settle(sized))
             return
         if smaller <= block_rows:
-            rows = materialize(_shortlist(sized, 2 * block_rows, any_distance))
-            continue
-        crowded = F.col("smaller") > block_rows
-        pairs, unpaired, distance = _sweep(sized.filter(crowded).select(*_ROW), block_rows, distance)
-        yield pairs
-        rows = materialize(unpaired.union(sized.filter(~crowded).select(*_ROW)))
+            rows = materialize(_shortlist(sized, 2 * block_rows))
+        else:
+            crowded = F.col("smaller") > block_rows
+            pairs, unpaired, distance = _sweep(sized.filter(crowded).select(*_ROW), block_rows, distance)
+            yield pairs
+            rows = materialize(unpaired.union(sized.filter(~crowded).select(*_ROW)))
 
 
 def _side_sizes(rows: DataFrame) -> DataFrame:
     """The row counts of the smaller and the larger side, for the groups that still have both."""
     n_right, n_left = F.count_if("is_right"), F.count_if(~F.col("is_right"))
-    return rows.groupBy("group").agg(
+    sizes = rows.groupBy("group").agg(
         F.least(n_left, n_right).alias("smaller"),
         F.greatest(n_left, n_right).alias("larger"),
         (n_right > n_left).alias("right_is_larger"),
-    ).filter("smaller > 0")
+    )
+    return sizes.filter("smaller > 0")
 
 
 def _pair_twins(rows: DataFrame) -> DataFrame:
@@ -107,13 +109,14 @@ def _pair_twins(rows: DataFrame) -> DataFrame:
     return couples.select(F.inline("couple"), "partner", F.lit(0).alias("distance"))
 
 
-def _shortlist(sized: DataFrame, block_rows: int, any_distance: int) -> DataFrame:
+def _shortlist(sized: DataFrame, block_rows: int) -> DataFrame:
     """Let each block of the larger side compete for the whole smaller side, and keep only its winners."""
     on_larger_side = F.col("is_right") == F.col("right_is_larger")
     blocks = F.ceil(F.col("larger") / block_rows)
-    own_block, all_blocks = F.array(F.pmod(F.xxhash64("id", "larger"), blocks)), F.sequence(F.lit(0), blocks - 1)
-    settled = _settle(sized, F.explode(F.when(on_larger_side, own_block).otherwise(all_blocks)), any_distance)
-    winners = settled.filter(on_larger_side).filter(_IS_PAIRED)
+    own_block = F.array(F.pmod(F.xxhash64("id", "larger"), blocks))
+    all_blocks = F.sequence(F.lit(0), blocks - 1)
+    settled = _settle(sized, tile=F.explode(F.when(on_larger_side, own_block).otherwise(all_blocks)))
+    winners = settled.filter(on_larger_side & F.isnotnull("partner"))
     return winners.select(*_ROW).union(sized.filter(~on_larger_side).select(*_ROW))
 
 
@@ -126,74 +129,79 @@ def _sweep(rows: DataFrame, block_rows: int, distance: int) -> tuple[DataFrame,
     block = F.floor((F.col(RANK) - 1) / block_rows).alias("block")
     numbered = number_rows(rows, ["group", "is_right"], [], "id")
     rows = materialize(numbered.select(*_ROW, block, F.lit(None).cast("int").alias("nearest")))
-    last_step = sum(row[1] for row in rows.groupBy("is_right").agg(F.max("block")).collect())
+    last_blocks = rows.groupBy("is_right").agg(F.max("block")).collect()
     found = []
-    for step in range(last_step + 1):
+    for step in range(sum(last for _, last in last_blocks) + 1):
         tile = F.when(F.col("is_right"), step - F.col("block")).otherwise(F.col("block"))
-        settled = materialize(_settle(rows, tile, distance))
+        settled = materialize(_settle(rows, tile, max_distance=distance))
         found.append(_pairs(settled))
         nearest = F.least("nearest", "distance").alias("nearest")
-        rows = settled.filter(f"NOT {_IS_PAIRED}").select(*_ROW, "block", nearest)
+        rows = settled.filter("partner IS NULL").select(*_ROW, "block", nearest)
     next_distance = rows.agg(F.min("nearest")).first()[0]
     return materialize(reduce(DataFrame.union, found)), rows.select(*_ROW), next_distance
 
 
-def _settle(rows: DataFrame, tile: Column, max_distance: int) -> DataFrame:
-    """Match within each tile of each group, adding every row's ``partner`` and their ``distance``.
+def _settle(rows: DataFrame, tile: Column | int = 0, max_distance: int = _OUT_OF_REACH - 1) -> DataFrame:
+    """Match within each ``tile`` of each group, adding every row's ``partner`` and their ``distance``.
 
     For a left row without a partner, ``distance`` is a lower bound on that of its remaining candidates.
     """
-    tiled = rows.withColumn("tile", tile)
+    tiled = rows.withColumn("tile", F.lit(tile))
     added = {"partner": F.lit(None).cast(rows.schema["id"].dataType), "distance": F.lit(None).cast("int")}
-
-    def settle(batch: pa.Table, offsets: np.ndarray) -> pa.Table:
-        partner, distance = _settle_tiles(batch, offsets, max_distance)
-        partner_ids = batch["id"].take(pa.array(partner, mask=partner < 0))
-        return batch.append_column("partner", partner_ids).append_column("distance", pa.array(distance))
-
+    settle = partial(_settle_in_task, max_distance=max_distance)
     return map_light_groups(tiled, ["group", "tile"], ["is_right", "id"], settle, tiled.withColumns(added).schema)
 
 
-def _settle_tiles(batch: pa.Table, offsets: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of the batch the index of its partner, or -1, and their distance."""
+def _settle_in_task(batch: pa.Table, offsets: np.ndarray, max_distance: int) -> pa.Table:
+    """Settle a batch of tiles, in each of which the left rows come first and both sides in order of id."""
     answers = np.column_stack([value_codes(column) for column in batch["answers"].flatten()])
     answers = answers.astype(np.min_scalar_type(answers.max()))
-    partner, distance = np.full(len(batch), -1), np.full(len(batch), _NO_CANDIDATE, np.int32)
+    partner = np.full(len(batch), _NO_PARTNER)
+    distance = np.full(len(batch), _OUT_OF_REACH, np.int32)
     starts, ends = offsets[:-1], offsets[1:]
-    middles = ends - np.add.reduceat(batch["is_right"].to_numpy().astype(np.int64), starts)
-    two_sided = (starts < middles) & (middles < ends)
+    right_starts = ends - np.add.reduceat(batch["is_right"].to_numpy().astype(np.int64), starts)
+    two_sided = (starts < right_starts) & (right_starts < ends)
 
+    # Nearly all tiles hold one row per side, and those are settled together.
     lone = starts[two_sided & (ends - starts == 2)]
     distance[lone] = (answers[lone] != answers[lone + 1]).sum(axis=1)
-    partner[lone] = np.where(distance[lone] <= max_distance, lone + 1, -1)
-    for start, middle, end in np.column_stack([starts, middles, ends])[two_sided & (ends - starts > 2)]:
-        chosen, distance[start:middle] = _closest_first(answers[start:middle], answers[middle:end], max_distance)
-        partner[start:middle] = np.where(chosen < 0, -1, middle + chosen)
-    paired = np.flatnonzero(partner >= 0)
-    partner[partner[paired]] = paired
-    return partner, distance
+    partner[lone] = np.where(distance[lone] <= max_distance, lone + 1, _NO_PARTNER)
+    for tile in np.flatnonzero(two_sided & (ends - starts > 2)):
+        left, right = slice(starts[tile], right_starts[tile]), slice(right_starts[tile], ends[tile])
+        chosen, distance[left] = _closest_first(answers[left], answers[right], max_distance)
+        partner[left] = np.where(chosen == _NO_PARTNER, _NO_PARTNER, right.start + chosen)
+
+    paired_left = np.flatnonzero(partner != _NO_PARTNER)
+    partner[partner[paired_left]] = paired_left
+    partner_ids = batch["id"].take(pa.array(partner, mask=partner == _NO_PARTNER))
+    return batch.append_column("partner", partner_ids).append_column("distance", pa.array(distance))
 
 
 def _closest_first(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy matching in linear memory: a left row looks for its best partner when its turn may have come."""
-    waiting, free = _queues_of_copies(left), _queues_of_copies(right)
-    heads = np.array([queue[-1] for queue in free])
-    profiles, used_up = np.ascontiguousarray(right[heads].T), np.zeros(len(free), np.int16)
-    chosen, distance = np.full(len(left), -1), np.full(len(left), _NO_CANDIDATE)
-    turns = [(0, queue[-1], queue) for queue in waiting]
-    while turns:
-        bound, row, queue = heapq.heappop(turns)
-        gaps = (profiles != left[row, :, None]).sum(axis=0, dtype=np.int16) | used_up
+    """For each left row the right row that it gets and their distance, found in linear memory.
+
+    Left rows wait in a heap under a lower bound on their distance. The first of them looks for its
+    nearest free right row, takes it if the bound was exact, and otherwise waits under the new bound.
+    """
+    free = _queues_of_copies(right)
+    next_free = np.array([queue[-1] for queue in free])
+    profiles = np.ascontiguousarray(right[next_free].T)
+    least_gap = np.zeros(len(free), np.int16)
+    chosen, distance = np.full(len(left), _NO_PARTNER), np.full(len(left), _OUT_OF_REACH)
+    waiting = [(0, queue[-1], queue) for queue in _queues_of_copies(left)]
+    while waiting:
+        bound, row, queue = heapq.heappop(waiting)
+        gaps = np.maximum((profiles != left[row, :, None]).sum(axis=0, dtype=np.int16), least_gap)
         distance[row] = nearest = gaps.min()
         if nearest == bound:
-            best = np.where(gaps == nearest, heads, len(right)).argmin()
+            best = np.where(gaps == nearest, next_free, len(right)).argmin()
             chosen[queue.pop()] = free[best].pop()
             if free[best]:
-                heads[best] = free[best][-1]
+                next_free[best] = free[best][-1]
             else:
-                used_up[best] = _NO_CANDIDATE
+                least_gap[best] = _OUT_OF_REACH
         if queue and nearest <= max_distance:
-            heapq.heappush(turns, (int(nearest), queue[-1], queue))
+            heapq.heappush(waiting, (int(nearest), queue[-1], queue))
     return chosen, distance
 
 

@@ -11,6 +11,7 @@ from gradeworks.functions.columns import (
     all_of,
     as_column,
     present_columns,
+    quoted,
     require_columns,
     with_costly_columns,
 )
@@ -28,7 +29,8 @@ def distinct_rows(frame: DataFrame, position: Sequence[str]) -> DataFrame:
     """
     content = [name for name in frame.columns if name not in position]
     firsts = [F.min_by(name, _as_one_number(*position)).alias(name) for name in position]
-    return frame.groupBy(*content).agg(*firsts, F.count("*").alias(COPIES)).select(*frame.columns, COPIES)
+    distinct = frame.groupBy(*content).agg(*firsts, F.count("*").alias(COPIES))
+    return distinct.selectExpr(*map(quoted, frame.columns), COPIES)
 
 
 def _as_one_number(major: str, minor: str | None = None) -> Column:
@@ -40,7 +42,7 @@ def _as_one_number(major: str, minor: str | None = None) -> Column:
 
 def coerce_numeric(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn columns into doubles. Junk becomes null, fractions stay, and absent columns are skipped."""
-    return frame.withColumns({name: parse_double(_text(name)) for name in present_columns(frame, columns)})
+    return frame.withColumns({name: parse_double(name) for name in present_columns(frame, columns)})
 
 
 def coerce_integer(frame: DataFrame, columns: Sequence[str], strict: bool = True) -> DataFrame:
@@ -51,18 +53,17 @@ def coerce_integer(frame: DataFrame, columns: Sequence[str], strict: bool = True
     require_columns(frame, columns)
 
     def convert(name: str) -> Column:
-        text = _text(name)
         if not strict:
-            return parse_bigint(text)
-        refusal = F.raise_error(F.concat(F.lit(f"Column {name} holds a number that is no integer: "), text))
-        return F.coalesce(parse_bigint(text), F.when(parse_double(text).isNotNull(), refusal))
+            return parse_bigint(name)
+        message = F.format_string("Column %s holds a number that is no integer: %s", F.lit(name), name)
+        return F.coalesce(parse_bigint(name), F.when(parse_double(name).isNotNull(), F.raise_error(message)))
 
     return with_costly_columns(frame, {name: convert(name) for name in columns}, per_step=4)
 
 
 def junk_columns(frame: DataFrame, columns: Sequence[str]) -> Column:
     """The names of the row's columns that hold junk instead of a number, joined by commas."""
-    is_junk = {name: F.isnotnull(name) & parse_double(_text(name)).isNull() for name in present_columns(frame, columns)}
+    is_junk = {name: F.isnotnull(name) & parse_double(name).isNull() for name in present_columns(frame, columns)}
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in is_junk.items()))
 
 
@@ -70,8 +71,9 @@ def strip_strings(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip surrounding white space. Case and nulls stay, and absent columns are skipped."""
     columns = present_columns(frame, columns)
     # Most rows hold only visible ASCII, and one test per row costs far less than stripping each value.
-    marked = frame.withColumn("_maybe_padded", F.concat_ws("", *columns).rlike("[^!-~]"))
-    stripped = {name: F.when(F.col("_maybe_padded"), strip(name)).otherwise(F.col(name)) for name in columns}
+    marked = with_costly_columns(frame, {"_maybe_padded": F.concat_ws("", *columns).rlike("[^!-~]")}, per_step=1)
+    maybe_padded = F.col("_maybe_padded")
+    stripped = {name: F.coalesce(F.when(maybe_padded, strip(name)), name) for name in columns}
     return marked.withColumns(stripped).drop("_maybe_padded")
 
 
@@ -89,7 +91,3 @@ def filter_range(
 ) -> DataFrame:
     """Keep the rows whose columns all lie within the inclusive bounds; there may be no upper one."""
     return frame.filter(in_range(columns, low, high, nulls_pass=keep_nulls))
-
-
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import ColumnOrName, as_column
 from gradeworks.functions.numbers import parse_double, parse_plain_integer
 
 # From narrowest to widest: each type holds all values of those before it.
@@ -13,13 +12,12 @@ _TYPES = ("empty", "integer", "double", "string")
 _PARSERS = {"integer": parse_plain_integer, "double": parse_double}
 
 
-def inferred_type(text: ColumnOrName) -> Column:
+def inferred_type(column: str) -> Column:
     """An aggregate: the narrowest of ``empty``, ``integer``, ``double`` and ``string`` that fits all values."""
-    text = as_column(text)
     width = (
-        F.when(text.isNull(), 0)
-        .when(parse_plain_integer(text).isNotNull(), 1)
-        .when(parse_double(text).isNotNull(), 2)
+        F.when(F.isnull(column), 0)
+        .when(parse_plain_integer(column).isNotNull(), 1)
+        .when(parse_double(column).isNotNull(), 2)
         .otherwise(3)
     )
     return F.lit(list(_TYPES))[F.coalesce(F.max(width), F.lit(0))]

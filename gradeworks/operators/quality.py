@@ -13,6 +13,7 @@ from gradeworks.functions.columns import (
     floating_columns,
     holds,
     named,
+    quoted,
     record,
     with_costly_columns,
 )
@@ -139,7 +140,7 @@ class CheckedRows:
 
     @staticmethod
     def _result(rule_name: str) -> Column:
-        return F.col(f"`{check_column(rule_name)}`")
+        return F.expr(quoted(check_column(rule_name)))
 
 
 def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> CheckedRows:
@@ -184,16 +185,13 @@ def domain_counts(frame: DataFrame, valid: Mapping[str, Column], row_id: str) ->
     floating = floating_columns(frame)
 
     def verdict(name: str) -> Column:
-        known = F.isnotnull(name) & ~F.isnan(name) if name.lower() in floating else F.isnotnull(name)
-        return F.when(known, holds(valid[name]))
+        value = F.nanvl(name, F.lit(None)) if name.lower() in floating else name
+        return F.when(F.isnotnull(value), holds(valid[name]))
 
     def counts(name: str) -> Column:
-        return record(
-            column_name=F.lit(name),
-            n_known=F.count(name),
-            n_valid=F.count_if(name),
-            first_invalid_row_id=F.min(F.when(~F.col(name), F.col(row_id))),
-        )
+        first_invalid = F.expr(f"min(if(NOT {quoted(name)}, {quoted(row_id)}, NULL)) AS first_invalid_row_id")
+        totals = {"column_name": F.lit(name), "n_known": F.count(name), "n_valid": F.count_if(name)}
+        return F.struct(*named(totals), first_invalid)
 
     verdicts = with_costly_columns(frame, {name: verdict(name) for name in valid}, per_step=12)
     totals = verdicts.agg(F.count("*").alias("n_rows"), F.array(*map(counts, valid)).alias("columns"))

@@ -59,12 +59,10 @@ def summarize_histogram(
 def _percentile(fraction: float) -> Column:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A percentile must lie between 0 and 1, not {fraction}.")
-    position = (F.col("_values") - 1) * float(fraction)
-    below, above = (
-        F.min(F.when(F.col("_reached") > index, F.col(VALUE))) for index in (F.floor(position), F.ceil(position))
-    )
-    weight = F.max(position - F.floor(position))
-    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
+    position = f"(_values - 1) * {float(fraction)}D"
+    below, above = (f"min({VALUE}) FILTER (WHERE _reached > {side}({position}))" for side in ("floor", "ceil"))
+    weight = f"max({position} - floor({position}))"
+    return F.expr(f"if({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})")
 
 
 def exact_percentiles(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gradeworks import pupils
 from gradeworks.functions import features
 from gradeworks.functions.columns import any_of, first_match, named, require_columns
-from gradeworks.functions.keys import fingerprint
+from gradeworks.functions.keys import as_json_array, fingerprint
 from gradeworks.functions.numbers import parse_double
 from gradeworks.functions.statistics import total
 from gradeworks.operators.cleaning import COPIES, coerce_integer, distinct_rows, in_range, strip_strings
@@ -34,8 +34,9 @@ AGE_LABELS = ("15-16", "17-18", "19-22")
 # The rating of workday or weekend drinking from which it counts as heavy.
 HEAVY_DRINKING = 3
 
+_SUMMARISED = ("row_id", "school", "subject", "studytime", "dalc", "walc", *pupils.MEASURES)
 # Judged rows keep each measure as it was stored, and hold its integer value under this name.
-_AS_INTEGER = {name: f"_integer_{name}" for name in pupils.MEASURES}
+_INTEGER = {name: f"_integer_{name}" for name in pupils.MEASURES}
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,22 @@ def clean_table(unified: DataFrame, output: str, position: Sequence[str] = ("row
     steps = Observation()
     judged = judge_distinct(unified, position).observe(steps, *_counts_per_step())
     clean = write_csv(surviving_rows(judged), join(output, "clean"))
-    fractional = _judge(unified).filter(F.col(OUTCOME) == NON_INTEGER).select(*unified.columns)
+    counts = steps.get
+    logger.info("Cleaning counts: %s", counts)
+
+    to_search = unified if counts[f"{NON_INTEGER}_rows"] else unified.limit(0)
+    fractional = _judge(to_search).filter(F.col(OUTCOME) == NON_INTEGER).drop(OUTCOME, *_INTEGER.values())
     set_aside = write_parquet(distinct_rows(fractional, position).drop(COPIES), join(output, "set_aside"))
-    logger.info("Cleaning counts: %s", steps.get)
-    return CleaningResult(clean, set_aside, steps.get)
+    return CleaningResult(clean, set_aside, counts)
+
+
+def packed_for_summaries(unified: DataFrame) -> DataFrame:
+    """The table with the answers that no feature or summary uses packed into one JSON array.
+
+    Rows are equal just where they were before, and far smaller in the shuffle that deduplicates them.
+    """
+    packed = [name for name in unified.columns if name.lower() not in _SUMMARISED]
+    return unified.withColumn("_other_answers", as_json_array(packed)).drop(*packed)
 
 
 def cleaned(unified: DataFrame) -> DataFrame:
@@ -79,8 +92,8 @@ def judge_distinct(unified: DataFrame, position: Sequence[str] = ("row_id",)) ->
 def surviving_rows(judged: DataFrame) -> DataFrame:
     """The judged rows that are kept, typed and stripped, with the derived features."""
     kept = judged.filter(F.col(OUTCOME) == KEPT)
-    typed = kept.withColumns({name: F.col(integer) for name, integer in _AS_INTEGER.items()})
-    typed = typed.drop(COPIES, OUTCOME, *_AS_INTEGER.values())
+    typed = kept.withColumns({name: F.col(integer) for name, integer in _INTEGER.items()})
+    typed = typed.drop(COPIES, OUTCOME, *_INTEGER.values())
     if text_codes := [name for name, kind in typed.dtypes if name in pupils.CODES and kind == "string"]:
         typed = coerce_integer(typed, text_codes, strict=False)
     return with_features(strip_strings(typed, pupils.TEXT_COLUMNS))
@@ -125,15 +138,13 @@ def _counts_per_step() -> list[Column]:
 
 def _judge(rows: DataFrame) -> DataFrame:
     """Add each measure as an integer and the row's outcome. Null grades and absences pass; a null age does not."""
-    text = {name: F.col(name).cast("string") for name in pupils.MEASURES}
-    integer = {name: F.col(_AS_INTEGER[name]) for name in pupils.MEASURES}
-    copied = rows.withColumns({_AS_INTEGER[name]: value for name, value in text.items()})
-    parsed = coerce_integer(copied, list(_AS_INTEGER.values()), strict=False)
+    copied = rows.selectExpr("*", *(f"{name} AS {integer}" for name, integer in _INTEGER.items()))
+    parsed = coerce_integer(copied, list(_INTEGER.values()), strict=False)
     faults = {
-        NON_INTEGER: any_of(integer[name].isNull() & parse_double(text[name]).isNotNull() for name in pupils.MEASURES),
-        "bad_grade": ~in_range([integer[grade] for grade in pupils.GRADES], *pupils.GRADE_RANGE, nulls_pass=True),
-        "null_age": integer["age"].isNull(),
-        "bad_age": ~in_range([integer["age"]], *pupils.AGE_RANGE, nulls_pass=False),
-        "bad_absences": ~in_range([integer["absences"]], 0, nulls_pass=True),
+        NON_INTEGER: any_of(F.isnull(_INTEGER[name]) & F.isnotnull(parse_double(name)) for name in pupils.MEASURES),
+        "bad_grade": ~in_range([_INTEGER[grade] for grade in pupils.GRADES], *pupils.GRADE_RANGE, nulls_pass=True),
+        "null_age": F.isnull(_INTEGER["age"]),
+        "bad_age": ~in_range([_INTEGER["age"]], *pupils.AGE_RANGE, nulls_pass=False),
+        "bad_absences": ~in_range([_INTEGER["absences"]], 0, nulls_pass=True),
     }
     return parsed.withColumn(OUTCOME, first_match(faults).otherwise(KEPT))

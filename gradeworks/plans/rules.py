@@ -40,10 +40,12 @@ def check_rows(rows: DataFrame, uniqueness: bool = False) -> CheckedRows:
 
 def valid_values() -> dict[str, Column]:
     """For each column with a closed set of values, whether the row's value is in the data dictionary."""
-    numbers = {
-        name: F.col(name).between(*bounds) & (F.col(name) == F.rint(name)) for name, bounds in pupils.RANGES.items()
+    conditions = {
+        name: f"{name} BETWEEN {low} AND {high} AND {name} = rint({name})"
+        for name, (low, high) in pupils.RANGES.items()
     }
-    return numbers | {name: F.col(name).isin(*values) for name, values in pupils.CATEGORIES.items()}
+    conditions |= {name: f"{name} IN {answers}" for name, answers in pupils.CATEGORIES.items()}
+    return {name: F.expr(condition) for name, condition in conditions.items()}
 
 
 def valid_grades(*grades: str) -> Column:

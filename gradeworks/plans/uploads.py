@@ -110,7 +110,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 def header_layouts(files: DataFrame) -> DataFrame:
     """The distinct header layouts of readable CSV files and how each departs from the standard columns."""
     readable = inspect_files(_csv_uploads(files)).filter(F.col("status") == OK)
-    layouts = readable.groupBy(F.transform("header", lambda name: F.lower(name)).alias("names")).agg(
+    layouts = readable.groupBy(F.col("header").alias("names")).agg(
         F.min("file_id").alias("first_file_id"),
         F.count("*").alias("n_files"),
         F.sum("n_records").alias("n_records"),

@@ -22,7 +22,7 @@ CLEAN_TABLE_SQL = f"SELECT * FROM {sql.CLEAN_ROWS}"
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning step removes; the counts add up to the input."""
-    return cleaning.audit(cleaning.judge_distinct(_unified(spark, data_dir)))
+    return cleaning.audit(cleaning.judge_distinct(_packed(spark, data_dir)))
 
 
 CLEANING_AUDIT_SQL = f"""
@@ -46,7 +46,7 @@ FROM {sql.JUDGED_ROWS} WHERE outcome <> 'final'
 
 def subject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean grades and pass rate of the cleaned rows per subject, saved as CSV."""
-    summary = summaries.subject_summary(cleaning.cleaned(_unified(spark, data_dir)))
+    summary = summaries.subject_summary(cleaning.cleaned(_packed(spark, data_dir)))
     return write_csv(summary.orderBy(*ascending("subject")), work_folder(spark, "subject-summary"))
 
 
@@ -65,7 +65,7 @@ FROM {sql.CLEAN_ROWS} GROUP BY subject
 
 def risk_segment_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rates of the cleaned rows by subject, age band, study load and heavy drinking."""
-    return summaries.risk_segments(cleaning.cleaned(_unified(spark, data_dir)))
+    return summaries.risk_segments(cleaning.cleaned(_packed(spark, data_dir)))
 
 
 RISK_SEGMENT_PASS_RATES_SQL = f"""
@@ -77,7 +77,7 @@ FROM {sql.CLEAN_ROWS} GROUP BY ALL
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each school's KPIs on uncleaned rows are from those on cleaned rows."""
-    return summaries.cleaning_impact(_unified(spark, data_dir))
+    return summaries.cleaning_impact(_packed(spark, data_dir))
 
 
 CLEANING_IMPACT_SQL = f"""
@@ -204,6 +204,10 @@ def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "unified_rows")
 
 
+def _packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.packed_for_summaries(_unified(spark, data_dir))
+
+
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unified(spark, data_dir).select("row_id", *pupils.MEASURES)
 
@@ -213,4 +217,4 @@ def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return cleaning.cleaned(_unified(spark, data_dir)).select("row_id", *columns)
+    return cleaning.cleaned(_packed(spark, data_dir)).select("row_id", *columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from gradeworks.errors import MissingInputError
+from gradeworks.functions.columns import quoted
 from gradeworks.storage import MARK_WHEN_COMPLETE, exists, require_replaceable
 
 # Quotes are doubled and nothing else escapes; by default a NUL before a quote would be swallowed.
@@ -33,7 +34,7 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         emptyValue='""' if keep_empty_text else "",
     )
-    return _reader(frame.sparkSession).schema(frame.schema).csv(path).selectExpr(*frame.columns)
+    return _reader(frame.sparkSession).schema(frame.schema).csv(path).selectExpr(*map(quoted, frame.columns))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

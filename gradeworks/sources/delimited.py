@@ -22,6 +22,7 @@ from itertools import chain, zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradeworks.functions.columns import quoted
 from gradeworks.sources.unpacking import unpack_column
 
 OK = "ok"
@@ -44,7 +45,8 @@ def inspect_files(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
 
     ``status`` is the first that applies of ``missing`` (no bytes), ``empty`` (no header), ``open_quote``,
     ``extra_fields`` (a record longer than the header) and ``ok``. Only ``ok`` files are readable. Their
-    shape is ``header``, ``n_records``, ``n_short`` (records shorter than the header) and ``n_non_ascii``.
+    shape is ``header`` (in lower case), ``n_records``, ``n_short`` (those shorter than the header) and
+    ``n_non_ascii``.
     """
     return unpack_column(files, "file_bytes", partial(_facts, separator=separator), _FACT_FIELDS)
 
@@ -65,12 +67,11 @@ def read_records(
     fails the query.
     """
     unpack = partial(_records, columns=columns, separator=separator)
-    fields = ", ".join(["_line_no int", *(f"`{name}` string" for name in columns)])
+    fields = ", ".join(["record_no bigint", *(f"{quoted(name)} string" for name in columns)])
     lines = unpack_column(_readable_blocks(files, separator, strict), "_block", unpack, fields)
-    is_file_header = (F.col("_line_no") == 0) & (F.col("_records_before") == 0)
-    record_no = (F.col("_records_before") + F.col("_line_no")).alias("record_no")
-    wanted = lines.filter((F.col("_line_no") > 0) | (is_file_header & with_headers))
-    return wanted.select(*files.drop("file_bytes").columns, "encoding", record_no, *columns)
+    is_file_header = (F.col("record_no") == 0) & (F.col("_records_before") == 0)
+    wanted = lines.filter((F.col("record_no") > 0) | (is_file_header & with_headers))
+    return wanted.withColumn("record_no", F.col("_records_before") + F.col("record_no")).drop("_records_before")
 
 
 def count_values(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -151,7 +152,7 @@ def _facts(content: bytes | None, separator: str) -> Iterator[tuple]:
     if file.status != OK:
         yield file.encoding, file.status, None, None, None, None
         return
-    [header] = _lines(file.header_line, separator)
+    header = [name.lower() for name in _lines(file.header_line, separator)[0]]
     n_short = len(file.widths) - file.widths.count(len(header))
     n_non_ascii = len(file.text) - len(file.text.encode("ascii", "ignore"))
     yield file.encoding, OK, header, file.n_records, n_short, n_non_ascii

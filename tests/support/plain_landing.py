@@ -25,6 +25,8 @@ def as_double(text):
 def as_bigint(text):
     if as_double(text) is None:
         return None
+    if as_double(text) == 0:
+        return None if Fraction(text.lower().partition("e")[0]) else 0
     exact = Fraction(text)
     return int(exact) if exact.denominator == 1 and -(2**63) <= exact < 2**63 else None
 

@@ -25,7 +25,7 @@ NUMBER_TEXTS = (
     ".5", "5.", ".", "120E-1", "1e1", "1e", "12d", "12f", "12,5", "1 2", "0x10", "1_0", "NaN", "inf", "Infinity", "１２",
     "1e400", "1e-400", "0e99", "9007199254740993", "9007199254740993.0", "9223372036854775807", "9223372036854775808",
     "-9223372036854775808", "-9223372036854775808.0", "1.0000000000000000000001", "0.99999999999999999999", "1e18",
-    "1e19", "0" * 50 + "7", "7." + "0" * 50,
+    "1e19", "1e999999999", "1e-999999999", "1e-99999999", "1e-9999999999999", "0" * 50 + "7", "7." + "0" * 50,
 )
 
 

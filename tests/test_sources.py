@@ -37,7 +37,7 @@ def test_arbitrary_bytes_are_split_as_the_file_format_says(spark):
 
     facts = inspect_files(uploads)
     assert_rows(facts.select("file_id", "encoding", "status"), [(f.file_id, f.encoding, f.status) for f in files])
-    shapes = [(file.file_id, file.header, len(file.lines)) for file in readable]
+    shapes = [(file.file_id, file.names, len(file.lines)) for file in readable]
     assert_rows(facts.dropna().select("file_id", "header", "n_records"), shapes)
     records = [
         (file.file_id, file.encoding, number, *values)
