@@ -100,7 +100,7 @@ def estimate_risks(gold: DataFrame, model_path: str) -> DataFrame:
 def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     """The exact area under the ROC curve, ties counting half, and the Brier score on the test rows."""
     by_risk = scored.filter(F.col(SPLIT) == TEST).groupBy("fail_risk")
-    levels = materialize(by_risk.agg(F.sum("failed").alias("failing"), F.sum(1 - F.col("failed")).alias("passing")))
+    levels = by_risk.agg(F.sum("failed").alias("failing"), F.sum(1 - F.col("failed")).alias("passing"))
     ranked = with_ordered(levels, [], ["fail_risk"], passing_so_far=running_total("passing"))
     quality = ranked.selectExpr(
         "try_divide(sum(failing * (passing_so_far - passing / 2)), double(sum(failing)) * sum(passing)) AS roc_auc",

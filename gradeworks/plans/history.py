@@ -19,7 +19,7 @@ UNCHECKED = "UNCHECKED"
 def snapshot_index(reports: DataFrame) -> DataFrame:
     """One row per report: its size, its number of sections, the report before it and whether it is the newest."""
     sizes = reports.groupBy(RUN_TS).agg(F.count("*").alias("n_rows"), F.count_distinct("section").alias("n_sections"))
-    linked = with_ordered(materialize(sizes), [], [RUN_TS], previous_run_ts=previous(RUN_TS), next=following(RUN_TS))
+    linked = with_ordered(sizes, [], [RUN_TS], previous_run_ts=previous(RUN_TS), next=following(RUN_TS))
     return linked.withColumn("is_latest", F.isnull("next")).drop("next")
 
 
@@ -54,7 +54,7 @@ def report_verdicts(reports: DataFrame, run_log: DataFrame) -> DataFrame:
         F.max("failed_ratio").alias("failed_ratio"),
     )
     moment = F.struct(*moments.columns)
-    timeline = with_ordered(materialize(moments), [], [RUN_TS], next=following(moment))
+    timeline = with_ordered(moments, [], [RUN_TS], next=following(moment))
     run = F.when(F.isnotnull("failed"), moment).when(~F.col("next.has_report"), F.col("next"))
     return timeline.filter("has_report").select(
         F.col(RUN_TS).alias("report_ts"),
@@ -74,7 +74,7 @@ def failure_streaks(run_log: DataFrame) -> DataFrame:
         F.max(failed).alias("failed"), F.max(F.when(failed, F.col("failed_ratio"))).alias("ratio")
     )
     passed = (~F.col("failed")).cast("int")
-    counted = with_ordered(materialize(moments), [], [RUN_TS], passes=running_total(passed))
+    counted = with_ordered(moments, [], [RUN_TS], passes=running_total(passed))
     failing_ts, passing_ts = F.when(F.col("failed"), F.col(RUN_TS)), F.when(~F.col("failed"), F.col(RUN_TS))
     spells = counted.groupBy((F.col("passes") - passed).alias("spell")).agg(
         F.min(failing_ts).alias("first_run_ts"),

@@ -18,6 +18,8 @@ TO_THE_SECOND = "%Y%m%d_%H%M%S"
 TO_THE_MINUTE = "%Y%m%d_%H%M"
 
 _FOLDER_PREFIX = f"{RUN_TS}="
+# Where Spark puts the rows whose timestamp is empty text; it reads them back with a null.
+_UNNAMED_FOLDER = f"{_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -35,8 +37,8 @@ def snapshot_path(root: str, run_ts: str) -> str:
 
 def latest_run_ts(spark: SparkSession, root: str) -> str | None:
     """The greatest timestamp below ``root``, passing over snapshots whose write has not finished."""
-    folders = [name for name in list_names(spark, root) if name.startswith(_FOLDER_PREFIX)]
-    for name in sorted(folders, key=unquote, reverse=True):
+    folders = {name for name in list_names(spark, root) if name.startswith(_FOLDER_PREFIX)}
+    for name in sorted(folders - {_UNNAMED_FOLDER}, key=unquote, reverse=True):
         entries = list_names(spark, join(root, name))
         if entries and "_temporary" not in entries:
             return unquote(name.removeprefix(_FOLDER_PREFIX))
@@ -68,9 +70,11 @@ class SnapshotStore:
     def publish(self, rows: DataFrame) -> None:
         """Replace the snapshots of the runs that occur in ``rows`` and keep all others.
 
-        Ranges of run and row hash give a small run one file and spread a very large one over tasks.
+        Cutting by ranges gives a small run one file. A very large run is spread over tasks by the hashes
+        of its rows, and copies of one row by the partitions that they come from.
         """
-        spread = rows.repartitionByRange(shuffle_partitions(self.spark), RUN_TS, F.xxhash64(*rows.columns))
+        order = [RUN_TS, F.xxhash64(*rows.columns), F.spark_partition_id()]
+        spread = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
         spread.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", partitionBy=RUN_TS)
 
     def read(self) -> DataFrame:
@@ -89,4 +93,4 @@ class SnapshotStore:
         listing_tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, listing_tasks):
             stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folder)
-        return stored.select(self.schema.names)
+        return stored.select(self.schema.names).fillna("", RUN_TS)

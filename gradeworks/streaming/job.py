@@ -1,9 +1,11 @@
-"""What all streaming jobs share: the file source, and starting and resuming a query."""
+"""What all streaming jobs share: the file source, dropping resent rows, and starting and resuming a query."""
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,6 +35,20 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def without_resent(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, however late its copies come.
+
+    On a stream ``dropDuplicates`` shuffles every copy to the key's task. Copies are therefore thinned
+    out where they are read, so that a row resent a billion times does not swamp that task.
+    """
+
+    def first_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_in_each_batch, stream.schema).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A stream, what is computed from it, and the tables below ``folder`` that receive each batch."""
 

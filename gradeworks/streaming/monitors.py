@@ -14,7 +14,7 @@ from gradeworks.plans.kpis import SCHOOL_AND_SUBJECT, final_grade_stats
 from gradeworks.plans.rules import STUDENT_KEY_COLUMN, check_rows
 from gradeworks.sources.batches import BatchTable
 from gradeworks.storage import cached
-from gradeworks.streaming.job import StreamJob
+from gradeworks.streaming.job import StreamJob, without_resent
 
 
 class RunningAggregate(StreamJob):
@@ -67,7 +67,7 @@ class DailyVerdicts(RunningAggregate):
     revision = "total_rows"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        dated = source.dropna(subset="changed_at").dropDuplicates(["update_id"])
+        dated = without_resent(source.dropna(subset="changed_at"), "update_id")
         return check_rows(dated).verdict([F.to_date("changed_at").alias("change_date")])
 
 
@@ -77,7 +77,7 @@ class CorrectionRouter(StreamJob):
     routes = ("accepted", "quarantine")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        checked = check_rows(source.dropDuplicates(["update_id"]))
+        checked = check_rows(without_resent(source, "update_id"))
         route = F.when(checked.passed, self.routes[0]).otherwise(self.routes[1])
         return checked.frame.select(*source.columns, route.alias("route"), checked.failed_rules.alias("failed_rules"))
 

@@ -117,6 +117,11 @@ def test_scans_read_only_what_a_query_needs(spark, small_dir, plan):
     assert "EqualTo(run_ts," in plan(history.validate_report(spark, small_dir))
 
 
+def test_one_snapshot_is_read_without_opening_the_others(spark, odd_dir, plan):
+    one_run = history.snapshot_sink(spark, odd_dir).filter("run_ts = '20250101_000050'")
+    assert re.search(r"PartitionFilters: \[.*run_ts.*20250101_000050", plan(one_run))
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, small_dir, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(kpis.top_k_per_group(spark, small_dir)))
 

@@ -142,6 +142,14 @@ def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert_rows(store.read_latest(), [("20250102_0900", 3)])
 
 
+def test_a_run_with_an_empty_timestamp_is_kept_and_is_not_the_latest(spark, tmp_path):
+    rows = frame_of(spark, [("", 1), ("20250101_0900", 2)], "run_ts string, value int")
+    store = SnapshotStore(spark, str(tmp_path), rows.schema)
+    store.publish(rows)
+    assert_rows(store.read(), [("", 1), ("20250101_0900", 2)])
+    assert_rows(store.read_latest(), [("20250101_0900", 2)])
+
+
 def test_an_unfinished_snapshot_is_not_the_latest(spark, tmp_path):
     put(tmp_path / "run_ts=1" / "part.parquet", [(1,)])
     put(tmp_path / "run_ts=2" / "_temporary" / "part.parquet", [(2,)])

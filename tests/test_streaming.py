@@ -80,6 +80,17 @@ def test_monitors(spark, odd_dir, tmp_path, job, table, schema, statement):
     assert_as_stated(result, statement, odd_dir)
 
 
+@pytest.mark.parametrize("job", [CorrectionRouter, DailyVerdicts])
+def test_a_flood_of_resent_copies_does_not_reach_the_state(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, UPDATES_SCHEMA, job)
+    feed.deliver([{"update_id": 1, "changed_at": 0}] * 50_000)
+    query = feed.job().start(availableNow=True)
+    query.awaitTermination()
+    dropped = [state.customMetrics.get("numDroppedDuplicateRows", 0) for state in query.lastProgress.stateOperators]
+    assert 0 < sum(dropped) < 10
+    assert feed.job().result().count() == 1
+
+
 def test_gold_upsert(spark, odd_dir, tmp_path):
     feed = Feed(spark, tmp_path, UPDATES_SCHEMA, lambda *args: GoldUpsert(load_gradebook(spark, odd_dir), *args))
     result = feed.deliver_unsteadily(stored_rows(odd_dir, "grade_updates"))
