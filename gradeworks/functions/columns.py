@@ -39,16 +39,16 @@ def rows_of(records: Iterable[Column]) -> Column:
 
 
 def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column], per_step: int) -> DataFrame:
-    """Like ``withColumns``, for expressions that are long or slow.
+    """Like ``withColumns``, for long or slow expressions, none of which reads a column that another replaces.
 
     They are computed ``per_step`` at a time in one-row generators. Spark then does not copy them into
     later filters, and it generates a Java method per step. All in one method they could exceed 8,000
-    bytes, which the JVM only interprets, at a tenth of the speed.
+    bytes, beyond which the JVM interprets a method instead of compiling it.
     """
     for names in batched(columns, per_step):
-        results = {name: f"_new_{index}" for index, name in enumerate(names)}
-        computed = frame.select("*", rows_of([record(**{result: columns[name] for name, result in results.items()})]))
-        frame = computed.withColumns({name: F.expr(result) for name, result in results.items()}).drop(*results.values())
+        results = {f"_new_{index}": columns[name] for index, name in enumerate(names)}
+        computed = frame.select("*", rows_of([record(**results)]))
+        frame = computed.withColumns({name: F.expr(result) for name, result in zip(names, results)}).drop(*results)
     return frame
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.functions.columns import holds, named, sum_of
-from gradeworks.functions.statistics import total, varies
+from gradeworks.functions.statistics import varies
 from gradeworks.models.training import SPLIT, TEST, TRAIN, UNLABELLED, data_split, within_ranges
 from gradeworks.operators.windows import running_total, with_ordered
 from gradeworks.plans.rules import valid_grades
@@ -45,21 +45,13 @@ class EarlyWarning:
         The features take few values, so equal rows are counted first. Newton steps then need only a
         handful of passes over those counts.
         """
-        features = _features()
-        counts = materialize(train.groupBy("failed", *named(features)).agg(F.count("*").alias("rows")))
-        n_rows, n_failed, grades, *is_varied = counts.agg(
-            total("rows"), total(F.col("rows") * F.col("failed")), F.collect_set(F.floor("g1")), *map(varies, features)
-        ).first()
-        inputs = {name: F.col(name) for name in compress(features, is_varied)}
-        if len(grades) > 1:
-            inputs |= _grade_flags(sorted(grades))
-        if not inputs or n_failed in (0, n_rows):
-            return cls({_INTERCEPT: math.log((n_failed + 1) / (n_rows - n_failed + 1))})
-
-        profile = _profile(map(F.col, features))
-        profiles = counts.groupBy(profile).agg(F.sum("rows").alias("rows"))
-        dominant = [digest for digest, _ in profiles.filter(F.col("rows") > _DOMINANT_SHARE * n_rows).collect()]
-        inputs |= _profile_flags(profile, sorted(dominant))
+        counts = materialize(train.groupBy("failed", *named(_features())).agg(F.count("*").alias("rows")))
+        outcomes = dict(counts.groupBy("failed").sum("rows").collect())
+        n_rows = sum(outcomes.values())
+        if len(outcomes) < 2:
+            return cls({_INTERCEPT: math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))})
+
+        inputs = _choose_inputs(counts, n_rows)
         # The learner takes its first guess from the weights, and diverges if they are large counts.
         share = F.col("rows") / n_rows
         examples = counts.withColumns({"share": share, "features": array_to_vector(F.array(*inputs.values()))})
@@ -109,6 +101,17 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     return quality.first().asDict()
 
 
+def _choose_inputs(counts: DataFrame, n_rows: int) -> dict[str, Column]:
+    """Over the counted train rows: the features that vary, and flags for their grades and dominant records."""
+    features = counts.drop("failed", "rows").columns
+    grades, *is_varied = counts.agg(F.collect_set(F.floor("g1")), *map(varies, features)).first()
+    profile = _profile(map(F.col, features))
+    profiles = counts.groupBy(profile).agg(F.sum("rows").alias("rows"))
+    dominant = [digest for digest, _ in profiles.filter(F.col("rows") > _DOMINANT_SHARE * n_rows).collect()]
+    varied = {name: F.col(name) for name in compress(features, is_varied)}
+    return varied | _grade_flags(sorted(grades)) | _profile_flags(profile, sorted(dominant))
+
+
 def _grade_flags(grades: Iterable[int]) -> dict[str, Column]:
     """A flag per whole first-period grade, which lets its risk depart from the trend if its rows show that."""
     return {f"g1_is_{grade}": F.expr(f"double(floor(g1) = {grade})") for grade in grades}

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeworks.session import max_group_rows
+from gradeworks.session import max_broadcast_bytes, max_group_rows
 from gradeworks.storage import materialize, small_table
 
 KEY_HASH = "_key_hash"
@@ -23,8 +23,9 @@ GROUP_ROWS = "_group_rows"
 # Group sizes are estimated from a probe in which a group at the limit has this many rows. The chance
 # of missing a group of twice the limit is then below 1e-25.
 _PROBE_ROWS_AT_LIMIT = 200
-# Sixteen bytes each. A longer list stays on the cluster and is joined by shuffle.
-_MAX_BROADCAST_KEYS = 100_000
+# A list of heavy groups up to this long is fetched; a longer one is stored in the shared folder.
+_MAX_FETCHED_GROUPS = 10_000
+_BYTES_PER_GROUP = 24
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -41,12 +42,14 @@ def heavy_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFr
         .agg(F.ceil(F.count("*") / rate).alias(GROUP_ROWS))
         .filter(F.col(GROUP_ROWS) > max_rows)
     )
-    found = sizes.take(_MAX_BROADCAST_KEYS + 1)
+    found = sizes.take(_MAX_FETCHED_GROUPS + 1)
     if not found:
         return None
-    if len(found) > _MAX_BROADCAST_KEYS:
-        return materialize(sizes)
-    return F.broadcast(small_table(frame.sparkSession, [row.asDict() for row in found], sizes.schema))
+    if len(found) <= _MAX_FETCHED_GROUPS:
+        return F.broadcast(small_table(frame.sparkSession, [row.asDict() for row in found], sizes.schema))
+    stored = materialize(sizes)
+    fits = stored.count() * _BYTES_PER_GROUP <= max_broadcast_bytes(frame.sparkSession)
+    return F.broadcast(stored) if fits else stored.hint("merge")
 
 
 def split_heavy(frame: DataFrame, keys: Sequence[str], costly: bool = False) -> tuple[DataFrame, DataFrame | None]:

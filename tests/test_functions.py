@@ -15,7 +15,7 @@ from gradeworks.functions import features, numbers
 from gradeworks.functions.keys import fingerprint, row_key
 from gradeworks.functions.statistics import pearson
 from gradeworks.functions.text import strip
-from gradeworks.operators.cleaning import coerce_integer, coerce_numeric, filter_range
+from gradeworks.operators.cleaning import coerce_integer, coerce_numeric, distinct_rows, filter_range
 from gradeworks.plans.cleaning import AGE_EDGES, AGE_LABELS
 from tests.support.frames import assert_rows, frame_of, tuples
 from tests.support.plain_landing import as_bigint, as_double
@@ -109,6 +109,12 @@ def test_coercion_and_absent_columns(spark):
         coerce_integer(rows, ["g1"]).collect()
 
 
+def test_the_first_copy_is_found_for_any_ids(spark):
+    rows = [(2**63 - 1, 2, "a"), (2**63 - 1, 1, "a"), (-1, 1, None), (-(2**63), 9, None), (0, 1, "b"), (-1, 7, "b")]
+    firsts = distinct_rows(frame_of(spark, rows, "file bigint, line bigint, text string"), ["file", "line"])
+    assert_rows(firsts, [(2**63 - 1, 1, "a", 2), (-(2**63), 9, None, 2), (-1, 7, "b", 2)])
+
+
 def test_range_filters_follow_their_null_policy(spark):
     rows = frame_of(spark, [(-1.0,), (0.0,), (20.0,), (21.0,), (math.nan,), (None,)], "x double")
     assert_rows(filter_range(rows, ["x"], 0, 20, keep_nulls=True), [(0.0,), (20.0,), (None,)])

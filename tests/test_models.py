@@ -116,6 +116,13 @@ def test_risks_are_low_when_nobody_has_failed(spark, tmp_path):
     assert by_row_id(early_warning.estimate_risks(gold, str(tmp_path))).fail_risk.between(0, 0.1).all()
 
 
+def test_pupils_who_cannot_be_told_apart_get_their_common_failure_rate(spark, tmp_path):
+    pupil = sound_pupil(Random(1))
+    gold = made_up_gold(spark, 200, lambda row_id, _: {**pupil, "g3": 5 if row_id < 50 else 15})
+    risks = by_row_id(early_warning.estimate_risks(gold, str(tmp_path))).fail_risk
+    assert list(risks.unique()) == [pytest.approx(0.25, abs=0.02)]
+
+
 def best_cost_of_many_tries(points):
     random, costs = np.random.default_rng(1), []
     for _ in range(20):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradeworks import pupils
 from gradeworks.errors import GradeworksError
 from gradeworks.models.training import with_levels
+from gradeworks.operators import skew
 from gradeworks.operators.joins import broadcast_if_small, look_up, match_rows
 from gradeworks.operators.ranking import number_rows, top_k
 from gradeworks.operators.windows import following, previous, running_total, with_first_and_count, with_ordered
@@ -52,6 +53,15 @@ def assert_spread(frame, rows="key IS NULL"):
     assert max(per_task) < sum(per_task) / 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000"])
+def test_a_list_of_heavy_groups_too_long_to_fetch(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "_MAX_FETCHED_GROUPS", 0)
+    with settings(spark, {MAX_BROADCAST_BYTES: broadcast_bytes}):
+        light, heavy = skew.split_heavy(skewed, ["key"])
+    assert_rows(heavy, tuples(skewed.filter("key IS NULL")))
+    assert_rows(light, tuples(skewed.dropna()))
+
+
 def test_a_huge_tie_is_numbered_by_many_tasks(skewed):
     numbered = number_rows(skewed, ["key"], ["score"], "id")
     position = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "id"))

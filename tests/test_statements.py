@@ -7,7 +7,7 @@ import pytest
 from gradeworks.cli import ready_made_queries
 from gradeworks.errors import EmptyTableError
 from gradeworks.queries import quality
-from tests.support.frames import assert_matches_statement
+from tests.support.frames import assert_matches_statement, settings
 
 STATED = {
     name: (query, statement)
@@ -54,6 +54,12 @@ def test_when_groups_are_heavy_and_nothing_is_small(name, spark, odd_dir, tiny_l
     check(name, spark, odd_dir)
 
 
+@pytest.mark.parametrize("name", ["correlation_matrix", "iterative_outlier_trim"])
+def test_when_rows_reach_python_in_many_batches(name, spark, odd_dir):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        check(name, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
 def test_on_empty_tables(name, spark, empty_dir):
     check(name, spark, empty_dir)
