@@ -43,11 +43,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, null-safely, with a materialized table that has one row per key.
 
-    The table is broadcast if it fits. Otherwise the rows of a hot key are dealt to several tasks, each
-    of which gets a copy of that key's entry.
+    The table is broadcast if it fits, and else joined by :func:`look_up_by_shuffle`.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
+    return look_up_by_shuffle(rows, table, keys, how)
+
+
+def look_up_by_shuffle(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A lookup in a large table. The rows of a hot key are dealt to several tasks, each with a copy of its entry."""
     part_rows = max_group_rows(rows.sparkSession)
     heavy = heavy_groups(rows, keys, part_rows)
     if heavy is not None:
