@@ -92,3 +92,17 @@ def from_blobs(column: pa.Array | pa.ChunkedArray, dtype: type | np.dtype = np.u
     offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, column.offset * 8)
     values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def sort_with_order(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys below ``2^key_bits`` in stable order, and where each came from.
+
+    Where there is room, the positions ride in the low bits, because sorting values is far faster than ``argsort``.
+    """
+    place_bits = np.uint64(max(len(keys) - 1, 0).bit_length())
+    if key_bits + place_bits > 64:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = (keys << place_bits) | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed >> place_bits, (packed & ((1 << place_bits) - 1)).view(np.int64)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.llm.frames import is_held_out
+from gradeworks.llm.jaccard_join import similar_groups
 from gradeworks.llm.language import fit_language_filters, identify_languages
 from gradeworks.llm.quality_classifier import fit_quality_classifier, score_quality
 from gradeworks.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality_rules
+from gradeworks.llm.suffix_dedup import remove_repeats
 from gradeworks.sources.parquet import load_table
 
 
@@ -35,3 +37,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = quality_training_data(spark, data_dir)
     judged = apply_quality_rules(docs, fit_quality_rules(docs, labels))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "tree_score")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their three-word shingles are 90% alike."""
+    return similar_groups(load_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    return remove_repeats(load_table(spark, data_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
