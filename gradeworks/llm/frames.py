@@ -38,7 +38,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
             yield batch[rows]
 
 
-def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def with_text_columns(
+    docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a bounded slice of texts.
 
     Only ``text`` travels to Python. All rows and other columns stay; a column of the same name is replaced.
@@ -48,7 +50,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], s
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts):
+            for rows in text_slices(texts, slice_bytes):
                 columns = compute(texts[rows])
                 values = [pa.array(columns[field.name]).cast(field.type) for field in arrow_type]
                 yield pa.StructArray.from_arrays(values, fields=list(arrow_type))

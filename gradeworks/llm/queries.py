@@ -1,15 +1,35 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables and runs one operator on all rows."""
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradeworks.errors import MissingInputError
+from gradeworks.llm.bpe import encode_documents
 from gradeworks.llm.frames import is_held_out
+from gradeworks.llm.html_extraction import extract_main_text
 from gradeworks.llm.jaccard_join import similar_groups
 from gradeworks.llm.language import fit_language_filters, identify_languages
+from gradeworks.llm.neighbours import nearest_neighbours
+from gradeworks.llm.packing import cut_documents, place_pieces
 from gradeworks.llm.quality_classifier import fit_quality_classifier, score_quality
 from gradeworks.llm.quality_rules import COUNTS, apply_quality_rules, fit_quality_rules
 from gradeworks.llm.suffix_dedup import remove_repeats
+from gradeworks.llm.warc import archive_pages, audit_pages
 from gradeworks.sources.parquet import load_table
+from gradeworks.storage import work_folder
+
+SEQUENCE_TOKENS = 4096
+END_ID = 2
+
+
+def word_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The path of the BPE vocabulary with word ends, in the given folder or else in ``TOKENIZER_DIR``."""
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise MissingInputError("Set TOKENIZER_DIR to the folder that holds word_bpe_49k.json.")
+    return os.path.join(folder, "word_bpe_49k.json")
 
 
 def quality_training_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -53,3 +73,45 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 20 == 0), k=20)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report from the archives how each one is stored and what its payload is."""
+    folder = work_folder(spark, "warc")
+    archive_pages(load_table(spark, data_dir, "pages"), folder, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return audit_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text."""
+    extracted = extract_main_text(load_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    encoded = encode_documents(load_table(spark, data_dir, "documents"), word_vocabulary(tokenizer_dir), decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of these documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    pieces = cut_documents(docs, word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+    summary = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return place_pieces(summary, SEQUENCE_TOKENS)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`packing_plan` of all documents."""
+    return packing_plan(load_table(spark, data_dir, "documents"), tokenizer_dir)
