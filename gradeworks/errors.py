@@ -9,6 +9,10 @@ class MissingInputError(GradeworksError):
     """A location that a job must read holds no data files."""
 
 
+class UnreadableInputError(GradeworksError):
+    """The files that a job depends on are broken or cannot be told apart."""
+
+
 class MissingColumnError(GradeworksError):
     """A table lacks a column that the job cannot do without."""
 

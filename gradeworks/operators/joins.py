@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gradeworks.functions.columns import all_of, sum_of
+from gradeworks.functions.columns import all_of, quoted, sum_of
 from gradeworks.functions.statistics import total
 from gradeworks.operators.skew import GROUP_ROWS, KEY_HASH, heavy_groups, key_hash
 from gradeworks.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
+from gradeworks.storage import materialize_with_totals
 
 # A key's pairs grow with the square of its rows, so matching splits keys far earlier than windows do.
 _MATCH_SHARE_OF_GROUP_LIMIT = 50
@@ -33,6 +34,13 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
+def stored_for_joins(frame: DataFrame) -> DataFrame:
+    """Materialize a table and mark it as :func:`broadcast_if_small` does, measuring it on the way."""
+    size = total(_bytes_of(F.struct(*frame.columns), frame.schema))
+    stored, totals = materialize_with_totals(frame, size.alias("bytes"))
+    return F.broadcast(stored) if totals["bytes"] <= max_broadcast_bytes(frame.sparkSession) else stored.hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null. The keys appear once in the result."""
     theirs = {key: f"_right_{key}" for key in keys}
@@ -98,16 +106,18 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``dealt`` one ``part`` number of its key, and each row of ``copied`` all of them.
 
-    The number follows from the row's leading columns, which should identify it, so a retried task sends
-    the row to the same part.
+    The number follows from the row's leading columns and, to spread copies of one row too, from the
+    partition that it comes from. So a retried task sends the row to the same part.
     """
 
     def with_part(side: DataFrame, number: Column) -> DataFrame:
-        return side.join(heavy, key_hash(keys) == F.col(KEY_HASH), "left").select(*side.columns, number.alias(part))
+        placed = side.withColumn("_source", F.spark_partition_id())
+        sized = placed.join(heavy, key_hash(keys) == F.col(KEY_HASH), "left")
+        return sized.select(*map(quoted, side.columns), number.alias(part))
 
     wanted = F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / part_rows)
     parts = F.least(wanted, F.lit(shuffle_partitions(dealt.sparkSession)))
-    own_part = F.pmod(key_hash(dealt.drop(*keys).columns[:_SALT_COLUMNS]), parts)
+    own_part = F.pmod(F.xxhash64("_source", *map(quoted, dealt.drop(*keys).columns[:_SALT_COLUMNS])), parts)
     return with_part(dealt, own_part), with_part(copied, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 

@@ -1,13 +1,17 @@
 """Locations on the cluster's shared file system, and intermediate results kept there."""
 
+import atexit
 import posixpath
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +34,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path, which tasks can use, for a location in the form of :func:`qualified`."""
+    scheme, authority, path = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", location, re.DOTALL).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), posixpath.abspath(path)
+    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
+    return file_system, join(root, path.strip("/"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -67,17 +80,23 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise GradeworksError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gradeworks-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="gradeworks-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder, for outputs that the caller gave no place."""
     return join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
@@ -89,6 +108,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with_totals(frame: DataFrame, *totals: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and compute some named aggregates over all rows in the same pass."""
+    observation = Observation()
+    return materialize(frame.observe(observation, *totals)), observation.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for several actions; lost parts are recomputed."""
