@@ -72,8 +72,11 @@ def reusable_chunks(docs: DataFrame, codec: SharedCodec, chunk_bytes: int, reuse
             hashes = span_hashes(data, cuts[:-1], cuts[1:]).view(np.int64)
             yield pa.record_batch({"hash": hashes, "size": np.diff(cuts), "text": as_blobs(data, cuts)})
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (found.drop_columns("text") for found in chunks_of(batches))
+
     texts = docs.select(F.col("text").cast("string"))
-    sizes = texts.mapInArrow(lambda rows: (found.drop_columns("text") for found in chunks_of(rows)), "hash long, size long")
+    sizes = texts.mapInArrow(measure, "hash long, size long")
     counts = sizes.filter(F.col("size") <= _LONGEST_REUSED * chunk_bytes).groupBy("hash", "size").count()
     most = reuse_bytes // (chunk_bytes + _ENTRY_OVERHEAD_BYTES)
     frequent = counts.filter("count > 1").orderBy(F.desc("count"), "hash").limit(most).toArrow()
@@ -119,7 +122,8 @@ def encode_by_chunks(
             again, again_offsets = codec.encode(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
             tail_at, head_at, word_at = again_offsets[:-1].reshape(3, -1)
             n_tail, n_head, n_word = np.diff(again_offsets).reshape(3, -1)
-            agrees = _equal(ids, id_offsets - n_tail, again, tail_at, n_tail) & _equal(ids, id_offsets, again, head_at, n_head)
+            agrees = _equal(ids, id_offsets - n_tail, again, tail_at, n_tail)
+            agrees &= _equal(ids, id_offsets, again, head_at, n_head)
         if agrees.all():
             break
         cuts = cuts[agrees]
@@ -131,7 +135,9 @@ def encode_by_chunks(
     return repaired, offsets_of(n_word + n_inside)[np.searchsorted(cuts, offsets)]
 
 
-def _chunk_ids(data: np.ndarray, cuts: np.ndarray, codec: BytePairCodec, reused: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_ids(
+    data: np.ndarray, cuts: np.ndarray, codec: BytePairCodec, reused: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each chunk by itself: those of the corpus if it has the very same bytes, else encoded once."""
     chunks = as_blobs(data, cuts)
     entry, known = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), bool)
@@ -146,7 +152,9 @@ def _chunk_ids(data: np.ndarray, cuts: np.ndarray, codec: BytePairCodec, reused:
     return from_blobs(pa.concat_arrays([encoded, *reused["ids"].take(entry[known]).chunks]).take(source), np.int32)
 
 
-def _equal(left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _equal(
+    left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """For each of several stretches, whether both arrays hold the same values in it."""
     differs = left.take(ranges(left_at, lengths), mode="clip") != right[ranges(right_at, lengths)]
     return list_sums(differs, offsets_of(lengths)) == 0

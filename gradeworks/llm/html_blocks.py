@@ -19,19 +19,29 @@ _DIGITS = re.compile(r"\d+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is no markup and no text of the page.
-_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I) for tag in "script style title textarea noscript iframe".split()}
+_RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in "script style title textarea noscript iframe".split()
+}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Tags that may be left out altogether, so that they cannot be part of a path.
 _IMPLIED = frozenset("html head body tbody".split())
 _CONTAINERS = frozenset("article main section div td center".split())
-_FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select label template svg canvas video audio object".split())
+_FURNITURE_TAGS = frozenset(
+    "nav aside footer form menu dialog button select label template svg canvas video audio object".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
     "p pre blockquote address ul ol li dl dt dd table tr th caption figure figcaption details summary fieldset "
     "hgroup hr header nav aside footer form menu dialog".split()
 )
 # A start tag ends these elements if one of them is the innermost open block.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
@@ -52,8 +62,6 @@ _CONTENT_BONUS = 1.5
 class Element:
     """An open or closed element. Its text is ``blocks[first:end]`` of its page; furniture has none."""
 
-    __slots__ = ("tag", "path", "block", "container", "furniture", "in_link", "in_article", "bonus", "first", "end", "score")
-
     def __init__(self, tag: str, parent: "Element | None" = None, first: int = 0):
         self.tag, self.first, self.end, self.score, self.bonus = tag, first, first, 0.0, 1.0
         self.path = parent.path if parent else tag
@@ -142,8 +150,10 @@ class Page:
             self._end_block()
         if self._open_tags[tag]:
             # The end tag of an inline element cannot end a block that began inside it.
-            while (tag in _BLOCKS or tag in _FURNITURE_TAGS or self._open[-1].tag not in _BLOCKS) and self._pop() != tag:
-                pass
+            ends_blocks = tag in _BLOCKS or tag in _FURNITURE_TAGS
+            while ends_blocks or self._open[-1].tag not in _BLOCKS:
+                if self._pop() == tag:
+                    break
 
     def _pop(self) -> str:
         element = self._open.pop()

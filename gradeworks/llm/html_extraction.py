@@ -20,7 +20,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.25) -> DataFrame:
-    """Per ``host`` the ``paths`` with at least so many votes and such a share of them, strongest first, ties by name."""
+    """Per ``host`` the ``paths`` with so many votes and such a share of all, strongest first and ties by name."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1.")
 
@@ -29,10 +29,12 @@ def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.25)
             choices = (Page(html.as_py() or "").best() for html in htmls)
             yield pa.array([choice and choice.path for choice in choices], pa.string())
 
-    ballots = pages.select(_host().alias("host"), F.arrow_udf(vote, "string").asNondeterministic()("html").alias("path"))
+    choice = F.arrow_udf(vote, "string").asNondeterministic()("html")
+    ballots = pages.select(_host().alias("host"), choice.alias("path"))
     votes = settle(ballots.dropna().groupBy("host", "path").count())
     cast = settle(votes.groupBy("host").agg(F.sum("count").alias("cast")))
-    winners = look_up(votes.filter(F.col("count") >= min_votes), cast, ["host"]).filter(F.col("count") >= min_share * F.col("cast"))
+    contenders = look_up(votes.filter(F.col("count") >= min_votes), cast, ["host"])
+    winners = contenders.filter(F.col("count") >= min_share * F.col("cast"))
     strongest_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
     return winners.groupBy("host").agg(strongest_first["path"].alias("paths"))
 

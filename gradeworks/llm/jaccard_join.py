@@ -152,7 +152,8 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     )
     lists = entries.groupBy("shingle").agg(F.min("size").alias("least_size"), F.count("*").alias("n"))
     entries = look_up(entries, settle(lists.filter("n > 1").drop("n")), ["shingle"], "inner")
-    entries = settle(entries.filter(_may_match("", _overlap(F.col("size") + F.col("least_size"), least), F.col("matches"))))
+    least_overlap = _overlap(F.col("size") + F.col("least_size"), least)
+    entries = settle(entries.filter(_may_match("", least_overlap, F.col("matches"))))
     affordable, previous = _CLOSING_PAIRS_PER_ENTRY * entries.count(), float("inf")
 
     links = None
@@ -195,7 +196,8 @@ def _leader_meetings(entries: DataFrame, preference: Column) -> DataFrame:
 
 def _all_meetings(entries: DataFrame) -> DataFrame:
     """Once each, the pairs of a list's entries of which at least one is outside the list's main group."""
-    entries = settle(entries.select("shingle", *_ENTRY, "component", (F.col("component") == F.col("main")).alias("main")))
+    in_main_group = (F.col("component") == F.col("main")).alias("main")
+    entries = settle(entries.select("shingle", *_ENTRY, "component", in_main_group))
     return match_rows(entries.filter("not main"), entries, ["shingle"]).filter("main_y or node_x < node_y")
 
 

@@ -44,7 +44,7 @@ def nearest_neighbours(
     sample_rows: int = 512,
     seed: int = 0,
 ) -> DataFrame:
-    """For each query the ``k`` vectors found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and the inner product ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. All vectors are indexed. Only the
     scaling of the curves and the window that reaches ``recall`` come from samples, of ``sample_rows`` each.
@@ -107,9 +107,12 @@ def _place(points: DataFrame, curves: Curves, width: int, block_rows: int) -> Da
     # A query stands before vectors with its own key, where the ids that win a tie are.
     order = ["curve", "key", F.desc("is_query"), "id"]
     ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    numbered = settle(ranged.mapInArrow(_numbered, "point long, id long, is_query boolean, curve long, part int, "
-                                        "vectors_before long, rows_before long"))
-    sizes = numbered.groupBy("curve", "part").agg(F.count_if(~F.col("is_query")).alias("n"), F.min("vectors_before").alias("first"))
+    schema = "point long, id long, is_query boolean, curve long, part int, vectors_before long, rows_before long"
+    numbered = settle(ranged.mapInArrow(_numbered, schema))
+    # At most one row per range partition and curve, so it can be summed per curve and broadcast.
+    sizes = numbered.groupBy("curve", "part").agg(
+        F.count_if(~F.col("is_query")).alias("n"), F.min("vectors_before").alias("first")
+    )
     base = F.sum("n").over(Window.partitionBy("curve").orderBy("part")) - F.col("n") - F.col("first")
     rank = F.col("base") + F.col("vectors_before")
     batch = F.xxhash64("part", F.floor(F.col("rows_before") / block_rows))
@@ -117,7 +120,8 @@ def _place(points: DataFrame, curves: Curves, width: int, block_rows: int) -> Da
         "point", "id", "is_query", "curve", F.floor(rank / block_rows).alias("block"), batch.alias("batch")
     )
     identity = ["point", "id", "is_query"]
-    return settle(places.dropDuplicates([*identity, "curve"])).join(points.dropDuplicates(identity).hint("merge"), identity)
+    places = settle(places.dropDuplicates([*identity, "curve"]))
+    return places.join(points.dropDuplicates(identity).hint("merge"), identity)
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +129,8 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_vectors = n_rows = 0
     for batch in batches:
         is_vector = ~np.asarray(batch["is_query"])
-        batch = batch.drop_columns("key").append_column("vectors_before", pa.array(n_vectors + np.cumsum(is_vector) - is_vector))
+        vectors_before = n_vectors + np.cumsum(is_vector) - is_vector
+        batch = batch.drop_columns("key").append_column("vectors_before", pa.array(vectors_before))
         yield batch.append_column("rows_before", pa.array(n_rows + np.arange(len(batch))))
         n_vectors, n_rows = n_vectors + is_vector.sum(), n_rows + len(batch)
 
@@ -156,7 +161,8 @@ def _packed(points: DataFrame, keys: list[str], width: int) -> DataFrame:
     """One row per group of points, with their ``ids`` and their ``vectors`` as a matrix."""
 
     def pack(rows: pa.Table, groups: np.ndarray) -> pa.Table:
-        packed = rows.select(["curve", "block"]).take(groups[:-1]).append_column("ids", as_blobs(rows["id"].to_numpy(), groups))
+        packed = rows.select(["curve", "block"]).take(groups[:-1])
+        packed = packed.append_column("ids", as_blobs(rows["id"].to_numpy(), groups))
         return packed.append_column("vectors", as_blobs(_matrix(rows["vector"], width).ravel(), groups * width))
 
     schema = "curve long, block long, ids binary, vectors binary"
@@ -201,7 +207,8 @@ def _ranked(shortlists: pa.Table, k: int) -> pa.Table:
     (ids, lists), scores = from_blobs(shortlists["ids"], np.int64), from_blobs(shortlists["scores"], np.float64)[0]
     query_ids = np.repeat(shortlists["query_id"].to_numpy(), np.diff(lists))
     best, ranks = _best(query_ids, ids, scores, k)
-    return pa.table({"query_id": query_ids[best], "rank": ranks.astype(np.int32), "vec_id": ids[best], "score": scores[best]})
+    columns = [query_ids[best], ranks.astype(np.int32), ids[best], scores[best]]
+    return pa.table(columns, ["query_id", "rank", "vec_id", "score"])
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -109,7 +109,8 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = 32_768) ->
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", number)])
         windows, offsets = best_fit_decreasing(pool["length"].to_numpy(), capacity)
-        return pa.table({number: pool[number], "sequence_id": windows * n_pools + pool["pool"][0].as_py(), "offset": offsets})
+        sequences = windows * n_pools + pool["pool"][0].as_py()
+        return pa.table({number: pool[number], "sequence_id": sequences, "offset": offsets})
 
     pools = stored.select(number, "doc_id", "start", "length", F.pmod(F.xxhash64(number), F.lit(n_pools)).alias("pool"))
     places = pools.groupBy("pool").applyInArrow(pack_pool, f"{number} long, sequence_id long, offset long")
@@ -131,7 +132,8 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
             padded = offsets_of(np.where(filled & (filled - 1), capacity, filled))
             ids = np.full(padded[-1], pad_id, np.int32)
             ids[ranges(padded[:-1], filled)] = from_blobs(rows["ids"], "<u4")[0]
-            columns = [rows["sequence_id"].take(bounds[:-1]), as_lists(ids, padded), as_lists(rows["length"].to_numpy(), bounds)]
+            lengths = as_lists(rows["length"].to_numpy(), bounds)
+            columns = [rows["sequence_id"].take(bounds[:-1]), as_lists(ids, padded), lengths]
             parts.append(pa.table(columns, ["sequence_id", "ids", "piece_lengths"]))
         return pa.concat_tables(parts)
 

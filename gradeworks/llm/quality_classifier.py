@@ -52,7 +52,7 @@ def score_quality(docs: DataFrame, model: ChainModel, threshold: float = 0.3) ->
         features, lengths, offsets = _describe_lines(texts)
         good = model.marginals(_with_neighbours(features, offsets), offsets)
         mean = np.minimum(np.add.reduceat(good * lengths, offsets[:-1]) / np.maximum(list_sums(lengths, offsets), 1), 1)
-        return {"score": mean, "predicted": (mean >= threshold).astype(np.int32), "line_scores": as_lists(good, offsets)}
+        return {"score": mean, "predicted": mean >= threshold, "line_scores": as_lists(good, offsets)}
 
     return with_text_columns(docs, score, "score double, predicted int, line_scores array<double>")
 

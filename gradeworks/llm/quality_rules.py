@@ -86,7 +86,8 @@ def apply_quality_rules(docs: DataFrame, forest: Forest, min_score: float = 0.5)
 
     def judge(texts: pa.Array) -> Columns:
         found = _statistics(texts)
-        failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
+        n_words = found["n_words"]
+        failed = (n_words < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
         score = forest.probability(_matrix(found))
         return found | {"base_failed": failed, "kept": ~failed & (score >= min_score), "tree_score": score}
 
@@ -105,13 +106,14 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     hashes = text.span_hashes(data, words.starts, words.ends)
     has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
     is_copy, _ = text.repeats(text.span_hashes(data, lines.starts, lines.ends), owners(lines.offsets))
+    is_repeated = text.in_repeated_windows(hashes, words.offsets, REPEAT_WINDOW_WORDS)
 
     counts = {
         "n_words": np.diff(words.offsets),
         "word_chars": classes["visible"],
         "n_symbols": classes["symbol"],
         "n_dup_lines": list_sums(is_copy & has_word, lines.offsets),
-        "n_repeat_words": list_sums(text.in_repeated_windows(hashes, words.offsets, REPEAT_WINDOW_WORDS), words.offsets),
+        "n_repeat_words": list_sums(is_repeated, words.offsets),
     }
     n_words, n_chars = np.maximum(counts["n_words"], 1), np.maximum(classes["visible"], 1)
     n_lines = np.maximum(list_sums(has_word, lines.offsets), 1)

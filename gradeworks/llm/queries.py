@@ -66,10 +66,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(load_table(spark, data_dir, "documents"), min_bytes=100).select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

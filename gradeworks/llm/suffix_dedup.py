@@ -22,17 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import record
-from gradeworks.llm.arrays import (
-    as_blobs,
-    bounded_slices,
-    changes,
-    from_blobs,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-)
+from gradeworks.llm.arrays import bounded_slices, changes, from_blobs, mix, offsets_of, owners, ranges, run_offsets
 from gradeworks.llm.bwt import bounded_common_prefixes, sort_suffixes
 from gradeworks.llm.frames import settle
 from gradeworks.llm.shards import Census, Keys, map_with_census
@@ -219,12 +209,14 @@ def _cut(
     if data is not None:
         text = pa.array([data.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
     start = rows["start"].to_numpy()[source] + starts - offsets[source]
-    return pa.table({"doc": rows["doc"].take(source), "variant": rows["variant"].take(source), "start": start, "text": text})
+    document = {name: rows[name].take(source) for name in ("doc", "variant")}
+    return pa.table({**document, "start": start, "text": text})
 
 
 def _merged(runs: DataFrame) -> DataFrame:
     """Per document, its ranges united into maximal spans. Starts and ends may be sorted apart for that."""
-    lists = runs.groupBy("doc", "variant").agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("start", "end")))
+    in_order = (F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end"))
+    lists = runs.groupBy("doc", "variant").agg(*in_order)
     starts = F.filter("start", lambda start, i: F.coalesce(start > F.get("end", i - 1), F.lit(True)))
     ends = F.filter("end", lambda end, i: F.coalesce(end < F.get("start", i + 1), F.lit(True)))
     return lists.select("doc", "variant", F.zip_with(starts, ends, lambda start, end: record(start=start, end=end)))
@@ -244,8 +236,11 @@ def _without(content: Column, spans: Column) -> Column:
 def _whole_characters(content: Column, spans: Column) -> Column:
     """The spans narrowed so that they begin and end between UTF-8 characters."""
 
+    def is_inside_character(place: Column) -> Column:
+        return F.substring(content, (place + 1).cast("int"), 1).between(b"\x80", b"\xbf")
+
     def boundary(place: Column, direction: int) -> Column:
         nearby = F.array(*(place + direction * step for step in range(4)))
-        return F.get(F.filter(nearby, lambda at: ~F.substring(content, (at + 1).cast("int"), 1).between(b"\x80", b"\xbf")), 0)
+        return F.get(F.filter(nearby, lambda at: ~is_inside_character(at)), 0)
 
     return F.transform(spans, lambda span: record(start=boundary(span["start"], 1), end=boundary(span["end"], -1)))

@@ -82,7 +82,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes in each range: the sum of its eight-byte blocks, each mixed with its distance from the end."""
+    """A hash of each range of bytes: the sum of its eight-byte blocks, each mixed with its distance from the end."""
     loads = eight_bytes(data)
     masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 

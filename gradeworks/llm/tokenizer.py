@@ -59,7 +59,7 @@ class BytePairCodec:
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in config["model"]["merges"]]
         self._merged_ids = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
-        self._ranks = _PairRanks({(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)})
+        self._ranks = _PairRanks({tuple(map(vocabulary.get, pair)): rank for rank, pair in enumerate(pairs)})
         names = {number: token for token, number in vocabulary.items()}
         names |= {token["id"]: token["content"] for token in config["added_tokens"]}
         self._tokens = None if config["decoder"] else pa.array(map(names.get, range(max(names) + 2)), pa.string())
@@ -79,7 +79,8 @@ class BytePairCodec:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy().astype(np.uint32)
         if self._tokens is None:
-            texts = [self._library().decode(row, skip_special_tokens=False) for row in as_lists(ids, offsets).to_pylist()]
+            rows = as_lists(ids, offsets).to_pylist()
+            texts = [self._library().decode(row, skip_special_tokens=False) for row in rows]
             return pa.array(texts, pa.string())
         # A vocabulary without a decoder reads as its tokens with spaces between them.
         tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
@@ -96,7 +97,8 @@ class BytePairCodec:
         is_latin = np.asarray(pc.match_substring_regex(words, _LATIN_WORD))
         latin = words.filter(is_latin)
         merged = self._merge(*from_blobs(pc.utf8_lower(latin) if self._marks_word_ends else latin))
-        asked = [self._library().encode(word, add_special_tokens=False).ids for word in words.filter(~is_latin).to_pylist()]
+        others = words.filter(~is_latin).to_pylist()
+        asked = [self._library().encode(word, add_special_tokens=False).ids for word in others]
         asked = pa.array(asked, pa.list_(pa.int32()))
         both = pa.concat_arrays([merged, as_blobs(asked.values.to_numpy(), asked.offsets.to_numpy())])
         return both.take(np.where(is_latin, np.cumsum(is_latin), len(latin) + np.cumsum(~is_latin)) - 1)
@@ -207,11 +209,12 @@ def _marks_word_ends(config: dict) -> bool:
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         and byte_level.get("type") == "ByteLevel"
         and not byte_level["add_prefix_space"]
-        and all(len(word_bounds(token, np.array([0, len(token)]))) == 2 for token in added)
-        and all(token["content"][0] in "<[" and not (token["lstrip"] or token["rstrip"]) for token in config["added_tokens"])
+        and all(len(word_bounds(token, np.array([0, len(token)]))) == 2 and token[0] in b"<[" for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in config["added_tokens"])
     )
     if plain and not splits and not config["normalizer"] and byte_level.get("use_regex", True):
         return False
-    if plain and splits == [_WORD_END_SPLIT] and (config["normalizer"] or {}).get("normalizers") == _WORD_END_NORMALIZERS:
+    normalizers = (config["normalizer"] or {}).get("normalizers")
+    if plain and splits == [_WORD_END_SPLIT] and normalizers == _WORD_END_NORMALIZERS:
         return True
     raise GradeworksError("Only byte-level BPE vocabularies are supported, plain or with word ends.")

@@ -125,7 +125,12 @@ def _grow_tree(
 
 
 def _best_split(
-    bins: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, node: _Node, directions: Sequence[int], settings: Boosting
+    bins: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    node: _Node,
+    directions: Sequence[int],
+    settings: Boosting,
 ) -> tuple[int, int, float] | None:
     """The feature, the last bin on the left and the midpoint of the two sides; None if no allowed split gains."""
     width = bins.shape[1]

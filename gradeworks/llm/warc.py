@@ -33,12 +33,14 @@ def archive_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank")).alias("url"), payload.alias("payload"))
+    url = F.coalesce("url", F.lit("about:blank"))
+    rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), payload.alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
     rows = rows.withColumn("record_id", _record_id(F.concat_ws(" ", F.lit(date), "page_id", "sha1", "url")))
 
     first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url")).alias("first")
-    copies = rows.filter(F.octet_length("payload") >= min_revisit_bytes).groupBy("sha1").agg(first, F.count("*").alias("n"))
+    large = rows.filter(F.octet_length("payload") >= min_revisit_bytes)
+    copies = large.groupBy("sha1").agg(first, F.count("*").alias("n"))
     rows = look_up(rows, settle(copies.filter("n > 1").drop("n")), ["sha1"])
 
     revisits = F.col("first").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id"))
@@ -86,7 +88,7 @@ def _with_payload_columns(spark: SparkSession, path: str, derived: dict[str, Col
     responses = settle(records("response", "record_id", "payload").withColumns(derived).drop("payload"))
     revisits = settle(records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id"))
     revisited = responses.join(revisits.select("record_id").distinct().hint("merge"), "record_id", "left_semi")
-    originals = revisited.select("record_id", F.col("page_id").alias("refers_to"), *derived).dropDuplicates(["record_id"])
+    originals = revisited.selectExpr("record_id", "page_id AS refers_to", *derived).dropDuplicates(["record_id"])
     resolved = look_up(revisits, settle(originals), ["record_id"])
     return resolved.unionByName(responses, allowMissingColumns=True).drop("record_id")
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from gradeworks.errors import MissingColumnError, MissingInputError, OccupiedOutputError
 from gradeworks.llm.warc_format import CorruptArchiveError, RecordReader, record_bytes
+from gradeworks.storage import arrow_location
 
 # The columns that hold one named header each. ``headers`` has all of a record's headers, named in lower case.
 HEADER_COLUMNS = {
@@ -92,7 +93,7 @@ class WarcSource(ds.DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if absent := {"record_type", "record_id", "date", "block"} - set(schema.names):
             raise MissingColumnError(f"Records need the columns {', '.join(sorted(absent))}.")
-        if overwrite and _files_below(*_locate(self.options["path"])):
+        if overwrite and _files_below(*arrow_location(self.options["path"])):
             raise OccupiedOutputError(f"{self.options['path']} is not empty, and archives are never replaced.")
         return WarcWriter(self.options)
 
@@ -152,12 +153,12 @@ class WarcReader(ds.DataSourceReader):
     def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         getters = {name: getter for name in self._schema.names if (getter := _header_getter(name))}
         wants_payload = "payload" in self._schema.names
-        with io.BufferedReader(_locate(self._location)[0].open_input_file(path), _BUFFER_BYTES) as file:
+        with io.BufferedReader(arrow_location(self._location)[0].open_input_file(path), _BUFFER_BYTES) as file:
             records = RecordReader(file, start, end)
             try:
                 for headers in records:
                     if all(holds(headers) for holds in self._predicates):
-                        row = {name: getter(headers) for name, getter in getters.items()} | {"headers": headers, "file": path}
+                        row = {"headers": headers, "file": path} | {name: get(headers) for name, get in getters.items()}
                         yield row | {"payload": records.payload(headers)} if wants_payload else row
             except CorruptArchiveError as error:
                 if not self._ignore_corrupt:
@@ -174,7 +175,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._split_bytes = int(options.get("splitBytes", 1 << 23))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        rows = (row for batch in iterator for first in range(0, len(batch), 256) for row in batch.slice(first, 256).to_pylist())
+        slices = (batch.slice(first, 256) for batch in iterator for first in range(0, len(batch), 256))
+        rows = (row for some in slices for row in some.to_pylist())
         records, written = map(self._record, rows), {}
         while record := next(records, None):
             name = f"records-{uuid.uuid4().hex}.warc" + ".gz" * self._compress
@@ -193,17 +195,18 @@ class WarcWriter(ds.DataSourceArrowWriter):
         name = f"_manifest-{uuid.uuid4().hex}.json"
         with self._create(f"{name}.unfinished") as file:
             file.write(json.dumps(splits).encode())
-        file_system, folder = _locate(self._location)
+        file_system, folder = arrow_location(self._location)
         file_system.move(posixpath.join(folder, f"{name}.unfinished"), posixpath.join(folder, name))
 
     def _record(self, row: dict) -> bytes:
         headers = {name: row[column] for column, name in HEADER_COLUMNS.items() if row.get(column) is not None}
         taken = {"content-length", *map(str.lower, headers)}
-        headers |= {name: value for name, value in row.get("headers") or () if value is not None and name.lower() not in taken}
+        further = ((name, value) for name, value in row.get("headers") or () if value is not None)
+        headers |= {name: value for name, value in further if name.lower() not in taken}
         return record_bytes(headers, row["block"] or b"", self._compress)
 
     def _create(self, name: str) -> pa.NativeFile:
-        file_system, folder = _locate(self._location)
+        file_system, folder = arrow_location(self._location)
         file_system.create_dir(folder)
         return file_system.open_output_stream(posixpath.join(folder, name), compression=None, buffer_size=_BUFFER_BYTES)
 
@@ -230,16 +233,9 @@ def _predicate(condition: ds.Filter) -> Callable[[Mapping[str, str]], bool | Non
     if isinstance(condition, ds.EqualNullSafe):
         return lambda headers: value_of(headers) == condition.value
     compare = _COMPARISONS.get(type(condition))
-    return compare and (lambda headers: None if (value := value_of(headers)) is None else compare(value, condition.value))
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location as Spark writes it: not percent-encoded, and ``s3a`` for S3."""
-    scheme, authority, path = re.fullmatch(r"(?:(\w+):(//[^/]*)?)?(.*)", location, re.DOTALL).groups("")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), posixpath.abspath(path)
-    file_system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}/")
-    return file_system, posixpath.join(root, path.strip("/"))
+    if compare is None:
+        return None
+    return lambda headers: None if (value := value_of(headers)) is None else compare(value, condition.value)
 
 
 def _files_below(file_system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
@@ -249,7 +245,7 @@ def _files_below(file_system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
 
 def _archives(location: str) -> Iterator[tuple[str, list[int]]]:
     """Each archive that counts, with the offsets at which it can be split."""
-    file_system, root = _locate(location)
+    file_system, root = arrow_location(location)
     top = file_system.get_file_info(root)
     if top.type == fs.FileType.NotFound:
         raise MissingInputError(f"There is nothing at {location}")

@@ -38,7 +38,8 @@ def labelled_corpus(n_docs: int, seed: int) -> list[tuple[int, str, int]]:
     """``doc_id``, ``text`` and ``label``; every fourth document is junk and has label 0."""
     random = Random(seed)
     kinds = [junk, prose, prose, prose]
-    return [(number, kinds[number % 4](random, random.randint(40, 200)), int(number % 4 > 0)) for number in range(n_docs)]
+    texts = (kinds[number % 4](random, random.randint(40, 200)) for number in range(n_docs))
+    return [(number, text, int(number % 4 > 0)) for number, text in enumerate(texts)]
 
 
 def odd_rows() -> list[tuple]:

@@ -32,7 +32,7 @@ def own_text(markup):
         (f"<article>Body</article><section id=userComments><article>{LONG}</article></section>", "Body"),
         (f"<div class='has-sidebar'><p>Body</p><aside>{LONG}</aside></div><footer>{LONG}</footer>", "Body"),
         (f"<div role=dialog>{LONG}</div><p hidden>no<p style='display: none'>no<p>Body", "Body"),
-        (f"<div><a href=x>{LONG}</a></div><div><p>Body with <a href=y>a link</a> in it</div>", "Body with a link in it"),
+        (f"<div><a href=x>{LONG}</a></div><div><p>Body with <a href=y>a link</a></div>", "Body with a link"),
         ("<nav>only a menu</nav><p> <!-- never closed", ""),
     ],
 )
@@ -60,7 +60,7 @@ def test_a_host_overrules_a_page_that_would_choose_wrongly(spark, tiny_limits):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None), (1, "", ""), (2, "no url", "<p>a"), (2, "no url", "<p>a"), (3, "//h", "<p>b " * 100_000)]
+    rows = [(None, None, None), (1, "", ""), *[(2, "no url", "<p>a")] * 2, (3, "//h", "<p>b " * 100_000)]
     found = extract_main_text(with_clashes(frame_of(spark, rows, PAGES), "text", "paths", "path"))
     expected = [(None, ""), (1, ""), (2, "a"), (2, "a"), (3, " ".join("b" * 100_000))]
     assert_rows(found.select("page_id", "text", "host"), [(*row, "extra") for row in expected])

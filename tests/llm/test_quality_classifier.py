@@ -33,7 +33,8 @@ def path_chances(model, features):
 def test_marginals_equal_the_sum_over_all_labellings():
     random = np.random.default_rng(0)
     offsets = np.cumsum([0, 1, 7, 2, 7, 4])
-    features, field = random.normal(size=(offsets[-1], 3)), ChainModel(random.normal(size=3), random.normal(size=(2, 2)))
+    features = random.normal(size=(offsets[-1], 3))
+    field = ChainModel(random.normal(size=3), random.normal(size=(2, 2)))
     enumerated = [path_chances(field, features[start:end]) for start, end in pairwise(offsets)]
     expected = np.concatenate([chances @ paths for paths, chances in enumerated])
     np.testing.assert_allclose(field.marginals(features, offsets), expected)

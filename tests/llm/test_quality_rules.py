@@ -36,7 +36,7 @@ def test_the_fixed_rules_at_their_edges(spark, forest):
     def distinct(count):
         return [f"w{number:02}" for number in range(count)]
 
-    texts = [distinct(19), distinct(20), ["é#"] * 9 + distinct(21), ["é#"] * 9 + distinct(20), ["é#"] * 8 + distinct(12)]
+    texts = [["é#"] * copies + distinct(count) for copies, count in [(0, 19), (0, 20), (9, 21), (9, 20), (8, 12)]]
     judged = apply_quality_rules(documents(spark, enumerate(map(" ".join, texts))), forest)
     expected = [
         (0, 19, 57, 0, 0, 0, True),

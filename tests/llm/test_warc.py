@@ -67,7 +67,8 @@ def test_the_query_on_the_sample_table(spark, small_dir):
         payload = page["html"].encode()
         stored = ("revisit", firsts[payload]) if payload in firsts else ("response", None)
         firsts.setdefault(payload, page["page_id"])
-        expected.append((page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *stored))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page["page_id"], len(payload), digest, *stored))
     assert_rows(queries.warc_round_trip(spark, small_dir), expected)
 
 
@@ -105,7 +106,8 @@ def test_unwanted_payloads_are_not_even_read(compress):
             self.bytes_read += size
             return super().read(size)
 
-    content = b"".join(record_bytes({"N": str(number)}, Random(number).randbytes(200_000), compress) for number in range(9))
+    payload = Random(0).randbytes(200_000)
+    content = b"".join(record_bytes({"N": str(number)}, payload, compress) for number in range(9))
     file = CountingFile(content)
     assert [headers["n"] for headers in RecordReader(file, 0, len(content))] == list("012345678")
     assert file.bytes_read < len(content) / 50
