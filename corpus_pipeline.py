@@ -36,7 +36,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without the passages of 100 bytes or more that occur earlier. Null text becomes empty."""
-    shortened = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    text = F.col("kept_text")
+    shortened = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return remove_repeats(_with_row(docs), min_bytes=100).select(shortened.alias("row")).select("row.*")
 
 
