@@ -2,10 +2,10 @@
 
 import logging
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import compress
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.functions.columns import holds, named, sum_of
-from gradeworks.functions.statistics import varies
+from gradeworks.functions.statistics import total, varies
 from gradeworks.models.training import SPLIT, TEST, TRAIN, UNLABELLED, data_split, within_ranges
 from gradeworks.operators.windows import running_total, with_ordered
 from gradeworks.plans.rules import valid_grades
@@ -27,9 +27,9 @@ _ANSWERS = {"subject": pupils.MATH, "higher": "no"}
 _INTERCEPT = "intercept"
 # The ridge penalty weighs like this many rows, so it matters only where rows are few.
 _PRIOR_ROWS = 10.0
-# A record that makes up more than this share of the rows gets a weight of its own; at most 19 can.
-_DOMINANT_SHARE = 0.05
-_PROFILE = "profile_"
+# The steps in which log-odds are counted when the grades' own weights are set, and the limit of their size.
+_ODDS_STEP = 0.02
+_ODDS_LIMIT = 30.0
 
 
 @dataclass(frozen=True)
@@ -42,23 +42,26 @@ class EarlyWarning:
     def fit(cls, train: DataFrame) -> "EarlyWarning":
         """Learn from rows with a valid first-period grade and a label ``failed``.
 
-        The features take few values, so equal rows are counted first. Newton steps then need only a
-        handful of passes over those counts.
+        The features take few values, so equal rows are counted first. The trend is fitted with each distinct
+        record weighing as the logarithm of its count, so that no flood of copies can bend it for all other
+        pupils. A weight per whole grade then brings that grade's mean risk to its failure rate over all rows.
         """
-        counts = materialize(train.groupBy("failed", *named(_features())).agg(F.count("*").alias("rows")))
-        outcomes = dict(counts.groupBy("failed").sum("rows").collect())
-        n_rows = sum(outcomes.values())
-        if len(outcomes) < 2:
-            return cls({_INTERCEPT: math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1))})
-
-        inputs = _choose_inputs(counts, n_rows)
-        # The learner takes its first guess from the weights, and diverges if they are large counts.
-        share = F.col("rows") / n_rows
-        examples = counts.withColumns({"share": share, "features": array_to_vector(F.array(*inputs.values()))})
-        model = GeneralizedLinearRegression(
-            family="binomial", labelCol="failed", weightCol="share", regParam=_PRIOR_ROWS / n_rows, tol=1e-3
-        ).fit(examples)
-        return cls({_INTERCEPT: model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))})
+        features = _features()
+        records = train.groupBy(*named(features))
+        counts = materialize(records.agg(F.count("*").alias("rows"), F.avg("failed").alias("rate")))
+        damped = F.log2(1 + F.col("rows"))
+        sums = total("rows"), total(F.col("rows") * F.col("rate")), total(damped)
+        n_rows, n_failed, weight, *is_varied = counts.agg(*sums, *map(varies, features)).first()
+
+        trend = dict.fromkeys(features, 0.0) | {_INTERCEPT: math.log((n_failed + 1) / (n_rows - n_failed + 1))}
+        if 0 < n_failed < n_rows and (varied := list(compress(features, is_varied))):
+            # The learner takes its first guess from the weights, and diverges if they are large.
+            examples = counts.withColumns({"share": damped / weight, "features": array_to_vector(F.array(*varied))})
+            model = GeneralizedLinearRegression(
+                family="binomial", labelCol="rate", weightCol="share", regParam=_PRIOR_ROWS / weight, tol=1e-3
+            ).fit(examples)
+            trend |= {_INTERCEPT: model.intercept, **dict(zip(varied, model.coefficients.toArray().tolist()))}
+        return cls(trend | _grade_weights(counts, trend))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EarlyWarning":
@@ -71,10 +74,8 @@ class EarlyWarning:
 
     def risk(self) -> Column:
         """The probability of failing, for any row with a valid first-period grade."""
-        features = _features()
-        dominant = [name.removeprefix(_PROFILE) for name in self.weights if name.startswith(_PROFILE)]
-        flags = _grade_flags(pupils.WHOLE_GRADES) | _profile_flags(_profile(features.values()), dominant)
-        inputs = {_INTERCEPT: F.lit(1.0), **features, **flags}
+        flags = {_grade_flag(grade): F.expr(f"double(floor(g1) = {grade})") for grade in pupils.WHOLE_GRADES}
+        inputs = {_INTERCEPT: F.lit(1.0), **_features(), **flags}
         return 1 / (1 + F.exp(-sum_of(inputs[name] * weight for name, weight in self.weights.items())))
 
 
@@ -101,29 +102,24 @@ def held_out_quality(scored: DataFrame) -> dict[str, float | None]:
     return quality.first().asDict()
 
 
-def _choose_inputs(counts: DataFrame, n_rows: int) -> dict[str, Column]:
-    """Over the counted train rows: the features that vary, and flags for their grades and dominant records."""
-    features = counts.drop("failed", "rows").columns
-    grades, *is_varied = counts.agg(F.collect_set(F.floor("g1")), *map(varies, features)).first()
-    profile = _profile(map(F.col, features))
-    profiles = counts.groupBy(profile).agg(F.sum("rows").alias("rows"))
-    dominant = [digest for digest, _ in profiles.filter(F.col("rows") > _DOMINANT_SHARE * n_rows).collect()]
-    varied = {name: F.col(name) for name in compress(features, is_varied)}
-    return varied | _grade_flags(sorted(grades)) | _profile_flags(profile, sorted(dominant))
-
-
-def _grade_flags(grades: Iterable[int]) -> dict[str, Column]:
-    """A flag per whole first-period grade, which lets its risk depart from the trend if its rows show that."""
-    return {f"g1_is_{grade}": F.expr(f"double(floor(g1) = {grade})") for grade in grades}
-
+def _grade_weights(counts: DataFrame, trend: dict[str, float]) -> dict[str, float]:
+    """For each whole first-period grade, the most likely shift of the trend's log-odds under a standard normal prior.
 
-def _profile(features: Iterable[Column]) -> Column:
-    return F.hex(F.xxhash64(*features))
+    The slope of that likelihood only falls, so bisection finds it whatever the counts are.
+    """
+    log_odds = sum_of((F.lit(1) if name == _INTERCEPT else F.col(name)) * weight for name, weight in trend.items())
+    level = F.rint(F.least(F.greatest(log_odds, F.lit(-_ODDS_LIMIT)), F.lit(_ODDS_LIMIT)) / _ODDS_STEP) * _ODDS_STEP
+    cells = counts.groupBy(F.floor("g1"), level).agg(F.sum("rows"), F.sum(F.col("rows") * F.col("rate")))
+    grade, level, rows, failed = (column.to_numpy() for column in cells.toArrow().columns)
+    shift, step = np.zeros(len(pupils.WHOLE_GRADES)), _ODDS_LIMIT
+    while step > 1e-6:
+        surplus = np.bincount(grade, failed - rows / (1 + np.exp(-level - shift[grade])), len(shift))
+        shift, step = shift + step * np.sign(surplus - shift), step / 2
+    return dict(zip(map(_grade_flag, pupils.WHOLE_GRADES), shift.tolist()))
 
 
-def _profile_flags(profile: Column, dominant: Iterable[str]) -> dict[str, Column]:
-    """A flag per very often repeated record, so that its copies do not bend the weights for all other pupils."""
-    return {_PROFILE + digest: (profile == digest).cast("double") for digest in dominant}
+def _grade_flag(grade: int) -> str:
+    return f"g1_is_{grade}"
 
 
 def _features() -> dict[str, Column]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.models.training import SPLIT, TEST, TRAIN, data_split, level_count, with_levels
-from gradeworks.operators.skew import spread_over_cores
 from gradeworks.plans.rules import valid_grades
 from gradeworks.storage import cached, small_table
 
@@ -25,15 +24,22 @@ _INPUTS = (*ATTRIBUTES, "subject")
 _SCHEMA = "attribute_name string, rk bigint, importance double, test_rmse double, baseline_rmse double"
 
 
-def attribute_importance(gold: DataFrame, trees: int = 16, depth: int = 7, seed: int = 0) -> DataFrame:
+def attribute_importance(
+    gold: DataFrame, trees: int = 16, depth: int = 7, seed: int = 0, partition_rows: int = 50_000
+) -> DataFrame:
     """One row per attribute with its share ``importance`` of the variance that the forest explains, and its rank.
 
     ``test_rmse`` is the forest's error on held-out rows and ``baseline_rmse`` that of predicting their
     mean. The gap between the two says how much there is to explain at all.
+
+    The forest draws its rows partition by partition. They are therefore dealt by ``row_id`` to partitions
+    of about ``partition_rows`` and sorted, so that the result depends on neither the files nor the cluster.
     """
-    labelled = with_levels(gold.filter(valid_grades("g3")), _INPUTS)
+    graded = gold.filter(valid_grades("g3"))
+    labelled = with_levels(graded, _INPUTS).withColumns({SPLIT: data_split(), "label": F.col("g3")})
     # One byte per input keeps the rows small while the learner passes over them several times.
-    compact = labelled.select(data_split().alias(SPLIT), F.col("g3").alias("label"), F.array(*_INPUTS).alias("levels"))
+    compact = labelled.select("row_id", SPLIT, "label", F.array(*_INPUTS).alias("levels"))
+    in_order = compact.repartition(1 + graded.count() // partition_rows, "row_id").sortWithinPartitions("row_id")
     learner = RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
@@ -42,7 +48,7 @@ def attribute_importance(gold: DataFrame, trees: int = 16, depth: int = 7, seed:
         subsamplingRate=0.5,
         seed=seed,
     )
-    with cached(spread_over_cores(compact)) as rows:
+    with cached(in_order) as rows:
         train, test = (rows.filter(F.col(SPLIT) == side).select("label", _feature_vector()) for side in (TRAIN, TEST))
         if not train.count():
             return small_table(gold.sparkSession, [], _SCHEMA)

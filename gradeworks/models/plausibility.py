@@ -3,6 +3,10 @@
 Usual records are described by a tree of dependencies (Chow and Liu, 1968): every column is predicted
 from the one other column that says most about it. A record's surprise is the number of bits that this
 model needs to encode it, so a final grade of 19 after a second-period 3 stands out although both are valid.
+
+Counting alone would learn a common mistake as usual. So where a number follows its parent closely, a line
+is fitted that outliers cannot move, and values far from it are surprising however often they occur. A record
+is flagged by how far its surprise lies above the median, so the share of flags follows the data.
 """
 
 from collections.abc import Iterator
@@ -21,8 +25,8 @@ from gradeworks.plans.rules import check_rows
 from gradeworks.storage import materialize
 
 COLUMNS = ("subject", *(name for name in pupils.COLUMNS if name != "school"))
-# The share of the sound records that is flagged for review.
-FLAGGED_SHARE = 0.005
+# A record is flagged if its surprise exceeds the median by this many robust standard deviations.
+MAX_DEVIATIONS = 6.0
 
 # All columns' levels lie side by side on both axes of one count matrix, of a few hundred rows.
 _OFFSETS = np.cumsum([0, *map(level_count, COLUMNS)]).tolist()
@@ -30,6 +34,13 @@ _SPANS = {name: slice(start, end) for name, (start, end) in zip(COLUMNS, pairwis
 _LEVELS = _OFFSETS[-1]
 # Each conditional distribution is blended with this many rows drawn from the column's own distribution.
 _PRIOR_ROWS = 2.0
+# The interquartile range of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
+# A number follows its parent closely if the line leaves less than this share of its variance.
+_CLOSE_VARIANCE = 0.5
+# Beyond this many deviations from the line, counts are not believed and a normal tail takes their place.
+_STRAY_DEVIATIONS = 4.5
+_LINE_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -55,7 +66,11 @@ class DependencyTree:
         parents = _strongest_tree({pair: _mutual_information(table) for pair, table in tables.items()})
         root, other = COLUMNS[:2]
         tables[root, root] = np.tile(tables[other, root].sum(axis=0), (level_count(root), 1))
-        return cls(parents, {name: _conditional_bits(tables[parents[name], name]) for name in COLUMNS})
+        bits = {}
+        for name, parent in parents.items():
+            stray = _stray_bits(tables[parent, name], parent, name)
+            bits[name] = _conditional_bits(tables[parent, name] * (stray == 0)) + stray
+        return cls(parents, bits)
 
     def score(self, levels: DataFrame) -> DataFrame:
         """Replace the levels by the row's ``surprise_bits``, its ``oddest_column`` and that one's ``given_column``."""
@@ -74,8 +89,8 @@ class DependencyTree:
         return levels.mapInArrow(score_batches, schema)
 
 
-def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) -> DataFrame:
-    """Score each row that passes all rules, and mark about ``flagged_share`` of them as ``is_implausible``.
+def score_plausibility(gold: DataFrame, max_deviations: float = MAX_DEVIATIONS) -> DataFrame:
+    """Score each row that passes all rules, and mark those far more surprising than usual as ``is_implausible``.
 
     ``oddest_column`` is the row's most surprising value and ``given_column`` the one that makes it so.
     """
@@ -83,8 +98,9 @@ def score_plausibility(gold: DataFrame, flagged_share: float = FLAGGED_SHARE) ->
     record = F.struct("row_id", "school", "subject").alias("record")
     levels = with_levels(checked.frame.filter(checked.passed).select(record, *COLUMNS), COLUMNS)
     scored = materialize(DependencyTree.fit(levels).score(levels))
-    usual_limit = scored.agg(F.percentile_approx("surprise_bits", 1 - flagged_share)).first()[0]
-    is_implausible = (F.col("surprise_bits") > F.lit(usual_limit)).alias("is_implausible")
+    lower, median, upper = scored.agg(F.percentile_approx("surprise_bits", [0.25, 0.5, 0.75])).first()[0] or (0, 0, 0)
+    usual_limit = median + max_deviations * max((upper - lower) / _QUARTILE_SPAN, 1)
+    is_implausible = (F.col("surprise_bits") > usual_limit).alias("is_implausible")
     return scored.select("record.*", "surprise_bits", "oddest_column", "given_column", is_implausible)
 
 
@@ -121,6 +137,39 @@ def _strongest_tree(information: dict[tuple[str, str], float]) -> dict[str, str]
     return parents
 
 
+def _stray_bits(counts: np.ndarray, parent: str, child: str) -> np.ndarray:
+    """Further bits for each pair of levels far from the line along which a number follows its parent; else zeros.
+
+    Level 0 is no number, and a grade of 0 means that none was given, so neither is held to the line.
+    """
+    bits, first = np.zeros(counts.shape), 1 + (child in pupils.GRADES)
+    rows = counts[1:, first:].ravel()
+    if parent not in pupils.RANGES or child not in pupils.RANGES or not rows.any():
+        return bits
+    x, y = np.indices(counts[1:, first:].shape).reshape(2, -1)
+
+    def median(values: np.ndarray) -> float:
+        order = np.argsort(values)
+        return values[order][np.searchsorted(np.cumsum(rows[order]), rows.sum() / 2)]
+
+    def spread(residuals: np.ndarray) -> float:
+        return max(2 * median(np.abs(residuals)) / _QUARTILE_SPAN, 1)
+
+    # Least absolute deviations give the start, and Tukey's biweight then lets go of far rows altogether.
+    residuals = y - median(y)
+    for step in range(2 * _LINE_STEPS):
+        distance = np.abs(residuals) / spread(residuals)
+        biweight = np.maximum(1 - (distance / _STRAY_DEVIATIONS) ** 2, 0) ** 2
+        weight = np.sqrt(rows / np.maximum(distance, 0.5) if step < _LINE_STEPS else rows * biweight)
+        slope, intercept = np.linalg.lstsq(np.column_stack([x * weight, weight]), y * weight, rcond=None)[0]
+        residuals = y - slope * x - intercept
+    trusted = weight**2
+    if trusted @ residuals**2 < _CLOSE_VARIANCE * trusted @ (y - np.average(y, weights=trusted)) ** 2:
+        distance = np.abs(residuals) / spread(residuals)
+        bits[1:, first:].flat = np.where(distance > _STRAY_DEVIATIONS, distance**2 / (2 * np.log(2)), 0)
+    return bits
+
+
 def _conditional_bits(counts: np.ndarray) -> np.ndarray:
     """A record is judged by all the others: its own count is left out, or it would vouch for itself."""
     overall = counts.sum(axis=0) + 0.5

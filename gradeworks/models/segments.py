@@ -1,26 +1,29 @@
 """Segments of pupils with similar study and social habits, by k-means on standardised answers."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.functions.statistics import varies, weighted_mean
 from gradeworks.models.training import within_ranges
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import materialize, small_table
+from gradeworks.storage import cached, materialize, small_table
+
+logger = logging.getLogger(__name__)
 
 HABITS = ("studytime", "failures", "goout", "dalc", "walc", "absences")
 SEGMENTS = 5
 
-# Starting centres are the best of several tries on a bounded weighted draw of the points.
-_SEED_POINTS = 4000
-_SEED_TRIES = 12
-_SEED_STEPS = 15
-# Refinement on all points ends when no centre moves further than this many standard deviations.
+# K-means finds a local optimum, so the best of several starts counts.
+_STARTS = 6
+# A run ends when no centre moves further than this many standard deviations.
 _TOLERANCE = 0.02
-_MAX_STEPS = 50
+_PARTITION_POINTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,22 +47,21 @@ class Segmentation:
         return (F.array_position(self.distances(), F.array_min(self.distances())) - 1).cast("int")
 
 
-def segment_pupils(gold: DataFrame, profile_path: str, segments: int = SEGMENTS) -> DataFrame:
+def segment_pupils(gold: DataFrame, profile_path: str, segments: int = SEGMENTS, max_steps: int = 100) -> DataFrame:
     """Give each row with valid habits its ``segment`` and its squared distance from that segment's mean.
 
     Each segment's size and mean habits are written to ``profile_path``. The table is scanned twice:
-    to count its distinct points, on which all fitting is done, and to assign the rows.
+    to count its distinct points, on all of which the fitting is done, and to assign the rows. A warning
+    is logged if the centres have not settled after ``max_steps``.
     """
     rows = gold.filter(within_ranges(*HABITS)).select("row_id", *HABITS)
     points = materialize(rows.groupBy(*HABITS).agg(F.count("*").alias("rows")))
     scale = _standardising_factors(points)
-    means = Segmentation(_starting_centres(points, scale, segments), scale)
-    for _ in range(_MAX_STEPS):
-        assignment = means
-        profile = _profile(points, assignment)
-        means = Segmentation(np.reshape([[row[name] for name in HABITS] for row in profile], (-1, len(HABITS))), scale)
-        if _has_settled(assignment, means):
-            break
+    assignment = Segmentation(_centres(points, scale, segments, max_steps), scale)
+    profile = _profile(points, assignment)
+    means = Segmentation(assignment.centres.copy(), scale)
+    for row in profile:
+        means.centres[row["segment"]] = [row[name] for name in HABITS]
 
     schema = ", ".join(["segment int", "n bigint", *(f"{name} double" for name in HABITS)])
     write_parquet(small_table(gold.sparkSession, profile, schema), profile_path)
@@ -68,18 +70,12 @@ def segment_pupils(gold: DataFrame, profile_path: str, segments: int = SEGMENTS)
 
 
 def _profile(points: DataFrame, segmentation: Segmentation) -> list[dict]:
-    """One step of Lloyd's algorithm: the size and mean habits of the rows nearest to each centre."""
+    """The size and mean habits of the rows nearest to each centre."""
     by_segment = points.groupBy(segmentation.nearest().alias("segment"))
     found = by_segment.agg(F.sum("rows").alias("n"), *(weighted_mean(name, "rows").alias(name) for name in HABITS))
     return [row.asDict() for row in sorted(found.collect())]
 
 
-def _has_settled(before: Segmentation, after: Segmentation) -> bool:
-    if before.centres.shape != after.centres.shape:
-        return False
-    return bool((np.abs(after.centres - before.centres) * before.scale <= _TOLERANCE).all())
-
-
 def _standardising_factors(points: DataFrame) -> np.ndarray:
     """One over each habit's population deviation, and 0 for a constant habit."""
 
@@ -90,38 +86,18 @@ def _standardising_factors(points: DataFrame) -> np.ndarray:
     return np.array(points.agg(*map(factor, HABITS)).first())
 
 
-def _starting_centres(points: DataFrame, scale: np.ndarray, segments: int) -> np.ndarray:
-    """Centres for a priority sample (Duffield, Lund and Thorup, 2007), whose weights are unbiased."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*HABITS), 11) + 1) / 2**53
-    ranked = points.withColumn("priority", F.col("rows") / uniform).orderBy(F.desc("priority"), *HABITS)
-    drawn = np.reshape(ranked.take(_SEED_POINTS + 1), (-1, len(HABITS) + 2))
-    threshold = drawn[-1, -1] if len(drawn) > _SEED_POINTS else 0
-    habits, weights = drawn[:_SEED_POINTS, :-2], np.maximum(drawn[:_SEED_POINTS, -2], threshold)
-    if len(habits) <= segments:
-        return habits
-    random = np.random.default_rng(0)
-    tries = (_cluster_sample(habits * scale, weights, segments, random) for _ in range(_SEED_TRIES))
-    _, membership = min(tries, key=lambda outcome: outcome[0])
-    return membership @ habits
-
-
-def _cluster_sample(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ try: its cost, and each point's share in the mean of each segment."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.array([np.square(points - centre).sum(axis=1) for centre in centres])
-
-    chosen, chance = [], weights
-    for _ in range(segments):
-        chosen.append(random.choice(len(points), p=chance / chance.sum()))
-        chance = weights * distances(points[chosen]).min(axis=0)
-    centres = points[chosen]
-    for _ in range(_SEED_STEPS):
-        members = (distances(centres).argmin(axis=0) == np.arange(segments)[:, None]) * weights
-        if not members.any(axis=1).all():
-            break
-        membership = members / members.sum(axis=1, keepdims=True)
-        centres = membership @ points
-    return float(weights @ distances(centres).min(axis=0)), membership
+def _centres(points: DataFrame, scale: np.ndarray, segments: int, max_steps: int) -> np.ndarray:
+    """The centres, in the original units, of the best weighted k-means run on all distinct points."""
+    n_points = points.count()
+    if n_points <= segments or segments == 1:
+        return np.array(points.select(*HABITS).orderBy(*HABITS).take(segments), float).reshape(-1, len(HABITS))
+    # The starts are drawn partition by partition, so the points are laid out by their values alone.
+    in_order = points.repartition(1 + n_points // _PARTITION_POINTS, *HABITS).sortWithinPartitions(*HABITS)
+    standardised = array_to_vector(F.array(*(F.col(name) * float(factor) for name, factor in zip(HABITS, scale))))
+    learner = KMeans(k=segments, weightCol="rows", tol=_TOLERANCE, maxIter=max_steps)
+    with cached(in_order.select(standardised.alias("features"), "rows")) as weighted:
+        runs = (learner.setSeed(seed).fit(weighted) for seed in range(_STARTS))
+        best = min(runs, key=lambda run: run.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        logger.warning("The segments had not settled after %d steps.", max_steps)
+    return np.array(best.clusterCenters()) / np.where(scale > 0, scale, 1)

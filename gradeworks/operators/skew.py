@@ -66,15 +66,6 @@ def split_heavy(frame: DataFrame, keys: Sequence[str], costly: bool = False) ->
     return frame.join(heavy, listed, "left_anti"), frame.join(heavy, listed, "left_semi")
 
 
-def spread_over_cores(frame: DataFrame) -> DataFrame:
-    """Deal a scan with fewer splits than cores to all of them, ahead of work that is slow per row.
-
-    A large table has enough splits and is left as it is.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
-
-
 def map_light_groups(
     frame: DataFrame,
     keys: Sequence[str],

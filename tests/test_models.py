@@ -5,12 +5,13 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gradeworks import pupils
 from gradeworks.models import early_warning, importance, plausibility, regression, segments
 from gradeworks.queries import models
 from gradeworks.sources.parquet import load_gradebook, table_path
-from tests.support.frames import assert_rows, frame_of
+from tests.support.frames import assert_rows, frame_of, tuples
 from tests.support.odd_tables import sound_pupil
 
 
@@ -104,6 +105,7 @@ def test_risks_stay_right_when_rows_repeat_very_often(spark, small_dir):
     found = by_row_id(rows.withColumn("risk", model.risk()))
     others = found[found.g1 != 15]
     assert found.risk[against_the_trend] > 0.8
+    assert model.weights.keys() == early_warning.EarlyWarning.fit(rows).weights.keys()
     assert np.square(others.risk - others.failed).mean() <= others.groupby("g1").failed.transform("var").mean()
 
 
@@ -147,6 +149,11 @@ def test_segments_are_a_good_k_means_solution(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path)), [(key, len(rows), *rows.mean()) for key, rows in profile])
 
 
+def test_segments_that_have_not_settled_are_reported(spark, small_dir, tmp_path, caplog):
+    segments.segment_pupils(load_gradebook(spark, small_dir), str(tmp_path), max_steps=1)
+    assert "had not settled" in caplog.text
+
+
 @pytest.mark.parametrize("distinct_points", [1, 5, 6])
 def test_few_distinct_points_fill_as_many_segments_as_they_can(spark, distinct_points, tmp_path):
     constant = dict.fromkeys(segments.HABITS, 1)
@@ -164,6 +171,12 @@ def test_importance_finds_planted_effects_and_interactions(spark):
     assert found[0].test_rmse < 0.5 * found[0].baseline_rmse
 
 
+def test_importance_does_not_depend_on_how_rows_are_split(spark, small_dir):
+    gold = load_gradebook(spark, small_dir)
+    one, four = (importance.attribute_importance(gold.repartition(parts), partition_rows=1000) for parts in (1, 4))
+    assert_rows(one, tuples(four))
+
+
 def test_importance_copes_with_odd_rows(spark, odd_dir):
     assert models.grade_factor_importance(spark, odd_dir).dropna().count() == len(importance.ATTRIBUTES)
 
@@ -177,6 +190,15 @@ def test_valid_values_that_contradict_each_other_are_flagged(spark):
     assert set(found.oddest_column[list(planted)]) <= set(pupils.GRADES)
 
 
+def test_the_share_of_flags_follows_the_data(spark, medium_dir):
+    gold = load_gradebook(spark, medium_dir)
+    assert by_row_id(plausibility.score_plausibility(gold)).is_implausible.mean() < 0.002
+    mistakes = {"g1": "16 + pmod(hash(row_id), 4)", "g2": "pmod(hash(-row_id), 4)", "g3": "17 + row_id % 3"}
+    spoiled = gold.withColumns({name: F.expr(f"if(row_id % 50 = 0, {odd}, {name})") for name, odd in mistakes.items()})
+    flags = by_row_id(plausibility.score_plausibility(spoiled)).is_implausible
+    assert flags[flags.index % 50 == 0].mean() > 0.9 and flags[flags.index % 50 != 0].mean() < 0.002
+
+
 def test_plausibility_copes_with_odd_rows(spark, odd_dir):
     assert np.isfinite(by_row_id(models.implausible_record_detection(spark, odd_dir)).surprise_bits).all()
 
