@@ -19,7 +19,6 @@ _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _PLAIN_INTEGER = r"\A\s*+[+-]?+\d++\s*+\z"
 _ZERO = r"\A[^1-9eE]*+(?:[eE]|\z)"
 _OVER_19_DIGITS = r"\A[^1-9eE]*+[1-9](?:\.?+\d){18}[0.]*+[1-9]"
-_PLAIN_DECIMAL_FORMAT = "0." + "#" * 340
 _LARGEST_EXACT_WHOLE = float(2**53)
 
 
@@ -86,11 +85,44 @@ def round_ratio_half_even(numerator: Column, denominator: Column, places: int) -
 
 
 def plain_decimal(column: str) -> Column:
-    """A double as text without exponent or needless digits: ``15``, ``9.75``, ``inf``; null for NaN."""
+    """A double as text without exponent or needless digits: ``15``, ``9.75``, ``inf``; null for NaN.
+
+    Before version 19, Java may print more digits than a double needs, such as 1.9999999999999998E23 for
+    2E23. Up to fifteen digits are always needed; beyond that, the fewest that read back the same are sought.
+    """
     value = f"double({quoted(column)})"
+    size = f"abs({value})"
     return F.expr(
         f"""CASE
-            WHEN abs({value}) < {_LARGEST_EXACT_WHOLE}D AND {value} = rint({value}) THEN string(bigint({value}))
-            WHEN NOT isnan({value}) THEN replace(format_number({value}, '{_PLAIN_DECIMAL_FORMAT}'), '∞', 'inf')
+            WHEN {size} < {_LARGEST_EXACT_WHOLE}D AND {value} = rint({value}) THEN string(bigint({value}))
+            WHEN {size} >= 0.001D AND {size} < 1E7 AND length(string({value})) <= 16 THEN string({value})
+            WHEN {size} = double('inf') THEN if({value} < 0, '-inf', 'inf')
+            WHEN {size} < double('inf') THEN if({value} < 0, '-', '') || {_without_exponent(_fewest_digits(size))}
         END"""
     )
+
+
+def _fewest_digits(size: str) -> str:
+    """SQL for the shortest text, with an exponent, that reads back as a positive double.
+
+    Java has rounded the digits of large whole numbers already, so those are taken from the exact integer.
+    """
+    whole, unit = f"bigint({size})", "bigint(pow(10, 18 - step))"
+    rounding = f"""if(
+        {size} >= {_LARGEST_EXACT_WHOLE}D AND {size} < {float(2**63)}D,
+        ({whole} div {unit} + int({whole} % {unit} * 2 > {unit})) || 'e' || (18 - step),
+        format_string('%.' || step || 'e', {size})
+    )"""
+    return f"filter(transform(sequence(0, 18), step -> {rounding}), text -> double(text) = {size})[0]"
+
+
+def _without_exponent(text: str) -> str:
+    """SQL that writes a number such as ``1.25e-3`` out in full."""
+    digits = "replace(split_part(text, 'e', 1), '.')"
+    point = "(regexp_instr(text, '[.e]') - 1 + int(split_part(text, 'e', 2)))"
+    in_full = f"""CASE
+        WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
+        WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0')
+        ELSE left({digits}, {point}) || '.' || substr({digits}, {point} + 1)
+    END"""
+    return f"transform(array({text}), text -> {in_full})[0]"

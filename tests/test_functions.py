@@ -2,8 +2,10 @@
 
 import hashlib
 import math
+from decimal import Decimal
 from fractions import Fraction
 from random import Random
+from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -63,6 +65,18 @@ def test_plain_decimal_form(spark):
     assert each(spark, numbers.plain_decimal, forms, "double") == list(forms.values())
 
 
+def test_plain_decimals_have_the_fewest_digits(spark):
+    random = Random(0)
+    values = [2e23, 1e23, -8.41e21, 2.0**62, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 0.001, 2e-3]
+    values += [random.uniform(-1, 1) * 10.0 ** random.randint(-30, 30) for _ in range(3000)]
+    expected = [format(Decimal(repr(value)).normalize(), "f") for value in values]
+    assert each(spark, numbers.plain_decimal, values, "double") == expected
+
+
+def test_an_ordered_category_says_so(spark):
+    assert spark.range(1).select(features.ordered_category("id", "load")).schema["load"].metadata == {"ordered": True}
+
+
 @pytest.mark.parametrize("kind", ["bigint", "double"])
 def test_the_student_key_does_not_depend_on_the_number_type(spark, kind):
     schema = f"school string, sex string, age {kind}, subject string, G1 {kind}, G2 {kind}, G3 {kind}"
