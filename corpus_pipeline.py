@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.llm.jaccard_join import drop_near_duplicates
+from gradeworks.llm.packing import place_pieces
 from gradeworks.llm.quality_classifier import fit_quality_classifier, score_quality
 from gradeworks.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from gradeworks.llm.queries import packing_plan, quality_training_data
+from gradeworks.llm.queries import SEQUENCE_TOKENS, document_pieces, quality_training_data
 from gradeworks.llm.suffix_dedup import remove_repeats
 from gradeworks.sources.parquet import load_table, write_parquet
 from gradeworks.storage import join, work_folder
@@ -42,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. An empty text is the end id alone."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its ids and its place in a sequence. Empty text is the end id alone."""
+    return place_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

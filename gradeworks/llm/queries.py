@@ -106,13 +106,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 4096 tokens, each with its ``ids`` and their checksum."""
     pieces = cut_documents(docs, word_vocabulary(tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    summary = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(summary, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(load_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    pieces = document_pieces(load_table(spark, data_dir, "documents"), tokenizer_dir)
+    return place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
