@@ -2,33 +2,40 @@
 
 Candidates share all key columns, and their distance is the number of compared columns in which they
 differ. Candidate pairs are never listed. A group of rows with equal keys that fits a task is settled
-there. A larger one is worn down by three exact steps until it fits:
+there. A larger one is worn down by four exact steps until it fits:
 
 * rows without any difference are paired off in order of their ids;
 * if one side is small, the other is shortlisted block by block, because a row that finds no partner
   among few rivals finds none among more;
-* if both are large, blocks of the two sides pass each other in order of their ids, once per distance.
+* if both are large, all blocks of the two sides meet at once, and rows that are each other's first choice
+  are paired. That takes out a good share of the rows, so it is needed only logarithmically often;
+* where ties leave few such pairs, the blocks instead pass each other in order of their ids.
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.functions.keys import fingerprint
 from gradeworks.operators.joins import look_up
 from gradeworks.operators.ranking import RANK, number_rows
 from gradeworks.operators.skew import map_light_groups, split_heavy, value_codes
+from gradeworks.operators.stacking import stack
 from gradeworks.session import max_group_rows
 from gradeworks.storage import materialize
 
 # The rows of both sides travel in one table with these columns.
 _ROW = ("group", "is_right", "id", "answers", "carried")
 _NO_PARTNER = -1
+# Pairing first choices goes on while it takes out this share of the rows that can be paired.
+_WORTHWHILE_SHARE = 0.05
 _OUT_OF_REACH = np.iinfo(np.int16).max
 
 
@@ -69,9 +76,12 @@ def _match_large_groups(rows: DataFrame) -> Iterator[DataFrame]:
     twins = materialize(_pair_twins(rows))
     yield _pairs(twins)
     rows, distance = twins.filter("partner IS NULL").select(*_ROW), 1
+    pairable_before = math.inf
     while True:
         sizes = materialize(_side_sizes(rows))
-        smaller, larger = sizes.agg(F.max("smaller"), F.max("larger")).first()
+        crowded = F.col("smaller") > block_rows
+        totals = F.max("smaller"), F.max("larger"), F.sum(F.when(crowded, F.col("smaller")))
+        smaller, larger, pairable = sizes.agg(*totals).first()
         if larger is None:
             return
         sized = look_up(rows, sizes, ["group"], "inner")
@@ -80,8 +90,11 @@ def _match_large_groups(rows: DataFrame) -> Iterator[DataFrame]:
             return
         if smaller <= block_rows:
             rows = materialize(_shortlist(sized, 2 * block_rows))
+        elif pairable <= (1 - _WORTHWHILE_SHARE) * pairable_before:
+            chosen, pairable_before = materialize(_pair_first_choices(sized, block_rows)), pairable
+            yield _pairs(chosen)
+            rows = chosen.filter("partner IS NULL").select(*_ROW)
         else:
-            crowded = F.col("smaller") > block_rows
             pairs, unpaired, distance = _sweep(sized.filter(crowded).select(*_ROW), block_rows, distance)
             yield pairs
             rows = materialize(unpaired.union(sized.filter(~crowded).select(*_ROW)))
@@ -120,6 +133,45 @@ def _shortlist(sized: DataFrame, block_rows: int) -> DataFrame:
     return winners.select(*_ROW).union(sized.filter(~on_larger_side).select(*_ROW))
 
 
+def _pair_first_choices(sized: DataFrame, block_rows: int) -> DataFrame:
+    """Pair the rows that are each other's closest candidate with the lowest id, which no earlier pair can part."""
+    blocks = [F.ceil(F.col(side) / block_rows) for side in ("larger", "smaller")]
+    on_larger_side = F.col("is_right") == F.col("right_is_larger")
+    own = F.pmod(F.xxhash64("id"), F.when(on_larger_side, blocks[0]).otherwise(blocks[1]))
+    others = F.sequence(F.lit(0), F.when(on_larger_side, blocks[1]).otherwise(blocks[0]) - 1)
+    tile = F.when(on_larger_side, own * blocks[1] + F.col("other")).otherwise(F.col("other") * blocks[1] + own)
+    copies = sized.withColumn("other", F.explode(others))
+    tiled = copies.select("group", tile.alias("tile"), "is_right", "id", "answers")
+    schema = tiled.select("group", "is_right", "id", F.lit(0).alias("distance"), F.col("id").alias("partner")).schema
+    offers = map_light_groups(tiled, ["group", "tile"], ["is_right", "id"], _first_choices_in_task, schema.toNullable())
+
+    by_row = stack([sized.select(*_ROW), offers]).groupBy("group", "is_right", "id")
+    choices = by_row.agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("answers", "carried")),
+        F.min(F.when(F.isnotnull("partner"), F.struct("distance", "partner"))).alias("choice"),
+    ).select(*_ROW, "choice.*")
+    couple = F.when(F.col("is_right"), F.array("partner", "id")).otherwise(F.array("id", "partner"))
+    is_mutual = F.count("*").over(Window.partitionBy("group", couple)) == 2
+    return choices.withColumn("partner", F.when(is_mutual, F.col("partner")))
+
+
+def _first_choices_in_task(batch: pa.Table, offsets: np.ndarray) -> pa.Table:
+    """Each row's closest candidate in its tile. Copies of a profile are compared once, under their lowest id."""
+    answers, is_right = _answer_codes(batch), batch["is_right"].to_numpy()
+    partner, distance = np.full(len(batch), _NO_PARTNER), np.zeros(len(batch), np.int32)
+    for start, end in pairwise(offsets):
+        middle = end - is_right[start:end].sum()
+        for own, other in permutations([slice(start, middle), slice(middle, end)] if start < middle < end else [], 2):
+            firsts = other.start + np.array([queue[-1] for queue in _queues_of_copies(answers[other])])
+            profiles = np.ascontiguousarray(answers[firsts].T)
+            for copies in _queues_of_copies(answers[own]):
+                gaps = (profiles != answers[own][copies[0], :, None]).sum(axis=0, dtype=np.int16)
+                partner[own][copies], distance[own][copies] = firsts[gaps.argmin()], gaps.min()
+    found = partner != _NO_PARTNER
+    rows = batch.select(["group", "is_right", "id"]).filter(found).append_column("distance", pa.array(distance[found]))
+    return rows.append_column("partner", batch["id"].take(partner[found]))
+
+
 def _sweep(rows: DataFrame, block_rows: int, distance: int) -> tuple[DataFrame, DataFrame, int]:
     """Accept all pairs at the least remaining distance; also return the other rows and the next distance.
 
@@ -154,8 +206,7 @@ def _settle(rows: DataFrame, tile: Column | int = 0, max_distance: int = _OUT_OF
 
 def _settle_in_task(batch: pa.Table, offsets: np.ndarray, max_distance: int) -> pa.Table:
     """Settle a batch of tiles, in each of which the left rows come first and both sides in order of id."""
-    answers = np.column_stack([value_codes(column) for column in batch["answers"].flatten()])
-    answers = answers.astype(np.min_scalar_type(answers.max()))
+    answers = _answer_codes(batch)
     partner = np.full(len(batch), _NO_PARTNER)
     distance = np.full(len(batch), _OUT_OF_REACH, np.int32)
     starts, ends = offsets[:-1], offsets[1:]
@@ -177,6 +228,11 @@ def _settle_in_task(batch: pa.Table, offsets: np.ndarray, max_distance: int) ->
     return batch.append_column("partner", partner_ids).append_column("distance", pa.array(distance))
 
 
+def _answer_codes(batch: pa.Table) -> np.ndarray:
+    answers = np.column_stack([value_codes(column) for column in batch["answers"].flatten()])
+    return answers.astype(np.min_scalar_type(answers.max()))
+
+
 def _closest_first(left: np.ndarray, right: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """For each left row the right row that it gets and their distance, found in linear memory.
 

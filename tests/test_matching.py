@@ -10,6 +10,7 @@ from gradeworks.operators.assignment import match_one_to_one
 from gradeworks.operators.components import connected_components
 from gradeworks.plans.matching import TIE_BREAKING_ANSWERS, count_pairs
 from gradeworks.queries import matching
+from gradeworks.session import MAX_GROUP_ROWS
 from gradeworks.sources.parquet import load_table
 from tests.support.frames import assert_rows, frame_of, settings, stored_rows, tuples
 
@@ -74,6 +75,26 @@ def test_groups_too_large_for_a_task_are_matched_exactly(spark, tiny_limits):
     assert_rows(pairs, closest_first(left, right, ["school"], compared))
 
 
+def test_the_steps_for_a_hot_key_do_not_grow_in_line_with_its_rows(spark):
+    random, compared, jobs = Random(0), list("abcdefghijkl"), {}
+    schema = ", ".join(["row_id bigint", "school string", *(f"{name} bigint" for name in compared)])
+
+    def side(count):
+        answers = ({name: random.randrange(4) for name in compared} for _ in range(count))
+        return [{"row_id": row_id, "school": "hot", **own} for row_id, own in enumerate(answers)]
+
+    for count in (150, 600):
+        sides = side(count), side(count)
+        spark.sparkContext.addJobTag(tag := f"hot-{count}")
+        with settings(spark, {MAX_GROUP_ROWS: "50"}):
+            frames = [frame_of(spark, rows, schema) for rows in sides]
+            pairs = match_one_to_one(*frames, ["school"], compared, "row_id", ["school"])
+        spark.sparkContext.removeJobTag(tag)
+        jobs[count] = len(spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag(tag))
+        assert_rows(pairs, closest_first(*sides, ["school"], compared))
+    assert jobs[600] < min(3 * jobs[150], 120)
+
+
 def test_pupil_link_clusters(spark, data_dir):
     assert_rows(matching.pupil_link_clusters(spark, data_dir), plain_clusters(data_dir))
 
