@@ -33,14 +33,14 @@ def build_session(app_name: str = "gradeworks", settings: Mapping[str, str] | No
     The master, the memory and the number of shuffle partitions are left to ``spark-submit``.
     """
     spark = SparkSession.builder.appName(app_name).config(map={**_START_DEFAULTS, **(settings or {})}).getOrCreate()
-    _set_if_unset(spark, _SQL_DEFAULTS)
+    set_if_unset(spark, _SQL_DEFAULTS)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use these values for the settings that the session has not set itself."""
-    unset = _set_if_unset(spark, defaults)
+    unset = set_if_unset(spark, defaults)
     try:
         yield
     finally:
@@ -48,7 +48,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give these values to the settings that the session has not set itself, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
