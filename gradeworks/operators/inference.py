@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradeworks.functions.columns import with_costly_columns
 from gradeworks.functions.numbers import parse_double, parse_plain_integer
 
 # From narrowest to widest: each type holds all values of those before it.
@@ -25,5 +26,7 @@ def inferred_type(column: str) -> Column:
 
 def with_inferred_types(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert those text columns whose values are all numbers. Finding the types takes one scan."""
-    types = frame.agg(*(inferred_type(name).alias(name) for name in columns)).first().asDict()
-    return frame.withColumns({name: _PARSERS[kind](name) for name, kind in types.items() if kind in _PARSERS})
+    cells = frame.select(F.posexplode(F.array(*columns).cast("array<string>")))
+    types = {columns[at]: kind for at, kind in cells.groupBy("pos").agg(inferred_type("col")).collect()}
+    numbers = {name: _PARSERS[kind](name) for name, kind in types.items() if kind in _PARSERS}
+    return with_costly_columns(frame, numbers, per_step=8)

@@ -4,20 +4,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.errors import MissingColumnError
 from gradeworks.functions import features
 from gradeworks.functions.columns import any_of, first_match, named, require_columns
 from gradeworks.functions.keys import as_json_array, fingerprint
 from gradeworks.functions.numbers import parse_double
 from gradeworks.functions.statistics import total
 from gradeworks.operators.cleaning import COPIES, coerce_integer, distinct_rows, in_range, strip_strings
-from gradeworks.operators.windows import with_first_and_count
+from gradeworks.operators.joins import look_up
+from gradeworks.operators.windows import running_total, with_first_and_count, with_ordered
 from gradeworks.sources.csv_tables import write_csv
+from gradeworks.sources.folders import check_csv_files
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import join
+from gradeworks.storage import join, materialize, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
@@ -51,19 +54,42 @@ class CleaningResult:
 def clean_table(unified: DataFrame, output: str, position: Sequence[str] = ("row_id",)) -> CleaningResult:
     """Write the CSV table ``clean`` and the Parquet table ``set_aside``, and log what each step removed.
 
-    The table is shuffled once: the counts are taken while the clean rows are written, and the few rows
-    to set aside are picked out before they are deduplicated.
+    The table is read, shuffled and judged once; both outputs and the counts come from those judged rows.
     """
-    steps = Observation()
-    judged = judge_distinct(unified, position).observe(steps, *_counts_per_step())
-    clean = write_csv(surviving_rows(judged), join(output, "clean"))
-    counts = steps.get
-    logger.info("Cleaning counts: %s", counts)
+    kept, set_aside, counts = _sort_out(unified, output, position)
+    return CleaningResult(write_csv(kept, join(output, "clean")), set_aside, counts)
+
+
+def clean_csv_files(spark: SparkSession, location: str, output: str) -> CleaningResult:
+    """Like :func:`clean_table` for one ordinary comma-separated file, or a folder of them, without any ids.
 
-    to_search = unified if counts[f"{NON_INTEGER}_rows"] else unified.limit(0)
-    fractional = _judge(to_search).filter(F.col(OUTCOME) == NON_INTEGER).drop(OUTCOME, *_INTEGER.values())
-    set_aside = write_parquet(distinct_rows(fractional, position).drop(COPIES), join(output, "set_aside"))
-    return CleaningResult(clean, set_aside, counts)
+    Records are numbered through all files in path order. The clean table is written in that order and
+    without the numbers; the returned rows have them as ``record_no``.
+    """
+    files = check_csv_files(spark, location, separator=",")
+    files.require_readable()
+    lacking = F.array_except(F.lit(list(pupils.MEASURES)), "header").alias("lacking")
+    if incomplete := files.facts.select("file_path", lacking).filter(F.size("lacking") > 0).first():
+        raise MissingColumnError(f"{incomplete.file_path} lacks required columns: {', '.join(incomplete.lacking)}")
+
+    sizes = files.facts.select("file_path", "n_records")
+    sizes = with_ordered(sizes, [], ["file_path"], reached=running_total("n_records"))
+    offsets = materialize(sizes.selectExpr("file_path", "reached - n_records AS earlier"))
+    columns = [*pupils.COLUMNS, "subject"]
+    records = files.narrowed(lambda blocks: look_up(blocks, offsets, ["file_path"])).records(["earlier"], columns)
+    numbered = records.selectExpr("earlier + record_no AS record_no", *columns)
+    unified = coerce_integer(numbered, pupils.CODES, strict=False)
+    kept, set_aside, counts = _sort_out(unified, output, ["record_no"])
+    write_csv(kept.orderBy("record_no").drop("record_no"), join(output, "clean"))
+    return CleaningResult(kept, set_aside, counts)
+
+
+def _sort_out(unified: DataFrame, output: str, position: Sequence[str]) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The rows to keep, the rows set aside as written, and the counts per step."""
+    judged, counts = materialize_with_totals(judge_distinct(unified, position), *_counts_per_step())
+    logger.info("Cleaning counts: %s", counts)
+    fractional = judged.filter(F.col(OUTCOME) == NON_INTEGER).drop(COPIES, OUTCOME, *_INTEGER.values())
+    return surviving_rows(judged), write_parquet(fractional, join(output, "set_aside")), counts
 
 
 def packed_for_summaries(unified: DataFrame) -> DataFrame:

@@ -4,22 +4,23 @@ A correction carries a row's new values, or withdraws the row. Corrections arriv
 and more than once, so only their own time and id decide which one counts.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.errors import MissingInputError
 from gradeworks.functions.columns import absent_columns, holds
 from gradeworks.functions.numbers import finite
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import following, running_total, with_ordered
+from gradeworks.sources.gold import gold_folder, read_gold
 from gradeworks.sources.parquet import read_parquet, write_parquet
 from gradeworks.sources.snapshots import latest_run_ts, snapshot_path
-from gradeworks.storage import is_complete, join, materialize
+from gradeworks.storage import is_complete, join, list_names, materialize
 
 UPDATES_SCHEMA = (
     "update_id bigint, row_id bigint, changed_at timestamp_ntz, withdrawn boolean, school string, sex string, "
@@ -56,30 +57,40 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return latest_per_key(updates.filter(is_acceptable()), ["row_id"], CHRONOLOGY)
 
 
-def apply_winners(gold: DataFrame, winners: DataFrame) -> DataFrame:
-    """Gold with the materialized ``winners`` applied, and each row's ``last_changed_at`` and ``last_update_id``.
+def with_merge_columns(gold: DataFrame) -> DataFrame:
+    """Gold with ``last_changed_at`` and ``last_update_id``, which are null until a row is corrected."""
+    return gold.withColumns({name: F.lit(None).cast(_APPLIED[name]) for name in absent_columns(gold, _APPLIED)})
 
-    Gold that was merged before keeps the rows that are newer than their winner. While the winners are
-    small enough to broadcast, gold is not shuffled at all.
+
+def merge_winners(gold: DataFrame, withdrawn: DataFrame | None, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Gold and its withdrawn rows after the materialized ``winners``, with the columns of :func:`with_merge_columns`.
+
+    A withdrawn row keeps its values and its last update. So an older correction cannot revive it, a newer
+    one restores it whole, and the result is the same however the updates are split into merges. While the
+    winners are small enough to broadcast, gold is not shuffled at all.
     """
-    gold = gold.withColumns({name: F.lit(None).cast(_APPLIED[name]) for name in absent_columns(gold, _APPLIED)})
+    gold = with_merge_columns(gold)
+    rows = gold.withColumn("withdrawn", F.lit(False))
+    if withdrawn is not None:
+        rows = rows.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
     winners = winners.withColumnsRenamed(dict(zip(CHRONOLOGY, _APPLIED)))
     lookup = broadcast_if_small(winners.select("row_id", F.struct("*").alias("_winner")))
 
     winner = F.col("_winner")
     is_newer = winner.isNotNull() & (F.struct(*(winner[name] for name in _APPLIED)) >= F.struct(*_APPLIED))
-    values = {name: F.when(is_newer, winner[name]).otherwise(F.col(name)) for name in (*CORRECTED, *_APPLIED)}
-    merged = gold.join(lookup, "row_id", "left").filter(~holds(is_newer & winner["withdrawn"])).withColumns(values)
-
-    corrected_ids = gold.select("row_id").join(lookup, "row_id", "left_semi")
-    inserted = winners.filter(~holds(F.col("withdrawn"))).join(corrected_ids.hint("merge"), "row_id", "left_anti")
-    return stack([merged, inserted]).select(*gold.columns)
+    replaced = (*CORRECTED, *_APPLIED, "withdrawn")
+    values = {name: F.when(is_newer, winner[name]).otherwise(F.col(name)) for name in replaced}
+    corrected_ids = rows.select("row_id").join(lookup, "row_id", "left_semi")
+    inserted = winners.join(corrected_ids.hint("merge"), "row_id", "left_anti")
+    merged = stack([rows.join(lookup, "row_id", "left").withColumns(values), inserted])
+    is_withdrawn = holds(F.col("withdrawn"))
+    return merged.filter(~is_withdrawn).select(*gold.columns), merged.filter(is_withdrawn).select(*gold.columns)
 
 
 def gold_as_of(gold: DataFrame, updates: DataFrame, moment: str) -> DataFrame:
     """Gold with just the corrections made up to a local time such as ``2025-01-31 23:59:59``."""
     made_by_then = updates.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
-    return apply_winners(gold, materialize(winning_updates(made_by_then)))
+    return merge_winners(gold, None, materialize(winning_updates(made_by_then)))[0]
 
 
 def correction_effects(gold: DataFrame, updates: DataFrame) -> DataFrame:
@@ -107,31 +118,38 @@ def correction_effects(gold: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert_gold(gold: DataFrame, updates: DataFrame, output: str, run_ts: str) -> UpsertResult:
-    """Write merged ``gold`` and the ``rejected`` updates under the run's timestamp.
+def upsert_gold(
+    gold: DataFrame, updates: DataFrame, output: str, run_ts: str, withdrawn: DataFrame | None = None
+) -> UpsertResult:
+    """Write merged ``gold``, its ``withdrawn`` rows and the ``rejected`` updates under the run's timestamp.
 
     Neither the input nor an earlier run's table is touched, so a stop at any point leaves them
     readable. Running again with the same timestamp completes the merge, or returns it if it was complete.
 
-    A withdrawn row leaves no trace in gold. Keep its withdrawal among the ``updates`` of later runs, or
-    an older correction that arrives late inserts the row again.
+    Gold that was merged before comes with its :func:`withdrawn_rows`. Unless they are given, it is taken
+    to be the newest version below ``output``.
     """
     spark = gold.sparkSession
-    gold_path, rejected_path = (snapshot_path(join(output, table), run_ts) for table in ("gold", "rejected"))
-    if is_complete(spark, gold_path):
-        return UpsertResult(read_parquet(spark, gold_path), read_parquet(spark, rejected_path))
-    rejected = write_parquet(rejected_updates(updates), rejected_path)
-    merged = apply_winners(gold, materialize(winning_updates(updates)))
-    return UpsertResult(write_parquet(merged, gold_path), rejected)
+    paths = {table: snapshot_path(join(output, table), run_ts) for table in ("gold", "withdrawn", "rejected")}
+    if is_complete(spark, paths["gold"]):
+        return UpsertResult(read_parquet(spark, paths["gold"]), read_parquet(spark, paths["rejected"]))
+    if withdrawn is None and not absent_columns(gold, _APPLIED) and latest_run_ts(spark, join(output, "gold")):
+        withdrawn = withdrawn_rows(spark, join(output, "gold"))
+    rejected = write_parquet(rejected_updates(updates), paths["rejected"])
+    merged, withdrawn = merge_winners(gold, withdrawn, materialize(winning_updates(updates)))
+    write_parquet(withdrawn, paths["withdrawn"])
+    return UpsertResult(write_parquet(merged, paths["gold"]), rejected)
 
 
 def current_gold(spark: SparkSession, output: str) -> DataFrame:
     """The newest gold table that :func:`upsert_gold` has finished below ``output``."""
-    versions = join(output, "gold")
-    run_ts = latest_run_ts(spark, versions)
-    if run_ts is None:
-        raise MissingInputError(f"No merge has finished below {output} yet.")
-    return read_parquet(spark, snapshot_path(versions, run_ts))
+    return read_gold(spark, join(output, "gold"))
+
+
+def withdrawn_rows(spark: SparkSession, gold_location: str) -> DataFrame | None:
+    """The withdrawn rows that a merge, in batch or as a stream, stored beside this gold; None for other gold."""
+    beside, found = re.subn(r"(?<![^/])gold(?=(/run_ts=[^/]+)?/*$)", "withdrawn", gold_folder(spark, gold_location))
+    return read_parquet(spark, beside) if found and list_names(spark, beside) not in ([], ["_SUCCESS"]) else None
 
 
 def change_history(gold: DataFrame, updates: DataFrame) -> DataFrame:

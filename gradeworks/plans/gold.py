@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.errors import UnreadableInputError
 from gradeworks.functions.columns import first_match, holds, record
 from gradeworks.functions.text import base_name, is_csv, mentions
 from gradeworks.operators.cleaning import coerce_integer, coerce_numeric
+from gradeworks.operators.joins import broadcast_if_small, look_up
 from gradeworks.operators.ranking import RANK, latest_per_key, top_k
 from gradeworks.operators.stacking import stack
 from gradeworks.pupils import MATH, PORTUGUESE
 from gradeworks.sources.csv_tables import write_csv
-from gradeworks.sources.delimited import OK, inspect_files
+from gradeworks.sources.delimited import OK, CheckedFiles
 from gradeworks.sources.landing import (
     ARCHIVE,
     FILE_KEY,
@@ -26,19 +28,17 @@ from gradeworks.sources.landing import (
     SUBJECT_KEYWORDS,
     Landing,
     archive_members,
-    chosen_records,
     current_files,
     is_standard_file,
     loose_files,
     standard_subject,
 )
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import join
+from gradeworks.storage import cached, join, materialize
 
 logger = logging.getLogger(__name__)
 
 _FILE_COLUMNS = ("delivery_id", "file_path", "subject")
-_FACTS = (*FILE_KEY, "file_path", "size_bytes", "corrupt", "status")
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,18 @@ class GoldResult:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class Deliveries:
+    """The CSV files that were ``found``, the ``chosen`` ones as checked, and the ``decisions`` per delivery.
+
+    A decision lists the one or two ``files`` to read, and has a ``reject_reason`` if they will not do.
+    """
+
+    found: DataFrame
+    chosen: CheckedFiles
+    decisions: DataFrame
+
+
 def gold_path(output: str) -> str:
     """Where the gold table goes within the job's output folder."""
     return join(output, "gold")
@@ -59,23 +71,34 @@ def build_gold(landing: Landing, output: str) -> GoldResult:
 
     ``raw_copy`` keeps what was read from the legacy origin, unconverted and per subject, because that
     origin is outside the delivery's own folder. Gold is written last: if it is complete, all is.
+
+    For plain files, the CSV files found and the files ignored are listed in ``manifest``. If none of their
+    deliveries is accepted, that is an error and nothing is written.
     """
-    decisions = write_parquet(decide_deliveries(landing), join(output, "deliveries"))
-    rejected = rejected_deliveries(decisions)
-    for reason, deliveries in rejected.groupBy("reject_reason").count().collect():
-        logger.warning("Rejected %d deliveries: %s", deliveries, reason)
+    deliveries = decide_deliveries(landing)
+    if landing.ignored is not None:
+        if reason := deliveries.decisions.orderBy(F.asc_nulls_first("reject_reason")).first().reject_reason:
+            raise UnreadableInputError(f"No delivery can go into gold; one reason is: {reason}")
+        write_parquet(stack([deliveries.found, landing.ignored]), join(output, "manifest"))
+    rejected = rejected_deliveries(write_parquet(deliveries.decisions, join(output, "deliveries")))
+    for reason, count in rejected.groupBy("reject_reason").count().collect():
+        logger.warning("Rejected %d deliveries: %s", count, reason)
+
+    with cached(accepted_records(deliveries.chosen, rejected)) as records:
+        save_raw_copy(records, join(output, "raw_copy"))
+        gold = with_gold_types(records).select("delivery_id", "file_path", "record_no", *pupils.COLUMNS, "subject")
+        return GoldResult(write_parquet(gold, gold_path(output)), rejected)
+
 
-    save_raw_copy(landing, decisions, join(output, "raw_copy"))
-    records = chosen_records(_possible_files(landing), _accepted_files(decisions), _FILE_COLUMNS)
-    gold = with_gold_types(records).select("delivery_id", "file_path", "record_no", *pupils.COLUMNS, "subject")
-    return GoldResult(write_parquet(gold, gold_path(output)), rejected)
+def accepted_records(chosen: CheckedFiles, rejected: DataFrame) -> DataFrame:
+    """The text records of the chosen files, but for those of the materialized ``rejected`` deliveries."""
+    accepted = chosen.narrowed(lambda blocks: look_up(blocks, rejected, ["delivery_id"], "left_anti"))
+    return accepted.records([*_FILE_COLUMNS, "origin"], pupils.COLUMNS)
 
 
-def save_raw_copy(landing: Landing, decisions: DataFrame, path: str) -> DataFrame:
-    """Write the text records of the accepted legacy files as CSV, a folder per subject, and return them."""
-    chosen = _accepted_files(decisions).filter(F.col("origin") == LEGACY)
-    records = chosen_records(loose_files(landing.files, is_standard_file(LEGACY)), chosen, _FILE_COLUMNS)
-    return write_csv(records, path, partition_by=["subject"])
+def save_raw_copy(records: DataFrame, path: str) -> DataFrame:
+    """Write the text records of legacy files as CSV, a folder per subject, and return them."""
+    return write_csv(records.filter(F.col("origin") == LEGACY).drop("origin"), path, partition_by=["subject"])
 
 
 def with_gold_types(records: DataFrame) -> DataFrame:
@@ -83,14 +106,43 @@ def with_gold_types(records: DataFrame) -> DataFrame:
     return coerce_integer(coerce_numeric(records, pupils.MEASURES), pupils.CODES, strict=False)
 
 
-def decide_deliveries(landing: Landing) -> DataFrame:
-    """Per delivery the one or two ``files`` to read, and a ``reject_reason`` if they will not do.
+def decide_deliveries(landing: Landing) -> Deliveries:
+    """Choose each delivery's files by their names, ids and sizes, and check just those. Archives are inflated once."""
+    loose = loose_files(landing.files, is_standard_file(LEGACY) | _is_local_csv())
+    contents = loose.union(materialize(archive_members(landing.archives)))
+    listing = contents.drop("file_bytes")
+    picks = materialize(_pick_files(listing, landing))
+    wanted = picks.filter(F.isnull("fault")).select(*FILE_KEY, "subject")
+    chosen = CheckedFiles.of(contents.drop("size_bytes", "corrupt").join(broadcast_if_small(wanted), list(FILE_KEY)))
+
+    described = F.struct("origin", "file_id", "file_path", "status", "subject")
+    reason = F.max(F.coalesce("fault", F.when(F.col("status") != OK, "unreadable_file")))
+    by_delivery = stack([chosen.facts, picks.dropna(subset="fault")]).groupBy("delivery_id")
+    decisions = by_delivery.agg(F.sort_array(F.collect_list(described)).alias("files"), reason.alias("reject_reason"))
+    found = listing.dropna(subset="file_id").filter((F.col("origin") != LEGACY) | (not landing.is_single))
+    return Deliveries(found.drop("file_id", "corrupt"), chosen, decisions)
+
+
+def rejected_deliveries(decisions: DataFrame) -> DataFrame:
+    """The deliveries that stay out of gold, each with its ``reject_reason``."""
+    return decisions.dropna(subset="reject_reason").select("delivery_id", "reject_reason")
+
+
+def label_raw_folders(files: DataFrame) -> DataFrame:
+    """The current local CSV files that hold each delivery's subjects, and the ``method`` that chose them."""
+    candidates = current_files(loose_files(files, _is_local_csv()).drop("file_bytes"))
+    labelled = _front_runners(candidates, is_candidate=F.lit(True)).select(F.inline(_labels()))
+    return labelled.select("file.file_id", "file.delivery_id", "file.file_path", "subject", "method")
+
+
+def _pick_files(listing: DataFrame, landing: Landing) -> DataFrame:
+    """One or two rows per delivery: a file to read with its ``subject``, and any ``fault`` that rejects them unread.
 
     A delivery with an archive draws on its members and its local files, a member hiding a local file
     of the same path. A delivery without an archive, or without any such CSV file, uses the legacy files.
     """
     # Every delivery also has a row without a file: that of its archive, or else one added here.
-    facts = stack([inspect_files(_possible_files(landing)).select(*_FACTS), landing.files.select("delivery_id")])
+    facts = stack([listing, landing.files.select("delivery_id")])
     is_legacy, is_member = (holds(F.col("origin") == origin) for origin in (LEGACY, ARCHIVE))
     marked = facts.withColumns({"is_legacy": is_legacy, "is_member": is_member})
     current = latest_per_key(marked, ["delivery_id", "is_legacy", "file_path"], ["is_member", "file_id"])
@@ -103,34 +155,17 @@ def decide_deliveries(landing: Landing) -> DataFrame:
     )
 
     legacy = F.array(_label("legacy_math", MATH, "path"), _label("legacy_portuguese", PORTUGUESE, "path"))
-    has_candidates = F.col("delivery.is_member") & F.isnotnull("largest")
-    chosen = deliveries.withColumn("labels", F.when(has_candidates, _labels()).otherwise(legacy))
-    reason = first_match(
+    has_candidates = (F.col("delivery.is_member") | landing.is_single) & F.isnotnull("largest")
+    labelled = deliveries.withColumn("labels", F.when(has_candidates, _labels()).otherwise(legacy))
+    fault = first_match(
         {
             "corrupt_archive": F.col("delivery.corrupt"),
             "too_few_candidates": F.array_contains("labels.method", "too_few"),
             "missing_file": F.exists("labels", lambda label: label["file"]["size_bytes"].isNull()),
-            "unreadable_file": F.exists("labels", lambda label: label["file"]["status"] != OK),
         }
     )
-
-    def describe(label: Column) -> Column:
-        facts = {name: label["file"][name] for name in ("origin", "file_id", "file_path", "status")}
-        return record(**facts, subject=label["subject"])
-
-    return chosen.select("delivery_id", F.transform("labels", describe).alias("files"), reason.alias("reject_reason"))
-
-
-def rejected_deliveries(decisions: DataFrame) -> DataFrame:
-    """The deliveries that stay out of gold, each with its ``reject_reason``."""
-    return decisions.dropna(subset="reject_reason").select("delivery_id", "reject_reason")
-
-
-def label_raw_folders(files: DataFrame) -> DataFrame:
-    """The current local CSV files that hold each delivery's subjects, and the ``method`` that chose them."""
-    candidates = current_files(loose_files(files, _is_local_csv()).drop("file_bytes"))
-    labelled = _front_runners(candidates, is_candidate=F.lit(True)).select(F.inline(_labels()))
-    return labelled.select("file.file_id", "file.delivery_id", "file.file_path", "subject", "method")
+    picks = labelled.select("delivery_id", fault.alias("fault"), F.inline("labels"))
+    return picks.select("delivery_id", "file.origin", "file.file_id", "file.file_path", "subject", "fault")
 
 
 def _front_runners(files: DataFrame, is_candidate: Column, **other_roles: Column) -> DataFrame:
@@ -184,14 +219,5 @@ def _is_local_csv() -> Column:
     return (F.col("origin") == LOCAL) & is_csv("file_path")
 
 
-def _possible_files(landing: Landing) -> DataFrame:
-    loose = loose_files(landing.files, is_standard_file(LEGACY) | _is_local_csv())
-    return loose.union(archive_members(landing.archives))
-
-
-def _accepted_files(decisions: DataFrame) -> DataFrame:
-    return decisions.filter(F.isnull("reject_reason")).select("delivery_id", F.inline("files")).drop("status")
-
-
 def _names(subject: str, path: str = "file_path") -> Column:
     return mentions(base_name(path), SUBJECT_KEYWORDS[subject])

@@ -21,7 +21,7 @@ from gradeworks.operators.stacking import stack, stack_sources
 from gradeworks.plans.corrections import CHRONOLOGY, is_acceptable, winning_updates
 from gradeworks.plans.kpis import SCHOOL_AND_SUBJECT
 from gradeworks.session import shuffle_partitions
-from gradeworks.sources.batches import BatchTable
+from gradeworks.sources.batches import BatchLog, BatchVersions
 from gradeworks.storage import join, materialize
 
 _COUNTS_SCHEMA = f"school string, subject string, {VALUE} double, {ROWS} bigint"
@@ -29,8 +29,9 @@ _APPLIED_SCHEMA = (
     "row_id bigint, changed_at timestamp_ntz, update_id bigint, withdrawn boolean, "
     "school string, subject string, g3 double"
 )
-# Larger grades are summed apart, so that taking back a wild typo leaves no rounding error in later days.
-_LARGEST_ORDINARY_GRADE = 1e6
+# A double is a whole multiple of 2^(exponent - 52), and of 2^-1074. Two more bits allow for an inexact logarithm.
+_FRACTION_BITS = 54
+_LEAST_EXPONENT = -1074
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class SchoolAverages:
 
     def initialise(self, gold: DataFrame) -> None:
         """Store the KPIs of uncorrected gold as version 0, unless that has been done."""
-        if self._counts.last_whole() is None:
+        if self._counts.last() is None:
             self._counts.replace(0, histogram(gold, SCHOOL_AND_SUBJECT, "g3"))
 
     def apply(self, gold: DataFrame, updates: DataFrame) -> None:
@@ -55,7 +56,7 @@ class SchoolAverages:
         Updates no newer than one applied before change nothing, so a batch may come again or out of
         order. The new counts are written last and are what commits the batch.
         """
-        last = self._counts.last_whole()
+        last = self._counts.last()
         if last is None:
             raise MissingInputError(f"No averages are stored at {self.path} yet.")
         version, values = last + 1, [*SCHOOL_AND_SUBJECT, "g3"]
@@ -84,42 +85,47 @@ class SchoolAverages:
         return stack_sources(stages, "stage").groupBy(*SCHOOL_AND_SUBJECT).agg(*named(results))
 
     @property
-    def _counts(self) -> BatchTable:
-        return BatchTable(self.spark, join(self.path, "grade_counts"), _COUNTS_SCHEMA)
+    def _counts(self) -> BatchVersions:
+        return BatchVersions(self.spark, join(self.path, "grade_counts"), _COUNTS_SCHEMA)
 
     @property
-    def _applied(self) -> BatchTable:
-        return BatchTable(self.spark, join(self.path, "applied_updates"), _APPLIED_SCHEMA)
+    def _applied(self) -> BatchLog:
+        return BatchLog(self.spark, join(self.path, "applied_updates"), _APPLIED_SCHEMA)
 
 
 def daily_kpis(gold: DataFrame, updates: DataFrame) -> DataFrame:
     """Each subject's row count, passes and mean final grade at the end of every day with a correction.
 
     Gold is summed once and each day adds its net change, so the work does not multiply with the days.
-    The running sums see one row per subject and calendar day.
+    Grades are summed exactly, as integer multiples of their power of two, so taking one back leaves no
+    rounding error however wild it was. The running sums see one row per subject, day and such power.
     """
     g3, rows = finite("g3"), F.col(ROWS)
-    wild = F.abs(g3) > _LARGEST_ORDINARY_GRADE
+    unit = F.pow(2, F.greatest(F.floor(F.log2(F.abs(g3))) - _FRACTION_BITS, F.lit(_LEAST_EXPONENT)))
     terms = {
         "n": rows,
         "n_passed": F.when(g3 >= pupils.PASS_MARK, rows),
         "n_graded": F.when(g3.isNotNull(), rows),
-        "n_wild": F.when(wild, rows),
-        "sum_wild": F.when(wild, rows * g3),
-        "sum_ordinary": F.when(~wild, rows * g3),
+        "units": (rows * (g3 / unit).cast("bigint")).cast("decimal(28, 0)"),
     }
-    so_far = Window.partitionBy("subject").orderBy("report_date")
-    totals = (
+    same_subject, same_unit = Window.partitionBy("subject"), Window.partitionBy("subject", "unit").orderBy("day")
+    last_day_held = F.coalesce(F.lead("day").over(same_unit) - 1, F.max("day").over(same_subject))
+    running = (
         _dated_signed_rows(gold, updates)
         .filter(F.col("subject").isin(*pupils.SUBJECTS))
-        .groupBy("report_date", "subject")
+        .groupBy("subject", "report_date", unit.alias("unit"))
         .agg(*named({name: total(term) for name, term in terms.items()}))
-        .withColumns({name: F.sum(name).over(so_far) for name in terms})
+        .withColumn("day", F.dense_rank().over(same_subject.orderBy("report_date")))
+        .withColumns({name: F.sum(name).over(same_unit) for name in terms} | {"last_day": last_day_held})
     )
-    grade_sum = F.col("sum_ordinary") + F.when(F.col("n_wild") > 0, F.col("sum_wild")).otherwise(0)
-    return totals.dropna(subset="report_date").select(
-        "report_date", "subject", "n", "n_passed", F.try_divide(grade_sum, "n_graded").alias("avg_g3")
+    days = running.withColumn("day", F.explode(F.sequence("day", "last_day"))).groupBy("subject", "day")
+    totals = days.agg(
+        F.max("report_date").alias("report_date"),
+        F.sum("n").alias("n"),
+        F.sum("n_passed").alias("n_passed"),
+        F.try_divide(F.sum(F.col("units") * F.col("unit")), F.sum("n_graded")).alias("avg_g3"),
     )
+    return totals.dropna(subset="report_date").select("report_date", "subject", "n", "n_passed", "avg_g3")
 
 
 def backfill_daily_kpis(gold: DataFrame, updates: DataFrame, path: str) -> DataFrame:

@@ -7,22 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import any_of, first_match, holds, record, rows_of, sum_of
+from gradeworks.errors import UnreadableInputError
+from gradeworks.functions.columns import first_match, holds, record, rows_of
 from gradeworks.functions.text import mentions
+from gradeworks.operators.joins import look_up, stored_for_joins
+from gradeworks.operators.ranking import top_k
 from gradeworks.operators.stacking import stack
 from gradeworks.sources.csv_tables import write_csv
-from gradeworks.sources.delimited import OK, UTF_8, inspect_files
+from gradeworks.sources.delimited import OK, UTF_8, CheckedFiles
 from gradeworks.sources.landing import (
     ARCHIVE,
     LEGACY,
     MIRROR,
-    STANDARD_PATHS,
     SUBJECT_KEYWORDS,
     Landing,
     archive_members,
-    chosen_records,
+    current_contents,
     is_standard_file,
     loose_files,
+    standard_subject,
 )
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.storage import join
@@ -54,44 +57,35 @@ def load_unified(landing: Landing, output: str) -> LoadResult:
 
     Both subjects of a delivery always come from one source. Values stay the text that was handed in.
     """
-    attempts = write_parquet(source_attempts(landing), join(output, "source_attempts"))
+    tried, files = _try_sources(landing)
     worked = F.col("outcome") == OK
+    if landing.ignored is not None and tried.filter(worked).isEmpty():
+        last_error = tried.filter("is_last").first().outcome
+        raise UnreadableInputError(f"No delivery has a source that works; a last error is: {last_error}")
+    attempts = write_parquet(tried, join(output, "source_attempts"))
     failures = attempts.filter(F.col("is_last") & ~worked).select("delivery_id", "source", "outcome")
     for outcome, deliveries in failures.groupBy("outcome").count().collect():
         logger.warning("No source works for %d deliveries; their last error is: %s", deliveries, outcome)
 
-    chosen = attempts.filter(worked).select("delivery_id", F.col("source").alias("origin"), F.inline("files"))
-    records = chosen_records(_offered_files(landing), chosen, ["delivery_id", "origin", "subject"])
-    return LoadResult(write_csv(records.withColumnRenamed("origin", "source"), unified_path(output)), failures)
+    failed = attempts.filter(~worked).select("delivery_id", "source")
+    usable = files.narrowed(lambda blocks: look_up(blocks, failed, failed.columns, "left_anti"))
+    records = usable.records(["delivery_id", "source", "subject"], pupils.COLUMNS)
+    return LoadResult(write_csv(records, unified_path(output)), failures)
 
 
 def source_attempts(landing: Landing) -> DataFrame:
     """The sources tried for each delivery, up to the first that supplies both subjects.
 
     ``outcome`` is ``ok`` or the first fault among ``corrupt``, ``missing``, ``bad_encoding`` (the loader
-    takes only UTF-8) and ``unreadable``. ``files`` names the source's file for each subject.
+    takes only UTF-8) and ``unreadable``.
     """
-    # A delivery none of whose files is offered still gets its attempts.
-    facts = stack([inspect_files(_offered_files(landing)), landing.files.select("delivery_id")])
-    found = F.struct("file_id", "encoding", "status", "n_records")
-    offers = facts.groupBy("delivery_id").agg(
-        holds(F.max("corrupt")).alias("corrupt"),
-        *(
-            F.min_by(found, _preference(source, subject)).alias(f"{source}_{subject}")
-            for source in SOURCES
-            for subject in pupils.SUBJECTS
-        ),
-    )
-    judged = offers.select("delivery_id", F.array(*map(_attempt, SOURCES)).alias("attempts"))
-    n_tried = F.coalesce(F.nullif(F.array_position("attempts.outcome", OK), F.lit(0)), F.lit(len(SOURCES)))
-    tried = judged.select("delivery_id", n_tried.alias("n_tried"), F.inline_outer("attempts"))
-    return tried.filter("attempt <= n_tried").withColumn("is_last", F.expr("attempt = n_tried")).drop("n_tried")
+    return _try_sources(landing)[0]
 
 
 def pick_members(archives: DataFrame) -> DataFrame:
     """For each archive and subject the member that the loader would use, or why there is none."""
     pick = record(member_name="file_path", tier=_tier(), size_bytes="size_bytes")
-    best = [F.min_by(pick, _preference(ARCHIVE, subject)).alias(subject) for subject in pupils.SUBJECTS]
+    best = [F.min_by(pick, F.when(_offers(subject), _preference())).alias(subject) for subject in pupils.SUBJECTS]
     members = archive_members(archives, with_bytes=False)
     picks = members.groupBy("delivery_id").agg(F.max("corrupt").alias("corrupt"), *best)
     per_subject = picks.select("*", rows_of(record(subject=F.lit(name), pick=name) for name in pupils.SUBJECTS))
@@ -99,38 +93,57 @@ def pick_members(archives: DataFrame) -> DataFrame:
     return per_subject.select("delivery_id", "subject", status.alias("status"), "pick.*")
 
 
-def _offered_files(landing: Landing) -> DataFrame:
-    return loose_files(landing.files, is_standard_file(LEGACY, MIRROR)).union(archive_members(landing.archives))
+def _try_sources(landing: Landing) -> tuple[DataFrame, CheckedFiles]:
+    """The attempts, and the files checked for them. A source is opened only for deliveries that still need one."""
+    standard = current_contents(loose_files(landing.files, is_standard_file(LEGACY, MIRROR)))
+    waiting = stack([landing.files.select("delivery_id"), landing.archives.select("delivery_id")])
+    attempts, blocks = [], []
+    for source in SOURCES:
+        offers = landing.archives if source == ARCHIVE else standard.filter(F.col("origin") == source)
+        if attempts:
+            waiting = stored_for_joins(attempts[-1].filter(F.col("outcome") != OK).select("delivery_id"))
+            offers = offers.join(waiting, "delivery_id", "left_semi")
+        chosen = _best_members(offers) if source == ARCHIVE else offers.withColumn("subject", standard_subject())
+        chosen = chosen.selectExpr("delivery_id", "origin AS source", "subject", "corrupt", "file_bytes")
+        files = CheckedFiles.of(chosen)
+        attempts.append(_attempt(source, stack([files.facts, waiting])))
+        blocks.append(files.blocks)
+    return stack(attempts), CheckedFiles(stack(blocks))
+
+
+def _best_members(archives: DataFrame) -> DataFrame:
+    """Each archive's member for each subject. A corrupt archive's own row stands in for both."""
+    subjects = F.array(*(F.when(F.col("corrupt") | _offers(subject), subject) for subject in pupils.SUBJECTS))
+    offers = archive_members(archives).withColumn("subject", F.explode(subjects)).dropna(subset="subject")
+    return top_k(offers, ["delivery_id", "subject"], [_preference()], 1)
+
+
+def _offers(subject: str) -> Column:
+    return mentions("file_path", SUBJECT_KEYWORDS[subject])
 
 
 def _tier() -> Column:
     return F.when(mentions("file_path", PREFERRED_WORD), 1).otherwise(2)
 
 
-def _preference(source: str, subject: str) -> Column:
-    """A sort key, lowest first, among the files that the source offers for the subject; null for others."""
-    if source == ARCHIVE:
-        offered = mentions("file_path", SUBJECT_KEYWORDS[subject])
-        order = F.struct(_tier(), F.char_length("file_path"), "file_id")
-    else:
-        offered = F.col("file_path") == STANDARD_PATHS[subject]
-        order = F.bitwise_not("file_id")
-    return F.when((F.col("origin") == source) & offered, order)
+def _preference() -> Column:
+    """A sort key among the members that an archive offers for a subject, lowest first."""
+    return F.struct(_tier(), F.char_length("file_path"), "file_id")
 
 
-def _attempt(source: str) -> Column:
-    files = {subject: F.col(f"{source}_{subject}") for subject in pupils.SUBJECTS}
+def _attempt(source: str, facts: DataFrame) -> DataFrame:
+    """One row per delivery, from the facts of its up to two files and any rows without facts."""
     faults = {
-        "corrupt": F.col("corrupt") if source == ARCHIVE else F.lit(False),
-        "missing": any_of(file["encoding"].isNull() for file in files.values()),
-        "bad_encoding": any_of(file["encoding"] != UTF_8 for file in files.values()),
-        "unreadable": any_of(file["status"] != OK for file in files.values()),
+        "corrupt": holds(F.max("corrupt")),
+        "missing": F.count("encoding") < len(pupils.SUBJECTS),
+        "bad_encoding": F.max(F.col("encoding") != UTF_8),
+        "unreadable": F.max(F.col("status") != OK),
     }
     outcome = first_match(faults).otherwise(OK)
-    return record(
-        attempt=F.lit(SOURCES.index(source) + 1),
-        source=F.lit(source),
-        outcome=outcome,
-        n_records=F.when(outcome == OK, sum_of(file["n_records"] for file in files.values())),
-        files=F.array(*(record(subject=F.lit(subject), file_id=file["file_id"]) for subject, file in files.items())),
+    return facts.groupBy("delivery_id").agg(
+        F.lit(SOURCES.index(source) + 1).alias("attempt"),
+        F.lit(source).alias("source"),
+        outcome.alias("outcome"),
+        F.when(outcome == OK, F.sum("n_records")).alias("n_records"),
+        ((outcome == OK) | (source == SOURCES[-1])).alias("is_last"),
     )

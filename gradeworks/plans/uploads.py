@@ -13,11 +13,12 @@ from gradeworks.functions.statistics import total
 from gradeworks.functions.text import base_name, is_csv
 from gradeworks.operators.cleaning import coerce_numeric
 from gradeworks.operators.inference import inferred_type
+from gradeworks.operators.joins import stored_for_joins
 from gradeworks.operators.quality import apply_rules, check_column
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.plans.rules import numeric_rules
-from gradeworks.sources.delimited import OK, count_values, inspect_files, read_records
+from gradeworks.sources.delimited import OK, CheckedFiles, count_values, inspect_files, read_records
 from gradeworks.sources.landing import (
     ARCHIVE,
     FILE_KEY,
@@ -25,7 +26,6 @@ from gradeworks.sources.landing import (
     MIRROR,
     Landing,
     archive_members,
-    chosen_records,
     current_files,
     loose_files,
 )
@@ -51,11 +51,12 @@ def scan_archives(archives: DataFrame, errors_path: str) -> ArchiveScan:
     members = archive_members(archives).selectExpr("delivery_id", "file_path AS member_name", "corrupt", "file_bytes")
     unreadable = F.isnotnull("member_name") & (F.col("status") != OK)
     error = F.when(F.col("corrupt"), "corrupt_archive").when(unreadable, F.col("status")).alias("error")
-    faults = inspect_files(members).select("delivery_id", "member_name", error).dropna(subset="error")
+    checked = CheckedFiles.of(members)
+    faults = checked.facts.select("delivery_id", "member_name", error).dropna(subset="error")
     errors = write_parquet(faults, errors_path)
     if count := errors.count():
         logger.warning("%d archives and members cannot be read; see %s", count, errors_path)
-    return ArchiveScan(read_records(members.drop("corrupt"), pupils.COLUMNS).drop("encoding"), errors)
+    return ArchiveScan(checked.records(["delivery_id", "member_name"], pupils.COLUMNS), errors)
 
 
 def scan_uploads(files: DataFrame) -> DataFrame:
@@ -150,41 +151,37 @@ def rule_failures_per_file(files: DataFrame) -> DataFrame:
 def compare_mirror(files: DataFrame) -> DataFrame:
     """Whether each current mirror file holds the same multiset of records as its legacy original.
 
-    Files with identical bytes, which are most, are settled by their digests and never parsed.
+    Of two files with identical bytes, which most are, one is checked and neither is split into cells.
     """
     contents = loose_files(files, F.col("origin").isin(*_MIRRORED_ORIGINS) & is_csv("file_path"))
-    pairs = materialize(_mirrored_pairs(contents))
-    readable = F.isnotnull("legacy.n_records") & F.isnotnull("mirror.n_records")
-    identical = F.col("legacy.digest") == F.col("mirror.digest")
-
-    both_files = rows_of(record(origin=F.lit(origin), file_id=f"{origin}.file_id") for origin in _MIRRORED_ORIGINS)
-    differing = pairs.filter(readable & ~identical).select(*_MIRRORED_PATH, both_files)
-    records = chosen_records(contents, differing, [*_MIRRORED_PATH, "origin"])
+    wanted = stored_for_joins(_mirrored_files(contents))
+    checked = CheckedFiles.of(contents.select(*FILE_KEY, "file_path", "file_bytes").join(wanted, ["origin", "file_id"]))
+    differing = checked.narrowed(lambda blocks: blocks.filter("NOT identical"))
+    records = differing.records([*_MIRRORED_PATH, "origin"], pupils.COLUMNS)
     copies = records.groupBy(*_MIRRORED_PATH, fingerprint(pupils.COLUMNS).alias("record")).agg(
         *(F.count_if(F.col("origin") == origin).alias(origin) for origin in _MIRRORED_ORIGINS)
     )
-    shared = F.when(identical, F.col("legacy.n_records")).otherwise(0)
-    unparsed = pairs.select(*_MIRRORED_PATH, readable.alias("readable"), *map(shared.alias, _MIRRORED_ORIGINS))
+    shared, readable = F.when(F.col("identical"), F.col("n_records")).otherwise(0), F.col("status") == OK
+    unparsed = checked.facts.select(*_MIRRORED_PATH, readable.alias("readable"), *map(shared.alias, _MIRRORED_ORIGINS))
 
     n_both, n_legacy, n_mirror = total(F.least(LEGACY, MIRROR)), total(LEGACY), total(MIRROR)
     counts = {"n_both": n_both, "n_only_legacy": n_legacy - n_both, "n_only_mirror": n_mirror - n_both}
-    verdict = first_match({"unreadable": ~F.max("readable"), "same": n_legacy + n_mirror == 2 * n_both})
+    verdict = first_match({"unreadable": ~F.min("readable"), "same": n_legacy + n_mirror == 2 * n_both})
     by_path = stack([copies, unparsed]).groupBy(*_MIRRORED_PATH)
     return by_path.agg(
         verdict.otherwise("different").alias("verdict"),
-        *(F.when(F.max("readable"), value).alias(name) for name, value in counts.items()),
+        *(F.when(F.min("readable"), value).alias(name) for name, value in counts.items()),
     )
 
 
-def _mirrored_pairs(contents: DataFrame) -> DataFrame:
-    """Per path present at both origins, a struct per origin on its current file; no count means unreadable."""
-    described = inspect_files(contents.withColumn("digest", F.sha2("file_bytes", 256)))
-    facts = F.struct("file_id", "digest", "n_records")
-    current = (
-        F.max_by(facts, F.when(F.col("origin") == origin, F.col("file_id"))).alias(origin)
-        for origin in _MIRRORED_ORIGINS
-    )
-    return described.groupBy(*_MIRRORED_PATH).agg(*current).dropna(subset=list(_MIRRORED_ORIGINS))
+def _mirrored_files(contents: DataFrame) -> DataFrame:
+    """The current files of the paths that both origins have; only the original if the two are ``identical``."""
+    upload = record(file_id="file_id", digest=F.sha2("file_bytes", 256))
+    current = (F.max(F.when(F.col("origin") == origin, upload)).alias(origin) for origin in _MIRRORED_ORIGINS)
+    pairs = contents.groupBy(*_MIRRORED_PATH).agg(*current).dropna(subset=list(_MIRRORED_ORIGINS))
+    both = rows_of(record(origin=F.lit(origin), file_id=f"{origin}.file_id") for origin in _MIRRORED_ORIGINS)
+    files = pairs.select(F.col("legacy.digest").eqNullSafe(F.col("mirror.digest")).alias("identical"), both)
+    return files.filter(~F.col("identical") | (F.col("origin") == LEGACY))
 
 
 def _csv_uploads(files: DataFrame) -> DataFrame:

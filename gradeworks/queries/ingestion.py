@@ -4,9 +4,11 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeworks.plans import gold, loading, refresh, uploads
+from gradeworks.functions.text import is_csv
+from gradeworks.plans import gold, loading, open_schema, refresh, uploads
 from gradeworks.plans.rules import check_rows
-from gradeworks.sources.landing import Landing
+from gradeworks.sources.delimited import CheckedFiles
+from gradeworks.sources.landing import LEGACY, Landing, current_contents
 from gradeworks.sources.parquet import load_table
 from gradeworks.storage import materialize, small_table, work_folder
 
@@ -35,7 +37,7 @@ def gated_refresh(spark: SparkSession, data_dir: str, run_ts: str = "20250701_08
 
 def source_fallback_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source tried for each delivery, in order, with its outcome."""
-    return loading.source_attempts(Landing.from_tables(spark, data_dir)).drop("files")
+    return loading.source_attempts(Landing.from_tables(spark, data_dir))
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +47,15 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_copy_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unconverted copy, kept per subject, of the legacy files that gold is built from."""
-    landing = Landing.from_tables(spark, data_dir)
-    return gold.save_raw_copy(landing, materialize(gold.decide_deliveries(landing)), work_folder(spark, "raw-copy"))
+    deliveries = gold.decide_deliveries(Landing.from_tables(spark, data_dir))
+    legacy = deliveries.chosen.narrowed(lambda files: files.filter(files.origin == LEGACY))
+    records = gold.accepted_records(legacy, materialize(gold.rejected_deliveries(deliveries.decisions)))
+    return gold.save_raw_copy(records, work_folder(spark, "raw-copy"))
 
 
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that cannot go into gold and why, so that their schools can be asked to send them again."""
-    return gold.rejected_deliveries(gold.decide_deliveries(Landing.from_tables(spark, data_dir)))
+    return gold.rejected_deliveries(gold.decide_deliveries(Landing.from_tables(spark, data_dir)).decisions)
 
 
 def dq_delivery_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,12 @@ def mirror_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.compare_mirror(_files(spark, data_dir))
 
 
+def open_schema_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A description of each column of the table that all current CSV uploads make, whatever their layouts."""
+    current = current_contents(_files(spark, data_dir).filter(is_csv("file_path"))).select("file_id", "file_bytes")
+    return open_schema.ingest_files(CheckedFiles.of(current), "file_id", work_folder(spark, "open-schema"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "landing_files")
 

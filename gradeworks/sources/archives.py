@@ -5,7 +5,6 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,25 +38,18 @@ def csv_members(archives: DataFrame, key: str, with_bytes: bool = True) -> DataF
     return unpack_column(archives.select(key, "file_bytes"), "file_bytes", unpack, _MEMBER_FIELDS, "file_bytes")
 
 
-def _archive_rows(content: bytes | None, with_bytes: bool) -> Iterator[tuple]:
-    archive = _open_if_intact(content)
-    yield archive is None, None, None, None, None
-    if archive is None:
-        return
-    last_of_name = {entry.filename: (number, entry) for number, entry in enumerate(archive.infolist())}
-    for name, (number, entry) in last_of_name.items():
-        if name.lower().endswith(".csv"):
-            yield False, number, name, entry.file_size, archive.read(entry) if with_bytes else None
-
-
-def _open_if_intact(content: bytes | None) -> zipfile.ZipFile | None:
-    """Stream every entry through its checksum, so that memory does not grow with the unpacked size."""
+def _archive_rows(content: bytes | None, with_bytes: bool) -> list[tuple]:
+    """Inflate every entry once. What is not kept is streamed through its checksum, so it takes no memory."""
+    members = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for entry in archive.infolist():
+        for number, entry in enumerate(archive.infolist()):
             with archive.open(entry) as stream:
+                if entry.filename.lower().endswith(".csv"):
+                    kept = stream.read() if with_bytes else None
+                    members[entry.filename] = False, number, entry.filename, entry.file_size, kept
                 while stream.read(_CHUNK_BYTES):
                     pass
     except _ARCHIVE_ERRORS:
-        return None
-    return archive
+        return [(True, None, None, None, None)]
+    return [(False, None, None, None, None), *members.values()]

@@ -1,72 +1,134 @@
-"""Parquet tables that change in numbered batches, any of which may be written twice.
+"""Plain Parquet tables that change in numbered batches, any of which may be written twice.
 
-A batch has its own folder and counts only once that is complete. Writing it again after a stop
-replaces it, which makes a table exactly-once when fed from ``foreachBatch``.
+Writing a batch again after a stop gives the same table, which makes these exactly-once when they are fed
+from ``foreachBatch``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import is_complete, join, list_names, small_table
+from gradeworks.storage import exists, is_complete, join, list_names, small_table
 
-_CHANGES = "changes-"
-_WHOLE = "whole-"
+BUCKET = "bucket"
+# Buckets of a table, unless its job is told otherwise. The number must stay the same for the table's life.
+DEFAULT_BUCKETS = 1024
 
+_BATCH = "batch"
 
-@dataclass(frozen=True)
-class BatchTable:
-    """A table stored as its last whole version plus the changes of later batches.
 
-    A batch costs only its own rows, however large the table is. Readers fold the batches together
-    with ``merge``; without one the table only grows. After ``compact_after`` batches the folded table
-    is stored as a new whole version. Older folders are then unused, and left to the retention rules of
-    the storage, because a slow reader may still be on them.
-    """
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that only grows, with a partition per batch."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 50
 
-    def append(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Store the changes of one batch, already merged among themselves, and return them as stored."""
-        stored = write_parquet(changes, self._folder(_CHANGES, batch_id))
-        if self.merge and len(self._changes_after(self.last_whole(), None)) >= self.compact_after:
-            self.replace(batch_id, self.read())
-        return stored
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of one batch and return them as stored."""
+        return write_parquet(rows, join(self.path, f"{_BATCH}={batch_id}"))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        if not list_names(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(_with_column(self.schema, _BATCH)).parquet(self.path)
+        return (rows if before is None else rows.filter(F.col(_BATCH) < before)).drop(_BATCH)
+
+
+@dataclass(frozen=True)
+class BatchVersions:
+    """A small table that each batch writes anew. A version counts once it is complete."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table after that batch and return them as stored."""
-        return write_parquet(rows, self._folder(_WHOLE, batch_id))
+        return write_parquet(rows, self._folder(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current table, or the table as it stood before a batch."""
-        whole = self.last_whole(before)
-        changes = self._changes_after(whole, before)
-        folders = changes if whole is None else [self._folder(_WHOLE, whole), *changes]
-        if not folders:
+        if (batch_id := self.last(before)) is None:
             return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
-    def last_whole(self, before: int | None = None) -> int | None:
-        """The batch of the newest complete whole version, if there is one."""
-        newest_first = reversed(self._batch_ids(_WHOLE, before))
-        return next((batch for batch in newest_first if is_complete(self.spark, self._folder(_WHOLE, batch))), None)
+    def last(self, before: int | None = None) -> int | None:
+        """The batch of the newest complete version, if there is one."""
+        names = list_names(self.spark, self.path)
+        ids = (int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
+        earlier = sorted((batch for batch in ids if before is None or batch < before), reverse=True)
+        return next((batch for batch in earlier if is_complete(self.spark, self._folder(batch))), None)
 
-    def _changes_after(self, whole: int | None, before: int | None) -> list[str]:
-        later = (batch for batch in self._batch_ids(_CHANGES, before) if whole is None or batch > whole)
-        folders = (self._folder(_CHANGES, batch) for batch in later)
-        return [folder for folder in folders if is_complete(self.spark, folder)]
+    def _folder(self, batch_id: int) -> str:
+        return join(self.path, f"version-{batch_id}")
 
-    def _batch_ids(self, kind: str, before: int | None) -> list[int]:
-        ids = (int(name.removeprefix(kind)) for name in list_names(self.spark, self.path) if name.startswith(kind))
-        return sorted(batch for batch in ids if before is None or batch < before)
 
-    def _folder(self, kind: str, batch_id: int) -> str:
-        return join(self.path, f"{kind}{batch_id}")
+@dataclass(frozen=True)
+class BucketedTables:
+    """Tables below ``folder`` that change together, partitioned by the same ``bucket`` of their keys.
+
+    A batch rewrites only the buckets that it touches. Their new content is staged first, so a stop while
+    they are being replaced loses nothing: the repeated batch finds it and replaces them again.
+    """
+
+    spark: SparkSession
+    folder: str
+    schemas: Mapping[str, StructType | str]
+    bucket: Column
+
+    def read(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """One of the tables, or just some of its buckets."""
+        if not exists(self.spark, join(self.folder, name)):
+            return small_table(self.spark, [], self.schemas[name])
+        rows = self._scan(name, join(self.folder, name))
+        return (rows if buckets is None else rows.filter(F.col(BUCKET).isin(*buckets))).drop(BUCKET)
+
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Replace a whole table."""
+        write_parquet(self._by_bucket(rows), join(self.folder, name), partition_by=[BUCKET])
+
+    def merge(self, batch_id: int, changes: DataFrame, combine: Callable[..., Sequence[DataFrame]]) -> None:
+        """Replace the buckets of the materialized ``changes`` by what ``combine`` makes of their present rows.
+
+        ``combine`` takes and returns one table per schema, in their order.
+        """
+        buckets = [bucket for bucket, in changes.select(self.bucket).distinct().collect()]
+        if not buckets:
+            return
+        staged = {name: join(self.folder, "staged", name) for name in self.schemas}
+        marker = join(self.folder, "staged", "batch")
+        if not is_complete(self.spark, marker) or self.spark.read.parquet(marker).first()[0] != batch_id:
+            combined = combine(*(self.read(name, buckets) for name in staged))
+            for path, rows in zip(staged.values(), combined, strict=True):
+                write_parquet(self._by_bucket(rows), path, partition_by=[BUCKET])
+            write_parquet(small_table(self.spark, [{_BATCH: batch_id}], f"{_BATCH} bigint"), marker)
+
+        for name, path in staged.items():
+            rows, target = self._scan(name, path), join(self.folder, name)
+            rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy=BUCKET)
+            outdated = set(list_names(self.spark, target)) - set(list_names(self.spark, path))
+            for emptied in outdated & {f"{BUCKET}={bucket}" for bucket in buckets}:
+                write_parquet(small_table(self.spark, [], self.schemas[name]), join(target, emptied))
+
+    def _scan(self, name: str, path: str) -> DataFrame:
+        return self.spark.read.schema(_with_column(self.schemas[name], BUCKET)).parquet(path)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Gather each bucket's rows for few files; Spark splits a bucket that is too large for one task."""
+        return rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+
+
+def id_bucket(column: str, neighbours: int, n_buckets: int) -> Column:
+    """A bucket that so many consecutive ids share, so that a batch of recent ids touches few buckets."""
+    return F.pmod(F.call_function("div", F.col(column), F.lit(neighbours)), F.lit(n_buckets))
+
+
+def _with_column(schema: StructType | str, name: str) -> StructType:
+    return StructType([*(StructType.fromDDL(schema) if isinstance(schema, str) else schema)]).add(name, "long")

@@ -1,29 +1,32 @@
 """Delimited text held as bytes in a column ``file_bytes``, each file with its own header and encoding.
 
 Spark's CSV reader applies one schema and one encoding to all files and silently repairs broken ones.
-Uploads need the opposite, so the executors split them with the standard ``csv`` module:
+Uploads need the opposite. A file is UTF-8, where a leading byte-order mark is no content, or else Latin-1
+as a whole, and its first line is the header; :mod:`gradeworks.sources.splitting` states the other rules.
 
-* A file is UTF-8, where a leading byte-order mark is no content, or else Latin-1 as a whole.
-* Lines end in LF, CRLF or CR, and empty lines are skipped. The first line is the header.
-* A field that starts with a quote may hold separators, line breaks and doubled quotes. Any other
-  quote, and text after the closing one, is ordinary content.
-
-Only the splitting happens here. Choosing files, typing values and counting are left to Spark.
+Reading has two steps. *Checking* finds a file's lines, judges it and cuts it into blocks of records. Jobs
+then drop the files that they do not want, and *splitting* turns the remaining blocks into Arrow columns.
+Neither step touches a single cell from Python.
 """
 
-import csv
-import io
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+import codecs
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, zip_longest
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gradeworks.errors import UnreadableInputError
 from gradeworks.functions.columns import quoted
+from gradeworks.sources.splitting import Fields
 from gradeworks.sources.unpacking import unpack_column
+from gradeworks.storage import materialize
 
 OK = "ok"
 UTF_8 = "utf-8"
@@ -31,13 +34,80 @@ LATIN_1 = "latin-1"
 SEPARATOR = ";"
 # The spellings of a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
+BLOCK_BYTES = 1 << 20
 
 _FACT_FIELDS = (
     "encoding string, status string, header array<string>, n_records bigint, n_short bigint, n_non_ascii bigint"
 )
-_RECORDS_PER_BLOCK = 1000
-# A field may fill its whole file, and Spark holds a value of up to this many bytes.
-_LONGEST_FIELD = 2**31 - 1
+_ABSENT = np.iinfo(np.int32).max
+
+
+@dataclass(frozen=True)
+class CheckedFiles:
+    """Files as stored rows that each hold a block of records under a copy of the header.
+
+    Every row has its file's own columns and those of :func:`inspect_files`. An unreadable file has one row
+    without a block.
+    """
+
+    blocks: DataFrame
+    separator: str = SEPARATOR
+
+    @classmethod
+    def of(cls, files: DataFrame, separator: str = SEPARATOR, block_bytes: int = BLOCK_BYTES) -> "CheckedFiles":
+        """Check the files once, into the shared folder."""
+        check = partial(_block_rows, separator=separator, block_bytes=block_bytes)
+        fields = f"{_FACT_FIELDS}, _records_before bigint, _block binary"
+        return cls(materialize(unpack_column(files, "file_bytes", check, fields, "_block")), separator)
+
+    @property
+    def facts(self) -> DataFrame:
+        """One row per file."""
+        return self.blocks.filter("_records_before = 0").drop("_records_before", "_block")
+
+    def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> "CheckedFiles":
+        """The files that a filter or a lookup on their own columns keeps."""
+        return CheckedFiles(choose(self.blocks), self.separator)
+
+    def require_readable(self) -> None:
+        """Raise, naming a file by its ``file_path``, unless all can be read."""
+        if broken := self.facts.filter(F.col("status") != OK).select("file_path", "status").first():
+            raise UnreadableInputError(f"The file {broken.file_path} cannot be read: {broken.status}")
+
+    def records(self, keep: Sequence[str], columns: Sequence[str], with_headers: bool = False) -> DataFrame:
+        """One row per record of a readable file: the file's columns ``keep``, ``record_no`` from 1, and ``columns``.
+
+        Columns are found by name in each file's own header, ignoring case. Values are untrimmed text, and
+        null for null tokens, absent columns and short records. ``with_headers`` adds each file's header as
+        record 0, which shows the columns that it has.
+        """
+        fields = ", ".join(["record_no bigint", *(f"_{number} string" for number in range(len(columns)))])
+        split = partial(_records, columns=[name.lower() for name in columns], with_headers=with_headers)
+        return self._split(keep, split, fields).toDF(*keep, "record_no", *columns)
+
+    def value_counts(self, keep: Sequence[str]) -> DataFrame:
+        """Partial counts ``n`` of each ``value`` under ``column_no`` and ``column_name``.
+
+        Every header field of every readable file appears, and its counts add up to the file's records.
+        """
+        return self._split(keep, _value_counts, "column_no int, column_name string, value string, n bigint")
+
+    def _split(self, keep: Sequence[str], split: Callable[["_Lines"], list], fields: str) -> DataFrame:
+        """A file's first block is split where it lies. Only further blocks are shuffled, to spread a huge file."""
+        readable = self.blocks.filter(F.col("status") == OK).selectExpr(*map(quoted, keep), "_records_before", "_block")
+        blocks = readable.filter("_records_before = 0").union(readable.filter("_records_before > 0").hint("rebalance"))
+        schema = StructType([*blocks.schema[: len(keep)], *StructType.fromDDL(fields)])
+        separator = self.separator
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                portion = np.cumsum(pc.binary_length(batch["_block"])) // BLOCK_BYTES
+                for start, end in pairwise([*np.unique(portion, return_index=True)[1], len(batch)]):
+                    rows = batch[start:end]
+                    source, *columns = split(_Lines(rows, separator))
+                    yield pa.record_batch([*(rows[name].take(source) for name in keep), *columns], schema.names)
+
+        return blocks.mapInArrow(run, schema)
 
 
 def inspect_files(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
@@ -48,139 +118,128 @@ def inspect_files(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     shape is ``header`` (in lower case), ``n_records``, ``n_short`` (those shorter than the header) and
     ``n_non_ascii``.
     """
-    return unpack_column(files, "file_bytes", partial(_facts, separator=separator), _FACT_FIELDS)
+    return unpack_column(files, "file_bytes", lambda content: _check(content, separator, BLOCK_BYTES)[:1], _FACT_FIELDS)
 
 
 def read_records(
-    files: DataFrame,
-    columns: Sequence[str],
-    separator: str = SEPARATOR,
-    *,
-    with_headers: bool = False,
-    strict: bool = False,
+    files: DataFrame, columns: Sequence[str], separator: str = SEPARATOR, *, with_headers: bool = False
 ) -> DataFrame:
-    """Replace ``file_bytes`` by one row per record: ``encoding``, ``record_no`` from 1, and ``columns``.
-
-    Columns are found by name in each file's own header, ignoring case. Values are untrimmed text, and
-    null for null tokens, absent columns and short records. ``with_headers`` adds each file's header as
-    record 0, which shows the columns that it has. An unreadable file gives no rows or, if ``strict``,
-    fails the query.
-    """
-    unpack = partial(_records, columns=columns, separator=separator)
-    fields = ", ".join(["record_no bigint", *(f"{quoted(name)} string" for name in columns)])
-    lines = unpack_column(_readable_blocks(files, separator, strict), "_block", unpack, fields)
-    is_file_header = (F.col("record_no") == 0) & (F.col("_records_before") == 0)
-    wanted = lines.filter((F.col("record_no") > 0) | (is_file_header & with_headers))
-    return wanted.withColumn("record_no", F.col("_records_before") + F.col("record_no")).drop("_records_before")
+    """Replace ``file_bytes`` by ``encoding`` and the :meth:`CheckedFiles.records`; an unreadable file has none."""
+    keep = [*files.drop("file_bytes").columns, "encoding"]
+    return CheckedFiles.of(files, separator).records(keep, columns, with_headers)
 
 
 def count_values(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
-    """Replace ``file_bytes`` by partial counts ``n`` of each ``value`` under ``column_no`` and ``column_name``.
-
-    Every header field of every readable file appears, and its counts add up to the file's records.
-    """
-    fields = "column_no int, column_name string, _counts map<string, bigint>"
-    unpack = partial(_value_counts, separator=separator)
-    per_field = unpack_column(_readable_blocks(files, separator).drop("_records_before"), "_block", unpack, fields)
-    counts = per_field.select("*", F.explode_outer("_counts").alias("value", "n")).drop("_counts")
-    return counts.withColumn("value", F.when(~F.col("value").isin(*NULL_TOKENS), F.col("value")))
-
-
-def _readable_blocks(files: DataFrame, separator: str, strict: bool = False) -> DataFrame:
-    """Cut files into blocks and deal these to all tasks, so that a huge file does not hold up the job."""
-    fields = "encoding string, status string, _records_before bigint, _block string"
-    blocks = unpack_column(files, "file_bytes", partial(_blocks, separator=separator), fields, "_block")
-    readable = F.col("status") == OK
-    if strict:
-        file = F.to_json(F.struct(*files.drop("file_bytes").columns, "status"))
-        readable = F.assert_true(readable, F.concat(F.lit("A file cannot be read: "), file)).isNull()
-    return blocks.filter(readable).drop("status").hint("rebalance")
-
-
-@dataclass
-class _Layout:
-    """A decoded file and, for each of its lines, the number of fields and the offset at which it ends."""
-
-    status: str
-    encoding: str | None = None
-    text: str = ""
-    widths: list[int] = field(default_factory=list)
-    ends: list[int] = field(default_factory=list)
-
-    @classmethod
-    def of(cls, content: bytes | None, separator: str) -> "_Layout":
-        if content is None:
-            return cls("missing")
-        try:
-            layout = cls(OK, UTF_8, content.decode(UTF_8).removeprefix("\N{BOM}"))
-        except UnicodeDecodeError:
-            layout = cls(OK, LATIN_1, content.decode(LATIN_1))
-        stream = io.StringIO(layout.text, newline="")
-        # An extra empty line comes back without fields, unless a quote that never closes swallows it.
-        for fields in _split(chain(stream, [""]), separator):
-            if fields:
-                layout.widths.append(len(fields))
-                layout.ends.append(stream.tell())
-        if not layout.widths:
-            layout.status = "empty"
-        elif fields:
-            layout.status = "open_quote"
-        elif max(layout.widths) > layout.widths[0]:
-            layout.status = "extra_fields"
-        return layout
-
-    @property
-    def header_line(self) -> str:
-        return self.text[: self.ends[0]]
-
-    @property
-    def n_records(self) -> int:
-        return len(self.widths) - 1
-
-
-def _split(lines: Iterator[str], separator: str) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    return csv.reader(lines, delimiter=separator)
-
-
-def _lines(text: str, separator: str) -> list[list[str]]:
-    return [fields for fields in _split(io.StringIO(text, newline=""), separator) if fields]
-
-
-def _facts(content: bytes | None, separator: str) -> Iterator[tuple]:
-    file = _Layout.of(content, separator)
-    if file.status != OK:
-        yield file.encoding, file.status, None, None, None, None
-        return
-    header = [name.lower() for name in _lines(file.header_line, separator)[0]]
-    n_short = len(file.widths) - file.widths.count(len(header))
-    n_non_ascii = len(file.text) - len(file.text.encode("ascii", "ignore"))
-    yield file.encoding, OK, header, file.n_records, n_short, n_non_ascii
-
-
-def _blocks(content: bytes | None, separator: str) -> Iterator[tuple]:
-    """Runs of records, each under a copy of the header. A file without records is one block."""
-    file = _Layout.of(content, separator)
-    if file.status != OK:
-        yield file.encoding, file.status, None, None
-        return
-    for before in range(0, max(file.n_records, 1), _RECORDS_PER_BLOCK):
-        last = min(before + _RECORDS_PER_BLOCK, file.n_records)
-        yield file.encoding, OK, before, file.header_line + file.text[file.ends[before] : file.ends[last]]
-
-
-def _records(block: str, columns: Sequence[str], separator: str) -> Iterator[tuple]:
-    lines = _lines(block, separator)
-    header = [name.lower() for name in lines[0]]
-    # An absent column points just past the header, where every padded line has an empty field.
-    positions = [header.index(name) if name in header else len(header) for name in map(str.lower, columns)]
-    null_tokens = frozenset(NULL_TOKENS)
-    for line_no, fields in enumerate(lines):
-        fields += [""] * (len(header) + 1 - len(fields))
-        yield line_no, *[None if (value := fields[at]) in null_tokens else value for at in positions]
-
-
-def _value_counts(block: str, separator: str) -> Iterator[tuple]:
-    columns = zip_longest(*_lines(block, separator), fillvalue="")
-    for column_no, (name, *values) in enumerate(columns, start=1):
-        yield column_no, name, list(Counter(values).items())
+    """Replace ``file_bytes`` by the :meth:`CheckedFiles.value_counts`."""
+    return CheckedFiles.of(files, separator).value_counts(files.drop("file_bytes").columns)
+
+
+def _check(content: bytes | None, separator: str, block_bytes: int) -> tuple[tuple, Iterator[tuple]]:
+    """A file's facts and, on demand, its blocks. Only a block's worth of it is ever copied."""
+
+    def unreadable(encoding: str | None, status: str) -> tuple[tuple, Iterator[tuple]]:
+        return (encoding, status, None, None, None, None), iter([(0, None)])
+
+    if content is None:
+        return unreadable(None, "missing")
+    encoding, n_non_ascii = _encoding(content)
+    start = 0
+    if encoding == UTF_8 and content.startswith(codecs.BOM_UTF8):
+        start, n_non_ascii = len(codecs.BOM_UTF8), n_non_ascii - 1
+    header, cuts, n_records, n_short, widest, reach = None, [], 0, 0, 0, block_bytes
+    while start < len(content):
+        is_last = start + reach >= len(content)
+        window = content[start : start + reach] + b"\n" * is_last
+        fields = Fields.of(window, separator)
+        if is_last and fields.consumed < len(window):
+            return unreadable(encoding, "open_quote")
+        widths, first = np.diff(fields.lines), 0
+        if header is None and len(widths):
+            first = fields.line_ends[0]
+            header, width, widths = window[:first].decode(encoding).encode(), widths[0], widths[1:]
+        if len(widths):
+            cuts.append((n_records, start + first, start + fields.consumed))
+            n_records += len(widths)
+            n_short += (widths < width).sum()
+            widest = widths.max(initial=widest)
+        start, reach = start + fields.consumed, block_bytes if fields.consumed else 2 * reach
+    if header is None or widest > width:
+        return unreadable(encoding, "empty" if header is None else "extra_fields")
+
+    names = [name.lower() for name in Fields.of(header, separator).cells().to_pylist()]
+    blocks = (
+        (before, header + content[start:end].decode(encoding).encode() + b"\n")
+        for before, start, end in cuts or [(0, 0, 0)]
+    )
+    return (encoding, OK, names, n_records, int(n_short), n_non_ascii), blocks
+
+
+def _block_rows(content: bytes | None, separator: str, block_bytes: int) -> Iterator[tuple]:
+    facts, blocks = _check(content, separator, block_bytes)
+    return (facts + block for block in blocks)
+
+
+def _encoding(content: bytes) -> tuple[str, int]:
+    """The file's encoding, and how many of its characters are beyond ASCII."""
+
+    def count_as(encoding: str) -> tuple[str, int]:
+        parts = (content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES))
+        texts = codecs.iterdecode(parts, encoding)
+        return encoding, sum(len(text) - len(text.encode("ascii", "ignore")) for text in texts)
+
+    try:
+        return count_as(UTF_8)
+    except UnicodeDecodeError:
+        return count_as(LATIN_1)
+
+
+class _Lines:
+    """The cells of several blocks. For each line: its block, its first cell, its width, and its number in the block."""
+
+    def __init__(self, rows: pa.RecordBatch, separator: str):
+        fields = Fields.of(b"".join(rows["_block"].to_pylist()), separator)
+        self.cells = fields.cells()
+        self.is_null = np.asarray(pc.is_in(self.cells, pa.array(NULL_TOKENS)))
+        self.first, self.width = fields.lines[:-1], np.diff(fields.lines)
+        self.block = np.searchsorted(np.cumsum(pc.binary_length(rows["_block"])), fields.line_ends)
+        self.headers = np.searchsorted(self.block, np.arange(len(rows)))
+        self.number = np.arange(len(self.block)) - self.headers[self.block]
+        self.records_before = rows["_records_before"].to_numpy()[self.block]
+
+
+def _records(lines: _Lines, columns: Sequence[str], with_headers: bool) -> list:
+    header_cells = np.flatnonzero(np.repeat(lines.number == 0, lines.width))
+    block = np.repeat(np.arange(len(lines.headers)), lines.width[lines.headers])
+    names = lines.cells.take(header_cells).dictionary_encode()
+    numbers = {name: number for number, name in enumerate(columns)}
+    wanted = np.array([numbers.get(name.lower(), -1) for name in names.dictionary.to_pylist()])[names.indices]
+    # Unknown names land in a spare last row, and of equal names the first counts.
+    positions = np.full((len(columns) + 1, len(lines.headers)), _ABSENT)
+    np.minimum.at(positions, (wanted, block), header_cells - lines.first[lines.headers][block])
+
+    record_no = lines.records_before + lines.number
+    shown = (lines.number > 0) | (with_headers & (record_no == 0))
+    block, first, width = lines.block[shown], lines.first[shown], lines.width[shown]
+
+    def column(position: np.ndarray) -> pa.Array:
+        cell = first + np.minimum(position, width - 1)
+        return lines.cells.take(pa.array(cell, mask=(position >= width) | lines.is_null[cell]))
+
+    return [block, record_no[shown], *(column(per_block[block]) for per_block in positions[:-1])]
+
+
+def _value_counts(lines: _Lines) -> list:
+    line = np.repeat(np.arange(len(lines.first)), lines.width)
+    position = np.arange(len(line)) - lines.first[line]
+    header_cell = lines.first[lines.headers][lines.block[line]] + position
+    has_value = (lines.number[line] > 0) & ~lines.is_null
+    values = pa.table({"cell": header_cell, "value": lines.cells}).filter(has_value)
+    counts = values.group_by(["cell", "value"], use_threads=False).aggregate([([], "count_all")])
+
+    headers = np.flatnonzero(lines.number[line] == 0)
+    n_records = np.bincount(lines.block)[lines.block[line[headers]]] - 1
+    n_nulls = n_records - np.bincount(header_cell[has_value], minlength=len(line))[headers]
+    cell = np.append(counts["cell"].to_numpy(), headers)
+    value = pa.concat_arrays([*counts["value"].chunks, pa.nulls(len(headers), pa.string())])
+    n = pa.concat_arrays([*counts["count_all"].chunks, pa.array(n_nulls, mask=n_nulls == 0)])
+    return [lines.block[line[cell]], (position[cell] + 1).astype(np.int32), lines.cells.take(cell), value, n]

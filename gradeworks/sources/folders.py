@@ -1,35 +1,66 @@
-"""Folders of uploaded files as tables."""
+"""Folders of uploaded files as tables.
 
-from collections.abc import Sequence
+Spark's file sources pass over empty files and names that begin with a dot or an underscore. For uploads
+that would hide a corrupt archive or a whole subject, so the executors list and read them through Arrow.
+"""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks.errors import MissingInputError
 from gradeworks.functions.text import is_csv
-from gradeworks.sources.delimited import SEPARATOR, read_records
-from gradeworks.storage import exists, qualified
+from gradeworks.session import shuffle_partitions
+from gradeworks.sources.delimited import SEPARATOR, CheckedFiles
+from gradeworks.sources.unpacking import unpack_column
+from gradeworks.storage import arrow_location, exists, is_file, materialize, qualified, small_table
+
+_LISTING_FIELDS = "path string, file_path string, size_bytes bigint, modified_at timestamp"
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder``: its relative ``file_path``, ``size_bytes``, ``modified_at`` and ``file_bytes``.
+def read_folder(spark: SparkSession, location: str) -> DataFrame:
+    """Every file at or below ``location``: relative ``file_path``, ``size_bytes``, ``modified_at`` and ``file_bytes``.
 
-    Contents are fetched only if they are selected. Spark skips empty files and hidden names.
+    Each folder directly in it is listed by a task. Contents are fetched only if they are selected.
     """
-    if not exists(spark, folder):
-        raise MissingInputError(f"There is no folder {folder}")
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    if not exists(spark, location):
+        raise MissingInputError(f"There is nothing at {location}")
+    location = qualified(spark, location)
+    file_system, root = arrow_location(location)
 
+    def walk(top: str) -> Iterator[tuple]:
+        entry = file_system.get_file_info(top)
+        for found in [entry] if entry.is_file else file_system.get_file_info(fs.FileSelector(top, recursive=True)):
+            if found.is_file:
+                yield found.path, found.path[len(root) + 1 :] or found.base_name, found.size, found.mtime
 
-def scan_csv(spark: SparkSession, folder: str, columns: Sequence[str], separator: str = SEPARATOR) -> DataFrame:
-    """The records of all CSV files below ``folder`` as text, with ``file_path``, ``encoding`` and ``record_no``.
+    def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            contents, size = [], 0
+            for number, path in enumerate(paths.to_pylist(), start=1):
+                with file_system.open_input_file(path) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or number == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
 
-    Each file is read by its own header, as UTF-8 or else Latin-1. An unreadable file fails the query.
-    """
-    files = read_folder(spark, folder).filter(is_csv("file_path")).select("file_path", "file_bytes")
-    return read_records(files, columns, separator, strict=True)
+    entry = file_system.get_file_info(root)
+    tops = [entry] if entry.is_file else file_system.get_file_info(fs.FileSelector(root))
+    starts = small_table(spark, [{"top": top.path} for top in tops], "top string")
+    listing = materialize(unpack_column(starts, "top", walk, _LISTING_FIELDS))
+    spread = listing.repartition(max(1, min(listing.count(), shuffle_partitions(spark))), "path")
+    return spread.withColumn("file_bytes", F.arrow_udf(fetch, "binary")("path")).drop("path")
+
+
+def check_csv_files(spark: SparkSession, location: str, separator: str = SEPARATOR) -> CheckedFiles:
+    """The CSV files below ``location``, or the one file there, by ``file_path``. None at all is an error."""
+    found = read_folder(spark, location)
+    files = found if is_file(spark, location) else found.filter(is_csv("file_path"))
+    if files.isEmpty():
+        raise MissingInputError(f"There are no CSV files at {location}")
+    return CheckedFiles.of(files.select("file_path", "file_bytes"), separator)

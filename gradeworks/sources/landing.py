@@ -4,22 +4,25 @@ A delivery is one hand-in of both subjects. It may come as loose files of three
 its ``mirror``, and the delivery's ``local`` raw folder) and as one ZIP archive.
 """
 
-from collections.abc import Sequence
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.errors import MissingInputError
 from gradeworks.functions.columns import first_match
-from gradeworks.operators.joins import broadcast_if_small
+from gradeworks.functions.text import is_csv
+from gradeworks.operators.joins import stored_for_joins
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.sources.archives import csv_members
-from gradeworks.sources.delimited import read_records
 from gradeworks.sources.folders import read_folder
 from gradeworks.sources.parquet import load_table, table_path
 from gradeworks.storage import exists
 
+logger = logging.getLogger(__name__)
+
 LEGACY = "legacy"
 MIRROR = "mirror"
 LOCAL = "local"
@@ -35,19 +38,30 @@ SUBJECT_KEYWORDS = {pupils.MATH: "mat", pupils.PORTUGUESE: "por"}
 # What identifies one loose file or archive member. A member's ``file_id`` is its place in the archive.
 FILE_KEY = ("delivery_id", "origin", "file_id")
 
+_DELIVERY_FILE = rf"(?s)\A(\d{{1,18}})/({LEGACY}|{MIRROR}|{LOCAL})/(.+)"
+_DELIVERY_ARCHIVE = r"\A(\d{1,18})\.zip\z"
+_NAMED_IN_WARNING = 20
+
 
 @dataclass(frozen=True)
 class Landing:
-    """The table of loose files and the table of archives, each with its content in ``file_bytes``."""
+    """The table of loose files and the table of archives, each with its content in ``file_bytes``.
+
+    A landing zone that was read from plain files also has ``ignored``, those that fit no layout. Jobs refuse
+    to go on if it yields no delivery, since the wrong folder was probably named. In one that ``is_single``,
+    all files belong to one delivery, whose local files count with or without an archive.
+    """
 
     files: DataFrame
     archives: DataFrame
+    ignored: DataFrame | None = None
+    is_single: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Landing":
-        """Read the folder's landing tables if it has them, and else its plain files."""
-        has_tables = exists(spark, table_path(folder, "landing_files"))
-        return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder)
+    def open(cls, spark: SparkSession, location: str) -> "Landing":
+        """Read the landing tables at ``location`` if it has them, and else its plain files."""
+        has_tables = exists(spark, table_path(location, "landing_files"))
+        return cls.from_tables(spark, location) if has_tables else cls.from_folder(spark, location)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -56,23 +70,33 @@ class Landing:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Landing":
-        """Read plain files laid out as ``<delivery_id>/<origin>/<file_path>`` and ``<delivery_id>.zip``."""
-        found = read_folder(spark, root)
-        loose, archive = rf"(?s)\A(\d+)/({LEGACY}|{MIRROR}|{LOCAL})/(.+)", r"\A(\d+)\.zip\z"
-        files = found.filter(F.col("file_path").rlike(loose)).select(
-            F.xxhash64("file_path").alias("file_id"),
-            F.regexp_extract("file_path", loose, 1).try_cast("bigint").alias("delivery_id"),
-            F.regexp_extract("file_path", loose, 2).alias("origin"),
-            F.regexp_extract("file_path", loose, 3).alias("file_path"),
-            "modified_at",
-            "file_bytes",
-        )
-        archives = found.filter(F.col("file_path").rlike(archive)).select(
-            F.regexp_extract("file_path", archive, 1).try_cast("bigint").alias("delivery_id"),
-            "modified_at",
-            "file_bytes",
-        )
-        return cls(files, archives)
+        """Read plain files laid out as ``<delivery_id>/<origin>/<file_path>`` and ``<delivery_id>.zip``.
+
+        Without any of those, ``root`` is a single delivery: a ZIP, or a folder with CSV files at any depth
+        and at most one ZIP. If nothing fits either layout, that is an error.
+        """
+        found, path = read_folder(spark, root), F.col("file_path")
+        is_loose, is_archive, is_zip = map(path.rlike, (_DELIVERY_FILE, _DELIVERY_ARCHIVE, r"(?i)\.zip\z"))
+        n_placed, n_csv, n_zip = found.agg(*map(F.count_if, (is_loose | is_archive, is_csv(path), is_zip))).first()
+        if n_placed:
+            delivery = F.regexp_extract(path, r"\A\d+", 0).try_cast("bigint")
+            origins = F.array(F.regexp_extract(path, _DELIVERY_FILE, 2))
+            inner_path = F.regexp_extract(path, _DELIVERY_FILE, 3)
+        elif n_csv or n_zip == 1:
+            is_loose, is_archive = is_csv(path), is_zip & (n_zip == 1)
+            delivery, inner_path = F.lit(0).cast("bigint"), path
+            origins = F.when(path.isin(*STANDARD_PATHS.values()), F.lit([LOCAL, LEGACY])).otherwise(F.lit([LOCAL]))
+        else:
+            raise MissingInputError(f"{root} holds neither deliveries, nor CSV files, nor a single ZIP.")
+
+        ignored = found.filter(~is_loose & ~is_archive).select("file_path", "size_bytes")
+        if examples := ignored.orderBy(path).take(_NAMED_IN_WARNING):
+            logger.warning("Files that fit no layout are ignored, such as: %s", ", ".join(row[0] for row in examples))
+        content = ("modified_at", "file_bytes")
+        files = found.filter(is_loose).select(F.xxhash64(path), delivery, F.explode(origins), inner_path, *content)
+        archives = found.filter(is_archive).select(delivery.alias("delivery_id"), *content)
+        files = files.toDF("file_id", "delivery_id", "origin", "file_path", *content)
+        return cls(files, archives, ignored, is_single=not n_placed)
 
 
 def loose_files(files: DataFrame, wanted: Column) -> DataFrame:
@@ -109,11 +133,7 @@ def current_files(files: DataFrame) -> DataFrame:
     return latest_per_key(files, ["delivery_id", "origin", "file_path"], ["file_id"])
 
 
-def chosen_records(contents: DataFrame, chosen: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The pupil records, as text, of the files that ``chosen`` lists by :data:`FILE_KEY`.
-
-    Jobs decide on narrow facts about files first and only then parse, so that no work is spent on
-    the records of superseded uploads and unused sources.
-    """
-    files = contents.select(*FILE_KEY, "file_bytes").join(broadcast_if_small(chosen), list(FILE_KEY))
-    return read_records(files.select(*keep, "file_bytes"), pupils.COLUMNS).drop("encoding")
+def current_contents(files: DataFrame) -> DataFrame:
+    """The last upload of each path with its content, which is not shuffled while the ids can be broadcast."""
+    current = current_files(files.select(*FILE_KEY, "file_path")).select("file_id")
+    return files.join(stored_for_joins(current), "file_id", "left_semi")

@@ -1,18 +1,20 @@
 """Parquet tables: one file, a folder tree, or whatever a set of patterns matches."""
 
 import re
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from gradeworks.errors import MissingInputError
-from gradeworks.storage import MARK_WHEN_COMPLETE, join, require_replaceable
+from gradeworks.storage import MARK_WHEN_COMPLETE, is_file, join, list_names, qualified, require_replaceable
 
 _PARQUET_FILES = "*.parquet"
 _ANY_DEPTH = "/**/"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_WILDCARDS = re.compile(r"(/\*\*/|\*|\?|\[[^\]]+\]|\{[^}]*\})")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,26 +32,42 @@ def load_gradebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "gradebook")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet file at ``path``, or all Parquet files at any depth below it. None is an error."""
-    try:
-        return spark.read.parquet(path, pathGlobFilter=_PARQUET_FILES, recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_TO_READ:
-            raise MissingInputError(f"There are no Parquet files at {path}") from error
-        raise
+def read_parquet(
+    spark: SparkSession, path: str, partition_fields: Mapping[str, StructField] | None = None
+) -> DataFrame:
+    """The Parquet file at ``path``, or all Parquet files at any depth below it. None is an error.
+
+    Folders named ``key=value`` become columns that filters can prune by, with inferred types unless
+    ``partition_fields`` has them. If any file ends in ``.parquet``, files that do not are passed over.
+    """
+    keys = _partition_keys(spark, path)
+    for names in (_PARQUET_FILES, "*"):
+        options = {"pathGlobFilter": names, "recursiveFileLookup": not keys}
+        if (table := _scan(spark, path, **options)) is None:
+            continue
+        if declared := {key: partition_fields[key] for key in keys if key in (partition_fields or {})}:
+            schema = StructType([declared.get(field.name, field) for field in table.schema])
+            return spark.read.schema(schema).parquet(path, **options)
+        return table
+    raise MissingInputError(f"There are no Parquet files at {path}")
 
 
 def read_parquet_patterns(spark: SparkSession, *patterns: str) -> DataFrame:
     """The Parquet files that match any pattern, each read once. None is an error.
 
     A pattern is a glob such as ``gold/*.parquet``; in ``gold/**/*.parquet`` the ``**`` stands for any
-    number of folders, including none.
+    number of folders, including none. It is one scan, which Spark prunes by the files' paths.
     """
-    files = sorted({file for pattern in patterns for file in _matches(spark, pattern) if file.endswith(".parquet")})
-    if not files:
+    matching = (_scan_pattern(spark, pattern) for pattern in patterns)
+    if (example := next((table for table in matching if table is not None), None)) is None:
         raise MissingInputError(f"No Parquet file matches {', '.join(patterns)}")
-    return spark.read.parquet(*(_escape_glob(unquote(file)) for file in files))
+    patterns = [qualified(spark, pattern) for pattern in patterns]
+    folders = {_WILDCARDS.split(pattern.replace(_ANY_DEPTH, "/*/"))[0].rpartition("/")[0] + "/" for pattern in patterns}
+    roots = [folder for folder in folders if not any(folder.startswith(other) for other in folders - {folder})]
+    roots = [root for root in sorted(roots) if list_names(spark, root)]
+    below = spark.read.schema(example.schema).parquet(*roots, pathGlobFilter=_PARQUET_FILES, recursiveFileLookup=True)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return below.filter(path.rlike("|".join(map(_as_regex, patterns))))
 
 
 def with_filename(frame: DataFrame) -> DataFrame:
@@ -57,10 +75,10 @@ def with_filename(frame: DataFrame) -> DataFrame:
     return frame.withColumn("filename", F.col("_metadata.file_path"))
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
     require_replaceable(frame.sparkSession, path)
-    frame.write.options(**MARK_WHEN_COMPLETE).parquet(path, mode="overwrite")
+    frame.write.options(**MARK_WHEN_COMPLETE).partitionBy(*partition_by).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -70,16 +88,40 @@ def run_sql(frame: DataFrame, statement: str, view: str = "gold") -> DataFrame:
     return frame.sparkSession.sql(statement)
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[str]:
-    location, any_depth, name = pattern.partition(_ANY_DEPTH)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name} if any_depth else {}
+def _partition_keys(spark: SparkSession, path: str) -> list[str]:
+    """The keys of the ``key=value`` folders along one branch of the tree."""
+    for name in list_names(spark, path):
+        if "=" in name and not name.startswith(".") and not is_file(spark, join(path, name)):
+            return [name.partition("=")[0], *_partition_keys(spark, join(path, name))]
+    return []
+
+
+def _scan(spark: SparkSession, path: str, **options) -> DataFrame | None:
     try:
-        return spark.read.load(location, "binaryFile", **options).inputFiles()
+        return spark.read.parquet(path, **options)
     except AnalysisException as error:
         if error.getCondition() in _NOTHING_TO_READ:
-            return []
+            return None
         raise
 
 
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _scan_pattern(spark: SparkSession, pattern: str) -> DataFrame | None:
+    location, any_depth, name = pattern.partition(_ANY_DEPTH)
+    names = name.rpartition("/")[2] if name.endswith(".parquet") else _PARQUET_FILES
+    return _scan(spark, location, pathGlobFilter=names, recursiveFileLookup=bool(any_depth))
+
+
+def _as_regex(pattern: str) -> str:
+    """A regular expression for the paths that a qualified glob names, and for the files directly in them."""
+
+    def translate(part: str) -> str:
+        if not _WILDCARDS.fullmatch(part):
+            return re.escape(part)
+        if part[0] == "{":
+            return f"(?:{'|'.join(map(body, part[1:-1].split(',')))})"
+        return {_ANY_DEPTH: "/(?:.*/)?", "*": "[^/]*", "?": "[^/]"}.get(part, part.replace("[!", "[^"))
+
+    def body(glob: str) -> str:
+        return "".join(map(translate, _WILDCARDS.split(glob)))
+
+    return rf"(?s)\A{body(pattern).replace(':/', ':/+', 1)}(?:/[^/]*)?\z"

@@ -35,13 +35,14 @@ def snapshot_path(root: str, run_ts: str) -> str:
     return join(root, _FOLDER_PREFIX + run_ts)
 
 
-def latest_run_ts(spark: SparkSession, root: str) -> str | None:
-    """The greatest timestamp below ``root``, passing over snapshots whose write has not finished."""
+def latest_run_ts(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The greatest timestamp below ``root``, or the greatest before a given one, among the finished snapshots."""
     folders = {name for name in list_names(spark, root) if name.startswith(_FOLDER_PREFIX)}
     for name in sorted(folders - {_UNNAMED_FOLDER}, key=unquote, reverse=True):
-        entries = list_names(spark, join(root, name))
+        run_ts = unquote(name.removeprefix(_FOLDER_PREFIX))
+        entries = list_names(spark, join(root, name)) if before is None or run_ts < before else []
         if entries and "_temporary" not in entries:
-            return unquote(name.removeprefix(_FOLDER_PREFIX))
+            return run_ts
     return None
 
 

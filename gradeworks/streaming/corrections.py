@@ -9,57 +9,51 @@ from gradeworks.functions.columns import holds
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.ranking import RANK, top_k
 from gradeworks.operators.stacking import stack
-from gradeworks.plans.corrections import apply_winners, rejected_updates, winning_updates
+from gradeworks.plans.corrections import merge_winners, rejected_updates, winning_updates, with_merge_columns
 from gradeworks.plans.report import TOP_PLACES, best_first, with_finite_measures
-from gradeworks.sources.batches import BatchTable
-from gradeworks.sources.parquet import read_parquet, write_parquet
-from gradeworks.storage import is_complete, join, materialize
+from gradeworks.sources.batches import BUCKET, BatchVersions, BucketedTables, id_bucket
+from gradeworks.storage import exists, is_complete, join, materialize
 from gradeworks.streaming.job import StreamJob
 
 _RANKED = ("subject", "row_id", "school", *pupils.GRADES)
 _LEADERS_SCHEMA = (
     "subject string, row_id bigint, school string, g1 double, g2 double, g3 double, is_cutoff boolean, rk bigint"
 )
+_NEIGHBOURING_ROWS = 65_536
 
 
 class GoldUpsert(StreamJob):
-    """A stored gold table that follows corrections and withdrawals in whatever order they arrive.
+    """A stored table ``gold`` that follows corrections and withdrawals in whatever order they arrive.
 
-    The table is a copy of the initial gold plus each row's latest correction, so a batch writes only
-    its own rows. A withdrawal stays stored, which keeps an older update from reviving the row.
+    Withdrawn rows move to the table ``withdrawn``, which keeps an older update from reviving them.
     """
 
-    def __init__(self, gold: DataFrame, updates: DataFrame, folder: str):
-        super().__init__(updates, folder)
-        self._gold = gold
-        self._initial = join(folder, "initial")
+    def __init__(self, gold: DataFrame, updates: DataFrame, folder: str, n_buckets: int | None = None):
+        super().__init__(updates, folder, n_buckets)
+        self._initial = with_merge_columns(gold.drop(BUCKET))
+        schemas = dict.fromkeys(["gold", "withdrawn"], self._initial.schema)
+        bucket = id_bucket("row_id", _NEIGHBOURING_ROWS, self.n_buckets)
+        self._tables = BucketedTables(self.spark, folder, schemas, bucket)
 
     def start(self, **trigger) -> StreamingQuery:
-        if not is_complete(self.spark, self._initial):
-            write_parquet(self._gold, self._initial)
+        if not is_complete(self.spark, join(self.folder, "gold")) and not exists(self.spark, self.progress):
+            self._tables.fill("gold", self._initial)
         return super().start(**trigger)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rejected.append(batch_id, rejected_updates(batch))
-        self._winners.append(batch_id, winning_updates(batch))
+        self.log("quarantine").append(batch_id, rejected_updates(batch))
+        winners = materialize(winning_updates(batch))
+        self._tables.merge(batch_id, winners, lambda gold, withdrawn: merge_winners(gold, withdrawn, winners))
 
     def result(self) -> DataFrame:
-        return apply_winners(read_parquet(self.spark, self._initial), self._winners.read())
+        return self._tables.read("gold")
 
     def quarantined(self) -> DataFrame:
         """The updates without a row or a time, each once."""
-        return self._rejected.read()
-
-    @property
-    def _winners(self) -> BatchTable:
-        return self.table("corrections", winning_updates)
-
-    @property
-    def _rejected(self) -> BatchTable:
-        return self.table("quarantine", rejected_updates)
+        return self.log("quarantine").read().distinct()
 
 
 class TopPupils(StreamJob):
@@ -70,10 +64,12 @@ class TopPupils(StreamJob):
     only when so many leaders have dropped out that a cutoff rises into the top ten.
     """
 
-    def __init__(self, gold: DataFrame, updates: DataFrame, folder: str, reserve: int = 200):
+    def __init__(
+        self, gold: DataFrame, updates: DataFrame, folder: str, n_buckets: int | None = None, reserve: int = 200
+    ):
         if reserve < TOP_PLACES:
             raise ValueError(f"The reserve must cover at least {TOP_PLACES} places.")
-        super().__init__(updates, folder)
+        super().__init__(updates, folder, n_buckets)
         self._gold = gold
         self._reserve = reserve
 
@@ -81,8 +77,9 @@ class TopPupils(StreamJob):
         return winning_updates(source)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._winners.append(batch_id, batch)
-        if self._leaders.last_whole(before=batch_id) is not None:
+        changed = materialize(batch)
+        self._winners.merge(batch_id, changed, lambda stored: [winning_updates(stored.union(changed))])
+        if self._leaders.last(before=batch_id) is not None:
             leaders = materialize(self._rank(self._leaders.read(before=batch_id).drop(RANK), changed))
             if leaders.filter(F.col("is_cutoff") & (F.col(RANK) <= TOP_PLACES)).isEmpty():
                 self._leaders.replace(batch_id, leaders)
@@ -90,11 +87,12 @@ class TopPupils(StreamJob):
         self._leaders.replace(batch_id, self._rank_all())
 
     def result(self) -> DataFrame:
-        leaders = self._rank_all() if self._leaders.last_whole() is None else self._leaders.read()
+        leaders = self._rank_all() if self._leaders.last() is None else self._leaders.read()
         return leaders.filter(F.col(RANK) <= TOP_PLACES).select("subject", RANK, "row_id", "school", *pupils.GRADES)
 
     def _rank_all(self) -> DataFrame:
-        return self._rank(self._gold.select(*_RANKED, F.lit(False).alias("is_cutoff")), self._winners.read())
+        uncorrected = self._gold.select(*_RANKED, F.lit(False).alias("is_cutoff"))
+        return self._rank(uncorrected, self._winners.read("corrections"))
 
     def _rank(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
         """Replace the corrected ``rows`` by their winners and keep each subject's best up to a cutoff."""
@@ -108,9 +106,10 @@ class TopPupils(StreamJob):
         return marked.withColumn("is_listed", ~holds(F.col(RANK) > last_place)).filter("is_listed").drop("is_listed")
 
     @property
-    def _winners(self) -> BatchTable:
-        return self.table("corrections", winning_updates)
+    def _winners(self) -> BucketedTables:
+        bucket = id_bucket("row_id", _NEIGHBOURING_ROWS, self.n_buckets)
+        return BucketedTables(self.spark, self.folder, {"corrections": self._changes.schema}, bucket)
 
     @property
-    def _leaders(self) -> BatchTable:
-        return self.table("ranking", schema=_LEADERS_SCHEMA)
+    def _leaders(self) -> BatchVersions:
+        return BatchVersions(self.spark, join(self.folder, "ranking"), _LEADERS_SCHEMA)

@@ -4,24 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.ranking import latest_per_key
+from gradeworks.operators.stacking import stack_sources
 from gradeworks.plans.gold import with_gold_types
-from gradeworks.sources.batches import BatchTable
-from gradeworks.sources.delimited import OK, inspect_files
-from gradeworks.sources.landing import FILE_KEY, LEGACY, chosen_records, is_standard_file, standard_subject
+from gradeworks.sources.batches import BatchLog, BucketedTables, id_bucket
+from gradeworks.sources.delimited import OK, CheckedFiles
+from gradeworks.sources.landing import FILE_KEY, LEGACY, is_standard_file, standard_subject
 from gradeworks.storage import materialize
 from gradeworks.streaming.job import StreamJob
 
 _SLOT = ("delivery_id", "subject")
-_GOLD_SCHEMA = f"delivery_id bigint, file_id bigint, record_no bigint, {pupils.GOLD_FIELDS}"
+_SCHEMAS = {
+    "gold": f"delivery_id bigint, file_id bigint, record_no bigint, {pupils.GOLD_FIELDS}",
+    "uploads": "delivery_id bigint, subject string, file_id bigint",
+}
 _QUARANTINE_SCHEMA = "delivery_id bigint, origin string, file_id bigint, subject string, status string"
+_NEIGHBOURING_DELIVERIES = 256
 
 
 class FileIngest(StreamJob):
-    """Keeps, per delivery and subject, the records of the readable legacy upload with the highest ``file_id``.
+    """Keeps in ``gold``, per delivery and subject, the records of the readable legacy upload with the highest id.
 
-    Each upload is stored with an extra row without a ``record_no``. That row supersedes older uploads
-    even if the file has no records, and it is committed in the same write as they are.
+    The table ``uploads`` names that upload even if it has no records, so an older one cannot come back.
     """
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -29,31 +34,32 @@ class FileIngest(StreamJob):
         return subject_files.select(*FILE_KEY, standard_subject().alias("subject"), "file_bytes")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        uploads = materialize(inspect_files(batch).select(*FILE_KEY, "subject", "status"))
-        readable = F.col("status") == OK
-        self._quarantine.append(batch_id, uploads.filter(~readable))
+        files, readable = CheckedFiles.of(batch), F.col("status") == OK
+        self._quarantine.append(batch_id, files.facts.filter(~readable).select(*FILE_KEY, "subject", "status"))
+        arrived = files.facts.filter(readable).select(*_SLOT, "file_id")
 
-        newest = latest_per_key(uploads.filter(readable).drop("status"), _SLOT, ["file_id"])
-        records = with_gold_types(chosen_records(batch, newest, [*_SLOT, "file_id"]))
-        rows = records.unionByName(newest, allowMissingColumns=True)
-        self._gold.append(batch_id, rows.select("delivery_id", "file_id", "record_no", *pupils.COLUMNS, "subject"))
+        def supersede(gold: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+            both = stack_sources({"arrived": arrived, "stored": uploads}, "seen")
+            newest = materialize(latest_per_key(both, _SLOT, ["file_id", "seen"]))
+            fresh = newest.filter("seen = 'arrived'")
+            chosen = files.narrowed(lambda blocks: look_up(blocks, fresh.select("file_id"), ["file_id"], "left_semi"))
+            records = with_gold_types(chosen.records([*_SLOT, "file_id"], pupils.COLUMNS))
+            return look_up(gold, fresh.select(*_SLOT), _SLOT, "left_anti").unionByName(records), newest.drop("seen")
+
+        self._tables.merge(batch_id, arrived, supersede)
 
     def result(self) -> DataFrame:
-        return self._gold.read().dropna(subset="record_no")
+        return self._tables.read("gold")
 
     def quarantined(self) -> DataFrame:
         """The uploads that could not be read, each with its ``status``."""
         return self._quarantine.read()
 
     @property
-    def _gold(self) -> BatchTable:
-        return self.table("gold", _without_superseded, _GOLD_SCHEMA)
+    def _tables(self) -> BucketedTables:
+        bucket = id_bucket("delivery_id", _NEIGHBOURING_DELIVERIES, self.n_buckets)
+        return BucketedTables(self.spark, self.folder, _SCHEMAS, bucket)
 
     @property
-    def _quarantine(self) -> BatchTable:
-        return self.table("quarantine", schema=_QUARANTINE_SCHEMA)
-
-
-def _without_superseded(rows: DataFrame) -> DataFrame:
-    current = rows.filter(F.isnull("record_no")).groupBy(*_SLOT).agg(F.max("file_id").alias("current_id"))
-    return rows.join(current.select("current_id"), F.col("file_id") == F.col("current_id"), "left_semi")
+    def _quarantine(self) -> BatchLog:
+        return self.log("quarantine", _QUARANTINE_SCHEMA)

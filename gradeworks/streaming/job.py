@@ -2,7 +2,7 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeworks.session import default_settings
-from gradeworks.sources.batches import BatchTable
+from gradeworks.sources.batches import DEFAULT_BUCKETS, BatchLog
 from gradeworks.storage import is_file, join
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -50,11 +50,18 @@ def without_resent(stream: DataFrame, key: str) -> DataFrame:
 
 
 class StreamJob(ABC):
-    """A stream, what is computed from it, and the tables below ``folder`` that receive each batch."""
+    """A stream, what is computed from it, and the tables below ``folder`` that receive each batch.
 
-    def __init__(self, source: DataFrame, folder: str):
+    A table whose rows change is cut into at most ``n_buckets``, and a batch rewrites only those it touches.
+    """
+
+    n_buckets = DEFAULT_BUCKETS
+
+    def __init__(self, source: DataFrame, folder: str, n_buckets: int | None = None):
         self.spark = source.sparkSession
         self.folder = folder
+        self.progress = join(folder, "progress")
+        self.n_buckets = n_buckets or self.n_buckets
         self._changes = self.transform(source)
 
     @abstractmethod
@@ -72,7 +79,7 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self._changes.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        writer = writer.option("checkpointLocation", join(self.folder, "progress"))
+        writer = writer.option("checkpointLocation", self.progress)
         # A query copies the session's settings when it starts.
         with default_settings(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -82,8 +89,6 @@ class StreamJob(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def table(
-        self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None, schema: StructType | str | None = None
-    ) -> BatchTable:
-        """One of the job's stored tables, by default with the columns of its batches."""
-        return BatchTable(self.spark, join(self.folder, name), schema or self._changes.schema, merge)
+    def log(self, name: str, schema: StructType | str | None = None) -> BatchLog:
+        """One of the job's growing tables, by default with the columns of its batches."""
+        return BatchLog(self.spark, join(self.folder, name), schema or self._changes.schema)

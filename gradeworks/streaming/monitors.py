@@ -12,7 +12,7 @@ from gradeworks.operators.ranking import latest_per_key
 from gradeworks.operators.stacking import stack
 from gradeworks.plans.kpis import SCHOOL_AND_SUBJECT, final_grade_stats
 from gradeworks.plans.rules import STUDENT_KEY_COLUMN, check_rows
-from gradeworks.sources.batches import BatchTable
+from gradeworks.sources.batches import BucketedTables
 from gradeworks.storage import cached
 from gradeworks.streaming.job import StreamJob, without_resent
 
@@ -23,16 +23,23 @@ class RunningAggregate(StreamJob):
     keys: tuple[str, ...]
     # A count that rises with every revision of a group, and so tells which one is the newest.
     revision: str
+    # Groups are dealt to buckets by hash, so a few groups would otherwise make as many files.
+    n_buckets = 8
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._groups.append(batch_id, batch)
+        def revise(stored: DataFrame) -> list[DataFrame]:
+            return [latest_per_key(stored.union(batch), self.keys, [self.revision])]
+
+        with cached(batch):
+            self._groups.merge(batch_id, batch, revise)
 
     def result(self) -> DataFrame:
-        return self._groups.read()
+        return self._groups.read("groups")
 
     @property
-    def _groups(self) -> BatchTable:
-        return self.table("groups", lambda rows: latest_per_key(rows, self.keys, [self.revision]))
+    def _groups(self) -> BucketedTables:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
+        return BucketedTables(self.spark, self.folder, {"groups": self._changes.schema}, bucket)
 
 
 class RunningKpis(RunningAggregate):
@@ -84,7 +91,7 @@ class CorrectionRouter(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             for route in self.routes:
-                self.table(route).append(batch_id, batch.filter(F.col("route") == route))
+                self.log(route).append(batch_id, batch.filter(F.col("route") == route))
 
     def result(self) -> DataFrame:
-        return stack(self.table(route).read() for route in self.routes)
+        return stack(self.log(route).read() for route in self.routes)

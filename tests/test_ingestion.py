@@ -10,7 +10,8 @@ from gradeworks.plans import gold, loading, uploads
 from gradeworks.plans.cleaning import cleaned
 from gradeworks.queries import ingestion, streams
 from gradeworks.sources.csv_tables import read_csv
-from gradeworks.sources.landing import Landing
+from gradeworks.sources.delimited import CheckedFiles
+from gradeworks.sources.landing import FILES_SCHEMA, Landing
 from tests.support.frames import assert_rows, frame_of, tuples
 from tests.support.odd_tables import UNIFIED_SCHEMA
 from tests.support.plain_landing import KEYWORDS, PlainLanding, as_bigint, as_double, label, typed
@@ -186,6 +187,43 @@ def test_header_drift(spark, data_dir, plain):
     assert_rows(ingestion.header_drift(spark, data_dir), expected)
 
 
+def test_open_schema_ingest(spark, data_dir, plain):
+    current = {file.file_id for files in plain.current.values() for file in files.values()}
+    files = [file for file in plain.readable if file.file_id in current]
+    expected = []
+    for number, name in enumerate(dict.fromkeys(name for file in files for name in file.names), start=1):
+        cells = [value for file in files for value in file.values(name)]
+        kind, values = "string", [value for value in cells if value is not None]
+        if values and all(as_bigint(value) is not None and not set(value) & set(".eE") for value in values):
+            kind, values = "bigint", list(map(as_bigint, values))
+        elif values and all(as_double(value) is not None for value in values):
+            kind, values = "double", list(map(as_double, values))
+        extremes = (None, None) if kind == "string" else (float(min(values)), float(max(values)))
+        counts = sum(name in file.names for file in files), len(values), len(cells) - len(values), len(set(values))
+        expected.append((name, number, kind, *counts, *extremes))
+    assert_rows(ingestion.open_schema_ingest(spark, data_dir), expected)
+
+
+def test_superseded_uploads_and_untried_sources_are_never_opened(spark, tmp_path, monkeypatch):
+    rows = [
+        (1, 1, "legacy", "student-mat.csv", None, b"superseded"),
+        (2, 1, "legacy", "student-mat.csv", None, b"g1\n1"),
+        (3, 1, "legacy", "student-por.csv", None, b"g1\n2"),
+        (4, 1, "mirror", "student-mat.csv", None, b"untried"),
+    ]
+    landing = Landing(frame_of(spark, rows, FILES_SCHEMA), frame_of(spark, [], "delivery_id bigint, file_bytes binary"))
+    check, opened = CheckedFiles.of, []
+
+    def recording(files):
+        opened.extend(tuples(files.select("file_bytes")))
+        return check(files)
+
+    monkeypatch.setattr(CheckedFiles, "of", recording)
+    loading.load_unified(landing, str(tmp_path))
+    gold.build_gold(landing, str(tmp_path))
+    assert Counter(opened) == {(b"g1\n1",): 2, (b"g1\n2",): 2}
+
+
 def test_dq_missing_column(spark, data_dir, plain):
     rules = {grade: (f"range_{grade}_0_20", 0, 20) for grade in ("G1", "G2", "G3")}
     rules |= {"absences": ("absences_ge_0", 0, math.inf), "age": ("age_between_10_30", 10, 30)}

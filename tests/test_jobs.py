@@ -15,7 +15,7 @@ from gradeworks.plans import cleaning, corrections, kpi_maintenance, kpis, quali
 from gradeworks.queries import ingestion
 from gradeworks.queries import quality as quality_queries
 from gradeworks.queries.corrections import GOLD_UPSERT_SQL, INCREMENTAL_KPI_REFRESH_SQL
-from gradeworks.sources.batches import BatchTable
+from gradeworks.sources.batches import BatchVersions
 from gradeworks.sources.landing import Landing
 from gradeworks.sources.parquet import load_gradebook, load_table, read_parquet, write_parquet
 from gradeworks.sources.run_log import RunLog
@@ -68,6 +68,12 @@ def test_a_quality_run_quarantines_the_rows_that_it_counts(spark, odd_dir):
     assert_matches_statement(detail, quality_queries.DQ_FAILURE_DETAIL_SQL, odd_dir)
 
 
+def test_a_clean_rerun_empties_its_quarantine(spark, tmp_path):
+    detail_path = quality.run_quality_checks(sound_gold(spark, 10, failing=1), str(tmp_path), RUN_TS).detail_path
+    assert quality.run_quality_checks(sound_gold(spark, 10), str(tmp_path), RUN_TS).detail_path is None
+    assert read_parquet(spark, detail_path).isEmpty()
+
+
 def test_an_absent_column_fails_every_row(spark, tmp_path):
     run = quality.run_quality_checks(sound_gold(spark, 5).drop("g2", "school"), str(tmp_path), RUN_TS, uniqueness=True)
     assert {name: n for name, n in run.rule_failures.items() if n} == {"missing_col_G2": 5, "not_null_school": 5}
@@ -209,9 +215,18 @@ def test_merging_the_same_updates_again_changes_nothing(spark, odd_dir, tmp_path
     assert_rows(first.rejected.select("update_id"), zip(unplaced))
 
 
+@pytest.mark.parametrize("parts", [("update_id % 2 = 0", "update_id % 2 = 1"), ("withdrawn", "withdrawn IS NOT TRUE")])
+@pytest.mark.parametrize("direction", [1, -1])
+def test_any_split_of_the_updates_equals_one_merge(spark, odd_dir, tmp_path, parts, direction):
+    gold, updates = load_gradebook(spark, odd_dir), load_table(spark, odd_dir, "grade_updates")
+    for run, part in enumerate(parts[::direction]):
+        gold = corrections.upsert_gold(gold, updates.filter(part), str(tmp_path), str(run)).gold
+    assert_matches_statement(gold.drop("last_changed_at"), GOLD_UPSERT_SQL, odd_dir)
+
+
 def test_a_merge_that_stops_leaves_the_earlier_gold_and_can_be_completed(spark, odd_dir, tmp_path):
     updates, output = load_table(spark, odd_dir, "grade_updates"), str(tmp_path)
-    first_updates = updates.filter("update_id > 900 AND withdrawn IS NOT TRUE")
+    first_updates = updates.filter("update_id > 900")
     earlier = corrections.upsert_gold(load_gradebook(spark, odd_dir), first_updates, output, "1")
     unreadable = earlier.gold.filter("assert_true(health IS NOT NULL, 'the disk is gone') IS NULL")
     with pytest.raises(PySparkException, match="the disk is gone"):
@@ -227,7 +242,7 @@ def test_stored_averages_do_not_depend_on_batches_repeats_or_stops(spark, odd_di
     batches = [frame_of(spark, updates[start::3], corrections.UPDATES_SCHEMA) for start in range(3)]
     averages = kpi_maintenance.SchoolAverages(spark, str(tmp_path))
     averages.initialise(gold)
-    monkeypatch.setattr(BatchTable, "replace", failing_at_first(BatchTable.replace, 1))
+    monkeypatch.setattr(BatchVersions, "replace", failing_at_first(BatchVersions.replace, 1))
     with pytest.raises(OSError):
         averages.apply(gold, batches[0])
     for index in (2, 0, 2, 1):
@@ -243,3 +258,12 @@ def test_a_corrected_typo_leaves_no_trace_in_later_days(spark):
     ]
     days = kpi_maintenance.daily_kpis(gold, frame_of(spark, updates, corrections.UPDATES_SCHEMA))
     assert_rows(days.filter("subject = 'Math'").selectExpr("day(report_date)", "avg_g3"), [(1, 5e29), (2, 12.5)])
+
+
+def test_large_grades_do_not_cancel_each_other(spark):
+    rows = [{"row_id": row_id, "subject": "Math", "g3": g3} for row_id, g3 in enumerate([12.0, 2e6, 1e30, 5e-324, 0.0])]
+    update = rows[2] | {"update_id": 1, "changed_at": datetime(2025, 1, 1), "g3": 12.0}
+    gold = frame_of(spark, rows, pupils.GRADEBOOK_SCHEMA)
+    updates = frame_of(spark, [update], corrections.UPDATES_SCHEMA)
+    days = kpi_maintenance.daily_kpis(gold, updates).drop("report_date")
+    assert_rows(days, [("Math", 5, 3, 2_000_024 / 5), ("Portuguese", 0, 0, None)])

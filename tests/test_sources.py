@@ -5,18 +5,17 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
-from gradeworks.errors import MissingInputError, OccupiedOutputError
-from gradeworks.operators.inference import with_inferred_types
+from gradeworks.errors import MissingInputError, OccupiedOutputError, UnreadableInputError
+from gradeworks.plans.open_schema import scan_csv
 from gradeworks.queries import tables
 from gradeworks.sources import parquet
 from gradeworks.sources.csv_tables import read_csv, write_csv
-from gradeworks.sources.delimited import count_values, inspect_files, read_records
-from gradeworks.sources.folders import scan_csv
+from gradeworks.sources.delimited import CheckedFiles, count_values, inspect_files, read_records
+from gradeworks.sources.folders import read_folder
 from gradeworks.sources.run_log import RunLog
 from gradeworks.sources.snapshots import SnapshotStore, latest_run_ts, snapshot_path
-from tests.support.frames import arrow_table, assert_rows, frame_of
+from tests.support.frames import arrow_table, assert_rows, frame_of, tuples
 from tests.support.plain_landing import File
 
 
@@ -45,6 +44,9 @@ def test_arbitrary_bytes_are_split_as_the_file_format_says(spark):
         for number, values in enumerate(zip(file.values("a"), file.values("b")), start=1)
     ]
     assert_rows(read_records(uploads, ["a", "b"]), records)
+    in_tiny_blocks = CheckedFiles.of(uploads, block_bytes=3)
+    assert_rows(in_tiny_blocks.facts, tuples(facts))
+    assert_rows(in_tiny_blocks.records(["file_id", "encoding"], ["a", "b"]), records)
     cells = Counter(
         (file.file_id, index + 1, value)
         for file in readable
@@ -69,21 +71,30 @@ def test_a_folder_is_read_file_by_file_with_inferred_types(spark, tmp_path):
     put(tmp_path / "a b" / "é+%20.csv", "Name;G1;G2\nJosé;12;NA\n".encode())
     put(tmp_path / "old.CSV", "g2;name\r\n9.5;José\r\n".encode("latin-1"))
     put(tmp_path / "readme.txt", b'"')
-    records = with_inferred_types(scan_csv(spark, str(tmp_path), ["name", "g1", "g2"]), ["name", "g1", "g2"])
-    assert records.dtypes[-3:] == [("name", "string"), ("g1", "bigint"), ("g2", "double")]
-    expected = [("a b/é+%20.csv", "utf-8", 1, "José", 12, None), ("old.CSV", "latin-1", 1, "José", None, 9.5)]
-    assert_rows(records, expected)
+    records = scan_csv(spark, str(tmp_path))
+    assert records.dtypes == [("name", "string"), ("g1", "bigint"), ("g2", "double")]
+    assert_rows(records, [("José", 12, None), ("José", None, 9.5)])
 
 
-def test_another_separator(spark, tmp_path):
-    put(tmp_path / "a.csv", b'a,b\n"1,5",x;y\n')
-    assert_rows(scan_csv(spark, str(tmp_path), ["a", "b"], ",").select("a", "b"), [("1,5", "x;y")])
+def test_a_folder_listing_leaves_nothing_out(spark, tmp_path):
+    contents = {"empty.csv": b"", "_mat.csv": b"a", ".hidden/_x/b": b"bb", "a b/é+%20[1].csv": b"ccc"}
+    for name, content in contents.items():
+        put(tmp_path / name, content)
+    found = read_folder(spark, str(tmp_path)).drop("modified_at")
+    assert_rows(found, [(name, len(content), content) for name, content in contents.items()])
+
+
+def test_another_separator_and_any_names(spark, tmp_path):
+    put(tmp_path / "export.txt", b'a.b,`record_no,\n"1,5",x;y\n')
+    records = scan_csv(spark, str(tmp_path / "export.txt"), ",")
+    assert records.columns == ["a.b", "`record_no", ""]
+    assert_rows(records, [("1,5", "x;y", None)])
 
 
 def test_an_unreadable_file_fails_the_folder_scan(spark, tmp_path):
     put(tmp_path / "broken.csv", b"a\n1;2\n")
-    with pytest.raises(SparkRuntimeException, match="broken.csv.*extra_fields"):
-        scan_csv(spark, str(tmp_path), ["a"]).collect()
+    with pytest.raises(UnreadableInputError, match="broken.csv.*extra_fields"):
+        scan_csv(spark, str(tmp_path))
 
 
 def test_csv_export_loses_nothing_and_replaces_earlier_output(spark, tmp_path):
@@ -119,6 +130,18 @@ def test_overlapping_patterns_read_each_parquet_file_once(spark, tmp_path):
     assert parquet.read_parquet(spark, str(tmp_path)).count() == 3
 
 
+def test_patterns_with_alternatives_over_several_folders(spark, tmp_path):
+    for number, name in enumerate(["a+/1.parquet", "a+/2.parquet", "a+/x/1.parquet", "b/1.parquet", "c/1.parquet"]):
+        put(tmp_path / name, [(number,)])
+    patterns = f"{tmp_path}/a+/[!2].parquet", f"{tmp_path}/b/{{1,7}}.parquet", f"{tmp_path}/absent/*"
+    assert_rows(parquet.read_parquet_patterns(spark, *patterns), [(0,), (3,)])
+
+
+def test_files_need_no_suffix(spark, tmp_path):
+    put(tmp_path / "000000_0", [(1,)])
+    assert_rows(parquet.read_parquet(spark, str(tmp_path)), [(1,)])
+
+
 def test_lineage_names_the_file_of_every_row(spark, odd_dir):
     files = tables.parquet_lineage(spark, odd_dir).select("filename").distinct().collect()
     assert [row.filename.rpartition("/")[2] for row in files] == ["gradebook.parquet"]

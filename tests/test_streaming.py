@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gradeworks import pupils
-from gradeworks.operators.ranking import latest_per_key
 from gradeworks.plans.corrections import UPDATES_SCHEMA, rejected_updates
+from gradeworks.plans.rules import check_rows
 from gradeworks.queries import streams
-from gradeworks.sources.batches import BatchTable
+from gradeworks.sources.batches import BucketedTables, id_bucket
+from gradeworks.sources.gold import read_gold
 from gradeworks.sources.landing import FILES_SCHEMA
-from gradeworks.sources.parquet import load_gradebook, load_table
+from gradeworks.sources.parquet import load_gradebook, load_table, write_parquet
 from gradeworks.streaming.corrections import GoldUpsert, TopPupils
 from gradeworks.streaming.ingest import FileIngest
 from gradeworks.streaming.job import read_stream
@@ -60,6 +61,13 @@ class Feed:
         return self.job().catch_up()
 
 
+def assert_stored_as_gold(result, folder):
+    """Batch jobs find just these rows in the job's table, and reach the same verdict on them."""
+    stored = read_gold(result.sparkSession, str(folder / "job" / "gold"))
+    assert_rows(stored.select(result.columns), tuples(result))
+    assert len({check_rows(rows, uniqueness=True).verdict().first() for rows in (stored, result)}) == 1
+
+
 def assert_as_stated(result, statement, data_dir):
     expected = run_statement(statement, data_dir)
     assert_rows(result.select(expected.column_names), tuples(expected))
@@ -95,6 +103,7 @@ def test_gold_upsert(spark, odd_dir, tmp_path):
     feed = Feed(spark, tmp_path, UPDATES_SCHEMA, lambda *args: GoldUpsert(load_gradebook(spark, odd_dir), *args))
     result = feed.deliver_unsteadily(stored_rows(odd_dir, "grade_updates"))
     assert_as_stated(result, streams.STREAM_GOLD_UPSERT_SQL, odd_dir)
+    assert_stored_as_gold(result, tmp_path)
     assert_rows(feed.job().quarantined(), tuples(rejected_updates(load_table(spark, odd_dir, "grade_updates"))))
 
 
@@ -122,6 +131,7 @@ def test_rows_below_the_reserve_move_up_when_the_leaders_go(spark, tmp_path):
 def test_file_ingest(spark, odd_dir, tmp_path):
     result = Feed(spark, tmp_path, FILES_SCHEMA, FileIngest).deliver_unsteadily(stored_rows(odd_dir, "landing_files"))
     assert_rows(result, tuples(streams.stream_file_ingest(spark, odd_dir)))
+    assert_stored_as_gold(result, tmp_path)
 
 
 def test_a_header_alone_replaces_an_upload_and_a_broken_file_does_not(spark, tmp_path):
@@ -136,13 +146,21 @@ def test_a_header_alone_replaces_an_upload_and_a_broken_file_does_not(spark, tmp
     assert_rows(feed.job().quarantined().select("file_id", "status"), [(4, "open_quote")])
 
 
-def test_a_batch_table_compacts_and_ignores_unfinished_batches(spark, tmp_path):
-    schema = "key int, revision int"
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: latest_per_key(rows, ["key"], ["revision"]), 2)
-    for batch_id in (0, 1, 1, 2):
-        table.append(batch_id, frame_of(spark, [(-1, batch_id), (batch_id, 0)], schema))
-    (tmp_path / "changes-3").mkdir()
-    pq.write_table(arrow_table([(-1, 99)], schema), tmp_path / "changes-3" / "part.parquet")
-    assert table.last_whole() == 1
-    assert_rows(table.read(), [(-1, 2), (0, 0), (1, 0), (2, 0)])
-    assert_rows(table.read(before=1), [(-1, 0), (0, 0)])
+def test_a_batch_rewrites_only_its_buckets_and_survives_a_stop_in_between(spark, tmp_path):
+    schema = "key bigint, n bigint"
+    tables = BucketedTables(spark, str(tmp_path), {"counts": schema}, id_bucket("key", neighbours=10, n_buckets=4))
+    tables.fill("counts", frame_of(spark, [(1, 0), (2, 0), (11, 0), (21, 0)], schema))
+    untouched = sorted((tmp_path / "counts" / "bucket=2").iterdir())
+
+    def merge(batch_id):
+        changes = frame_of(spark, [(1, 0), (11, 0)], schema)
+        tables.merge(batch_id, changes, lambda rows: [rows.filter("key <> 11").selectExpr("key", "n + 1 AS n")])
+
+    merge(0)
+    # As if the job had stopped after dropping a bucket's old rows and before moving the new ones in.
+    write_parquet(frame_of(spark, [], schema), str(tmp_path / "counts" / "bucket=0"))
+    merge(0)
+    assert_rows(tables.read("counts"), [(1, 1), (2, 1), (21, 0)])
+    merge(1)
+    assert_rows(tables.read("counts"), [(1, 2), (2, 2), (21, 0)])
+    assert sorted((tmp_path / "counts" / "bucket=2").iterdir()) == untouched
