@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gradeworks.errors import EmptyTableError
@@ -19,6 +19,7 @@ from gradeworks.functions.columns import (
 )
 from gradeworks.functions.keys import row_key
 from gradeworks.operators.joins import broadcast_if_small
+from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.storage import materialize
 
@@ -81,10 +82,14 @@ def require_rows(frame: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class CheckedRows:
-    """A batch or streaming table with one never-null boolean column per rule, true meaning passed."""
+    """A batch or streaming table with one never-null boolean column per rule, true meaning passed.
+
+    ``n_rows`` is known once a uniqueness rule has passed over the table.
+    """
 
     frame: DataFrame
     rule_names: tuple[str, ...]
+    n_rows: int | None = None
 
     @property
     def passed(self) -> Column:
@@ -108,10 +113,12 @@ class CheckedRows:
         """
         keyed = self.frame.withColumn(key, row_key(self.frame, columns))
         marked = with_first_and_count(keyed.select(key, position), [key], position, "_first", "_count")
+        seen = Observation()
+        marked = marked.select(position, "_first").observe(seen, F.count("*").alias("rows"))
         repeats = materialize(marked.filter(F.col(position) != F.col("_first")).select(position).toDF("_repeat"))
         joined = self.frame.join(broadcast_if_small(repeats), F.col(position) == F.col("_repeat"), "left")
         results = {key: row_key(self.frame, columns), check_column(name): F.isnull("_repeat")}
-        return CheckedRows(joined.withColumns(results).drop("_repeat"), (*self.rule_names, name))
+        return CheckedRows(joined.withColumns(results).drop("_repeat"), (*self.rule_names, name), seen.get.get("rows"))
 
     def verdict(self, groups: Sequence[str | Column] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Per group ``total_rows``, ``failed_rows`` (each row once), ``failed_ratio`` and ``status``."""
@@ -173,11 +180,13 @@ def estimate_verdict(checked: CheckedRows, row_id: str, rate: float, threshold:
     """
     drawn = F.shiftrightunsigned(F.xxhash64(row_id), 11) < F.lit(rate * 2**53)
     ratio = F.try_divide("sample_failed", "sample_rows")
-    return checked.frame.agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(drawn).alias("sample_rows"),
-        F.count_if(drawn & ~checked.passed).alias("sample_failed"),
-    ).withColumns({"est_failed_ratio": ratio, "likely_status": status_of(ratio, threshold)})
+    sample = checked.frame.filter(drawn).agg(
+        F.count("*").alias("sample_rows"), F.count_if(~checked.passed).alias("sample_failed")
+    )
+    # Counting all rows needs no column, so only the drawn rows are held to the rules.
+    both = stack([checked.frame.agg(F.count("*").alias("total_rows")), sample])
+    counts = both.agg(*(F.max(name).alias(name) for name in both.columns))
+    return counts.withColumns({"est_failed_ratio": ratio, "likely_status": status_of(ratio, threshold)})
 
 
 def domain_counts(frame: DataFrame, valid: Mapping[str, Column], row_id: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.functions.columns import ColumnOrName
-from gradeworks.operators.joins import join_null_safe, look_up
+from gradeworks.operators.joins import look_up
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import running_total, with_ordered
 from gradeworks.session import max_group_rows
@@ -60,16 +60,20 @@ def rank_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[str
     """Add ``rk``: one plus the number of the group's rows with strictly higher scores."""
     level = [*groups, *scores]
     reached = with_ordered(_tie_sizes(frame, level), groups, descending(*scores), _reached=running_total("_tied"))
-    return join_null_safe(frame, reached.select(*level, _shared_rank()), level)
+    return look_up(frame, materialize(reached.select(*level, _shared_rank())), level, "inner")
 
 
-def top_k_with_ties(frame: DataFrame, groups: Sequence[str], scores: Sequence[str], k: int) -> DataFrame:
+def top_k_with_ties(
+    frame: DataFrame, groups: Sequence[str], scores: Sequence[str], k: int, counts: DataFrame | None = None
+) -> DataFrame:
     """The rows whose rank by descending scores is at most ``k``, ties sharing a rank ``rk``.
 
-    Distinct score levels are ranked rather than rows, so a huge tie never meets in one task.
+    Distinct score levels are ranked rather than rows, so a huge tie never meets in one task. A caller
+    that has counted them already passes ``counts``: the groups, the scores and the number of rows.
     """
     level = [*groups, *scores]
-    best_levels = top_k(_tie_sizes(frame, level), groups, descending(*scores), k)
+    sizes = _tie_sizes(frame, level) if counts is None else counts.toDF(*level, "_tied")
+    best_levels = top_k(sizes, groups, descending(*scores), k)
     best_first = Window.partitionBy(*groups).orderBy(*descending(*scores))
     reached = best_levels.withColumn("_reached", F.sum("_tied").over(best_first))
     honoured = materialize(reached.select(*level, _shared_rank()).filter(F.col(RANK) <= k))

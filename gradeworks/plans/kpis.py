@@ -1,18 +1,19 @@
 """The KPI tables over gold. All rows count as they are, except that NaN and infinities are null."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.functions.columns import named
 from gradeworks.functions.numbers import finite, round_half_away
 from gradeworks.functions.statistics import pearson
 from gradeworks.operators.quantiles import exact_percentiles
 from gradeworks.operators.ranking import ascending, descending
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.snapshots import snapshot_path
-from gradeworks.storage import join
+from gradeworks.storage import join, materialize
 
 SCHOOL_AND_SUBJECT = ("school", "subject")
 KPI_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -25,21 +26,39 @@ def final_grade_stats(gold: DataFrame) -> DataFrame:
 
     It is a single aggregation and works on a stream as well.
     """
-    return gold.groupBy(*SCHOOL_AND_SUBJECT).agg(
-        round_half_away(F.avg(finite("g3")), PLACES).alias("avg_final"),
-        F.count("*").alias("total_students"),
-        round_half_away(F.stddev_samp(finite("g3")), PLACES).alias("stddev_final"),
-    )
+    return gold.groupBy(*SCHOOL_AND_SUBJECT).agg(*named(_final_grade_aggregates()))
 
 
 def league_table(gold: DataFrame) -> DataFrame:
     """:func:`final_grade_stats` with the highest mean first."""
-    return final_grade_stats(gold).orderBy(*descending("avg_final"), *ascending(*SCHOOL_AND_SUBJECT))
+    return _highest_mean_first(final_grade_stats(gold))
+
+
+def grade_summaries(
+    gold: DataFrame, pairs: Mapping[str, tuple[str, str]], groupings: Sequence[Sequence[str]]
+) -> list[DataFrame]:
+    """From one scan: :func:`final_grade_stats`, and :func:`grade_correlations` per grouping by school or subject."""
+    correlations = {name: pearson(finite(x), finite(y)) for name, (x, y) in pairs.items()}
+    grouped = gold.groupingSets([SCHOOL_AND_SUBJECT, *groupings], *SCHOOL_AND_SUBJECT)
+    kept_keys = F.concat_ws(" ", *(F.when(F.grouping(key) == 0, key) for key in SCHOOL_AND_SUBJECT)).alias("keys")
+    cells = materialize(grouped.agg(kept_keys, *named(_final_grade_aggregates() | correlations)))
+
+    def table(keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+        rows = cells.filter(F.col("keys") == " ".join(keys))
+        # The overall row must also exist for empty gold.
+        return rows.select(*keys, *names) if keys else rows.agg(*(F.max(name).alias(name) for name in names))
+
+    return [table(SCHOOL_AND_SUBJECT, _final_grade_aggregates()), *(table(keys, correlations) for keys in groupings)]
 
 
 def final_grade_averages(gold: DataFrame) -> DataFrame:
     """Rounded mean ``avg_g3`` and row count ``n`` per school and subject."""
-    return final_grade_stats(gold).selectExpr(*SCHOOL_AND_SUBJECT, "avg_final AS avg_g3", "total_students AS n")
+    return as_averages(final_grade_stats(gold))
+
+
+def as_averages(stats: DataFrame) -> DataFrame:
+    """:func:`final_grade_stats` under the names of :func:`final_grade_averages`."""
+    return stats.selectExpr(*SCHOOL_AND_SUBJECT, "avg_final AS avg_g3", "total_students AS n")
 
 
 def averages_side_by_side(gold: DataFrame) -> DataFrame:
@@ -64,9 +83,22 @@ def final_grade_percentiles(gold: DataFrame, fractions: Mapping[str, float] = KP
 
 def export_kpis(gold: DataFrame, output: str, run_ts: str) -> dict[str, DataFrame]:
     """Save each KPI table as CSV under its name and the run's timestamp, and return them as saved."""
+    stats, correlations = grade_summaries(gold, GRADE_PAIRS, [()])
     tables = {
-        "kpi_avg_by_school_subject": league_table(gold),
-        "kpi_corr": grade_correlations(gold),
+        "kpi_avg_by_school_subject": _highest_mean_first(stats),
+        "kpi_corr": correlations,
         "kpi_percentiles": final_grade_percentiles(gold).orderBy(*ascending("subject")),
     }
     return {name: write_csv(table, snapshot_path(join(output, name), run_ts)) for name, table in tables.items()}
+
+
+def _final_grade_aggregates() -> dict[str, Column]:
+    return {
+        "avg_final": round_half_away(F.avg(finite("g3")), PLACES),
+        "total_students": F.count("*"),
+        "stddev_final": round_half_away(F.stddev_samp(finite("g3")), PLACES),
+    }
+
+
+def _highest_mean_first(stats: DataFrame) -> DataFrame:
+    return stats.orderBy(*descending("avg_final"), *ascending(*SCHOOL_AND_SUBJECT))

@@ -1,7 +1,7 @@
 """Quality runs over gold: check every row, quarantine the failures and log a verdict."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,11 @@ from gradeworks.operators.joins import look_up
 from gradeworks.operators.quality import DEFAULT_THRESHOLD, PASS, CheckedRows, check_column, with_verdict
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.plans.rules import STUDENT_KEY_COLUMN, UNIQUENESS_RULE, check_rows
+from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.sources.run_log import RunLog
 from gradeworks.sources.snapshots import snapshot_path
-from gradeworks.storage import join
+from gradeworks.storage import exists, join, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -58,18 +59,26 @@ def run_quality_checks(
     uniqueness: bool = False,
     threshold: float = DEFAULT_THRESHOLD,
     run_id: str | None = None,
+    as_csv: bool = False,
 ) -> QualityRun:
     """Check gold, write the failing rows below ``failures`` and append the verdict to ``run_log``.
 
-    FAIL is a result, but an empty table is an error. A run repeated under one ``run_id`` is logged once.
+    FAIL is a result, but an empty table is an error. A run repeated under one ``run_ts`` replaces its failing
+    rows, and one repeated under one ``run_id`` is logged once. Both outputs are Parquet unless ``as_csv``.
     """
     checked = check_rows(gold, uniqueness)
-    total_rows, failed_rows, rules, _, status = with_verdict(checked.tally(), threshold).first()
+    if checked.n_rows is None:
+        counts = checked.tally()
+    else:
+        # The uniqueness rule takes a join, so the failing rows are found once and the rules counted from them.
+        checked = replace(checked, frame=materialize(checked.failing()))
+        counts = checked.tally().withColumn("total_rows", F.lit(checked.n_rows))
+    total_rows, failed_rows, rules, _, status = with_verdict(counts, threshold).first()
     if not total_rows:
         raise EmptyTableError("The gold table has no rows.")
+    if failed_rows or exists(gold.sparkSession, _detail_path(output, run_ts)):
+        (write_csv if as_csv else write_parquet)(checked.failing(), _detail_path(output, run_ts))
     detail_path = _detail_path(output, run_ts) if failed_rows else None
-    if detail_path:
-        write_parquet(checked.failing(), detail_path)
 
     entry = {
         "run_ts": run_ts,
@@ -81,15 +90,15 @@ def run_quality_checks(
         "fail_detail_path": detail_path,
         "uniqueness_enabled": uniqueness,
     }
-    log_row = RunLog(gold.sparkSession, run_log_path(output)).append(entry, run_id)
+    log_row = RunLog(gold.sparkSession, run_log_path(output), as_csv).append(entry, run_id)
     logger.info("%s: %d of %d rows fail; per rule: %s", status, failed_rows, total_rows, dict(rules))
     return QualityRun(status, total_rows, failed_rows, dict(rules), detail_path, log_row)
 
 
 def save_failure_detail(checked: CheckedRows, output: str, run_ts: str) -> DataFrame:
-    """Write the failing rows under the run's timestamp, unless there are none, and return them."""
-    failing = checked.failing()
-    return failing if failing.isEmpty() else write_parquet(failing, _detail_path(output, run_ts))
+    """Write the failing rows under the run's timestamp and return them. Without any, no new folder is made."""
+    failing, path = checked.failing(), _detail_path(output, run_ts)
+    return failing if failing.isEmpty() and not exists(failing.sparkSession, path) else write_parquet(failing, path)
 
 
 def student_key_repeats(gold: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from gradeworks import pupils
 from gradeworks.functions.columns import present_columns
 from gradeworks.functions.numbers import finite
+from gradeworks.operators.quantiles import histogram, summarize_histogram
 from gradeworks.operators.ranking import RANK, ascending, descending, number_rows, top_k, top_k_with_ties
 from gradeworks.operators.stacking import stack_sections
-from gradeworks.plans.kpis import final_grade_averages, final_grade_percentiles, grade_correlations
+from gradeworks.plans.kpis import as_averages, final_grade_percentiles, grade_correlations, grade_summaries
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.snapshots import snapshot_path
+from gradeworks.storage import materialize
 
 AVERAGES = "avg_g3_by_school_subject"
 OVERALL_CORRELATION = "corr_overall"
@@ -48,12 +50,13 @@ def rank_pupils(gold: DataFrame) -> DataFrame:
     return number_rows(graded, ["subject"], MERIT, "row_id")
 
 
-def top_pupils(gold: DataFrame) -> DataFrame:
+def top_pupils(gold: DataFrame, grade_counts: DataFrame | None = None) -> DataFrame:
     """The ten best rows of each subject with their position.
 
-    Counting the final grades first shows which of them reach the top ten, so only those rows are sorted.
+    The histogram of final grades, counted here unless it is given, shows which of them reach the top ten.
+    So only those rows are sorted.
     """
-    contenders = top_k_with_ties(with_finite_measures(gold), ["subject"], ["g3"], TOP_PLACES).drop(RANK)
+    contenders = top_k_with_ties(with_finite_measures(gold), ["subject"], ["g3"], TOP_PLACES, grade_counts).drop(RANK)
     best = top_k(contenders, ["subject"], best_first(gold), TOP_PLACES)
     return best.select("school", "sex", "age", "subject", *pupils.GRADES, RANK)
 
@@ -74,9 +77,17 @@ def report_percentiles(gold: DataFrame) -> DataFrame:
 
 
 def daily_report(gold: DataFrame) -> DataFrame:
-    """All sections in one table. Each scans only its own few columns and shuffles only partial results."""
-    builders = (final_grade_averages, overall_correlation, subject_correlations, report_percentiles, top_pupils)
-    return stack_sections({name: build(gold) for name, build in zip(SECTIONS, builders, strict=True)})
+    """All sections in one table, from three narrow scans: for moments, for the histogram and for the top rows."""
+    stats, overall, by_subject = grade_summaries(gold, {"corr_g1_g3": ("g1", "g3")}, [(), ["subject"]])
+    grade_counts = materialize(histogram(gold, ["subject"], "g3"))
+    sections = (
+        as_averages(stats),
+        overall.toDF("corr_g1_g3_overall"),
+        by_subject,
+        summarize_histogram(grade_counts, ["subject"], REPORT_PERCENTILES),
+        top_pupils(gold, grade_counts),
+    )
+    return stack_sections(dict(zip(SECTIONS, sections, strict=True)))
 
 
 def publish_report(gold: DataFrame, reports: str, run_ts: str) -> DataFrame:

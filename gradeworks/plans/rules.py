@@ -1,5 +1,7 @@
 """The quality rules for gold rows and corrections."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from gradeworks.operators.quality import CheckedRows, Rule, apply_rules, at_leas
 UNIQUENESS_RULE = "unique_student_key"
 STUDENT_KEY_COLUMN = "student_key"
 # The columns that give a gold row's position, by the kind of gold table.
-_POSITIONS = (("row_id",), ("delivery_id", "file_path", "record_no"))
+_POSITIONS = (("row_id",), ("delivery_id", "file_path", "record_no"), ("delivery_id", "file_id", "record_no"))
 
 
 def numeric_rules() -> list[Rule]:
@@ -35,7 +37,7 @@ def check_rows(rows: DataFrame, uniqueness: bool = False) -> CheckedRows:
         return apply_rules(rows, standard_rules())
     checked = apply_rules(rows.withColumn("_position", _position(rows)), standard_rules())
     unique = checked.with_unique_key(UNIQUENESS_RULE, pupils.STUDENT_KEY, "_position", STUDENT_KEY_COLUMN)
-    return CheckedRows(unique.frame.drop("_position"), unique.rule_names)
+    return replace(unique, frame=unique.frame.drop("_position"))
 
 
 def valid_values() -> dict[str, Column]:

@@ -34,7 +34,7 @@ def write_csv(
         ignoreTrailingWhiteSpace=False,
         emptyValue='""' if keep_empty_text else "",
     )
-    return _reader(frame.sparkSession).schema(frame.schema).csv(path).selectExpr(*map(quoted, frame.columns))
+    return csv_reader(frame.sparkSession).schema(frame.schema).csv(path).selectExpr(*map(quoted, frame.columns))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -45,10 +45,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if not exists(spark, path) or not spark.read.load(path, "binaryFile").inputFiles():
         raise MissingInputError(f"There are no CSV files at {path}")
     declared = {field.name.lower(): field for field in StructType.fromDDL(schema)} if schema else {}
-    fields = [declared.get(field.name.lower(), field) for field in _reader(spark).csv(path).schema]
-    return _reader(spark).schema(StructType(fields)).csv(path)
+    fields = [declared.get(field.name.lower(), field) for field in csv_reader(spark).csv(path).schema]
+    return csv_reader(spark).schema(StructType(fields)).csv(path)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for the dialect that :func:`write_csv` writes."""
     # By default Spark reads a pair of quotes as null. A null marker that never occurs turns that off.
-    return spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", **_DIALECT)
+    return spark.read.format("csv").options(multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", **_DIALECT)

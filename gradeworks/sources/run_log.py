@@ -1,4 +1,4 @@
-"""The log of quality runs: an append-only Parquet table."""
+"""The log of quality runs: an append-only table, in Parquet or as CSV."""
 
 import uuid
 from collections.abc import Mapping
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeworks.sources.csv_tables import csv_reader, write_csv
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.storage import exists, join, small_table
 
@@ -21,6 +22,7 @@ class RunLog:
 
     spark: SparkSession
     path: str
+    as_csv: bool = False
 
     def append(self, entry: Mapping, run_id: str | None = None) -> DataFrame:
         """Log one run and return its row. Logging a ``run_id`` again leaves it with a single row."""
@@ -28,10 +30,12 @@ class RunLog:
 
     def extend(self, entries: DataFrame, run_id: str | None = None) -> DataFrame:
         """Add many rows at once, such as those of a log that was kept elsewhere."""
-        return write_parquet(entries, join(self.path, f"entry-{run_id or uuid.uuid4().hex}"))
+        write = write_csv if self.as_csv else write_parquet
+        return write(entries, join(self.path, f"entry-{run_id or uuid.uuid4().hex}"))
 
     def read(self) -> DataFrame:
         """All rows. A column that did not exist when a row was logged is null there."""
         if not exists(self.spark, self.path):
             return small_table(self.spark, [], SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        reader = csv_reader(self.spark) if self.as_csv else self.spark.read.format("parquet")
+        return reader.load(self.path, schema=SCHEMA, recursiveFileLookup=True)

@@ -1,6 +1,7 @@
 """What must hold for the jobs to work on a cluster: even tasks, lean plans, and results that survive retries."""
 
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import pytest
@@ -17,10 +18,14 @@ from gradeworks.operators.ranking import number_rows, top_k
 from gradeworks.operators.windows import following, previous, running_total, with_first_and_count, with_ordered
 from gradeworks.plans.cleaning import clean_table, cleaned
 from gradeworks.plans.gold import with_gold_types
+from gradeworks.plans.kpis import export_kpis
+from gradeworks.plans.quality import run_quality_checks
+from gradeworks.plans.report import publish_report
 from gradeworks.plans.rules import check_rows
 from gradeworks.queries import cleaning, history, ingestion, kpis, quality
 from gradeworks.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from gradeworks.sources.delimited import read_records
+from gradeworks.sources import delimited
+from gradeworks.sources.delimited import CheckedFiles
 from gradeworks.sources.parquet import load_gradebook, load_table
 from gradeworks.storage import materialize, shared_folder, work_folder
 from tests.support.frames import assert_rows, frame_of, settings, tuples
@@ -109,7 +114,38 @@ def test_the_pairs_of_a_hot_key_are_formed_by_many_tasks(spark, skewed, hot_side
 
 def test_one_huge_file_is_parsed_by_many_tasks(spark, tiny_limits):
     upload = frame_of(spark, [(b"g1\n" + b"12\n" * ROWS,)], "file_bytes binary")
-    assert_spread(read_records(upload, ["g1"]), rows="g1 = '12'")
+    assert_spread(CheckedFiles.of(upload, block_bytes=3000).records([], ["g1"]), rows="g1 = '12'")
+
+
+def test_checking_a_huge_file_takes_little_memory():
+    content = b"g1;reason\n" + b'12;"home and more"\n' * 3_000_000
+    tracemalloc.start()
+    n_blocks = sum(1 for _ in delimited._block_rows(content, ";", delimited.BLOCK_BYTES))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_blocks > 50 and peak < len(content) / 2
+
+
+@pytest.mark.parametrize(
+    "table, job, most_scans",
+    [
+        ("gradebook", lambda rows, output: publish_report(rows, output, "1"), 3),
+        ("gradebook", lambda rows, output: export_kpis(rows, output, "1"), 2),
+        ("gradebook", lambda rows, output: run_quality_checks(rows, output, "1", uniqueness=True), 3),
+        ("unified_rows", clean_table, 1),
+    ],
+    ids=["report", "kpis", "uniqueness", "cleaning"],
+)
+def test_how_often_a_job_reads_its_input(spark, small_dir, tmp_path, table, job, most_scans):
+    rows, seen = load_table(spark, small_dir, table), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(counting, rows.schema), str(tmp_path))
+    assert 0 < seen.value <= most_scans * rows.count()
 
 
 @pytest.mark.parametrize("letters, join", [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
