@@ -14,14 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeworks import pupils, queries
 from gradeworks.errors import GradeworksError, InvalidReportError, QualityGateError
 from gradeworks.operators.quality import DEFAULT_THRESHOLD
-from gradeworks.plans import cleaning, corrections, gold, kpis, loading, matching, quality, refresh, report, validation
+from gradeworks.plans import (
+    cleaning,
+    corrections,
+    gold,
+    kpis,
+    loading,
+    matching,
+    open_schema,
+    periods,
+    quality,
+    refresh,
+    report,
+    validation,
+)
 from gradeworks.plans.kpi_maintenance import SchoolAverages, backfill_daily_kpis
 from gradeworks.session import build_session
 from gradeworks.sources.csv_tables import read_csv
+from gradeworks.sources.delimited import SEPARATOR
+from gradeworks.sources.folders import check_csv_files
+from gradeworks.sources.gold import read_gold, write_by_subject
 from gradeworks.sources.landing import FILES_SCHEMA, Landing
 from gradeworks.sources.parquet import read_parquet, run_sql, write_parquet
 from gradeworks.sources.snapshots import TO_THE_MINUTE, current_run_ts
-from gradeworks.storage import join
+from gradeworks.storage import is_complete, join
 from gradeworks.streaming import monitors
 from gradeworks.streaming.corrections import GoldUpsert, TopPupils
 from gradeworks.streaming.ingest import FileIngest
@@ -43,10 +59,16 @@ _STREAMS = {
     "top-pupils": (TopPupils, corrections.UPDATES_SCHEMA),
 }
 _OPTIONS = {
-    "landing": {"required": True, "help": "folder with the landing tables, or with plain delivery folders"},
-    "gold": {"required": True, "help": "gold Parquet file or folder"},
-    "unified": {"required": True, "help": "the loader's CSV table, or with --parquet a table with a row_id"},
+    "landing": {"required": True, "help": "the landing tables, delivery folders, or one delivery's folder or ZIP"},
+    "gold": {"required": True, "help": "gold as a Parquet file, a folder tree, or the versions that upsert keeps"},
+    "unified": {"required": True, "help": "a CSV file or folder, or with --parquet a table with a row_id"},
     "parquet": {"action": "store_true", "help": "the unified table is Parquet"},
+    "files": {"required": True, "help": "a CSV file, or a folder with CSV files at any depth"},
+    "separator": {"default": SEPARATOR, "help": "the ASCII character between fields (default: %(default)s)"},
+    "subject": {"required": True, "choices": pupils.SUBJECTS, "help": "the subject to replace"},
+    "rows": {"required": True, "help": "Parquet table of the subject's new rows"},
+    "csv": {"action": "store_true", "help": "write the failing rows and the run log as CSV"},
+    "buckets": {"type": int, "help": "parts into which the job cuts its stored table; keep it the same on restarts"},
     "math": {"required": True, "help": "Parquet table of the Math rows"},
     "portuguese": {"required": True, "help": "Parquet table of the Portuguese rows"},
     "updates": {"required": True, "help": "Parquet table of corrections"},
@@ -81,7 +103,17 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Clean a unified table and add the derived features."""
     if args.parquet:
         return cleaning.clean_table(read_parquet(spark, args.unified), args.output).counts
-    return refresh.clean_loaded(read_csv(spark, args.unified, loading.UNIFIED_SCHEMA), args.output).counts
+    if is_complete(spark, args.unified):
+        unified = read_csv(spark, args.unified, loading.UNIFIED_SCHEMA)
+        if "delivery_id" in unified.columns:
+            return refresh.clean_loaded(unified, args.output).counts
+    return cleaning.clean_csv_files(spark, args.unified, args.output).counts
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Stack CSV files of any layout into one typed Parquet table, and describe its columns."""
+    columns = open_schema.ingest_files(check_csv_files(spark, args.files, args.separator), "file_path", args.output)
+    return dict(columns.orderBy("column_no").select("column_name", "column_type").collect())
 
 
 def _load_and_clean(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -91,12 +123,12 @@ def _load_and_clean(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _export_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the three KPI tables as CSV."""
-    kpis.export_kpis(read_parquet(spark, args.gold), args.output, args.run_ts or current_run_ts(TO_THE_MINUTE))
+    kpis.export_kpis(read_gold(spark, args.gold), args.output, args.run_ts or current_run_ts(TO_THE_MINUTE))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the daily report as CSV."""
-    report.publish_report(read_parquet(spark, args.gold), args.reports, args.run_ts or current_run_ts())
+    report.publish_report(read_gold(spark, args.gold), args.reports, args.run_ts or current_run_ts())
 
 
 def _validate_report(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -106,14 +138,14 @@ def _validate_report(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _check_quality(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Check every gold row, quarantine the failures and log the verdict."""
-    rows, run_ts = read_parquet(spark, args.gold), args.run_ts or current_run_ts()
-    run = quality.run_quality_checks(rows, args.output, run_ts, args.uniqueness, args.threshold)
+    rows, run_ts = read_gold(spark, args.gold), args.run_ts or current_run_ts()
+    run = quality.run_quality_checks(rows, args.output, run_ts, args.uniqueness, args.threshold, as_csv=args.csv)
     return {**run.log_row.first().asDict(), "rule_failures": run.rule_failures}
 
 
 def _gate_schools(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Publish the sound rows of the schools that pass the quality gate, and quarantine the rest."""
-    verdicts = quality.gate_schools(read_parquet(spark, args.gold), args.output, args.threshold).verdicts
+    verdicts = quality.gate_schools(read_gold(spark, args.gold), args.output, args.threshold).verdicts
     return dict(verdicts.groupBy("status").count().collect())
 
 
@@ -131,13 +163,32 @@ def _match(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge corrections into a new version of gold."""
-    rows, updates = read_parquet(spark, args.gold), read_parquet(spark, args.updates)
-    corrections.upsert_gold(rows, updates, args.output, args.run_ts or current_run_ts())
+    rows, updates = read_gold(spark, args.gold), read_parquet(spark, args.updates)
+    withdrawn = corrections.withdrawn_rows(spark, args.gold)
+    corrections.upsert_gold(rows, updates, args.output, args.run_ts or current_run_ts(), withdrawn)
+
+
+def _close_period(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge the corrections since the last close into stored gold, then publish, validate and check."""
+    rows, updates = read_gold(spark, args.gold), read_parquet(spark, args.updates)
+    return asdict(periods.close_period(rows, updates, args.output, args.run_ts or current_run_ts()))
+
+
+def _partition_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save gold as the tree gold, with a folder per subject."""
+    write_by_subject(read_gold(spark, args.gold), gold.gold_path(args.output))
+
+
+def _reload_subject(spark: SparkSession, args: argparse.Namespace) -> dict | None:
+    """Replace one subject in partitioned gold, then report on and check all of it."""
+    rows, run_ts = read_parquet(spark, args.rows), args.run_ts or current_run_ts()
+    run = periods.reload_subject(args.gold, args.subject, rows, args.output, run_ts)
+    return run and run.log_row.first().asDict()
 
 
 def _refresh_averages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a batch of corrections into the stored school averages, storing those of gold first if need be."""
-    rows, averages = read_parquet(spark, args.gold), SchoolAverages(spark, args.output)
+    rows, averages = read_gold(spark, args.gold), SchoolAverages(spark, args.output)
     averages.initialise(rows)
     averages.apply(rows, read_parquet(spark, args.updates))
     write_parquet(averages.read(), join(args.output, "averages"))
@@ -145,12 +196,12 @@ def _refresh_averages(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the subject KPIs of every day with a correction, as gold stood at the end of that day."""
-    backfill_daily_kpis(read_parquet(spark, args.gold), read_parquet(spark, args.updates), args.output)
+    backfill_daily_kpis(read_gold(spark, args.gold), read_parquet(spark, args.updates), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL statement over gold and save it as the Parquet table result."""
-    write_parquet(run_sql(read_parquet(spark, args.gold), args.statement), join(args.output, "result"))
+    write_parquet(run_sql(read_gold(spark, args.gold), args.statement), join(args.output, "result"))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,29 +219,33 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if kind in (GoldUpsert, TopPupils):
         if not args.initial_gold:
             raise GradeworksError(f"The job {args.job} needs --initial-gold.")
-        inputs.insert(0, read_parquet(spark, args.initial_gold))
+        inputs.insert(0, read_gold(spark, args.initial_gold))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    kind(*inputs, args.output).start(**trigger).awaitTermination()
+    kind(*inputs, args.output, args.buckets).start(**trigger).awaitTermination()
 
 
 _COMMANDS = {
     "load": (_load, "landing output"),
     "build-gold": (_build_gold, "landing output"),
     "clean": (_clean, "unified parquet output"),
+    "ingest": (_ingest, "files separator output"),
     "load-and-clean": (_load_and_clean, "landing output resume"),
     "export-kpis": (_export_kpis, "gold output run-ts"),
     "report": (_report, "gold reports run-ts"),
     "validate-report": (_validate_report, "reports"),
-    "check-quality": (_check_quality, "gold output run-ts uniqueness threshold"),
+    "check-quality": (_check_quality, "gold output run-ts uniqueness threshold csv"),
     "gate-schools": (_gate_schools, "gold output threshold"),
     "refresh": (_refresh, "landing output run-ts uniqueness stop-on-fail"),
     "match": (_match, "math portuguese output"),
     "upsert": (_upsert, "gold updates output run-ts"),
+    "close-period": (_close_period, "gold updates output run-ts"),
+    "partition-gold": (_partition_gold, "gold output"),
+    "reload-subject": (_reload_subject, "gold subject rows output run-ts"),
     "refresh-averages": (_refresh_averages, "gold updates output"),
     "backfill-kpis": (_backfill_kpis, "gold updates output"),
     "sql": (_sql, "gold statement output"),
     "query": (_query, "name data output"),
-    "stream": (_stream, "job source initial-gold output every"),
+    "stream": (_stream, "job source initial-gold output every buckets"),
 }
 
 

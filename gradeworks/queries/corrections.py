@@ -1,13 +1,21 @@
 """Queries that apply ``grade_updates`` to ``gradebook`` in batch."""
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeworks.plans import corrections, kpi_maintenance
+from gradeworks import pupils
+from gradeworks.plans import corrections, kpi_maintenance, periods
+from gradeworks.plans.gold import gold_path
+from gradeworks.plans.rules import check_rows
 from gradeworks.queries import sql_parts as sql
+from gradeworks.sources.gold import read_gold, write_by_subject
 from gradeworks.sources.parquet import load_gradebook, load_table, write_parquet
-from gradeworks.storage import work_folder
+from gradeworks.storage import small_table, work_folder
 
 MID_YEAR = "2025-01-31 23:59:59"
+PERIOD_ENDS = ("20250101_000000", "20250401_000000", "20250701_000000")
 
 
 def gold_upsert(spark: SparkSession, data_dir: str, run_ts: str = "20250701_040000") -> DataFrame:
@@ -99,5 +107,28 @@ GROUP BY report_date, days.subject
 """
 
 
+def period_close(spark: SparkSession, data_dir: str, period_ends: Sequence[str] = PERIOD_ENDS) -> DataFrame:
+    """One row per school period, closed in turn: what its corrections changed, and its report's and gold's checks."""
+    (gold, updates), output = _gold_and_updates(spark, data_dir), work_folder(spark, "periods")
+    closes = [asdict(periods.close_period(gold, updates, output, run_ts)) for run_ts in period_ends]
+    return small_table(spark, closes, periods.CLOSE_SCHEMA)
+
+
+def gold_partition_reload(spark: SparkSession, data_dir: str, run_ts: str = "20250701_090000") -> DataFrame:
+    """Gold stored by subject after Math has been loaded anew from ``math_rows``, and whether each row fails a rule."""
+    output = work_folder(spark, "by-subject")
+    write_by_subject(load_gradebook(spark, data_dir), gold_path(output))
+    periods.reload_subject(gold_path(output), pupils.MATH, load_table(spark, data_dir, "math_rows"), output, run_ts)
+    gold = read_gold(spark, gold_path(output))
+    checked = check_rows(gold)
+    return checked.frame.select(*gold.columns, (~checked.passed).alias("any_fail"))
+
+
+GOLD_PARTITION_RELOAD_SQL = f"""
+SELECT *, {sql.ROW_FAILS} AS any_fail
+FROM (SELECT * FROM gradebook WHERE subject IS DISTINCT FROM 'Math' UNION ALL SELECT *, 'Math' FROM math_rows)
+"""
+
+
 def _gold_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_gradebook(spark, data_dir), load_table(spark, data_dir, "grade_updates")

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from gradeworks import cli, pupils
-from gradeworks.sources.parquet import read_parquet, table_path
+from gradeworks.sources.parquet import read_parquet, table_path, write_parquet
+from tests.support.frames import assert_rows
 from tests.support.odd_tables import sound_pupil, zip_bytes
 
 
@@ -19,19 +20,27 @@ def run(spark, capsys):
     return call
 
 
+def subject_file(random, separator=";"):
+    """Fifteen sound records and a copy of the first."""
+    records = [[str(sound_pupil(random)[name]) for name in pupils.COLUMNS] for _ in range(15)]
+    return "\n".join(map(separator.join, [pupils.COLUMNS, *records, records[0]])).encode()
+
+
+def write_files(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return folder
+
+
 @pytest.fixture
 def landing(tmp_path):
     random = Random(0)
-
-    def subject_file():
-        records = [[str(sound_pupil(random)[name]) for name in pupils.COLUMNS] for _ in range(15)]
-        return "\n".join(map(";".join, [pupils.COLUMNS, *records, records[0]])).encode()
-
     legacy = tmp_path / "landing" / "1" / "legacy"
     legacy.mkdir(parents=True)
     for name in ("student-mat.csv", "student-por.csv"):
-        (legacy / name).write_bytes(subject_file())
-    archive = zip_bytes([("x/mat.csv", subject_file()), ("por.csv", subject_file())])
+        (legacy / name).write_bytes(subject_file(random))
+    archive = zip_bytes([("x/mat.csv", subject_file(random)), ("por.csv", subject_file(random))])
     (tmp_path / "landing" / "2.zip").write_bytes(archive)
     return tmp_path / "landing"
 
@@ -53,6 +62,54 @@ def test_load_then_clean(run, landing, tmp_path):
     assert (status, counts["input_rows"], counts["duplicate_rows"], counts["final_rows"]) == (0, 64, 4, 60)
 
 
+def test_an_empty_archive_rejects_its_delivery_and_stray_files_are_listed(run, spark, landing, tmp_path):
+    write_files(landing, {"1.zip": b"", "2/local/_empty.csv": b"", "notes/mat.csv": b"x"})
+    assert run("build-gold", "--landing", landing, "--output", tmp_path)[0] == 0
+    decisions, manifest = (read_parquet(spark, str(tmp_path / name)) for name in ("deliveries", "manifest"))
+    assert_rows(decisions.drop("files"), [(1, "corrupt_archive"), (2, None)])
+    assert_rows(manifest.filter("size_bytes < 2"), [(2, "local", "_empty.csv", 0), (None, None, "notes/mat.csv", 1)])
+
+
+def test_one_delivery_as_a_flat_folder_or_a_zip(run, spark, tmp_path):
+    files = {name: subject_file(Random(name)) for name in ("student-mat.csv", "student-por.csv")}
+    write_files(tmp_path, {"in.zip": zip_bytes(files.items())})
+    for source in (write_files(tmp_path / "raw", files), tmp_path / "in.zip"):
+        assert run("load-and-clean", "--landing", source, "--output", tmp_path / "out")[1]["final_rows"] == 30
+        assert run("build-gold", "--landing", source, "--output", tmp_path / "out")[0] == 0
+        per_subject = read_parquet(spark, str(tmp_path / "out" / "gold")).groupBy("subject").count()
+        assert_rows(per_subject, [("Math", 16), ("Portuguese", 16)])
+
+
+@pytest.mark.parametrize(
+    "contents",
+    [{"readme.txt": b"x"}, {"mat.csv": b"g1"}, {"mat.csv": b"g1", "por.csv": b""}, {"a.zip": b""}, {"7.zip": b""}],
+    ids=["no CSV", "too few", "unreadable", "corrupt", "all rejected"],
+)
+def test_a_folder_without_a_usable_delivery_leaves_gold_alone(run, spark, tmp_path, contents):
+    earlier = write_parquet(spark.range(20), str(tmp_path / "gold"))
+    raw = write_files(tmp_path / "raw", contents)
+    assert run("build-gold", "--landing", raw, "--output", tmp_path)[0] == cli.EXIT_ERROR
+    assert earlier.count() == 20
+
+
+def test_ordinary_csv_files_are_cleaned_in_order_and_can_be_ingested(run, tmp_path):
+    first, second = subject_file(Random(0), ","), subject_file(Random(1), ",")
+    folder = write_files(tmp_path / "in", {"a.csv": first, "b/a.csv": second.replace(b"\n", b"\r\n"), "c.csv": first})
+    status, counts = run("clean", "--unified", folder, "--output", tmp_path)
+    assert (status, counts["input_rows"], counts["duplicate_rows"]) == (0, 48, 18)
+
+    def records(files):
+        return [line.split(b",") for file in files for line in file.splitlines()[1:]]
+
+    written = records(path.read_bytes() for path in sorted(tmp_path.glob("clean/*.csv")))
+    assert [line[:33] for line in written] == records([first])[:-1] + records([second])[:-1]
+    assert {len(line) for line in written} == {39}
+    status, types = run("ingest", "--files", folder, "--separator", ",", "--output", tmp_path)
+    assert (status, tuple(types), types["school"], types["g3"]) == (0, pupils.COLUMNS, "string", "bigint")
+    write_files(folder, {"d.csv": b"age,g1,g2,absences\n"})
+    assert run("clean", "--unified", folder, "--output", tmp_path) == (cli.EXIT_ERROR, None)
+
+
 def test_a_failed_quality_run_is_a_result(run, odd_dir, tmp_path):
     status, entry = run("check-quality", "--gold", table_path(odd_dir, "gradebook"), "--output", tmp_path)
     assert (status, entry["status"], len(entry["rule_failures"])) == (0, "FAIL", 7)
