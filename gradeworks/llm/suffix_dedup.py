@@ -125,7 +125,8 @@ def _anchors(rows: pa.RecordBatch, min_bytes: int, choices: int) -> Keys:
         places.append(place + base)
         hashes.append(candidates[place])
     moved = changes(np.concatenate(places))
-    firsts, hashes = np.concatenate(firsts)[moved], np.concatenate(hashes)[moved]
+    # Anchors were chosen for their small hashes, so these are mixed again or they would all share one bucket.
+    firsts, hashes = np.concatenate(firsts)[moved], mix(np.concatenate(hashes)[moved])
 
     # Windows that run over the end of their passage do not exist.
     begins, limits = offsets[:-1], offsets[1:] - min_bytes + 1

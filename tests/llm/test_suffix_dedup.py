@@ -6,11 +6,12 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradeworks.llm import queries
 from gradeworks.llm.bwt import bounded_common_prefixes, sort_suffixes
-from gradeworks.llm.suffix_dedup import remove_repeats
+from gradeworks.llm.suffix_dedup import _anchors, remove_repeats
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support.frames import assert_rows, stored_rows
@@ -29,6 +30,12 @@ def test_interval_expansion_finds_every_common_prefix_below_the_limit(seed):
     assert bounded_common_prefixes(symbols[order - 1], limit).tolist() == expected
 
 
+def test_anchors_spread_over_the_whole_range_of_hashes():
+    anchors = _anchors(pa.record_batch({"text": [prose(Random(0), 50_000)]}), min_bytes=100, choices=64)
+    per_eighth = np.bincount((anchors.hashes >> 61).astype(int), minlength=8)
+    assert per_eighth.max() < 1.2 * per_eighth.min()
+
+
 def assert_as_brute_force(spark, rows, min_bytes, **options):
     found = remove_repeats(documents(spark, rows, "kept_bytes"), min_bytes, **options).collect()
     actual = {row.doc_id: (list(map(tuple, row.removed_spans)), row.kept_bytes) for row in found}
