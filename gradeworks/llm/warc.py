@@ -10,15 +10,21 @@ from gradeworks.storage import qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_USUAL_COMPRESSION = 4
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_records(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    """The records below ``path``. Name the columns to spare the others; an unknown name is read as that header."""
+def read_records(spark: SparkSession, path: str, *columns: str, where: Column | str = "true") -> DataFrame:
+    """The records below ``path`` that meet ``where``, whose tests of header columns are pushed down to the reader.
+
+    Name the columns to spare the others; an unknown name is read as that header.
+    """
     register_warc(spark)
     schema = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns or COLUMN_TYPES)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // 4
-    return spark.read.load(qualified(spark, path), "warc", schema, partitionBytes=partition_bytes)
+    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // _USUAL_COMPRESSION
+    records = spark.read.load(qualified(spark, path), "warc", schema, partitionBytes=partition_bytes, pushdown=True)
+    # No later filter can pass this nondeterministic one, so every use of the table pushes down the same.
+    return records.filter(where).filter(F.spark_partition_id() >= 0)
 
 
 def archive_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0) -> None:
@@ -81,8 +87,8 @@ def _with_payload_columns(spark: SparkSession, path: str, derived: dict[str, Col
     """Each page with columns derived from its payload. A revisit gets those of its response, and that page's id."""
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        found = read_records(spark, path, "page_id", "target_uri", "record_type", *columns)
-        found = found.filter(F.col("record_type") == record_type)
+        wanted = F.col("record_type") == record_type
+        found = read_records(spark, path, "page_id", "target_uri", "record_type", *columns, where=wanted)
         return found.withColumn("page_id", F.col("page_id").cast("long")).withColumnRenamed("target_uri", "url")
 
     responses = settle(records("response", "record_id", "payload").withColumns(derived).drop("payload"))

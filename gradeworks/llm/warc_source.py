@@ -76,6 +76,9 @@ class WarcSource(ds.DataSource):
     if true, a damaged file gives its records up to the damage). A further string column in a given schema
     holds the header of that name, with underscores for hyphens.
 
+    Filters are pushed down only with the option ``pushdown``. Spark 4.1 remembers the last ones for every later
+    use of a loaded table, so with it all uses must filter alike; :func:`gradeworks.llm.warc.read_records` sees to that.
+
     Writing takes ``compress`` (true), ``fileBytes`` (1 GB) and ``splitBytes`` (8 MB). It needs ``record_type``,
     ``record_id``, ``date`` and ``block``, the record's content. It only appends, and never deletes.
     """
@@ -119,11 +122,12 @@ class WarcReader(ds.DataSourceReader):
         self._location = options["path"]
         self._partition_bytes = int(options.get("partitionBytes", 1 << 25))
         self._ignore_corrupt = options.get("ignoreCorrupt", "false").lower() == "true"
+        self._pushdown = options.get("pushdown", "false").lower() == "true"
         self._schema = to_arrow_schema(schema)
         self._predicates = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        predicates = [_predicate(condition) for condition in filters]
+        predicates = [_predicate(condition) if self._pushdown else None for condition in filters]
         self._predicates = list(filter(None, predicates))
         return [condition for condition, predicate in zip(filters, predicates) if predicate is None]
 

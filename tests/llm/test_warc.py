@@ -30,7 +30,7 @@ BY_HAND = [
 
 def read_directly(path, *filters, **options):
     schema = StructType([StructField("record_type", StringType()), StructField("payload", BinaryType())])
-    reader = WarcReader({"path": str(path), **options}, schema)
+    reader = WarcReader({"path": str(path), "pushdown": "true", **options}, schema)
     assert not reader.pushFilters(list(filters))
     tasks = [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
     return [[tuple(row.values()) for row in rows] for rows in tasks]
@@ -50,12 +50,20 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path,
     assert plain.count(tricky.encode()) == 2
     assert plain.count(b"WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(tricky.encode()).digest())) == 4
 
-    revisits = read_records(spark, str(folder)).filter("record_type = 'revisit' AND headers['page-id'] = '5'")
-    revisits.explain()
+    revisits = read_records(spark, str(folder), where="record_type = 'revisit' AND headers['page-id'] = '5'")
+    revisits.explain("formatted")
     assert "EqualTo(record_type,revisit)" in capsys.readouterr().out
     assert_rows(revisits.select("target_uri", "date", "payload"), [("a", DATE, b"")])
 
 
+def test_one_table_can_be_filtered_in_different_ways(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(b"".join(BY_HAND))
+    records = read_records(spark, str(tmp_path), "record_type", where="record_type <> 'warcinfo'")
+    one_by_one = records.filter("record_type = 'response'").union(records.filter("record_type = 'resource'"))
+    for table in (one_by_one, records):
+        assert_rows(table, [("response",), ("resource",)])
+
+
 def test_an_empty_table(spark, tmp_path):
     archive_pages(frame_of(spark, [], PAGES), str(tmp_path / "new"), DATE)
     assert restore_pages(spark, str(tmp_path / "new")).isEmpty()
