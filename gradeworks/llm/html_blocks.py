@@ -60,14 +60,17 @@ _CONTENT_BONUS = 1.5
 
 
 class Element:
-    """An open or closed element. Its text is ``blocks[first:end]`` of its page; furniture has none."""
+    """An open or closed element. Its text is ``blocks[first:end]`` of its page; furniture has none.
+
+    ``furniture`` is the tag of the element that made this one part of the page's furniture, if there is one.
+    """
 
     def __init__(self, tag: str, parent: "Element | None" = None, first: int = 0):
         self.tag, self.first, self.end, self.score, self.bonus = tag, first, first, 0.0, 1.0
         self.path = parent.path if parent else tag
         self.block = parent.block if parent and tag not in _BLOCKS else self
         self.container = parent.container if parent and tag not in _CONTAINERS else self
-        self.furniture = bool(parent and parent.furniture)
+        self.furniture = parent.furniture if parent else None
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
 
@@ -132,11 +135,12 @@ class Page:
         element = Element(tag, parent, len(self._blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
-        if parent.furniture:
+        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+        if parent.furniture and tag != "main" and (tag, parent.furniture) != ("article", "form"):
             return
         named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         words = _naming_words(named)
-        element.furniture = _is_furniture(element, named, words)
+        element.furniture = tag if _is_furniture(element, named, words) else None
         if tag in _CONTAINERS and not element.furniture:
             if parent.path.count(">") < _MAX_PATH_STEPS:
                 classes = sorted(set(_DIGITS.sub("0", named.get("class", "").lower()).split()))

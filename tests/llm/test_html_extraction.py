@@ -33,6 +33,8 @@ def own_text(markup):
         (f"<div class='has-sidebar'><p>Body</p><aside>{LONG}</aside></div><footer>{LONG}</footer>", "Body"),
         (f"<div role=dialog>{LONG}</div><p hidden>no<p style='display: none'>no<p>Body", "Body"),
         (f"<div><a href=x>{LONG}</a></div><div><p>Body with <a href=y>a link</a></div>", "Body with a link"),
+        (f"<form>{LONG}<article>Body</article></form>", "Body"),
+        (f"<div class=content-sidebar-wrap><main>Body</main>{LONG}</div>", "Body"),
         ("<nav>only a menu</nav><p> <!-- never closed", ""),
     ],
 )
