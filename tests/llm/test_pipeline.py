@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gradeworks.llm.__main__ import main
 from gradeworks.llm.queries import word_vocabulary
 from tests.llm.samples import ODD_TEXTS, documents, labelled_corpus, odd_rows, prose
 from tests.support.frames import arrow_table, assert_rows
@@ -14,7 +15,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 
 def write_tables(folder, texts, labels):
-    rows = [(doc_id, text, None, "web", text and len(text), "extra", "extra") for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, "web", len(text or ""), "extra", "extra") for doc_id, text in texts.items()]
     pq.write_table(arrow_table(rows, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(arrow_table(labels, "doc_id bigint, quality int"), folder / "labels.parquet")
 
@@ -51,3 +52,9 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_tables(tmp_path, {}, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_query_from_the_command_line(spark, tmp_path):
+    write_tables(tmp_path, {1: "too short"}, [])
+    main(["quality_rules", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out", columns=["n_words", "kept"]).to_pylist() == [{"n_words": 2, "kept": False}]
