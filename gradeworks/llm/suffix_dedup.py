@@ -208,7 +208,9 @@ def _cut(
     source = np.searchsorted(offsets, starts, "right") - 1
     text = pa.nulls(len(starts), pa.binary())
     if data is not None:
-        text = pa.array([data.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        # Slices of bytes rather than memory views, which Arrow would never let go of.
+        content = data.tobytes()
+        text = pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
     start = rows["start"].to_numpy()[source] + starts - offsets[source]
     document = {name: rows[name].take(source) for name in ("doc", "variant")}
     return pa.table({**document, "start": start, "text": text})
