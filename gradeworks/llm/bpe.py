@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.llm.arrays import as_blobs, as_lists, from_blobs, list_sums, offsets_of, ranges
-from gradeworks.llm.frames import Columns, small_batches, with_text_columns
+from gradeworks.llm.frames import Columns, prefer_small_batches, small_batches, with_text_columns
 from gradeworks.llm.text import rolling_hashes, span_hashes
 from gradeworks.llm.tokenizer import BytePairCodec, SharedCodec, word_bounds
 
@@ -75,6 +75,7 @@ def reusable_chunks(docs: DataFrame, codec: SharedCodec, chunk_bytes: int, reuse
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (found.drop_columns("text") for found in chunks_of(batches))
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
     sizes = texts.mapInArrow(measure, "hash long, size long")
     counts = sizes.filter(F.col("size") <= _LONGEST_REUSED * chunk_bytes).groupBy("hash", "size").count()

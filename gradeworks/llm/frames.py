@@ -6,19 +6,29 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from gradeworks.llm.arrays import bounded_slices, offsets_of
-from gradeworks.session import default_settings
+from gradeworks.session import default_settings, set_if_unset
 from gradeworks.storage import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 # Text that NumPy works on at once. Its temporary arrays are some fifty times as large.
 SLICE_BYTES = 1 << 19
+# Just under a whole number of slices, because a batch ends with the row that crosses this size.
+_BATCH_BYTES = 4_000_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python a few megabytes at a time.
+
+    By default a batch of texts is so large that its copies outside the heap can end an executor.
+    """
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -45,6 +55,7 @@ def with_text_columns(
 
     Only ``text`` travels to Python. All rows and other columns stay; a column of the same name is replaced.
     """
+    prefer_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 

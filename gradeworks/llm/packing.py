@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeworks.llm.arrays import as_blobs, as_lists, bounded_slices, from_blobs, list_sums, offsets_of, owners, ranges
 from gradeworks.llm.bpe import ENCODE_SLICE_BYTES
-from gradeworks.llm.frames import id_and_text, settle, small_batches
+from gradeworks.llm.frames import id_and_text, prefer_small_batches, settle, small_batches
 from gradeworks.llm.tokenizer import SharedCodec
 from gradeworks.operators.skew import map_light_groups
 
@@ -79,6 +79,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     little-endian 32-bit integers. A null or empty text is the end id alone. Every row is a document, also
     if its id is null or repeated. Other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     codec = SharedCodec(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks.llm.arrays import as_blobs, changes, from_blobs, owners, run_offsets, sort_with_order
-from gradeworks.llm.frames import settle, small_batches
+from gradeworks.llm.frames import prefer_small_batches, settle, small_batches
 from gradeworks.session import shuffle_partitions
 
 SHARD_BYTES = 1 << 22
@@ -61,6 +61,7 @@ def map_with_census(
 
     ``bytes_per_key`` is the expected amount of text per key and decides only how many buckets there are.
     """
+    prefer_small_batches(rows.sparkSession)
     shards = settle(rows.mapInArrow(_pack, "shard long, n_bytes long, content binary"))
     n_bytes = shards.agg(F.sum("n_bytes")).first()[0] or 0
     n_tasks = shuffle_partitions(rows.sparkSession)
