@@ -61,15 +61,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_copies: int = 256)
     tiles = _tiles(docs.select(doc.alias("doc"), variant.alias("variant"), content.alias("content")), min_bytes)
     spans = settle(_merged(_repeated_runs(tiles, min_bytes, max_copies)))
 
-    names = [f"_{name}_{uuid.uuid4().hex}" for name in ("doc", "variant", "spans", "content")]
-    keyed = docs.withColumns({names[0]: doc, names[1]: variant, names[3]: content})
-    found, content = F.col(names[2]), F.col(names[3])
-    added = {
-        "removed_spans": F.coalesce(found, F.array()),
-        "kept_bytes": F.coalesce(_without(content, found).cast("binary"), content),
-        "kept_text": F.coalesce(_without(content, _whole_characters(content, found)), content.cast("string")),
+    *keys, found, raw = (f"_{name}_{uuid.uuid4().hex}" for name in ("doc", "variant", "spans", "content"))
+    keyed = docs.withColumns(dict(zip(keys, (doc, variant))))
+    marked = look_up(keyed, spans.toDF(*keys, found), keys).withColumn(raw, content)
+    return marked.withColumns(_results(F.col(raw), F.col(found))).drop(*keys, found, raw)
+
+
+def _results(content: Column, spans: Column) -> dict[str, Column]:
+    return {
+        "removed_spans": F.coalesce(spans, F.array()),
+        "kept_bytes": F.coalesce(_without(content, spans).cast("binary"), content),
+        "kept_text": F.coalesce(_without(content, _whole_characters(content, spans)), content.cast("string")),
     }
-    return look_up(keyed, spans.toDF(*names[:3]), names[:2]).withColumns(added).drop(*names)
 
 
 def _tiles(docs: DataFrame, min_bytes: int) -> DataFrame:
