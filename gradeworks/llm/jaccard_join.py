@@ -84,11 +84,12 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
     labelled = settle(_with_components(sets.select("node", "digest", "doc_id"), _connect(sets, least)))
-    smallest = settle(labelled.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    groups = settle(look_up(labelled.select("digest", "component"), smallest, ["component"]))
+    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = look_up_by_shuffle(labelled.select("digest", "component"), smallest, ["component"])
     rows = profiles.select("doc_id", "variant", F.col("size").alias("n_shingles"), "digest")
     alone = rows.filter(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
-    return look_up(rows.dropna(subset="digest"), groups, ["digest"]).unionByName(alone, allowMissingColumns=True)
+    linkable = look_up_by_shuffle(rows.dropna(subset="digest"), groups, ["digest"])
+    return linkable.unionByName(alone, allowMissingColumns=True)
 
 
 def _shingles(rows: pa.RecordBatch, width: int) -> Keys:
@@ -151,7 +152,7 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
         "node", "size", "n_shared", "matches", "commonness", F.posexplode("prefix").alias("place", "shingle")
     )
     lists = entries.groupBy("shingle").agg(F.min("size").alias("least_size"), F.count("*").alias("n"))
-    entries = look_up(entries, settle(lists.filter("n > 1").drop("n")), ["shingle"], "inner")
+    entries = look_up_by_shuffle(entries, lists.filter("n > 1").drop("n"), ["shingle"], "inner")
     least_overlap = _overlap(F.col("size") + F.col("least_size"), least)
     entries = settle(entries.filter(_may_match("", least_overlap, F.col("matches"))))
     affordable, previous = _CLOSING_PAIRS_PER_ENTRY * entries.count(), float("inf")
@@ -164,7 +165,7 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
         found = _verified(_leader_meetings(open_entries, preference), sets, least)
         links = found if links is None else links.union(found)
         components = settle(connected_components(links))
-        open_entries, n_pairs = _still_open(_with_components(entries, components))
+        open_entries, n_pairs = _still_open(settle(_with_components(entries, components)))
         if not n_pairs:
             return components
         if n_pairs <= affordable or n_pairs > previous / 2:
@@ -173,7 +174,7 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return look_up(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+    return look_up_by_shuffle(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
 def _still_open(entries: DataFrame) -> tuple[DataFrame, float]:
@@ -182,14 +183,15 @@ def _still_open(entries: DataFrame) -> tuple[DataFrame, float]:
     lists = parts.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(record(n="n", id="component")).alias("main"))
     pairs = (F.col("n") - F.col("main.n")).cast("double") * F.col("n")
     lists = settle(lists.select("shingle", F.col("main.id").alias("main"), pairs.alias("pairs")).filter("pairs > 0"))
-    return look_up(entries, lists.drop("pairs"), ["shingle"], "inner"), lists.agg(F.sum("pairs")).first()[0] or 0
+    n_pairs = lists.agg(F.sum("pairs")).first()[0] or 0
+    return settle(look_up_by_shuffle(entries, lists.drop("pairs"), ["shingle"], "inner")), n_pairs
 
 
 def _leader_meetings(entries: DataFrame, preference: Column) -> DataFrame:
     """Each entry beside the one most preferred entry of its list."""
     fields = (*_ENTRY, "component")
     leader = F.max(F.struct(preference.alias("preference"), *(F.col(name).alias(f"{name}_y") for name in fields)))
-    leaders = settle(entries.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*"))
+    leaders = entries.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*")
     own = entries.select("shingle", *(F.col(name).alias(f"{name}_x") for name in fields))
     return look_up_by_shuffle(own, leaders, ["shingle"], "inner")
 
@@ -197,7 +199,7 @@ def _leader_meetings(entries: DataFrame, preference: Column) -> DataFrame:
 def _all_meetings(entries: DataFrame) -> DataFrame:
     """Once each, the pairs of a list's entries of which at least one is outside the list's main group."""
     in_main_group = (F.col("component") == F.col("main")).alias("main")
-    entries = settle(entries.select("shingle", *_ENTRY, "component", in_main_group))
+    entries = entries.select("shingle", *_ENTRY, "component", in_main_group)
     return match_rows(entries.filter("not main"), entries, ["shingle"]).filter("main_y or node_x < node_y")
 
 
