@@ -1,18 +1,22 @@
 """Approximate nearest neighbours by inner product, on shifted space-filling curves (Liao et al., 2001).
 
-Vectors and queries are sorted together along several Hilbert curves, by range partitioning, and each order
-is cut into blocks of equally many vectors. On each curve a query is compared with a window of blocks around
-its own, and the best of all windows are merged and ranked by their exact scores.
+Vectors and queries are sorted together along several Hilbert curves, by range partitioning. On each curve a
+query is compared with a window of the vectors around its own position, and the best of all windows are
+merged and ranked by their exact scores. Each order is stored in blocks of equally many vectors, so a task's
+work is bounded however many vectors or queries share a key.
 
 How wide the windows must be depends on the data, so it is measured: a sample of the queries is answered
 exactly, and the narrowest window that holds enough of their true neighbours is used. Clustered vectors need
-a few blocks. Vectors without any structure need a good part of every curve, and no index can spare them that.
+narrow windows. Vectors without any structure need a good part of every curve, as with any other index.
 """
 
+import io
 import logging
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +24,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeworks.functions.columns import named, record, rows_of
 from gradeworks.llm.arrays import as_blobs, changes, from_blobs, owners, run_offsets
 from gradeworks.llm.frames import settle
 from gradeworks.llm.hilbert import Curves, draw_curves
 from gradeworks.operators.joins import look_up_by_shuffle
 from gradeworks.operators.skew import map_light_groups
+from gradeworks.operators.stacking import stack_sources
 from gradeworks.storage import small_table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
-_MAX_BLOCK_VALUES = 1 << 18
-_QUERIES_PER_PRODUCT = 128
+_QUERIES_PER_PRODUCT = 64
 _SHORTLISTS = "query_id long, ids binary, scores binary"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
+class _Points(NamedTuple):
+    """Some vectors or queries in the order of one curve."""
+
+    ids: np.ndarray
+    positions: np.ndarray
+    vectors: np.ndarray
+
+    def part(self, start: int, end: int) -> "_Points":
+        return _Points(*(values[start:end] for values in self))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -42,6 +58,7 @@ def nearest_neighbours(
     recall: float = 0.96,
     n_curves: int = 8,
     sample_rows: int = 512,
+    block_values: int = 1 << 18,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank``, ``vec_id`` and the inner product ``score``.
@@ -49,36 +66,36 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. All vectors are indexed. Only the
     scaling of the curves and the window that reaches ``recall`` come from samples, of ``sample_rows`` each.
     Scores are exact, in double precision, and ties go to the smaller id. A query never finds its own id.
+    A block holds about ``block_values`` numbers; the result does not depend on that.
 
     A row takes no part if its id is null or its vector is null, zero or holds a null or a non-finite value.
     Shorter vectors are padded with zeros. Rows with the same id count once, with their best score. Without
     usable vectors or queries the result is empty.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    points = vectors.withColumn("is_query", F.lit(False)).union(queries.withColumn("is_query", F.lit(True)))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
-    indexed = ~F.col("is_query")
+    both = stack_sources({False: _usable(vectors), True: _usable(queries)}, "is_query")
+    points = settle(both.distinct().withColumn("point", F.monotonically_increasing_id()))
+    is_query = F.col("is_query")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
     n_vectors, n_queries, width, max_norm = points.agg(
-        F.count_if(indexed), F.count_if("is_query"), F.max(F.size("vector")), F.max(F.when(indexed, norm))
+        F.count_if(~is_query), F.count_if(is_query), F.max(F.size("vector")), F.max(F.when(~is_query, norm))
     ).first()
     if not n_vectors or not n_queries:
-        return small_table(vectors.sparkSession, [], _RESULT)
+        return small_table(points.sparkSession, [], _RESULT)
 
-    block_rows = max(1, min(4 * math.isqrt(n_vectors), _MAX_BLOCK_VALUES // width))
+    vectors, queries = points.filter(~is_query), points.filter(is_query)
+    block_rows = max(1, block_values // width)
     curves = draw_curves(_matrix(_sample(vectors, sample_rows)["vector"], width), max_norm, n_curves, seed)
-    placed = _place(points, curves, width, block_rows)
-    reach = _measure_reach(placed, _exact(vectors, _sample(queries, sample_rows), width, k), recall)
-    log.info("Windows reach %d of %d blocks to each side.", reach, math.ceil(n_vectors / block_rows))
-
-    blocks = settle(_packed(placed.filter(indexed), ["curve", "block"], width))
-    askers = settle(_packed(placed.filter("is_query"), ["curve", "block", "batch"], width))
-    last_block = F.lit((n_vectors - 1) // block_rows)
-    window = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, last_block))
-    visits = askers.select("curve", F.explode(window).alias("block"), F.struct("ids", "vectors").alias("askers"))
-    shortlists = look_up_by_shuffle(visits, blocks, ["curve", "block"], "inner").mapInArrow(
-        partial(_search_blocks, width=width, k=k), _SHORTLISTS
-    )
-    return map_light_groups(shortlists, ["query_id"], [], lambda rows, _: _ranked(rows, k), _RESULT)
+    places = _places(points, curves, width, block_rows)
+    reach = max(k + 1, _measure_reach(places, _exact(vectors, _sample(queries, sample_rows), width, k), recall))
+    logger.info("Windows reach %d of %d vectors to each side.", reach, n_vectors)
+
+    blocks = _packed(places.filter(~is_query), vectors, ["curve", "block"], width)
+    askers = settle(_packed(places.filter(is_query), queries, ["curve", "block", "batch"], width))
+    ends = F.greatest(F.col("first") - reach, F.lit(0)), F.least(F.col("last") + reach, F.lit(n_vectors - 1))
+    window = F.sequence(*(F.floor(end / block_rows) for end in ends))
+    visits = askers.select("curve", F.explode(window).alias("block"), F.col("points").alias("askers"))
+    meetings = look_up_by_shuffle(visits, blocks, ["curve", "block"], "inner").select("askers", "points")
+    return _merged(meetings.mapInArrow(partial(_search_blocks, reach=reach, k=k), _SHORTLISTS), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -91,18 +108,18 @@ def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id"), "id").limit(size).toArrow()
 
 
-def _place(points: DataFrame, curves: Curves, width: int, block_rows: int) -> DataFrame:
-    """Every point once per ``curve``, with its ``block`` there. Queries that crowd in a block differ in ``batch``."""
+def _places(points: DataFrame, curves: Curves, width: int, block_rows: int) -> DataFrame:
+    """Per point and ``curve``: its ``position``, which counts the vectors before it, and the ``block`` there.
+
+    Queries that crowd in a block differ in ``batch``.
+    """
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for curve, keys in enumerate(curves.keys(_matrix(batch["vector"], width), np.asarray(batch["is_query"]))):
-                yield pa.record_batch(
-                    [*batch.select(["point", "id", "is_query"]).columns, np.full(len(keys), curve), keys],
-                    ["point", "id", "is_query", "curve", "key"],
-                )
+                keyed = batch.select(["point", "id", "is_query"]).append_column("curve", pa.repeat(curve, len(keys)))
+                yield keyed.append_column("key", pa.array(keys))
 
-    points = points.withColumn("point", F.xxhash64("vector"))
     keyed = points.mapInArrow(with_keys, "point long, id long, is_query boolean, curve long, key long")
     # A query stands before vectors with its own key, where the ids that win a tie are.
     order = ["curve", "key", F.desc("is_query"), "id"]
@@ -114,14 +131,14 @@ def _place(points: DataFrame, curves: Curves, width: int, block_rows: int) -> Da
         F.count_if(~F.col("is_query")).alias("n"), F.min("vectors_before").alias("first")
     )
     base = F.sum("n").over(Window.partitionBy("curve").orderBy("part")) - F.col("n") - F.col("first")
-    rank = F.col("base") + F.col("vectors_before")
-    batch = F.xxhash64("part", F.floor(F.col("rows_before") / block_rows))
-    places = numbered.join(F.broadcast(sizes.select("curve", "part", base.alias("base"))), ["curve", "part"]).select(
-        "point", "id", "is_query", "curve", F.floor(rank / block_rows).alias("block"), batch.alias("batch")
-    )
-    identity = ["point", "id", "is_query"]
-    places = settle(places.dropDuplicates([*identity, "curve"]))
-    return places.join(points.dropDuplicates(identity).hint("merge"), identity)
+    position = F.col("base") + F.col("vectors_before")
+    place = {
+        "position": position,
+        "block": F.floor(position / block_rows),
+        "batch": F.xxhash64("part", F.floor(F.col("rows_before") / block_rows)),
+    }
+    bases = F.broadcast(settle(sizes.select("curve", "part", base.alias("base"))))
+    return numbered.join(bases, ["curve", "part"]).select("point", "id", "is_query", "curve", *named(place))
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,72 +154,92 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _exact(vectors: DataFrame, queries: pa.Table, width: int, k: int) -> DataFrame:
     """The true neighbours of a few queries, from one pass over all vectors."""
-    query_ids, matrix = queries["id"].to_numpy(), _matrix(queries["vector"], width)
+
+    def unplaced(rows: pa.Table | pa.RecordBatch) -> _Points:
+        return _Points(rows["id"].to_numpy(), np.zeros(len(rows), np.int64), _matrix(rows["vector"], width))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _shortlists(query_ids, matrix, batch["id"].to_numpy(), _matrix(batch["vector"], width), k)
+            yield from _shortlists(unplaced(queries), unplaced(batch), 0, k)
 
-    shortlists = vectors.mapInArrow(scan, _SHORTLISTS)
-    return map_light_groups(shortlists, ["query_id"], [], lambda rows, _: _ranked(rows, k), _RESULT)
+    return _merged(vectors.select("id", "vector").mapInArrow(scan, _SHORTLISTS), k)
 
 
-def _measure_reach(placed: DataFrame, truth: DataFrame, recall: float) -> int:
-    """The fewest blocks to each side within which this share of true neighbours lies on some curve."""
-    ends = F.array(F.struct(F.col("query_id").alias("id"), F.lit(True).alias("is_query")),
-                   F.struct(F.col("vec_id").alias("id"), F.lit(False).alias("is_query")))
-    located = placed.join(F.broadcast(truth.select("query_id", "vec_id", F.inline(ends))), ["id", "is_query"])
-    gaps = located.groupBy("query_id", "vec_id", "curve").agg((F.max("block") - F.min("block")).alias("gap"))
+def _measure_reach(places: DataFrame, truth: DataFrame, recall: float) -> int:
+    """The least distance within which this share of the sample's true neighbours lies on some curve."""
+    ends = rows_of([record(id="query_id", is_query=F.lit(True)), record(id="vec_id", is_query=F.lit(False))])
+    located = places.join(F.broadcast(truth.select("query_id", "vec_id", ends)), ["id", "is_query"])
+    gaps = located.groupBy("query_id", "vec_id", "curve").agg((F.max("position") - F.min("position")).alias("gap"))
     nearest = gaps.groupBy("query_id", "vec_id").agg(F.min("gap").alias("gap")).toArrow()["gap"].to_numpy()
-    return max(1, int(np.quantile(nearest, recall, method="higher"))) if len(nearest) else 1
+    return int(np.quantile(nearest, recall, method="higher")) if len(nearest) else 0
 
 
-def _packed(points: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """One row per group of points, with their ``ids`` and their ``vectors`` as a matrix."""
+def _packed(places: DataFrame, points: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """One row per group of places, with its ``first`` and ``last`` position and its ``points`` as three arrays."""
 
     def pack(rows: pa.Table, groups: np.ndarray) -> pa.Table:
-        packed = rows.select(["curve", "block"]).take(groups[:-1])
-        packed = packed.append_column("ids", as_blobs(rows["id"].to_numpy(), groups))
-        return packed.append_column("vectors", as_blobs(_matrix(rows["vector"], width).ravel(), groups * width))
-
-    schema = "curve long, block long, ids binary, vectors binary"
-    return map_light_groups(points.select(*keys, "id", "vector"), keys, ["id"], pack, schema)
-
-
-def _search_blocks(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    def unpack(ids: pa.BinaryScalar, vectors: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(vectors.as_buffer()).reshape(-1, width)
+        positions = rows["position"].to_numpy()
+        matrix = _matrix(rows["vector"], width).astype(rows["vector"].type.value_type.to_pandas_dtype())
+        contents = []
+        for start, end in pairwise(groups):
+            contents.append(io.BytesIO())
+            for values in (rows["id"][start:end].to_numpy(), positions[start:end], matrix[start:end]):
+                np.save(contents[-1], values)
+        columns = [positions[groups[:-1]], positions[groups[1:] - 1], [content.getvalue() for content in contents]]
+        heads = rows.select(["curve", "block"]).take(groups[:-1])
+        return pa.table([*heads.columns, *columns], ["curve", "block", "first", "last", "points"])
+
+    rows = places.join(points.select("point", "vector").hint("merge"), "point")
+    schema = "curve long, block long, first long, last long, points binary"
+    return map_light_groups(rows.select(*keys, "position", "id", "vector"), keys, ["position"], pack, schema)
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch], reach: int, k: int) -> Iterator[pa.RecordBatch]:
+    def unpack(packed: pa.BinaryScalar) -> _Points:
+        content = io.BytesIO(packed.as_py())
+        return _Points(np.load(content), np.load(content), np.load(content).astype(float))
 
     for batch in batches:
-        for askers, ids, vectors in zip(batch["askers"], batch["ids"], batch["vectors"]):
-            yield from _shortlists(*unpack(askers["ids"], askers["vectors"]), *unpack(ids, vectors), k)
+        for askers, block in zip(batch["askers"], batch["points"]):
+            yield from _shortlists(unpack(askers), unpack(block), reach, k)
 
 
-def _shortlists(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    """Each query's best ``k`` among these vectors.
+def _shortlists(all_queries: _Points, block: _Points, reach: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's best ``k`` among the vectors of a block that lie within its reach.
 
     A matrix product finds them, but its rounding depends on a vector's place in the matrix. So all that come
     within its error of the best are scored again, axis by axis, which gives equal vectors equal scores.
     """
-    depth = min(len(ids), k + 1 + len(ids) - len(np.unique(ids)))
-    error = 4 * vectors.shape[1] * np.finfo(float).eps * np.abs(vectors).max()
-    for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        some = queries[first : first + _QUERIES_PER_PRODUCT]
-        rough = some @ vectors.T
-        bar = np.partition(rough, -depth, axis=1)[:, -depth] - error * np.abs(some).sum(axis=1)
-        query, vector = np.nonzero((rough >= bar[:, None]) & (query_ids[first : first + len(some), None] != ids))
+    n_repeated_ids = len(block.ids) - np.count_nonzero(changes(np.sort(block.ids)))
+    error = 4 * block.vectors.shape[1] * np.finfo(float).eps * np.abs(block.vectors).max()
+    for first in range(0, len(all_queries.ids), _QUERIES_PER_PRODUCT):
+        queries = all_queries.part(first, first + _QUERIES_PER_PRODUCT)
+        starts, ends = np.searchsorted(block.positions, [queries.positions - reach, queries.positions + reach + 1])
+        near = block.part(starts[0], ends[-1])
+        if not len(near.ids):
+            continue
+        rough = queries.vectors @ near.vectors.T
+        for row, start, end in zip(rough, starts - starts[0], ends - starts[0]):
+            row[:start] = row[end:] = -np.inf
+        depth = min(len(near.ids), k + 1 + n_repeated_ids)
+        bar = np.partition(rough, -depth, axis=1)[:, -depth] - error * np.abs(queries.vectors).sum(axis=1)
+        query, vector = np.divmod(np.flatnonzero(rough > np.nextafter(bar, -np.inf)[:, None]), len(near.ids))
+        is_other = queries.ids[query] != near.ids[vector]
+        query, vector = query[is_other], vector[is_other]
         scores = np.zeros(len(query))
-        for query_axis, vector_axis in zip(some.T, vectors.T):
+        for query_axis, vector_axis in zip(queries.vectors.T, near.vectors.T):
             scores += query_axis[query] * vector_axis[vector]
-        best, _ = _best(query_ids[first + query], ids[vector], scores, k)
-        asker = query_ids[first + query[best]]
+        best, _ = _best(queries.ids[query], near.ids[vector], scores, k)
+        asker = queries.ids[query[best]]
         lists = run_offsets(changes(asker))
-        columns = [asker[lists[:-1]], as_blobs(ids[vector[best]], lists), as_blobs(scores[best], lists)]
+        columns = [asker[lists[:-1]], as_blobs(near.ids[vector[best]], lists), as_blobs(scores[best], lists)]
         yield pa.record_batch(columns, ["query_id", "ids", "scores"])
 
 
+def _merged(shortlists: DataFrame, k: int) -> DataFrame:
+    return map_light_groups(shortlists, ["query_id"], [], lambda rows, _: _ranked(rows, k), _RESULT)
+
+
 def _ranked(shortlists: pa.Table, k: int) -> pa.Table:
     (ids, lists), scores = from_blobs(shortlists["ids"], np.int64), from_blobs(shortlists["scores"], np.float64)[0]
     query_ids = np.repeat(shortlists["query_id"].to_numpy(), np.diff(lists))

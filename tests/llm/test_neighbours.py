@@ -51,8 +51,8 @@ def test_clustered_vectors_need_only_narrow_windows(spark, caplog):
     rows = table(spark, enumerate(vectors.tolist()))
     with caplog.at_level(logging.INFO, "gradeworks"):
         found = nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), k=10, sample_rows=100)
-    reach, blocks = map(int, re.search(r"reach (\d+) of (\d+)", caplog.text).groups())
-    assert reach <= blocks / 10 and measured_recall(found, vectors, range(0, 8000, 20), 10) >= 0.9
+    reach, indexed = map(int, re.search(r"reach (\d+) of (\d+)", caplog.text).groups())
+    assert indexed == 8000 and reach <= 100 and measured_recall(found, vectors, range(0, 8000, 20), 10) >= 0.9
 
 
 def test_unequal_norms_and_a_third_of_the_rows_on_one_vector(spark):
@@ -60,7 +60,7 @@ def test_unequal_norms_and_a_third_of_the_rows_on_one_vector(spark):
     vectors = random.normal(size=(3000, 16)) * random.lognormal(0, 0.3, (3000, 1))
     vectors[::3] = 2 * vectors[0]
     rows = table(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(rows, rows.filter("vec_id % 4 = 0"), k=10, sample_rows=200)
+    found = nearest_neighbours(rows, rows.filter("vec_id % 4 = 0"), k=10, sample_rows=200, block_values=1600)
     assert measured_recall(found, vectors, range(0, 3000, 4), 10) >= 0.9
 
 
