@@ -38,7 +38,12 @@ def stored_for_joins(frame: DataFrame) -> DataFrame:
     """Materialize a table and mark it as :func:`broadcast_if_small` does, measuring it on the way."""
     size = total(_bytes_of(F.struct(*frame.columns), frame.schema))
     stored, totals = materialize_with_totals(frame, size.alias("bytes"))
-    return F.broadcast(stored) if totals["bytes"] <= max_broadcast_bytes(frame.sparkSession) else stored.hint("merge")
+    return marked_by_size(stored, totals["bytes"])
+
+
+def marked_by_size(frame: DataFrame, n_bytes: int) -> DataFrame:
+    """:func:`broadcast_if_small` for a table that has been measured already."""
+    return F.broadcast(frame) if n_bytes <= max_broadcast_bytes(frame.sparkSession) else frame.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

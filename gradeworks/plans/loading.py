@@ -10,7 +10,7 @@ from gradeworks import pupils
 from gradeworks.errors import UnreadableInputError
 from gradeworks.functions.columns import first_match, holds, record, rows_of
 from gradeworks.functions.text import mentions
-from gradeworks.operators.joins import look_up, stored_for_joins
+from gradeworks.operators.joins import look_up, marked_by_size
 from gradeworks.operators.ranking import top_k
 from gradeworks.operators.stacking import stack
 from gradeworks.sources.csv_tables import write_csv
@@ -28,7 +28,7 @@ from gradeworks.sources.landing import (
     standard_subject,
 )
 from gradeworks.sources.parquet import write_parquet
-from gradeworks.storage import join
+from gradeworks.storage import join, materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ SOURCES = (LEGACY, ARCHIVE, MIRROR)
 PREFERRED_WORD = "student"
 UNIFIED_SCHEMA = f"delivery_id bigint, source string, subject string, record_no bigint, {pupils.TEXT_FIELDS}"
 
+_ID_ROW_BYTES = 16
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -97,17 +99,22 @@ def _try_sources(landing: Landing) -> tuple[DataFrame, CheckedFiles]:
     """The attempts, and the files checked for them. A source is opened only for deliveries that still need one."""
     standard = current_contents(loose_files(landing.files, is_standard_file(LEGACY, MIRROR)))
     waiting = stack([landing.files.select("delivery_id"), landing.archives.select("delivery_id")])
-    attempts, blocks = [], []
+    failed = F.col("outcome") != OK
+    attempts, blocks, n_waiting = [], [], None
     for source in SOURCES:
         offers = landing.archives if source == ARCHIVE else standard.filter(F.col("origin") == source)
-        if attempts:
-            waiting = stored_for_joins(attempts[-1].filter(F.col("outcome") != OK).select("delivery_id"))
-            offers = offers.join(waiting, "delivery_id", "left_semi")
+        if n_waiting:
+            offers = offers.join(marked_by_size(waiting, n_waiting * _ID_ROW_BYTES), "delivery_id", "left_semi")
         chosen = _best_members(offers) if source == ARCHIVE else offers.withColumn("subject", standard_subject())
         chosen = chosen.selectExpr("delivery_id", "origin AS source", "subject", "corrupt", "file_bytes")
         files = CheckedFiles.of(chosen)
-        attempts.append(_attempt(source, stack([files.facts, waiting])))
+        attempt = _attempt(source, stack([files.facts, waiting]))
+        attempt, counts = materialize_with_totals(attempt, F.count_if(failed).alias("failed"))
+        attempts.append(attempt)
         blocks.append(files.blocks)
+        waiting, n_waiting = attempt.filter(failed).select("delivery_id"), counts["failed"]
+        if not n_waiting:
+            break
     return stack(attempts), CheckedFiles(stack(blocks))
 
 
