@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeworks.functions.statistics import varies, weighted_mean
 from gradeworks.models.training import within_ranges
+from gradeworks.session import concurrently
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.storage import cached, materialize, small_table
 
@@ -94,10 +96,10 @@ def _centres(points: DataFrame, scale: np.ndarray, segments: int, max_steps: int
     # The starts are drawn partition by partition, so the points are laid out by their values alone.
     in_order = points.repartition(1 + n_points // _PARTITION_POINTS, *HABITS).sortWithinPartitions(*HABITS)
     standardised = array_to_vector(F.array(*(F.col(name) * float(factor) for name, factor in zip(HABITS, scale))))
-    learner = KMeans(k=segments, weightCol="rows", tol=_TOLERANCE, maxIter=max_steps)
+    learner = partial(KMeans, k=segments, weightCol="rows", tol=_TOLERANCE, maxIter=max_steps)
     with cached(in_order.select(standardised.alias("features"), "rows")) as weighted:
-        runs = (learner.setSeed(seed).fit(weighted) for seed in range(_STARTS))
-        best = min(runs, key=lambda run: run.summary.trainingCost)
+        starts = (partial(learner(seed=seed).fit, weighted) for seed in range(_STARTS))
+        best = min(concurrently(points.sparkSession, *starts), key=lambda run: run.summary.trainingCost)
     if best.summary.numIter >= max_steps:
         logger.warning("The segments had not settled after %d steps.", max_steps)
     return np.array(best.clusterCenters()) / np.where(scale > 0, scale, 1)

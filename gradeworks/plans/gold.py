@@ -18,6 +18,7 @@ from gradeworks.operators.joins import broadcast_if_small, look_up
 from gradeworks.operators.ranking import RANK, latest_per_key, top_k
 from gradeworks.operators.stacking import stack
 from gradeworks.pupils import MATH, PORTUGUESE
+from gradeworks.session import concurrently
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.delimited import OK, CheckedFiles
 from gradeworks.sources.landing import (
@@ -81,12 +82,16 @@ def build_gold(landing: Landing, output: str) -> GoldResult:
             raise UnreadableInputError(f"No delivery can go into gold; one reason is: {reason}")
         write_parquet(stack([deliveries.found, landing.ignored]), join(output, "manifest"))
     rejected = rejected_deliveries(write_parquet(deliveries.decisions, join(output, "deliveries")))
-    for reason, count in rejected.groupBy("reject_reason").count().collect():
-        logger.warning("Rejected %d deliveries: %s", count, reason)
-
     with cached(accepted_records(deliveries.chosen, rejected)) as records:
-        save_raw_copy(records, join(output, "raw_copy"))
-        gold = with_gold_types(records).select("delivery_id", "file_path", "record_no", *pupils.COLUMNS, "subject")
+        typed, reasons, _ = concurrently(
+            records.sparkSession,
+            lambda: with_gold_types(records),
+            rejected.groupBy("reject_reason").count().collect,
+            lambda: save_raw_copy(records, join(output, "raw_copy")),
+        )
+        for reason, count in reasons:
+            logger.warning("Rejected %d deliveries: %s", count, reason)
+        gold = typed.select("delivery_id", "file_path", "record_no", *pupils.COLUMNS, "subject")
         return GoldResult(write_parquet(gold, gold_path(output)), rejected)
 
 

@@ -1,6 +1,7 @@
 """The KPI tables over gold. All rows count as they are, except that NaN and infinities are null."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from gradeworks.functions.numbers import finite, round_half_away
 from gradeworks.functions.statistics import pearson
 from gradeworks.operators.quantiles import exact_percentiles
 from gradeworks.operators.ranking import ascending, descending
+from gradeworks.session import concurrently
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.snapshots import snapshot_path
 from gradeworks.storage import join, materialize
@@ -83,13 +85,16 @@ def final_grade_percentiles(gold: DataFrame, fractions: Mapping[str, float] = KP
 
 def export_kpis(gold: DataFrame, output: str, run_ts: str) -> dict[str, DataFrame]:
     """Save each KPI table as CSV under its name and the run's timestamp, and return them as saved."""
-    stats, correlations = grade_summaries(gold, GRADE_PAIRS, [()])
+    (stats, correlations), percentiles = concurrently(
+        gold.sparkSession, lambda: grade_summaries(gold, GRADE_PAIRS, [()]), lambda: final_grade_percentiles(gold)
+    )
     tables = {
         "kpi_avg_by_school_subject": _highest_mean_first(stats),
         "kpi_corr": correlations,
-        "kpi_percentiles": final_grade_percentiles(gold).orderBy(*ascending("subject")),
+        "kpi_percentiles": percentiles.orderBy(*ascending("subject")),
     }
-    return {name: write_csv(table, snapshot_path(join(output, name), run_ts)) for name, table in tables.items()}
+    writes = (partial(write_csv, table, snapshot_path(join(output, name), run_ts)) for name, table in tables.items())
+    return dict(zip(tables, concurrently(gold.sparkSession, *writes)))
 
 
 def _final_grade_aggregates() -> dict[str, Column]:

@@ -13,6 +13,7 @@ from gradeworks.functions.text import mentions
 from gradeworks.operators.joins import look_up, marked_by_size
 from gradeworks.operators.ranking import top_k
 from gradeworks.operators.stacking import stack
+from gradeworks.session import concurrently
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.delimited import OK, UTF_8, CheckedFiles
 from gradeworks.sources.landing import (
@@ -64,15 +65,20 @@ def load_unified(landing: Landing, output: str) -> LoadResult:
     if landing.ignored is not None and tried.filter(worked).isEmpty():
         last_error = tried.filter("is_last").first().outcome
         raise UnreadableInputError(f"No delivery has a source that works; a last error is: {last_error}")
-    attempts = write_parquet(tried, join(output, "source_attempts"))
-    failures = attempts.filter(F.col("is_last") & ~worked).select("delivery_id", "source", "outcome")
-    for outcome, deliveries in failures.groupBy("outcome").count().collect():
-        logger.warning("No source works for %d deliveries; their last error is: %s", deliveries, outcome)
-
-    failed = attempts.filter(~worked).select("delivery_id", "source")
-    usable = files.narrowed(lambda blocks: look_up(blocks, failed, failed.columns, "left_anti"))
-    records = usable.records(["delivery_id", "source", "subject"], pupils.COLUMNS)
-    return LoadResult(write_csv(records, unified_path(output)), failures)
+
+    def save_records() -> DataFrame:
+        failed = tried.filter(~worked).select("delivery_id", "source")
+        usable = files.narrowed(lambda blocks: look_up(blocks, failed, failed.columns, "left_anti"))
+        return write_csv(usable.records(["delivery_id", "source", "subject"], pupils.COLUMNS), unified_path(output))
+
+    def report_failures() -> DataFrame:
+        attempts = write_parquet(tried, join(output, "source_attempts"))
+        failures = attempts.filter(F.col("is_last") & ~worked).select("delivery_id", "source", "outcome")
+        for outcome, deliveries in failures.groupBy("outcome").count().collect():
+            logger.warning("No source works for %d deliveries; their last error is: %s", deliveries, outcome)
+        return failures
+
+    return LoadResult(*concurrently(tried.sparkSession, save_records, report_failures))
 
 
 def source_attempts(landing: Landing) -> DataFrame:

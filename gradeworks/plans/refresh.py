@@ -16,6 +16,7 @@ from gradeworks.plans.gold import build_gold, gold_path
 from gradeworks.plans.loading import UNIFIED_SCHEMA, load_unified, unified_path
 from gradeworks.plans.quality import run_log_path, run_quality_checks
 from gradeworks.plans.report import publish_report
+from gradeworks.session import concurrently
 from gradeworks.sources.csv_tables import read_csv
 from gradeworks.sources.landing import Landing
 from gradeworks.sources.parquet import read_parquet
@@ -66,14 +67,19 @@ def gated_refresh(
     gold = read_parquet(spark, gold_path(build))
     require_rows(gold)
     report = _with_retries("report", lambda: publish_report(gold, reports, run_ts), retry_delay_seconds)
-    run = run_quality_checks(gold, output, run_ts, uniqueness, run_id=run_ts)
+    run, deliveries, report_rows = concurrently(
+        spark,
+        lambda: run_quality_checks(gold, output, run_ts, uniqueness, run_id=run_ts),
+        gold.select("delivery_id").distinct().count,
+        report.count,
+    )
     if stop_on_fail and run.status == FAIL:
         raise QualityGateError(f"{run.failed_rows} of {run.total_rows} gold rows fail; see {run.detail_path}")
     return Refresh(
         run_ts=run_ts,
-        deliveries=gold.select("delivery_id").distinct().count(),
+        deliveries=deliveries,
         gold_rows=run.total_rows,
-        report_rows=report.count(),
+        report_rows=report_rows,
         failed_rows=run.failed_rows,
         dq_status=run.status,
         report_path=snapshot_path(reports, run_ts),

@@ -1,5 +1,8 @@
 """The daily report: five results of different shapes stacked in one table."""
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from gradeworks.operators.quantiles import histogram, summarize_histogram
 from gradeworks.operators.ranking import RANK, ascending, descending, number_rows, top_k, top_k_with_ties
 from gradeworks.operators.stacking import stack_sections
 from gradeworks.plans.kpis import as_averages, final_grade_percentiles, grade_correlations, grade_summaries
+from gradeworks.session import concurrently
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.snapshots import snapshot_path
 from gradeworks.storage import materialize
@@ -78,15 +82,17 @@ def report_percentiles(gold: DataFrame) -> DataFrame:
 
 def daily_report(gold: DataFrame) -> DataFrame:
     """All sections in one table, from three narrow scans: for moments, for the histogram and for the top rows."""
-    stats, overall, by_subject = grade_summaries(gold, {"corr_g1_g3": ("g1", "g3")}, [(), ["subject"]])
-    grade_counts = materialize(histogram(gold, ["subject"], "g3"))
-    sections = (
-        as_averages(stats),
-        overall.toDF("corr_g1_g3_overall"),
-        by_subject,
-        summarize_histogram(grade_counts, ["subject"], REPORT_PERCENTILES),
-        top_pupils(gold, grade_counts),
-    )
+
+    def from_moments() -> list[DataFrame]:
+        stats, overall, by_subject = grade_summaries(gold, {"corr_g1_g3": ("g1", "g3")}, [(), ["subject"]])
+        return [as_averages(stats), overall.toDF("corr_g1_g3_overall"), by_subject]
+
+    def from_histogram() -> list[DataFrame]:
+        counts = materialize(histogram(gold, ["subject"], "g3"))
+        percentiles = partial(summarize_histogram, counts, ["subject"], REPORT_PERCENTILES)
+        return concurrently(gold.sparkSession, percentiles, partial(top_pupils, gold, counts))
+
+    sections = chain(*concurrently(gold.sparkSession, from_moments, from_histogram))
     return stack_sections(dict(zip(SECTIONS, sections, strict=True)))
 
 

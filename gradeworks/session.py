@@ -1,8 +1,10 @@
 """Session defaults and the library's own settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.gradeworks.maxGroupRows"
@@ -56,6 +58,16 @@ def set_if_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results, so that no step's tail idles the cluster.
+
+    All steps run to their end; then the error of the first that failed is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one group that a single task handles; larger groups are spread over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
