@@ -10,6 +10,7 @@ Neither step touches a single cell from Python.
 """
 
 import codecs
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -156,7 +157,7 @@ def _check(content: bytes | None, separator: str, block_bytes: int) -> tuple[tup
         widths, first = np.diff(fields.lines), 0
         if header is None and len(widths):
             first = fields.line_ends[0]
-            header, width, widths = window[:first].decode(encoding).encode(), widths[0], widths[1:]
+            header, width, widths = _in_utf_8(window[:first], encoding), widths[0], widths[1:]
         if len(widths):
             cuts.append((n_records, start + first, start + fields.consumed))
             n_records += len(widths)
@@ -168,7 +169,7 @@ def _check(content: bytes | None, separator: str, block_bytes: int) -> tuple[tup
 
     names = [name.lower() for name in Fields.of(header, separator).cells().to_pylist()]
     blocks = (
-        (before, header + content[start:end].decode(encoding).encode() + b"\n")
+        (before, header + _in_utf_8(content[start:end], encoding) + b"\n")
         for before, start, end in cuts or [(0, 0, 0)]
     )
     return (encoding, OK, names, n_records, int(n_short), n_non_ascii), blocks
@@ -181,16 +182,17 @@ def _block_rows(content: bytes | None, separator: str, block_bytes: int) -> Iter
 
 def _encoding(content: bytes) -> tuple[str, int]:
     """The file's encoding, and how many of its characters are beyond ASCII."""
-
-    def count_as(encoding: str) -> tuple[str, int]:
-        parts = (content[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES))
-        texts = codecs.iterdecode(parts, encoding)
-        return encoding, sum(len(text) - len(text.encode("ascii", "ignore")) for text in texts)
-
+    parts = [memoryview(content)[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]
     try:
-        return count_as(UTF_8)
+        deque(codecs.iterdecode(parts, UTF_8), maxlen=0)
+        encoding, least_first_byte = UTF_8, 0xC0
     except UnicodeDecodeError:
-        return count_as(LATIN_1)
+        encoding, least_first_byte = LATIN_1, 0x80
+    return encoding, sum(int(np.count_nonzero(np.frombuffer(part, np.uint8) >= least_first_byte)) for part in parts)
+
+
+def _in_utf_8(text: bytes, encoding: str) -> bytes:
+    return text if encoding == UTF_8 else text.decode(encoding).encode()
 
 
 class _Lines:

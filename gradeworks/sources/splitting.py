@@ -32,17 +32,15 @@ class Fields:
         data = np.frombuffer(text, np.uint8)
         is_newline = (data == _LINE_FEED) | (data == _RETURN)
         is_break = is_newline | (data == ord(separator))
-        inside, syntax = _quoting(data, is_break)
+        inside, is_syntax = _regular_quoting(data, is_break) or _any_quoting(data, is_break)
         is_break &= ~inside
-        is_content = ~is_break
-        is_content[syntax] = False
-
-        breaks = np.flatnonzero(is_break)
-        ends_line = is_newline[breaks]
-        consumed = breaks[ends_line].max(initial=-1) + 1
-        is_empty_line = ends_line & (is_newline[breaks - 1] | (breaks == 0))
-        real = ~is_empty_line & (breaks < consumed)
-        return cls(data, is_content, breaks[real], np.append(0, np.flatnonzero(ends_line[real]) + 1), int(consumed))
+        is_newline &= ~inside
+        newlines = np.flatnonzero(is_newline)
+        consumed = int(newlines.max(initial=-1)) + 1
+        is_empty_line = is_newline & _follows(is_newline)
+        ends = np.flatnonzero((is_break & ~is_empty_line)[:consumed])
+        lines = np.append(0, np.searchsorted(ends, newlines[~is_empty_line[newlines]]) + 1)
+        return cls(data, ~(is_break | is_syntax), ends, lines, consumed)
 
     @property
     def line_ends(self) -> np.ndarray:
@@ -51,22 +49,37 @@ class Fields:
 
     def cells(self) -> pa.StringArray:
         """The unquoted text of every field. The bytes must be UTF-8."""
-        offsets = np.append(np.int32(0), np.cumsum(self.is_content, dtype=np.int32)[self.ends])
-        content = self.data[self.is_content]
+        reached = self.is_content.astype(np.int32)
+        offsets = np.append(np.int32(0), np.cumsum(reached, out=reached)[self.ends])
+        content = self.data.compress(self.is_content)
         return pa.StringArray.from_buffers(len(self.ends), pa.py_buffer(offsets), pa.py_buffer(content))
 
 
-def _quoting(data: np.ndarray, is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags for the bytes inside quotes, and the positions of the quotes that are no content.
+def _follows(flags: np.ndarray) -> np.ndarray:
+    """Flags for the first byte and for each byte after a flagged one."""
+    return np.append(True, flags[:-1])
+
+
+def _regular_quoting(data: np.ndarray, is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """A faster :func:`_any_quoting` for the usual text in which quotes open and close by turns; None for other text."""
+    is_quote = data == _QUOTE
+    inside = np.logical_xor.accumulate(is_quote)
+    reopens = is_quote & inside & ~_follows(is_break)
+    return None if (reopens & ~_follows(is_quote)).any() else (inside, is_quote & ~reopens)
+
+
+def _any_quoting(data: np.ndarray, is_break: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flags for the bytes inside quotes, and for the quotes that are no content.
 
     A run of evenly many quotes changes nothing. An odd run after a break opens a quoted field, or closes
     the one that holds the break. After any other byte it leaves us outside, whether it closes or is content.
     """
     starts, ends = np.flatnonzero(np.diff(data == _QUOTE, prepend=False, append=False)).reshape(-1, 2).T
     lengths = ends - starts
-    is_odd, after_break = lengths % 2 == 1, is_break[starts - 1] | (starts == 0)
+    is_odd, after_break = lengths % 2 == 1, _follows(is_break)[starts]
     turns = np.cumsum(is_odd & after_break)
     is_open = np.append(False, (turns - np.maximum.accumulate(turns * (is_odd & ~after_break))) % 2 == 1)
     n_syntax = np.where(is_open[:-1], lengths - lengths // 2, (lengths // 2 + 1) * after_break)
-    syntax = np.repeat(starts + n_syntax - np.cumsum(n_syntax), n_syntax) + np.arange(n_syntax.sum())
-    return np.repeat(is_open, np.diff(starts, prepend=0, append=len(data))), syntax
+    is_syntax = np.zeros(len(data), bool)
+    is_syntax[np.repeat(starts + n_syntax - np.cumsum(n_syntax), n_syntax) + np.arange(n_syntax.sum())] = True
+    return np.repeat(is_open, np.diff(starts, prepend=0, append=len(data))), is_syntax
