@@ -21,7 +21,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeworks.functions.columns import record
 from gradeworks.llm import text
 from gradeworks.llm.arrays import changes, from_blobs, list_sums, offsets_of, owners
 from gradeworks.llm.frames import id_and_text, settle
@@ -154,7 +153,8 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     lists = entries.groupBy("shingle").agg(F.min("size").alias("least_size"), F.count("*").alias("n"))
     entries = look_up_by_shuffle(entries, lists.filter("n > 1").drop("n"), ["shingle"], "inner")
     least_overlap = _overlap(F.col("size") + F.col("least_size"), least)
-    entries = settle(entries.filter(_may_match("", least_overlap, F.col("matches"))))
+    entries = entries.filter(_may_match("", least_overlap, F.col("matches")))
+    entries = settle(entries.withColumn("may_be_first", _may_match("", least_overlap, F.lit(1))))
     affordable, previous = _CLOSING_PAIRS_PER_ENTRY * entries.count(), float("inf")
 
     links = None
@@ -169,7 +169,8 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
         if not n_pairs:
             return components
         if n_pairs <= affordable or n_pairs > previous / 2:
-            return settle(connected_components(links.union(_verified(_all_meetings(open_entries), sets, least))))
+            found = _verified(_all_meetings(_with_a_first_match(open_entries, least)), sets, least)
+            return settle(connected_components(links.union(found)))
         previous = n_pairs
 
 
@@ -178,11 +179,16 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _still_open(entries: DataFrame) -> tuple[DataFrame, float]:
-    """The entries of lists that span several groups, with the list's ``main`` group, and the pairs they could form."""
-    parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    lists = parts.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(record(n="n", id="component")).alias("main"))
-    pairs = (F.col("n") - F.col("main.n")).cast("double") * F.col("n")
-    lists = settle(lists.select("shingle", F.col("main.id").alias("main"), pairs.alias("pairs")).filter("pairs > 0"))
+    """The entries of lists that span several groups, with the list's ``main`` group, and a bound on first matches."""
+    sizes = F.count("*").alias("n"), F.count_if("may_be_first").alias("firsts")
+    parts = entries.groupBy("shingle", "component").agg(*sizes)
+    lists = parts.groupBy("shingle").agg(
+        F.count("*").alias("groups"),
+        F.sum("firsts").alias("firsts"),
+        F.max(F.struct("n", "component", "firsts")).alias("main"),
+    )
+    pairs = "double(firsts - main.firsts) * firsts AS pairs"
+    lists = settle(lists.filter("groups > 1").selectExpr("shingle", "main.component AS main", pairs))
     n_pairs = lists.agg(F.sum("pairs")).first()[0] or 0
     return settle(look_up_by_shuffle(entries, lists.drop("pairs"), ["shingle"], "inner")), n_pairs
 
@@ -203,18 +209,29 @@ def _all_meetings(entries: DataFrame) -> DataFrame:
     return match_rows(entries.filter("not main"), entries, ["shingle"]).filter("main_y or node_x < node_y")
 
 
+def _with_a_first_match(entries: DataFrame, least: Fraction) -> DataFrame:
+    """The entries of the documents that meet another group within the shortest prefixes, as every link must.
+
+    A document that just misses a large group would otherwise meet all of it in its lengthened prefix.
+    """
+    firsts = _in_both_prefixes(_all_meetings(entries.filter("may_be_first")), least, F.lit(1))
+    involved = firsts.select(F.explode(F.array("node_x", "node_y")).alias("node")).distinct()
+    return settle(look_up_by_shuffle(entries, involved, ["node"], "left_semi"))
+
+
+def _in_both_prefixes(meetings: DataFrame, least: Fraction, matches: Column) -> DataFrame:
+    """The meetings of different groups that lie within the prefixes for the pair's sizes and so many matches."""
+    overlap = _overlap(F.col("size_x") + F.col("size_y"), least)
+    apart = meetings.filter(F.col("component_x") != F.col("component_y"))
+    return apart.filter(_may_match("_x", overlap, matches) & _may_match("_y", overlap, matches))
+
+
 def _verified(meetings: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The links among the pairs from different groups that meet in as many prefix shingles as they must."""
     overlap, matches = _overlap(F.col("size_x") + F.col("size_y"), least), F.least("matches_x", "matches_y")
     pair = [F.least("node_x", "node_y").alias("node_x"), F.greatest("node_x", "node_y").alias("node_y")]
-    candidates = (
-        meetings.filter(F.col("component_x") != F.col("component_y"))
-        .filter(_may_match("_x", overlap, matches) & _may_match("_y", overlap, matches))
-        .groupBy(*pair, overlap.alias("overlap"), matches.alias("matches"))
-        .count()
-        .filter("count >= matches")
-    )
-    candidates = settle(candidates)
+    by_pair = _in_both_prefixes(meetings, least, matches).groupBy(*pair, overlap.alias("overlap"), matches.alias("m"))
+    candidates = settle(by_pair.count().filter("count >= m"))
     for side in ("_x", "_y"):
         whole_sets = sets.select(F.col("node").alias("node" + side), F.col("shared").alias("shared" + side))
         candidates = look_up_by_shuffle(candidates, whole_sets, ["node" + side], "inner")
