@@ -35,7 +35,7 @@ _VERIFY_COST = 0.25
 # The closing join starts once it has at most so many pairs to consider per list entry.
 _CLOSING_PAIRS_PER_ENTRY = 16
 
-_ENTRY = ("node", "size", "n_shared", "matches", "place")
+_ENTRY = ("node", "size", "n_shared", "matches", "place", "component")
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -169,7 +169,7 @@ def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
         if not n_pairs:
             return components
         if n_pairs <= affordable or n_pairs > previous / 2:
-            found = _verified(_all_meetings(_with_a_first_match(open_entries, least)), sets, least)
+            found = _verified(_closing_meetings(open_entries, least), sets, least)
             return settle(connected_components(links.union(found)))
         previous = n_pairs
 
@@ -193,30 +193,30 @@ def _still_open(entries: DataFrame) -> tuple[DataFrame, float]:
     return settle(look_up_by_shuffle(entries, lists.drop("pairs"), ["shingle"], "inner")), n_pairs
 
 
+def _side(suffix: str) -> list[Column]:
+    return [F.col(name).alias(name + suffix) for name in _ENTRY]
+
+
 def _leader_meetings(entries: DataFrame, preference: Column) -> DataFrame:
     """Each entry beside the one most preferred entry of its list."""
-    fields = (*_ENTRY, "component")
-    leader = F.max(F.struct(preference.alias("preference"), *(F.col(name).alias(f"{name}_y") for name in fields)))
+    leader = F.max(F.struct(preference.alias("preference"), *_side("_y")))
     leaders = entries.groupBy("shingle").agg(leader.alias("leader")).select("shingle", "leader.*")
-    own = entries.select("shingle", *(F.col(name).alias(f"{name}_x") for name in fields))
-    return look_up_by_shuffle(own, leaders, ["shingle"], "inner")
-
-
-def _all_meetings(entries: DataFrame) -> DataFrame:
-    """Once each, the pairs of a list's entries of which at least one is outside the list's main group."""
-    in_main_group = (F.col("component") == F.col("main")).alias("main")
-    entries = entries.select("shingle", *_ENTRY, "component", in_main_group)
-    return match_rows(entries.filter("not main"), entries, ["shingle"]).filter("main_y or node_x < node_y")
+    return look_up_by_shuffle(entries.select("shingle", *_side("_x")), leaders, ["shingle"], "inner")
 
 
-def _with_a_first_match(entries: DataFrame, least: Fraction) -> DataFrame:
-    """The entries of the documents that meet another group within the shortest prefixes, as every link must.
+def _closing_meetings(entries: DataFrame, least: Fraction) -> DataFrame:
+    """All meetings of the pairs from different groups that meet within the shortest prefixes, as every link must.
 
-    A document that just misses a large group would otherwise meet all of it in its lengthened prefix.
+    Further matches are looked up for those pairs alone. A document that just misses a large group would
+    otherwise meet all of it in its lengthened prefix.
     """
-    firsts = _in_both_prefixes(_all_meetings(entries.filter("may_be_first")), least, F.lit(1))
-    involved = firsts.select(F.explode(F.array("node_x", "node_y")).alias("node")).distinct()
-    return settle(look_up_by_shuffle(entries, involved, ["node"], "left_semi"))
+    firsts = entries.filter("may_be_first").selectExpr("shingle", *_ENTRY, "component = main AS main")
+    met = match_rows(firsts.filter("not main"), firsts, ["shingle"]).filter("main_y or node_x < node_y")
+    ends = "least(node_x, node_y) AS node", "greatest(node_x, node_y) AS partner"
+    pairs = settle(_in_both_prefixes(met, least, F.lit(1)).selectExpr(*ends).distinct())
+    probes = match_rows(entries.select("shingle", *_ENTRY), pairs, ["node"])
+    probes = settle(probes.withColumnsRenamed({"node": "node_x", "shingle_x": "shingle", "partner_y": "node_y"}))
+    return look_up_by_shuffle(probes, entries.select("shingle", *_side("_y")), ["node_y", "shingle"], "inner")
 
 
 def _in_both_prefixes(meetings: DataFrame, least: Fraction, matches: Column) -> DataFrame:
