@@ -13,7 +13,7 @@ narrow windows. Vectors without any structure need a good part of every curve, a
 import io
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -36,6 +36,8 @@ from gradeworks.storage import small_table
 logger = logging.getLogger(__name__)
 
 _QUERIES_PER_PRODUCT = 64
+_MAX_PENDING_ENTRIES = 1 << 19
+_TASKS_PER_MERGE = 1024
 _SHORTLISTS = "query_id long, ids binary, scores binary"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -95,7 +97,7 @@ def nearest_neighbours(
     window = F.sequence(*(F.floor(end / block_rows) for end in ends))
     visits = askers.select("curve", F.explode(window).alias("block"), F.col("points").alias("askers"))
     meetings = look_up_by_shuffle(visits, blocks, ["curve", "block"], "inner").select("askers", "points")
-    return _merged(meetings.mapInArrow(partial(_search_blocks, reach=reach, k=k), _SHORTLISTS), k)
+    return _best_found(meetings, partial(_search_blocks, reach=reach, k=k), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -159,10 +161,11 @@ def _exact(vectors: DataFrame, queries: pa.Table, width: int, k: int) -> DataFra
         return _Points(rows["id"].to_numpy(), np.zeros(len(rows), np.int64), _matrix(rows["vector"], width))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        askers = unplaced(queries)
         for batch in batches:
-            yield from _shortlists(unplaced(queries), unplaced(batch), 0, k)
+            yield from _shortlists(askers, unplaced(batch), 0, k)
 
-    return _merged(vectors.select("id", "vector").mapInArrow(scan, _SHORTLISTS), k)
+    return _best_found(vectors.select("id", "vector"), scan, k)
 
 
 def _measure_reach(places: DataFrame, truth: DataFrame, recall: float) -> int:
@@ -229,23 +232,59 @@ def _shortlists(all_queries: _Points, block: _Points, reach: int, k: int) -> Ite
         scores = np.zeros(len(query))
         for query_axis, vector_axis in zip(queries.vectors.T, near.vectors.T):
             scores += query_axis[query] * vector_axis[vector]
-        best, _ = _best(queries.ids[query], near.ids[vector], scores, k)
-        asker = queries.ids[query[best]]
-        lists = run_offsets(changes(asker))
-        columns = [asker[lists[:-1]], as_blobs(near.ids[vector[best]], lists), as_blobs(scores[best], lists)]
-        yield pa.record_batch(columns, ["query_id", "ids", "scores"])
+        yield _as_shortlists(queries.ids[query], near.ids[vector], scores, k)
 
 
-def _merged(shortlists: DataFrame, k: int) -> DataFrame:
-    return map_light_groups(shortlists, ["query_id"], [], lambda rows, _: _ranked(rows, k), _RESULT)
+def _best_found(rows: DataFrame, search: Callable[..., Iterator[pa.RecordBatch]], k: int) -> DataFrame:
+    """Each query's best ``k``, ranked, among the shortlists that ``search`` makes of the rows.
 
+    A query gets a shortlist from every block that it meets, and their number grows with the table. So they
+    are merged as a tree: within each task, then per group of tasks, and only then per query.
+    """
 
-def _ranked(shortlists: pa.Table, k: int) -> pa.Table:
+    def united(shortlists: pa.Table, _: np.ndarray) -> pa.Table:
+        return pa.table(_as_shortlists(*_entries(shortlists), k))
+
+    def ranked(shortlists: pa.Table, _: np.ndarray) -> pa.Table:
+        query_ids, ids, scores = _entries(shortlists)
+        best, ranks = _best(query_ids, ids, scores, k)
+        columns = [query_ids[best], ranks.astype(np.int32), ids[best], scores[best]]
+        return pa.table(columns, ["query_id", "rank", "vec_id", "score"])
+
+    per_task = rows.mapInArrow(lambda batches: thin_out(search(batches), k), _SHORTLISTS)
+    per_task = per_task.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    per_group = map_light_groups(per_task, ["query_id", "tasks"], [], united, _SHORTLISTS)
+    return map_light_groups(per_group, ["query_id"], [], ranked, _RESULT)
+
+
+def thin_out(
+    shortlists: Iterable[pa.RecordBatch], k: int, max_entries: int = _MAX_PENDING_ENTRIES
+) -> Iterator[pa.RecordBatch]:
+    """Within a task: merge the shortlists of each query, as far as holding about ``max_entries`` at once allows."""
+    pending, n_lists = [], 0
+    for batch in shortlists:
+        pending.append(batch)
+        n_lists += len(batch)
+        if n_lists * k > max_entries:
+            pending = [_as_shortlists(*_entries(pa.Table.from_batches(pending)), k)]
+            if len(pending[0]) * k > max_entries // 2:
+                yield pending.pop()
+            n_lists = sum(map(len, pending))
+    if n_lists:
+        yield _as_shortlists(*_entries(pa.Table.from_batches(pending)), k)
+
+
+def _as_shortlists(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
+    """One row per query, with the ids and scores of its best ``k`` entries."""
+    best, _ = _best(query_ids, ids, scores, k)
+    lists = run_offsets(changes(query_ids[best]))
+    columns = [query_ids[best[lists[:-1]]], as_blobs(ids[best], lists), as_blobs(scores[best], lists)]
+    return pa.record_batch(columns, ["query_id", "ids", "scores"])
+
+
+def _entries(shortlists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     (ids, lists), scores = from_blobs(shortlists["ids"], np.int64), from_blobs(shortlists["scores"], np.float64)[0]
-    query_ids = np.repeat(shortlists["query_id"].to_numpy(), np.diff(lists))
-    best, ranks = _best(query_ids, ids, scores, k)
-    columns = [query_ids[best], ranks.astype(np.int32), ids[best], scores[best]]
-    return pa.table(columns, ["query_id", "rank", "vec_id", "score"])
+    return np.repeat(shortlists["query_id"].to_numpy(), np.diff(lists)), ids, scores
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,11 +6,12 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gradeworks.llm import queries
+from gradeworks.llm import neighbours, queries
 from gradeworks.llm.hilbert import hilbert_keys
-from gradeworks.llm.neighbours import nearest_neighbours
+from gradeworks.llm.neighbours import nearest_neighbours, thin_out
 from tests.llm.samples import with_clashes
 from tests.support.frames import assert_rows, stored_rows
 
@@ -64,6 +65,25 @@ def test_unequal_norms_and_a_third_of_the_rows_on_one_vector(spark):
     assert measured_recall(found, vectors, range(0, 3000, 4), 10) >= 0.9
 
 
+@pytest.mark.parametrize("max_entries, most_lists", [(1000, 10), (60, 10), (20, 500)])
+def test_a_task_merges_shortlists_without_losing_the_best(max_entries, most_lists):
+    scores = np.random.default_rng(2).integers(20, size=500).astype(float)
+    rows = [{"query_id": n % 10, "ids": np.int64(n).tobytes(), "scores": scores[n].tobytes()} for n in range(500)]
+    batches = (pa.RecordBatch.from_pylist([row]) for row in rows)
+    merged = pa.Table.from_batches(thin_out(batches, 3, max_entries))
+    kept = set(np.frombuffer(b"".join(merged["ids"].to_pylist()), np.int64))
+    best = {n for query in range(10) for n in sorted(range(query, 500, 10), key=lambda n: -scores[n])[:3]}
+    assert best <= kept and len(merged) <= most_lists
+
+
+def test_shortlists_from_several_groups_of_tasks_are_merged_exactly(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(neighbours, "_TASKS_PER_MERGE", 1)
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    rows = table(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows.filter("vec_id % 10 = 0"), k=5, recall=1.0, block_values=160)
+    assert measured_recall(found, vectors, range(0, 300, 10), 5) == 1
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0]), (2, [2.0]), (4, [-1.0, 0.0]), (4, [0.5, 0.0])]
