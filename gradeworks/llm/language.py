@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeworks.errors import GradeworksError
-from gradeworks.llm.arrays import SPREAD, mix, offsets_of
+from gradeworks.llm.arrays import SPREAD, mix, offsets_of, owners
 from gradeworks.llm.frames import Columns, settle, small_batches, with_text_columns
 from gradeworks.storage import small_table
 
@@ -31,6 +31,7 @@ _PROBES = 2
 _SLOTS_PER_NGRAM = 16
 _PAGE_BYTES = 1 << 14
 _MAX_PENDING_COUNTS = 1 << 20
+_PORTION_NGRAMS = 1 << 19
 
 
 class LanguageFilters(NamedTuple):
@@ -92,20 +93,18 @@ def _predict(texts: pa.Array, model: LanguageFilters) -> Columns:
     if not model.languages:
         return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": np.zeros(len(texts))}
     letters, offsets = _letters(texts)
-    # One histogram of language masks per text, and one more for the n-grams that run over a text's end.
-    histograms = np.zeros((len(model.slices), (len(texts) + 1) * 256), np.int64)
-    first_cells = np.repeat(np.arange(len(texts)) * 256, np.diff(offsets))
-    for grams, inside in _ngrams(letters, offsets, model.orders):
-        cells = np.where(inside, first_cells[: len(grams)], len(texts) * 256)
-        slots = _slots(grams, model.slices.shape[1])
-        for histogram, table in zip(histograms, model.slices):
-            histogram += np.bincount(cells + np.bitwise_and.reduce(table.take(slots)), minlength=len(histogram))
-    histograms = histograms.reshape(len(model.slices), -1, 256)[:, :-1]
     mask_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
-    hits = np.hstack(histograms @ mask_bits)[:, : len(model.languages)]
+    hits, n_grams = np.zeros((len(model.slices), len(texts), 8)), np.zeros(len(texts))
+    for grams, text_of in _ngrams(letters, offsets, model.orders):
+        n_grams += np.bincount(text_of, minlength=len(texts))
+        slots = _slots(grams, model.slices.shape[1])
+        for slice_hits, table in zip(hits, model.slices):
+            # A histogram of each text's language masks gives the counts of eight languages at once.
+            cells = text_of * 256 + np.bitwise_and.reduce(table.take(slots))
+            slice_hits += np.bincount(cells, minlength=len(texts) * 256).reshape(-1, 256) @ mask_bits
+    found = np.hstack(hits)[:, : len(model.languages)] / np.maximum(n_grams, 1)[:, None]
     chance = model.false_positive_rates
-    shares = (hits / np.maximum(histograms[0].sum(axis=1, keepdims=True), 1) - chance) / np.maximum(1 - chance, 1e-9)
-    shares = np.clip(shares, 0, 1)
+    shares = np.clip((found - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
     has_letter = np.diff(offsets) > 1
     names = pa.array([*model.languages, UNDETERMINED])
     winners = np.where(has_letter, shares.argmax(axis=1), len(model.languages))
@@ -126,16 +125,19 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(letters: np.ndarray, offsets: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order: a key for the n-gram at every position, and whether that n-gram lies within one text."""
-    grams = letters.astype(np.uint64)
-    inside = np.ones(len(letters), bool)
-    for order in range(1, max(orders) + 1):
-        if order > 1:
-            grams = grams[:-1] * SPREAD
-            grams += letters[order - 1 :]
-            inside[np.maximum(offsets[1:] - order + 1, 0)] = False
-        if order in orders:
-            yield grams, inside[: len(grams)]
+    """The key of every n-gram and the number of its text, in portions that are bounded however long a text is."""
+    for base in range(0, len(letters), _PORTION_NGRAMS):
+        portion = letters[base : base + _PORTION_NGRAMS + max(orders) - 1]
+        text_of = owners(np.clip(offsets - base, 0, len(portion)))
+        grams = portion.astype(np.uint64)
+        for order in range(1, max(orders) + 1):
+            if order > 1:
+                grams = grams[:-1] * SPREAD
+                grams += portion[order - 1 :]
+            if order in orders:
+                n_grams = min(len(grams), _PORTION_NGRAMS)
+                inside = text_of[:n_grams] == text_of[order - 1 :][:n_grams]
+                yield grams[:n_grams][inside], text_of[:n_grams][inside]
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
@@ -149,8 +151,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> I
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             for rows in small_batches([batch.filter(pc.equal(batch["lang"], language))]):
-                for grams, inside in _ngrams(*_letters(rows["text"]), orders):
-                    keys, counts = np.unique(grams[inside].view(np.int64), return_counts=True)
+                for grams, _ in _ngrams(*_letters(rows["text"]), orders):
+                    keys, counts = np.unique(grams.view(np.int64), return_counts=True)
                     pending.append(pa.table({"lang": pa.repeat(language, len(keys)), "gram": keys, "n": counts}))
                 if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
                     pending = [_summed(pending)]

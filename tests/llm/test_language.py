@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from gradeworks.llm import queries
+from gradeworks.llm import language, queries
 from gradeworks.llm.language import fit_language_filters, identify_languages
 from gradeworks.sources.parquet import load_table
 from tests.llm.samples import DOCS, documents, odd_rows, prose, with_clashes
@@ -56,3 +56,14 @@ def test_odd_rows_and_ties(spark):
 def test_without_training_text_nothing_is_determined(spark, rows):
     found = identify_languages(documents(spark, rows), fit_language_filters(frame_of(spark, [], WITH_LANG)))
     assert_rows(found.select("lang_pred", "score"), [("und", 0.0)] * len(rows))
+
+
+def test_texts_longer_than_a_portion_lose_no_ngram(spark, monkeypatch):
+    random = Random(3)
+    rows = [(prose(random, 150), "aa"), (prose(random, 90, "zu ox wy ta ne"), "bb"), ("", "aa"), ("x", "bb")]
+    docs = frame_of(spark, rows, "text string, lang string")
+    model = fit_language_filters(docs)
+    expected = identify_languages(docs, model).collect()
+    monkeypatch.setattr(language, "_PORTION_NGRAMS", 7)
+    assert (fit_language_filters(docs).slices == model.slices).all()
+    assert_rows(identify_languages(docs, model), expected)
