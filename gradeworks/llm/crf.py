@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two states, 0 and 1 (Lafferty, McCallum and Pereira, 2001).
 
 Chains are rows of a feature matrix, grouped by offsets; none is empty. With two states a message of the
-forward-backward algorithm is one number, its log odds, so a step is taken in all chains at once.
+forward-backward algorithm is one number, its log odds, so a step is taken in all chains at once. A long
+chain is cut into segments that step together too, each from the exact message that enters it.
 """
 
 from collections import deque
@@ -10,8 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from gradeworks.llm.arrays import run_offsets
 from gradeworks.llm.trees import sigmoid
 
+_SEGMENT_ROWS = 256
+
 
 class ChainModel(NamedTuple):
     """``weights`` turn a row's features into its log odds of state 1; ``transitions[a, b]`` scores b after a."""
@@ -21,7 +25,7 @@ class ChainModel(NamedTuple):
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each row's probability of state 1, given its whole chain."""
-        own = (features * self.weights).sum(axis=1)
+        own = sum(column * weight for column, weight in zip(features.T, self.weights))
         return sigmoid(own + sum(_messages(own, offsets, self.transitions)))
 
 
@@ -59,20 +63,37 @@ def fit_chain_model(
 
 def _messages(own: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log odds that each row receives from all rows before it, and from all rows after it."""
-    lengths = np.diff(offsets)
+    backward = _forward(own[::-1], len(own) - offsets[::-1], transitions.T)[::-1]
+    return _forward(own, offsets, transitions), backward
+
+
+def _forward(own: np.ndarray, offsets: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    place = np.arange(len(own)) - np.repeat(offsets[:-1], np.diff(offsets))
+    segments = run_offsets(place % _SEGMENT_ROWS == 0)
+    received = np.zeros(len(own))
+    if len(continued := segments[:-1][place[segments[:-1]] > 0]):
+        for start, across in zip(continued, _across_segments(own, continued - _SEGMENT_ROWS, scores)):
+            sent = np.logaddexp(across[0], across[1] + received[start - _SEGMENT_ROWS])
+            received[start] = sent[1] - sent[0]
+
+    lengths = np.diff(segments)
     longest_first = np.argsort(-lengths)
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0)))
-
-    def sweep(rows: np.ndarray, direction: int, scores: np.ndarray) -> np.ndarray:
-        received = np.zeros(len(own))
-        for chains in still_running:
-            rows = rows[:chains]
-            sent = np.logaddexp(scores[0, :, None], scores[1, :, None] + own[rows] + received[rows])
-            rows = rows + direction
-            received[rows] = sent[1] - sent[0]
-        return received
-
-    return sweep(offsets[longest_first], 1, transitions), sweep(offsets[longest_first + 1] - 1, -1, transitions.T)
+    rows = segments[longest_first]
+    for still_running in np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0))):
+        rows = rows[:still_running]
+        sent = np.logaddexp(scores[0, :, None], scores[1, :, None] + own[rows] + received[rows])
+        rows = rows + 1
+        received[rows] = sent[1] - sent[0]
+    return received
+
+
+def _across_segments(own: np.ndarray, starts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per full segment, at ``[a, b]``: the score of all paths from state a in its first row to b after its last."""
+    across = scores + own[starts, None, None] * [[0], [1]]
+    for step in range(1, _SEGMENT_ROWS):
+        through_one = across[:, :, 1:] + own[starts + step, None, None] + scores[1]
+        across = np.logaddexp(across[:, :, :1] + scores[0], through_one)
+    return across
 
 
 def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int) -> np.ndarray:

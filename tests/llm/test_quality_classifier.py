@@ -85,3 +85,22 @@ def test_empty_tables(spark):
     untrained = fit_quality_classifier(empty, empty)
     assert score_quality(empty, untrained).isEmpty()
     assert score_quality(documents(spark, [(1, "some words")]), untrained).first().score == 0.5
+
+
+def test_long_chains_get_the_marginals_of_one_plain_pass():
+    random = np.random.default_rng(4)
+    offsets = np.cumsum([0, 1, 255, 256, 257, 3, 512, 1500])
+    # Weak evidence and sticky states, so that a message still matters many segments later.
+    own, transitions = random.normal(0, 0.05, offsets[-1]), np.array([[9.0, 0.5], [-0.5, 9.0]])
+
+    def received(chain, scores):
+        messages = [0.0]
+        for value in chain[:-1]:
+            sent = np.logaddexp(scores[0], scores[1] + value + messages[-1])
+            messages.append(sent[1] - sent[0])
+        return np.array(messages)
+
+    chains = np.split(own, offsets[1:-1])
+    odds = [chain + received(chain, transitions) + received(chain[::-1], transitions.T)[::-1] for chain in chains]
+    found = ChainModel(np.ones(1), transitions).marginals(own[:, None], offsets)
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-np.concatenate(odds))), rtol=1e-8)
