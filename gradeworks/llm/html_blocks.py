@@ -63,6 +63,7 @@ class Element:
     """An open or closed element. Its text is ``blocks[first:end]`` of its page; furniture has none.
 
     ``furniture`` is the tag of the element that made this one part of the page's furniture, if there is one.
+    ``outer`` is the container around the element, and ``words`` are those of a container's class, id and role.
     """
 
     def __init__(self, tag: str, parent: "Element | None" = None, first: int = 0):
@@ -70,6 +71,7 @@ class Element:
         self.path = parent.path if parent else tag
         self.block = parent.block if parent and tag not in _BLOCKS else self
         self.container = parent.container if parent and tag not in _CONTAINERS else self
+        self.outer, self.words = parent and parent.container, frozenset()
         self.furniture = parent.furniture if parent else None
         self.in_link = tag == "a" or bool(parent and parent.in_link)
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
@@ -82,7 +84,7 @@ class Page:
         self._open = [Element("body")]
         self.containers = self._open.copy()
         self._open_tags = Counter()
-        self._blocks, self._pending = [], []
+        self._blocks, self._holders, self._headlines, self._pending = [], [], [], []
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -108,8 +110,32 @@ class Page:
         return max(eligible, key=lambda found: found.score * found.bonus, default=None)
 
     def text(self, container: Element) -> str:
-        """The container's blocks in page order, with character references decoded and single spaces."""
-        return " ".join(" ".join(self._blocks[container.first : container.end]).split())
+        """The article in a container: its blocks in page order, with character references decoded and single spaces.
+
+        Templates often split a body into like-named boxes around their adverts, and put the headline in front
+        of it. Both belong to the article too.
+        """
+        parts = self._parts(container)
+        first, end = parts[0].first, parts[-1].end
+        return " ".join(" ".join(self._opening(container, first, end) + self._blocks[first:end]).split())
+
+    def _parts(self, container: Element) -> list[Element]:
+        """The container and its siblings of the same name, if that name says content. An article tag is whole."""
+        if container.tag == "article" or not container.words & _CONTENT_WORDS:
+            return [container]
+        name = container.outer, container.path, container.words
+        alike = (found for found in self.containers if (found.outer, found.path, found.words) == name)
+        return [found for found in alike if found.score > 0 or found is container]
+
+    def _opening(self, container: Element, first: int, end: int) -> list[str]:
+        """The headline before a body that has none, and the lead beside it, if one content box holds them all."""
+        around = container.outer
+        while around and around.bonus == 1:
+            around = around.outer
+        headline = next((found for found in reversed(self._headlines) if found.first < min(end, found.end)), None)
+        if not around or not headline or not around.first <= headline.first < first:
+            return []
+        return [self._blocks[at] for at in range(headline.first, first) if self._holders[at] is headline.container]
 
     def _add_text(self, raw: str) -> None:
         inside = self._open[-1]
@@ -122,6 +148,7 @@ class Page:
         if self._pending:
             if not (block := "".join(self._pending)).isspace():
                 self._blocks.append(block)
+                self._holders.append(self._open[-1].container)
             self._pending = []
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -141,7 +168,10 @@ class Page:
         named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         words = _naming_words(named)
         element.furniture = tag if _is_furniture(element, named, words) else None
+        if tag == "h1" and not element.furniture:
+            self._headlines.append(element)
         if tag in _CONTAINERS and not element.furniture:
+            element.words = words
             if parent.path.count(">") < _MAX_PATH_STEPS:
                 classes = sorted(set(_DIGITS.sub("0", named.get("class", "").lower()).split()))
                 element.path = ".".join([f"{parent.path}>{tag}", *classes])

@@ -42,6 +42,30 @@ def test_a_page_by_itself(markup, expected):
     assert own_text(markup) == expected
 
 
+def test_a_body_that_adverts_split_is_taken_whole():
+    parts = f"<div class=story-text>{LONG}</div><div class=ad>Buy</div><h2>Later</h2><div class=story-text>End.</div>"
+    assert own_text(f"<div>{parts}<div class=z>Side.</div></div>") == f"{LONG}Later End."
+
+
+@pytest.mark.parametrize("box", ["div class=row", "article class=post"])
+def test_layout_boxes_and_further_articles_are_no_parts(box):
+    tag = box.split()[0]
+    assert own_text(f"<{box}>{LONG}</{tag}><{box}>Something else.</{tag}>") == LONG.strip()
+
+
+@pytest.mark.parametrize(
+    "template, opening",
+    [
+        ("<div class=post><h1>Title</h1><p>Lead.<div class=z>Side.</div><div class=entry>{}</div>", "Title Lead. "),
+        ("<main><div><h1>Title</h1></div><div><div class=entry>{}</div></div></main>", "Title "),
+        ("<h1>Site</h1><main><div class=entry>{}</div></main>", ""),
+        ("<main><h1>Section</h1><div class=entry><h1>Title</h1>{}</div></main>", "Title "),
+    ],
+)
+def test_the_headline_in_front_of_a_body(template, opening):
+    assert own_text(template.format(LONG)) == opening + LONG.strip()
+
+
 @pytest.mark.parametrize("flood", ["<div>", "<b>", "<", "<a x='", "</p>", "<p><b>", "&#"])
 def test_floods_of_broken_markup_take_linear_time(flood):
     assert own_text("<article>Body</article><nav>" + flood * 100_000) == "Body"
