@@ -14,6 +14,7 @@ from gradeworks import pupils
 from gradeworks.functions.columns import absent_columns, holds
 from gradeworks.functions.numbers import finite
 from gradeworks.operators.joins import broadcast_if_small
+from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import following, running_total, with_ordered
@@ -66,23 +67,23 @@ def merge_winners(gold: DataFrame, withdrawn: DataFrame | None, winners: DataFra
     """Gold and its withdrawn rows after the materialized ``winners``, with the columns of :func:`with_merge_columns`.
 
     A withdrawn row keeps its values and its last update. So an older correction cannot revive it, a newer
-    one restores it whole, and the result is the same however the updates are split into merges. While the
-    winners are small enough to broadcast, gold is not shuffled at all.
+    one restores it whole, and the result is the same however the updates are split into merges. Only the
+    rows that a winner may name are shuffled, once for both tables; all others pass straight through.
     """
     gold = with_merge_columns(gold)
     rows = gold.withColumn("withdrawn", F.lit(False))
     if withdrawn is not None:
         rows = rows.unionByName(withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True)
     winners = winners.withColumnsRenamed(dict(zip(CHRONOLOGY, _APPLIED)))
-    lookup = broadcast_if_small(winners.select("row_id", F.struct("*").alias("_winner")))
+    lookup = winners.select("row_id", F.struct(*_APPLIED, *CORRECTED, "withdrawn").alias("_winner"))
+    marked = KeyFilter.of(winners, "row_id").mark(rows, "row_id")
 
     winner = F.col("_winner")
     is_newer = winner.isNotNull() & (F.struct(*(winner[name] for name in _APPLIED)) >= F.struct(*_APPLIED))
     replaced = (*CORRECTED, *_APPLIED, "withdrawn")
     values = {name: F.when(is_newer, winner[name]).otherwise(F.col(name)) for name in replaced}
-    corrected_ids = rows.select("row_id").join(lookup, "row_id", "left_semi")
-    inserted = winners.join(corrected_ids.hint("merge"), "row_id", "left_anti")
-    merged = stack([rows.join(lookup, "row_id", "left").withColumns(values), inserted])
+    touched = marked.filter(MAY_MATCH).join(lookup.hint("merge"), "row_id", "full").withColumns(values)
+    merged = stack([marked.filter(~F.col(MAY_MATCH)), materialize(touched.drop("_winner", MAY_MATCH))])
     is_withdrawn = holds(F.col("withdrawn"))
     return merged.filter(~is_withdrawn).select(*gold.columns), merged.filter(is_withdrawn).select(*gold.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradeworks.errors import GradeworksError
 from gradeworks.functions.columns import holds
-from gradeworks.operators.joins import stored_for_joins
+from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.operators.quality import require_rows
 from gradeworks.plans import validation
 from gradeworks.plans.corrections import CORRECTED, upsert_gold
@@ -17,7 +17,7 @@ from gradeworks.plans.quality import QualityRun, run_quality_checks
 from gradeworks.plans.report import publish_report
 from gradeworks.sources.gold import read_gold, replace_subject
 from gradeworks.sources.snapshots import TO_THE_SECOND, latest_run_ts, snapshot_path
-from gradeworks.storage import join
+from gradeworks.storage import join, materialize
 
 CLOSE_SCHEMA = (
     "run_ts string, gold_rows bigint, rows_added bigint, rows_removed bigint, rows_changed bigint, "
@@ -89,11 +89,14 @@ def _moment(run_ts: str) -> Column:
 
 def _changes(before: DataFrame, after: DataFrame, updates: DataFrame) -> dict[str, int]:
     """How many rows were added, removed and changed. Only rows that an update names can differ."""
-    touched = stored_for_joins(updates.select("row_id").distinct())
-    old, new = (
-        gold.join(touched, "row_id", "left_semi").select("row_id", F.struct(*CORRECTED).alias(name))
-        for name, gold in (("old", before), ("new", after))
-    )
+    touched = materialize(updates.select("row_id").distinct())
+    touched_ids = KeyFilter.of(touched, "row_id")
+
+    def touched_rows(gold: DataFrame, name: str) -> DataFrame:
+        rows = touched_ids.mark(gold, "row_id").filter(MAY_MATCH).join(touched.hint("merge"), "row_id", "left_semi")
+        return rows.select("row_id", F.struct(*CORRECTED).alias(name))
+
+    old, new = touched_rows(before, "old"), touched_rows(after, "new")
     counts = old.join(new, "row_id", "full").agg(
         F.count_if(F.isnull("old")).alias("rows_added"),
         F.count_if(F.isnull("new")).alias("rows_removed"),
