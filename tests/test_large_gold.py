@@ -54,3 +54,12 @@ def test_closing_a_period_shuffles_little_more_than_the_corrected_rows(spark, go
         close = periods.close_period(gold.withColumn("school", F.lit("A")), updates, str(tmp_path), "20250101_000000")
     assert (close.gold_rows, close.rows_added, close.rows_removed, close.rows_changed) == (ROWS_AFTER, 4, 100, 200)
     assert 0 < sum(task.shuffled for task in tasks) < ROWS / 3
+
+
+def test_an_upsert_joins_once_for_gold_and_its_withdrawn_rows(spark, gold, updates, tmp_path):
+    with recorded_tasks(spark) as tasks:
+        merged = corrections.upsert_gold(gold, updates, str(tmp_path), "1").gold
+    assert merged.count() == ROWS_AFTER
+    assert_rows(corrections.withdrawn_rows(spark, str(tmp_path / "gold")).select("row_id"), zip(NAMED[::3]))
+    assert 0 < sum(task.shuffled for task in tasks) < ROWS / 5
+    assert sum(task.read for task in tasks) < 2.5 * ROWS
