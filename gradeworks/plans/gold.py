@@ -19,6 +19,7 @@ from gradeworks.operators.ranking import RANK, latest_per_key, top_k
 from gradeworks.operators.stacking import stack
 from gradeworks.pupils import MATH, PORTUGUESE
 from gradeworks.session import concurrently
+from gradeworks.sources.contents import content_column, left_in_place
 from gradeworks.sources.csv_tables import write_csv
 from gradeworks.sources.delimited import OK, CheckedFiles
 from gradeworks.sources.landing import (
@@ -112,10 +113,13 @@ def with_gold_types(records: DataFrame) -> DataFrame:
 
 
 def decide_deliveries(landing: Landing) -> Deliveries:
-    """Choose each delivery's files by their names, ids and sizes, and check just those. Archives are inflated once."""
-    loose = loose_files(landing.files, is_standard_file(LEGACY) | _is_local_csv())
-    contents = loose.union(materialize(archive_members(landing.archives)))
-    listing = contents.drop("file_bytes")
+    """Choose each delivery's files by their names, ids and sizes, and check just those.
+
+    Archives in a table are inflated once. Plain files and their members are streamed, so they may have any size.
+    """
+    loose = loose_files(left_in_place(landing.files), is_standard_file(LEGACY) | _is_local_csv())
+    contents = loose.union(materialize(archive_members(left_in_place(landing.archives))))
+    listing = contents.drop(content_column(contents))
     picks = materialize(_pick_files(listing, landing))
     wanted = picks.filter(F.isnull("fault")).select(*FILE_KEY, "subject")
     chosen = CheckedFiles.of(contents.drop("size_bytes", "corrupt").join(broadcast_if_small(wanted), list(FILE_KEY)))

@@ -1,6 +1,5 @@
-"""ZIP archives held as bytes in a column, opened on the executors."""
+"""ZIP archives that a column holds or points to, opened on the executors."""
 
-import io
 import lzma
 import struct
 import zipfile
@@ -9,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gradeworks.sources.contents import STORED_AT, STORED_AT_TYPE, Content, content_column, opened
 from gradeworks.sources.unpacking import unpack_column
 
-_MEMBER_FIELDS = "corrupt boolean, member_no bigint, member_name string, size_bytes bigint, file_bytes binary"
+_MEMBER_FIELDS = "corrupt boolean, member_no bigint, member_name string, size_bytes bigint"
 _CHUNK_BYTES = 1024 * 1024
 # What the standard library raises on damaged, encrypted or unsupported archives.
 _ARCHIVE_ERRORS = (
@@ -33,23 +33,34 @@ def csv_members(archives: DataFrame, key: str, with_bytes: bool = True) -> DataF
     The archive's own row has a null ``member_no`` and says whether it is ``corrupt``: null, cut short,
     or with any entry that fails its checksum. A corrupt archive has no members. Members in folders
     count, inner archives stay closed, and of equal names the last one counts.
+
+    If the archives have only ``stored_at``, so have their members.
     """
-    unpack = partial(_archive_rows, with_bytes=with_bytes)
-    return unpack_column(archives.select(key, "file_bytes"), "file_bytes", unpack, _MEMBER_FIELDS, "file_bytes")
+    if content_column(archives) == STORED_AT:
+        fields = f"{_MEMBER_FIELDS}, {STORED_AT} {STORED_AT_TYPE}"
+        return unpack_column(archives.select(key, STORED_AT), STORED_AT, _located_rows, fields)
+    unpack, fields = partial(_archive_rows, with_bytes=with_bytes), f"{_MEMBER_FIELDS}, file_bytes binary"
+    return unpack_column(archives.select(key, "file_bytes"), "file_bytes", unpack, fields, "file_bytes")
+
+
+def _located_rows(stored_at: dict) -> list[tuple]:
+    own, *members = _archive_rows(stored_at, with_bytes=False)
+    return [own, *((*member[:-1], stored_at | {"member_no": member[1]}) for member in members)]
 
 
-def _archive_rows(content: bytes | None, with_bytes: bool) -> list[tuple]:
+def _archive_rows(content: Content | None, with_bytes: bool) -> list[tuple]:
     """Inflate every entry once. What is not kept is streamed through its checksum, so it takes no memory."""
     members = {}
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for number, entry in enumerate(archive.infolist()):
-            with archive.open(entry) as stream:
-                if entry.filename.lower().endswith(".csv"):
-                    kept = stream.read() if with_bytes else None
-                    members[entry.filename] = False, number, entry.filename, entry.file_size, kept
-                while stream.read(_CHUNK_BYTES):
-                    pass
-    except _ARCHIVE_ERRORS:
-        return [(True, None, None, None, None)]
+    with opened(content or b"") as file:
+        try:
+            archive = zipfile.ZipFile(file)
+            for number, entry in enumerate(archive.infolist()):
+                with archive.open(entry) as stream:
+                    if entry.filename.lower().endswith(".csv"):
+                        kept = stream.read() if with_bytes else None
+                        members[entry.filename] = False, number, entry.filename, entry.file_size, kept
+                    while stream.read(_CHUNK_BYTES):
+                        pass
+        except _ARCHIVE_ERRORS:
+            return [(True, None, None, None, None)]
     return [(False, None, None, None, None), *members.values()]

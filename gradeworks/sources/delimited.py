@@ -1,4 +1,4 @@
-"""Delimited text held as bytes in a column ``file_bytes``, each file with its own header and encoding.
+"""Delimited text held as ``file_bytes`` or pointed to by ``stored_at``, each file with its own header and encoding.
 
 Spark's CSV reader applies one schema and one encoding to all files and silently repairs broken ones.
 Uploads need the opposite. A file is UTF-8, where a leading byte-order mark is no content, or else Latin-1
@@ -10,11 +10,11 @@ Neither step touches a single cell from Python.
 """
 
 import codecs
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from gradeworks.errors import UnreadableInputError
 from gradeworks.functions.columns import quoted
+from gradeworks.sources.contents import Content, content_column, opened
 from gradeworks.sources.splitting import Fields
 from gradeworks.sources.unpacking import unpack_column
 from gradeworks.storage import materialize
@@ -59,7 +60,7 @@ class CheckedFiles:
         """Check the files once, into the shared folder."""
         check = partial(_block_rows, separator=separator, block_bytes=block_bytes)
         fields = f"{_FACT_FIELDS}, _records_before bigint, _block binary"
-        return cls(materialize(unpack_column(files, "file_bytes", check, fields, "_block")), separator)
+        return cls(materialize(unpack_column(files, content_column(files), check, fields, "_block")), separator)
 
     @property
     def facts(self) -> DataFrame:
@@ -96,7 +97,9 @@ class CheckedFiles:
     def _split(self, keep: Sequence[str], split: Callable[["_Lines"], list], fields: str) -> DataFrame:
         """A file's first block is split where it lies. Only further blocks are shuffled, to spread a huge file."""
         readable = self.blocks.filter(F.col("status") == OK).selectExpr(*map(quoted, keep), "_records_before", "_block")
-        blocks = readable.filter("_records_before = 0").union(readable.filter("_records_before > 0").hint("rebalance"))
+        # Without columns to deal by, Spark would first sort all blocks of a file in one task.
+        further = readable.filter("_records_before > 0").hint("rebalance", "_records_before", "_block")
+        blocks = readable.filter("_records_before = 0").union(further)
         schema = StructType([*blocks.schema[: len(keep)], *StructType.fromDDL(fields)])
         separator = self.separator
 
@@ -119,7 +122,11 @@ def inspect_files(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     shape is ``header`` (in lower case), ``n_records``, ``n_short`` (those shorter than the header) and
     ``n_non_ascii``.
     """
-    return unpack_column(files, "file_bytes", lambda content: _check(content, separator, BLOCK_BYTES)[:1], _FACT_FIELDS)
+
+    def facts(content: Content | None) -> list[tuple]:
+        return [row[:-2] for row in islice(_block_rows(content, separator, BLOCK_BYTES), 1)]
+
+    return unpack_column(files, content_column(files), facts, _FACT_FIELDS)
 
 
 def read_records(
@@ -135,60 +142,73 @@ def count_values(files: DataFrame, separator: str = SEPARATOR) -> DataFrame:
     return CheckedFiles.of(files, separator).value_counts(files.drop("file_bytes").columns)
 
 
-def _check(content: bytes | None, separator: str, block_bytes: int) -> tuple[tuple, Iterator[tuple]]:
-    """A file's facts and, on demand, its blocks. Only a block's worth of it is ever copied."""
+def _check(file: BinaryIO, separator: str, block_bytes: int) -> tuple[tuple, Iterator[tuple]]:
+    """A file's facts and, on demand, its blocks. Only a block's worth of it is ever held."""
 
-    def unreadable(encoding: str | None, status: str) -> tuple[tuple, Iterator[tuple]]:
+    def unreadable(encoding: str, status: str) -> tuple[tuple, Iterator[tuple]]:
         return (encoding, status, None, None, None, None), iter([(0, None)])
 
-    if content is None:
-        return unreadable(None, "missing")
-    encoding, n_non_ascii = _encoding(content)
-    start = 0
-    if encoding == UTF_8 and content.startswith(codecs.BOM_UTF8):
-        start, n_non_ascii = len(codecs.BOM_UTF8), n_non_ascii - 1
+    encoding, n_non_ascii = _encoding(file)
+    size = file.tell()
+    file.seek(0)
+    start, ahead = 0, file.read(len(codecs.BOM_UTF8))
+    if encoding == UTF_8 and ahead == codecs.BOM_UTF8:
+        start, ahead, n_non_ascii = len(ahead), b"", n_non_ascii - 1
     header, cuts, n_records, n_short, widest, reach = None, [], 0, 0, 0, block_bytes
-    while start < len(content):
-        is_last = start + reach >= len(content)
-        window = content[start : start + reach] + b"\n" * is_last
+    while start < size:
+        is_last = start + reach >= size
+        ahead += file.read(max(0, reach - len(ahead)))
+        window = ahead[:reach] + b"\n" * is_last
         fields = Fields.of(window, separator)
         if is_last and fields.consumed < len(window):
             return unreadable(encoding, "open_quote")
         widths, first = np.diff(fields.lines), 0
         if header is None and len(widths):
-            first = fields.line_ends[0]
+            first = int(fields.line_ends[0])
             header, width, widths = _in_utf_8(window[:first], encoding), widths[0], widths[1:]
         if len(widths):
             cuts.append((n_records, start + first, start + fields.consumed))
             n_records += len(widths)
             n_short += (widths < width).sum()
             widest = widths.max(initial=widest)
+        ahead = ahead[fields.consumed :]
         start, reach = start + fields.consumed, block_bytes if fields.consumed else 2 * reach
     if header is None or widest > width:
         return unreadable(encoding, "empty" if header is None else "extra_fields")
 
     names = [name.lower() for name in Fields.of(header, separator).cells().to_pylist()]
-    blocks = (
-        (before, header + _in_utf_8(content[start:end], encoding) + b"\n")
-        for before, start, end in cuts or [(0, 0, 0)]
-    )
-    return (encoding, OK, names, n_records, int(n_short), n_non_ascii), blocks
-
-
-def _block_rows(content: bytes | None, separator: str, block_bytes: int) -> Iterator[tuple]:
-    facts, blocks = _check(content, separator, block_bytes)
-    return (facts + block for block in blocks)
-
-
-def _encoding(content: bytes) -> tuple[str, int]:
-    """The file's encoding, and how many of its characters are beyond ASCII."""
-    parts = [memoryview(content)[start : start + BLOCK_BYTES] for start in range(0, len(content), BLOCK_BYTES)]
-    try:
-        deque(codecs.iterdecode(parts, UTF_8), maxlen=0)
-        encoding, least_first_byte = UTF_8, 0xC0
-    except UnicodeDecodeError:
-        encoding, least_first_byte = LATIN_1, 0x80
-    return encoding, sum(int(np.count_nonzero(np.frombuffer(part, np.uint8) >= least_first_byte)) for part in parts)
+
+    def blocks() -> Iterator[tuple]:
+        for before, begin, end in cuts or [(0, 0, 0)]:
+            file.seek(begin)
+            yield before, header + _in_utf_8(file.read(end - begin), encoding) + b"\n"
+
+    return (encoding, OK, names, n_records, int(n_short), n_non_ascii), blocks()
+
+
+def _block_rows(content: Content | None, separator: str, block_bytes: int) -> Iterator[tuple]:
+    if content is None:
+        yield None, "missing", None, None, None, None, 0, None
+        return
+    with opened(content) as file:
+        facts, blocks = _check(file, separator, block_bytes)
+        yield from (facts + block for block in blocks)
+
+
+def _encoding(file: BinaryIO) -> tuple[str, int]:
+    """Read the file to its end for its encoding, and for how many of its characters are beyond ASCII."""
+    least_first_byte, counts = {UTF_8: 0xC0, LATIN_1: 0x80}, {UTF_8: 0, LATIN_1: 0}
+    encoding, decoder, at_end = UTF_8, codecs.getincrementaldecoder(UTF_8)(), False
+    while not at_end:
+        part = file.read(BLOCK_BYTES)
+        at_end = not part
+        for name, least in least_first_byte.items():
+            counts[name] += int(np.count_nonzero(np.frombuffer(part, np.uint8) >= least))
+        try:
+            decoder.decode(part, at_end)
+        except UnicodeDecodeError:
+            encoding = LATIN_1
+    return encoding, counts[encoding]
 
 
 def _in_utf_8(text: bytes, encoding: str) -> bytes:

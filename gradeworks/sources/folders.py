@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gradeworks.errors import MissingInputError
 from gradeworks.functions.text import is_csv
 from gradeworks.session import shuffle_partitions
+from gradeworks.sources.contents import STORED_AT, STORED_AT_TYPE
 from gradeworks.sources.delimited import SEPARATOR, CheckedFiles
 from gradeworks.sources.unpacking import unpack_column
 from gradeworks.storage import arrow_location, exists, is_file, materialize, qualified, small_table
@@ -27,6 +28,11 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
 
     Each folder directly in it is listed by a task. Contents are fetched only if they are selected.
     """
+    return locate_files(spark, location).drop(STORED_AT)
+
+
+def locate_files(spark: SparkSession, location: str) -> DataFrame:
+    """:func:`read_folder` with ``stored_at``, from which a task can stream a file of any size."""
     if not exists(spark, location):
         raise MissingInputError(f"There is nothing at {location}")
     location = qualified(spark, location)
@@ -54,13 +60,14 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     starts = small_table(spark, [{"top": top.path} for top in tops], "top string")
     listing = materialize(unpack_column(starts, "top", walk, _LISTING_FIELDS))
     spread = listing.repartition(max(1, min(listing.count(), shuffle_partitions(spark))), "path")
-    return spread.withColumn("file_bytes", F.arrow_udf(fetch, "binary")("path")).drop("path")
+    stored_at = F.struct(F.lit(location), "path", F.lit(None)).cast(STORED_AT_TYPE)
+    return spread.withColumns({"file_bytes": F.arrow_udf(fetch, "binary")("path"), STORED_AT: stored_at}).drop("path")
 
 
 def check_csv_files(spark: SparkSession, location: str, separator: str = SEPARATOR) -> CheckedFiles:
     """The CSV files below ``location``, or the one file there, by ``file_path``. None at all is an error."""
-    found = read_folder(spark, location)
+    found = locate_files(spark, location)
     files = found if is_file(spark, location) else found.filter(is_csv("file_path"))
     if files.isEmpty():
         raise MissingInputError(f"There are no CSV files at {location}")
-    return CheckedFiles.of(files.select("file_path", "file_bytes"), separator)
+    return CheckedFiles.of(files.select("file_path", STORED_AT), separator)

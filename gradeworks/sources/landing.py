@@ -17,7 +17,8 @@ from gradeworks.functions.text import is_csv
 from gradeworks.operators.joins import stored_for_joins
 from gradeworks.operators.ranking import latest_per_key
 from gradeworks.sources.archives import csv_members
-from gradeworks.sources.folders import read_folder
+from gradeworks.sources.contents import STORED_AT, content_column
+from gradeworks.sources.folders import locate_files
 from gradeworks.sources.parquet import load_table, table_path
 from gradeworks.storage import exists
 
@@ -49,7 +50,8 @@ class Landing:
 
     A landing zone that was read from plain files also has ``ignored``, those that fit no layout. Jobs refuse
     to go on if it yields no delivery, since the wrong folder was probably named. In one that ``is_single``,
-    all files belong to one delivery, whose local files count with or without an archive.
+    all files belong to one delivery, whose local files count with or without an archive. Plain files also
+    have their ``size_bytes`` and ``stored_at``, so that jobs need not fetch them whole.
     """
 
     files: DataFrame
@@ -75,7 +77,7 @@ class Landing:
         Without any of those, ``root`` is a single delivery: a ZIP, or a folder with CSV files at any depth
         and at most one ZIP. If nothing fits either layout, that is an error.
         """
-        found, path = read_folder(spark, root), F.col("file_path")
+        found, path = locate_files(spark, root), F.col("file_path")
         is_loose, is_archive, is_zip = map(path.rlike, (_DELIVERY_FILE, _DELIVERY_ARCHIVE, r"(?i)\.zip\z"))
         n_placed, n_csv, n_zip = found.agg(*map(F.count_if, (is_loose | is_archive, is_csv(path), is_zip))).first()
         if n_placed:
@@ -92,7 +94,7 @@ class Landing:
         ignored = found.filter(~is_loose & ~is_archive).select("file_path", "size_bytes")
         if examples := ignored.orderBy(path).take(_NAMED_IN_WARNING):
             logger.warning("Files that fit no layout are ignored, such as: %s", ", ".join(row[0] for row in examples))
-        content = ("modified_at", "file_bytes")
+        content = ("modified_at", "file_bytes", "size_bytes", STORED_AT)
         files = found.filter(is_loose).select(F.xxhash64(path), delivery, F.explode(origins), inner_path, *content)
         archives = found.filter(is_archive).select(delivery.alias("delivery_id"), *content)
         files = files.toDF("file_id", "delivery_id", "origin", "file_path", *content)
@@ -101,8 +103,9 @@ class Landing:
 
 def loose_files(files: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` loose files, superseded uploads included, in the shape of :func:`archive_members`."""
-    size = F.octet_length("file_bytes").cast("bigint").alias("size_bytes")
-    return files.filter(wanted).select(*FILE_KEY, "file_path", size, F.lit(False).alias("corrupt"), "file_bytes")
+    content = content_column(files)
+    size = "size_bytes" if content == STORED_AT else F.octet_length(content).cast("bigint").alias("size_bytes")
+    return files.filter(wanted).select(*FILE_KEY, "file_path", size, F.lit(False).alias("corrupt"), content)
 
 
 def archive_members(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
@@ -114,7 +117,7 @@ def archive_members(archives: DataFrame, with_bytes: bool = True) -> DataFrame:
         F.col("member_name").alias("file_path"),
         "size_bytes",
         "corrupt",
-        "file_bytes",
+        content_column(archives),
     )
 
 

@@ -14,7 +14,7 @@ _BATCH_BYTES = 8 * 1024 * 1024
 def unpack_column(
     frame: DataFrame,
     column: str,
-    unpack: Callable[[bytes | str | None], Iterable[tuple]],
+    unpack: Callable[[bytes | str | dict | None], Iterable[tuple]],
     fields: str,
     bulky_field: str | None = None,
 ) -> DataFrame:
