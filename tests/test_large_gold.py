@@ -63,3 +63,12 @@ def test_an_upsert_joins_once_for_gold_and_its_withdrawn_rows(spark, gold, updat
     assert_rows(corrections.withdrawn_rows(spark, str(tmp_path / "gold")).select("row_id"), zip(NAMED[::3]))
     assert 0 < sum(task.shuffled for task in tasks) < ROWS / 5
     assert sum(task.read for task in tasks) < 2.5 * ROWS
+
+
+@pytest.mark.parametrize("id_type", ["bigint", "int"])
+def test_gold_as_of_a_moment_leaves_uncorrected_rows_where_they_are(spark, gold, updates, id_type):
+    null_or_repeated = F.expr("CASE WHEN row_id = 2 THEN 100 WHEN row_id % 2 = 0 THEN row_id END").cast(id_type)
+    with recorded_tasks(spark) as tasks:
+        past = corrections.gold_as_of(gold.withColumn("row_id", null_or_repeated), updates, "2025-01-01 00:00:00")
+        assert_rows(past.groupBy("g3", "health").count(), [(10.0, 3, ROWS - 301), (15.0, 3, 201), (15.0, None, 4)])
+    assert 0 < sum(task.shuffled for task in tasks) < ROWS / 5
