@@ -18,7 +18,7 @@ from gradeworks.functions.columns import (
     with_costly_columns,
 )
 from gradeworks.functions.keys import row_key
-from gradeworks.operators.joins import broadcast_if_small
+from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import with_first_and_count
 from gradeworks.storage import materialize
@@ -108,17 +108,21 @@ class CheckedRows:
     def with_unique_key(self, name: str, columns: Sequence[str], position: str, key: str) -> "CheckedRows":
         """Add the hashed ``key`` of ``columns`` and a rule that only its first row by ``position`` meets.
 
-        The repeats are found once, from keys and positions alone. While they are few enough to
-        broadcast, the rows themselves are never shuffled.
+        The repeats are found once, from keys and positions alone. Of the rows themselves, only those
+        that may be repeats or that break another rule are shuffled.
         """
-        keyed = self.frame.withColumn(key, row_key(self.frame, columns))
+        keyed = self.frame.withColumn(key, F.unhex(row_key(self.frame, columns)))
         marked = with_first_and_count(keyed.select(key, position), [key], position, "_first", "_count")
         seen = Observation()
         marked = marked.select(position, "_first").observe(seen, F.count("*").alias("rows"))
         repeats = materialize(marked.filter(F.col(position) != F.col("_first")).select(position).toDF("_repeat"))
-        joined = self.frame.join(broadcast_if_small(repeats), F.col(position) == F.col("_repeat"), "left")
+        rows, in_doubt = KeyFilter.of(repeats, "_repeat").mark(self.frame, position), F.col(MAY_MATCH) | ~self.passed
+        doubtful = rows.filter(in_doubt).join(repeats.hint("merge"), F.col(position) == F.col("_repeat"), "left")
+        # With their results as constants, Spark skips the scan for the sound rows when failing ones are asked for.
+        sound = rows.filter(~in_doubt).withColumns({check_column(rule): F.lit(True) for rule in self.rule_names})
         results = {key: row_key(self.frame, columns), check_column(name): F.isnull("_repeat")}
-        return CheckedRows(joined.withColumns(results).drop("_repeat"), (*self.rule_names, name), seen.get.get("rows"))
+        checked = stack([doubtful, sound]).withColumns(results).drop("_repeat", MAY_MATCH)
+        return CheckedRows(checked, (*self.rule_names, name), seen.get.get("rows"))
 
     def verdict(self, groups: Sequence[str | Column] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Per group ``total_rows``, ``failed_rows`` (each row once), ``failed_ratio`` and ``status``."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradeworks import pupils
 from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.plans import corrections, periods
+from gradeworks.plans.quality import run_quality_checks
 from gradeworks.session import MAX_BROADCAST_BYTES
 from gradeworks.sources.parquet import write_parquet
 from tests.support.frames import assert_rows, frame_of, settings
@@ -72,3 +73,13 @@ def test_gold_as_of_a_moment_leaves_uncorrected_rows_where_they_are(spark, gold,
         past = corrections.gold_as_of(gold.withColumn("row_id", null_or_repeated), updates, "2025-01-01 00:00:00")
         assert_rows(past.groupBy("g3", "health").count(), [(10.0, 3, ROWS - 301), (15.0, 3, 201), (15.0, None, 4)])
     assert 0 < sum(task.shuffled for task in tasks) < ROWS / 5
+
+
+def test_the_uniqueness_rule_shuffles_all_keys_but_few_rows(spark, gold, tmp_path):
+    flaws = {"school": F.expr("string(row_id - int(row_id % 100 = 2) * 2)"), "g1": F.expr("if(row_id = 7, 21, g1)")}
+    with recorded_tasks(spark) as tasks:
+        run = run_quality_checks(gold.withColumns(flaws), str(tmp_path), "1", uniqueness=True)
+    failing = spark.read.parquet(run.detail_path).select("row_id", "check_unique_student_key")
+    assert_rows(failing, [(7, True), *((row_id, False) for row_id in range(2, ROWS, 100))])
+    assert run.total_rows == ROWS
+    assert 0 < sum(task.shuffled for task in tasks) < 1.2 * ROWS
