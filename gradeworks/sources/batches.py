@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gradeworks.sources.parquet import write_parquet
+from gradeworks.sources.parquet import unsorted_partitions, write_parquet
 from gradeworks.storage import exists, is_complete, join, list_names, small_table
 
 BUCKET = "bucket"
@@ -112,7 +112,8 @@ class BucketedTables:
 
         for name, path in staged.items():
             rows, target = self._scan(name, path), join(self.folder, name)
-            rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy=BUCKET)
+            with unsorted_partitions(self.spark):
+                rows.write.option("partitionOverwriteMode", "dynamic").parquet(target, "overwrite", partitionBy=BUCKET)
             outdated = set(list_names(self.spark, target)) - set(list_names(self.spark, path))
             for emptied in outdated & {f"{BUCKET}={bucket}" for bucket in buckets}:
                 write_parquet(small_table(self.spark, [], self.schemas[name]), join(target, emptied))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gradeworks.errors import MissingInputError
+from gradeworks.session import default_settings
 from gradeworks.storage import MARK_WHEN_COMPLETE, is_file, join, list_names, qualified, require_replaceable
 
 _PARQUET_FILES = "*.parquet"
 _ANY_DEPTH = "/**/"
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _WILDCARDS = re.compile(r"(/\*\*/|\*|\?|\[[^\]]+\]|\{[^}]*\})")
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -82,6 +85,14 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def unsorted_partitions(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, a task that writes to a few partitions keeps a file open for each.
+
+    Otherwise it sorts all its rows by partition first, in many times the memory that they took as Parquet.
+    """
+    return default_settings(spark, _OPEN_FILES_PER_TASK)
+
+
 def run_sql(frame: DataFrame, statement: str, view: str = "gold") -> DataFrame:
     """Expose the table as a temporary view and answer a Spark SQL statement over it."""
     frame.createOrReplaceTempView(view)

@@ -11,6 +11,8 @@ from gradeworks.plans import corrections, periods
 from gradeworks.plans.quality import run_quality_checks
 from gradeworks.session import MAX_BROADCAST_BYTES
 from gradeworks.sources.parquet import write_parquet
+from gradeworks.streaming.corrections import GoldUpsert
+from gradeworks.streaming.job import read_stream
 from tests.support.frames import assert_rows, frame_of, settings
 from tests.support.metrics import recorded_tasks
 
@@ -83,3 +85,13 @@ def test_the_uniqueness_rule_shuffles_all_keys_but_few_rows(spark, gold, tmp_pat
     assert_rows(failing, [(7, True), *((row_id, False) for row_id in range(2, ROWS, 100))])
     assert run.total_rows == ROWS
     assert 0 < sum(task.shuffled for task in tasks) < 1.2 * ROWS
+
+
+def test_a_stream_shuffles_gold_only_into_buckets_and_copies_those_unsorted(spark, gold, updates, tmp_path):
+    write_parquet(updates, str(tmp_path / "updates"))
+    stream = read_stream(spark, str(tmp_path / "updates"), corrections.UPDATES_SCHEMA)
+    with recorded_tasks(spark) as tasks:
+        current = GoldUpsert(gold, stream, str(tmp_path / "live")).catch_up()
+    assert current.count() == ROWS_AFTER
+    assert {task.memory for task in tasks if task.read and task.written} == {0}
+    assert sum(task.shuffled for task in tasks) < 2.2 * ROWS
