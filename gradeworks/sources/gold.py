@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from gradeworks import pupils
 from gradeworks.errors import MissingInputError, OccupiedOutputError
 from gradeworks.functions.columns import holds
-from gradeworks.sources.parquet import read_parquet, write_parquet
+from gradeworks.sources.parquet import read_parquet, unsorted_partitions, write_parquet
 from gradeworks.sources.snapshots import RUN_TS, latest_run_ts, snapshot_path
 from gradeworks.storage import is_file, join, list_names, materialize
 
@@ -44,7 +44,8 @@ def write_by_subject(gold: DataFrame, root: str) -> None:
     """Replace the tree at ``root`` by gold in ``subject=Math``, ``subject=Portuguese`` and a folder for the rest."""
     is_standard = holds(F.col("subject").isin(*pupils.SUBJECTS))
     placed = {"subject": F.when(is_standard, F.col("subject")), _OTHER_SUBJECT: F.when(~is_standard, F.col("subject"))}
-    write_parquet(gold.withColumns(placed), root, partition_by=["subject"])
+    with unsorted_partitions(gold.sparkSession):
+        write_parquet(gold.withColumns(placed), root, partition_by=["subject"])
     for subject in pupils.SUBJECTS:
         if f"subject={subject}" not in list_names(gold.sparkSession, root):
             write_parquet(gold.withColumns(placed).drop("subject").limit(0), join(root, f"subject={subject}"))

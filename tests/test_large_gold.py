@@ -10,6 +10,7 @@ from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.plans import corrections, periods
 from gradeworks.plans.quality import run_quality_checks
 from gradeworks.session import MAX_BROADCAST_BYTES
+from gradeworks.sources.gold import read_gold, write_by_subject
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.streaming.corrections import GoldUpsert
 from gradeworks.streaming.job import read_stream
@@ -95,3 +96,11 @@ def test_a_stream_shuffles_gold_only_into_buckets_and_copies_those_unsorted(spar
     assert current.count() == ROWS_AFTER
     assert {task.memory for task in tasks if task.read and task.written} == {0}
     assert sum(task.shuffled for task in tasks) < 2.2 * ROWS
+
+
+def test_gold_is_stored_by_subject_without_holding_its_rows(spark, gold, tmp_path):
+    with recorded_tasks(spark) as tasks:
+        write_by_subject(gold, str(tmp_path))
+    counts = read_gold(spark, str(tmp_path)).groupBy("subject").count()
+    assert_rows(counts, [(subject, ROWS // 2) for subject in pupils.SUBJECTS])
+    assert {task.memory for task in tasks if task.written} == {0}
