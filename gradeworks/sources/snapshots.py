@@ -1,16 +1,33 @@
 """Results kept under the timestamp of the run that made them."""
 
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradeworks.functions.columns import holds
+from gradeworks.operators.skew import map_light_groups, split_heavy
 from gradeworks.session import default_settings, shuffle_partitions
-from gradeworks.storage import exists, join, list_names, small_table
+from gradeworks.storage import (
+    arrow_location,
+    count_names,
+    exists,
+    join,
+    list_names,
+    materialize,
+    qualified,
+    small_table,
+)
 
 RUN_TS = "run_ts"
 # Run timestamps, which sort by time as text.
@@ -21,6 +38,13 @@ _FOLDER_PREFIX = f"{RUN_TS}="
 # Where Spark puts the rows whose timestamp is empty text; it reads them back with a null.
 _UNNAMED_FOLDER = f"{_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The time that Spark takes to discover partitions grows with the square of their number.
+_MAX_DISCOVERED_RUNS = 10_000
+# Timestamps that stand in a folder's name without escaping.
+_PLAIN_RUN_TS = r"\A[\w.-]+\z"
+# Column types that Spark reads back unchanged from the Parquet that Arrow writes.
+_PLAIN_TYPE = re.compile(r"string|binary|boolean|(tiny|small|big)?int|float|double|decimal\(.*|date|timestamp(_ntz)?")
+_BUFFER_BYTES = 64 * 1024
 
 
 def current_run_ts(precision: str = TO_THE_SECOND) -> str:
@@ -71,12 +95,14 @@ class SnapshotStore:
     def publish(self, rows: DataFrame) -> None:
         """Replace the snapshots of the runs that occur in ``rows`` and keep all others.
 
-        Cutting by ranges gives a small run one file. A very large run is spread over tasks by the hashes
-        of its rows, and copies of one row by the partitions that they come from.
+        On a mounted file system, Spark's writer spends far longer on making a small file than on its rows, and
+        then moves the folders into place one by one. So there the tasks add small new runs themselves.
+        If the job stops midway, the runs added so far stay, each whole, and publishing again completes it.
         """
-        order = [RUN_TS, F.xxhash64(*rows.columns), F.spark_partition_id()]
-        spread = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
-        spread.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", partitionBy=RUN_TS)
+        location = qualified(self.spark, self.root)
+        if location.startswith("file:") and _has_plain_columns(rows):
+            rows = _add_small_runs(rows, location)
+        self._overwrite(rows)
 
     def read(self) -> DataFrame:
         """All snapshots. A filter on ``run_ts`` opens only the files of the runs it selects."""
@@ -87,11 +113,75 @@ class SnapshotStore:
         run_ts = latest_run_ts(self.spark, self.root)
         return self._read(run_ts and snapshot_path(self.root, run_ts))
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Write runs of any size with Spark's writer, in place of their earlier snapshots.
+
+        Cutting by ranges gives a small run one file. A very large run is spread over tasks by the hashes
+        of its rows, and copies of one row by the partitions that they come from.
+        """
+        order = [RUN_TS, F.xxhash64(*rows.columns), F.spark_partition_id()]
+        spread = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
+        spread.write.option("partitionOverwriteMode", "dynamic").parquet(self.root, "overwrite", partitionBy=RUN_TS)
+
     def _read(self, folder: str | None) -> DataFrame:
         if folder is None:
             return small_table(self.spark, [], self.schema)
         # By default Spark lists many folders with a task for each, which takes longer than reading them.
         listing_tasks = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
         with default_settings(self.spark, listing_tasks):
-            stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folder)
+            if count_names(self.spark, folder) <= _MAX_DISCOVERED_RUNS:
+                stored = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(folder)
+            else:
+                stored = self._read_by_paths(folder)
         return stored.select(self.schema.names).fillna("", RUN_TS)
+
+    def _read_by_paths(self, folder: str) -> DataFrame:
+        """Take ``run_ts`` from each file's path, by which Spark prunes files as it does by partitions."""
+        in_files = StructType([field for field in self.schema if field.name != RUN_TS])
+        stored = self.spark.read.schema(in_files).parquet(folder, recursiveFileLookup=True)
+        name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        escaped = F.when(name != _UNNAMED_FOLDER, F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
+        # A timestamp is escaped in its folder's name, and that name again in the path.
+        run_ts = _unescaped(_unescaped(escaped)).cast(self.schema[RUN_TS].dataType)
+        return stored.filter(name.startswith(_FOLDER_PREFIX)).withColumn(RUN_TS, run_ts)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _has_plain_columns(rows: DataFrame) -> bool:
+    types = [dtype for _, dtype in rows.dtypes]
+    return (RUN_TS, "string") in rows.dtypes and len(types) > 1 and all(map(_PLAIN_TYPE.fullmatch, types))
+
+
+def _add_small_runs(rows: DataFrame, location: str) -> DataFrame:
+    """Store the runs that fit one task and have no folder yet, and return the rows of all others.
+
+    A task that is tried again finds the runs that it added before, and returns them to be replaced.
+    """
+
+    def add(runs: pa.Table, offsets: np.ndarray) -> pa.Table:
+        file_system, root = arrow_location(location)
+        added = [_add_run(runs[start:end], file_system, root) for start, end in pairwise(offsets)]
+        return runs.filter(~np.repeat(added, np.diff(offsets)))
+
+    light, heavy = split_heavy(rows, [RUN_TS])
+    is_plain = holds(F.col(RUN_TS).rlike(_PLAIN_RUN_TS))
+    known = materialize(map_light_groups(light.filter(is_plain), [RUN_TS], [], add, rows.schema))
+    others = known.union(light.filter(~is_plain))
+    return others if heavy is None else others.union(heavy)
+
+
+def _add_run(run: pa.Table, file_system: fs.FileSystem, root: str) -> bool:
+    """Write a run unless it has a folder, and say whether it was written. The folder is hidden until it is whole."""
+    folder = snapshot_path(root, run[RUN_TS][0].as_py())
+    if file_system.get_file_info(folder).type != fs.FileType.NotFound:
+        return False
+    attempt = uuid.uuid4().hex
+    hidden = join(root, f".spark-staging-{attempt}")
+    file_system.create_dir(hidden)
+    with file_system.open_output_stream(join(hidden, f"part-{attempt}.parquet"), buffer_size=_BUFFER_BYTES) as file:
+        pq.write_table(run.drop_columns(RUN_TS), file, store_schema=False, write_page_checksum=True)
+    file_system.move(hidden, folder)
+    return True

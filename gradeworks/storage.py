@@ -68,6 +68,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def count_names(spark: SparkSession, folder: str) -> int:
+    """How many names lie directly inside an existing ``folder``, without fetching them one by one."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location))
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise unless ``folder`` is absent, empty or a table written by Spark, so that no other files are lost."""
     if is_complete(spark, folder):
