@@ -18,6 +18,7 @@ from gradeworks.functions.columns import (
     with_costly_columns,
 )
 from gradeworks.functions.keys import row_key
+from gradeworks.functions.statistics import total
 from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
 from gradeworks.operators.stacking import stack
 from gradeworks.operators.windows import with_first_and_count
@@ -128,12 +129,15 @@ class CheckedRows:
         """Per group ``total_rows``, ``failed_rows`` (each row once), ``failed_ratio`` and ``status``."""
         return with_verdict(self.frame.groupBy(*groups).agg(*self._counts()), threshold)
 
-    def tally(self) -> DataFrame:
-        """One row from one scan: ``total_rows``, ``failed_rows`` and ``rules``, largest failure count first."""
-        failures = {name: F.count_if(~self._result(name)) for name in self.rule_names}
+    def tally(self, weight: str | None = None) -> DataFrame:
+        """One row from one scan: ``total_rows``, ``failed_rows`` and ``rules``, largest failure count first.
+
+        For rows that are grouped by their results already, ``weight`` names the column with each group's size.
+        """
+        failures = {name: _count_where(~self._result(name), weight) for name in self.rule_names}
         entries = [record(order=-count, rule_name=F.lit(name), failed_rows=count) for name, count in failures.items()]
         rules = F.transform(F.sort_array(F.array(*entries)), lambda entry: entry.dropFields("order"))
-        return self.frame.agg(*self._counts(), rules.alias("rules"))
+        return self.frame.agg(*self._counts(weight), rules.alias("rules"))
 
     def rule_counts(self) -> DataFrame:
         """Failing rows per rule with the rule's position ``rk``. A row counts under each rule it breaks."""
@@ -146,14 +150,19 @@ class CheckedRows:
         counts = self.tally().select("total_rows", F.explode(entries).alias("entry"))
         return with_verdict(counts.select("entry.rule_name", "total_rows", "entry.failed_rows"), threshold)
 
-    def _counts(self) -> list[Column]:
-        return named({"total_rows": F.count("*"), "failed_rows": F.count_if(~self.passed)})
+    def _counts(self, weight: str | None = None) -> list[Column]:
+        all_rows = F.count("*") if weight is None else total(weight)
+        return named({"total_rows": all_rows, "failed_rows": _count_where(~self.passed, weight)})
 
     @staticmethod
     def _result(rule_name: str) -> Column:
         return F.expr(quoted(check_column(rule_name)))
 
 
+def _count_where(condition: Column, weight: str | None) -> Column:
+    return F.count_if(condition) if weight is None else total(F.when(condition, F.col(weight)))
+
+
 def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> CheckedRows:
     """Evaluate all rules on all rows in a single projection."""
     floating = floating_columns(frame)

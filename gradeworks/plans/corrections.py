@@ -6,12 +6,13 @@ and more than once, so only their own time and id decide which one counts.
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
-from gradeworks.functions.columns import absent_columns, holds
+from gradeworks.functions.columns import absent_columns, holds, named
 from gradeworks.functions.numbers import finite
 from gradeworks.operators.joins import broadcast_if_small
 from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
@@ -37,10 +38,22 @@ _APPLIED = {"last_changed_at": "timestamp_ntz", "last_update_id": "bigint"}
 
 @dataclass(frozen=True)
 class UpsertResult:
-    """The merged gold table and the quarantined updates, both as written."""
+    """The merged gold table and the quarantined updates, both as written, and the revisions of :class:`Merged`."""
 
     gold: DataFrame
     rejected: DataFrame
+    revisions: DataFrame | None = None
+
+
+class Merged(NamedTuple):
+    """Gold and its withdrawn rows after a merge and, if asked for, the ``revisions`` of the rows that updates name.
+
+    A revision is a ``row_id`` with its ``old`` and its ``new`` correctable values, null where gold lacks the row.
+    """
+
+    gold: DataFrame
+    withdrawn: DataFrame
+    revisions: DataFrame | None
 
 
 def is_acceptable() -> Column:
@@ -63,7 +76,9 @@ def with_merge_columns(gold: DataFrame) -> DataFrame:
     return gold.withColumns({name: F.lit(None).cast(_APPLIED[name]) for name in absent_columns(gold, _APPLIED)})
 
 
-def merge_winners(gold: DataFrame, withdrawn: DataFrame | None, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_winners(
+    gold: DataFrame, withdrawn: DataFrame | None, winners: DataFrame, with_revisions: bool = False
+) -> Merged:
     """Gold and its withdrawn rows after the materialized ``winners``, with the columns of :func:`with_merge_columns`.
 
     A withdrawn row keeps its values and its last update. So an older correction cannot revive it, a newer
@@ -82,16 +97,25 @@ def merge_winners(gold: DataFrame, withdrawn: DataFrame | None, winners: DataFra
     is_newer = winner.isNotNull() & (F.struct(*(winner[name] for name in _APPLIED)) >= F.struct(*_APPLIED))
     replaced = (*CORRECTED, *_APPLIED, "withdrawn")
     values = {name: F.when(is_newer, winner[name]).otherwise(F.col(name)) for name in replaced}
-    touched = marked.filter(MAY_MATCH).join(lookup.hint("merge"), "row_id", "full").withColumns(values)
-    merged = stack([marked.filter(~F.col(MAY_MATCH)), materialize(touched.drop("_winner", MAY_MATCH))])
+    joined = marked.filter(MAY_MATCH).join(lookup.hint("merge"), "row_id", "full")
+    if with_revisions:
+        was_in_gold = F.col("withdrawn").eqNullSafe(False)
+        joined = joined.withColumns({"_named": winner.isNotNull(), "_old": F.when(was_in_gold, F.struct(*CORRECTED))})
+    touched = materialize(joined.withColumns(values).drop("_winner", MAY_MATCH))
+    merged = stack([marked.filter(~F.col(MAY_MATCH)), touched])
     is_withdrawn = holds(F.col("withdrawn"))
-    return merged.filter(~is_withdrawn).select(*gold.columns), merged.filter(is_withdrawn).select(*gold.columns)
+    old_and_new = named({"old": "_old", "new": F.when(~is_withdrawn, F.struct(*CORRECTED))})
+    return Merged(
+        gold=merged.filter(~is_withdrawn).select(*gold.columns),
+        withdrawn=merged.filter(is_withdrawn).select(*gold.columns),
+        revisions=touched.filter("_named").select("row_id", *old_and_new) if with_revisions else None,
+    )
 
 
 def gold_as_of(gold: DataFrame, updates: DataFrame, moment: str) -> DataFrame:
     """Gold with just the corrections made up to a local time such as ``2025-01-31 23:59:59``."""
     made_by_then = updates.filter(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
-    return merge_winners(gold, None, materialize(winning_updates(made_by_then)))[0]
+    return merge_winners(gold, None, materialize(winning_updates(made_by_then))).gold
 
 
 def correction_effects(gold: DataFrame, updates: DataFrame) -> DataFrame:
@@ -120,12 +144,18 @@ def correction_effects(gold: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_gold(
-    gold: DataFrame, updates: DataFrame, output: str, run_ts: str, withdrawn: DataFrame | None = None
+    gold: DataFrame,
+    updates: DataFrame,
+    output: str,
+    run_ts: str,
+    withdrawn: DataFrame | None = None,
+    with_revisions: bool = False,
 ) -> UpsertResult:
     """Write merged ``gold``, its ``withdrawn`` rows and the ``rejected`` updates under the run's timestamp.
 
     Neither the input nor an earlier run's table is touched, so a stop at any point leaves them
     readable. Running again with the same timestamp completes the merge, or returns it if it was complete.
+    In that case nothing is merged, so there are no revisions.
 
     Gold that was merged before comes with its :func:`withdrawn_rows`. Unless they are given, it is taken
     to be the newest version below ``output``.
@@ -137,9 +167,9 @@ def upsert_gold(
     if withdrawn is None and not absent_columns(gold, _APPLIED) and latest_run_ts(spark, join(output, "gold")):
         withdrawn = withdrawn_rows(spark, join(output, "gold"))
     rejected = write_parquet(rejected_updates(updates), paths["rejected"])
-    merged, withdrawn = merge_winners(gold, withdrawn, materialize(winning_updates(updates)))
-    write_parquet(withdrawn, paths["withdrawn"])
-    return UpsertResult(write_parquet(merged, paths["gold"]), rejected)
+    merged = merge_winners(gold, withdrawn, materialize(winning_updates(updates)), with_revisions)
+    write_parquet(merged.withdrawn, paths["withdrawn"])
+    return UpsertResult(write_parquet(merged.gold, paths["gold"]), rejected, merged.revisions)
 
 
 def current_gold(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that change stored gold and then report on it and check it as a whole."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from gradeworks.errors import GradeworksError
 from gradeworks.functions.columns import holds
 from gradeworks.operators.key_filter import MAY_MATCH, KeyFilter
-from gradeworks.operators.quality import require_rows
+from gradeworks.operators.quality import check_column, require_rows
+from gradeworks.operators.quantiles import ROWS, VALUE, histogram, row_count
 from gradeworks.plans import validation
-from gradeworks.plans.corrections import CORRECTED, upsert_gold
+from gradeworks.plans.corrections import CORRECTED, UpsertResult, upsert_gold
 from gradeworks.plans.gold import gold_path
 from gradeworks.plans.quality import QualityRun, run_quality_checks
 from gradeworks.plans.report import publish_report
+from gradeworks.plans.rules import check_rows
 from gradeworks.sources.gold import read_gold, replace_subject
 from gradeworks.sources.snapshots import TO_THE_SECOND, latest_run_ts, snapshot_path
 from gradeworks.storage import join, materialize
@@ -54,17 +56,17 @@ def close_period(initial_gold: DataFrame, updates: DataFrame, output: str, run_t
     if previous := latest_run_ts(spark, versions, before=run_ts):
         before = read_gold(spark, snapshot_path(versions, previous))
         due = due.filter(F.col("changed_at") > _moment(previous))
-    gold = upsert_gold(before, due, output, run_ts).gold
-    require_rows(gold)
+    merge = upsert_gold(before, due, output, run_ts, with_revisions=True)
+    grade_counts, tally = _grade_counts_and_tally(merge.gold)
 
-    publish_report(gold, reports, run_ts)
+    publish_report(merge.gold, reports, run_ts, grade_counts)
     results = validation.validate_newest_saved(spark, reports)
     checks = results.filter(F.col("check_name") != validation.OVERALL).collect()
-    run = run_quality_checks(gold, output, run_ts, run_id=run_ts, as_csv=True)
+    run = run_quality_checks(merge.gold, output, run_ts, run_id=run_ts, as_csv=True, tally=tally)
     return PeriodClose(
         run_ts=run_ts,
         gold_rows=run.total_rows,
-        **_changes(before, gold, due),
+        **_changes(before, merge, due),
         report_rows=checks[0].report_rows,
         checks_passed=sum(check.passed for check in checks),
         failed_rows=run.failed_rows,
@@ -87,8 +89,18 @@ def _moment(run_ts: str) -> Column:
     return F.lit(datetime.strptime(run_ts, TO_THE_SECOND).isoformat()).cast("timestamp_ntz")
 
 
-def _changes(before: DataFrame, after: DataFrame, updates: DataFrame) -> dict[str, int]:
-    """How many rows were added, removed and changed. Only rows that an update names can differ."""
+def _grade_counts_and_tally(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report's histogram and the quality check's tally from one scan. Empty gold is an error."""
+    checked = check_rows(gold)
+    cells = materialize(histogram(checked.frame, ["subject", *map(check_column, checked.rule_names)], "g3"))
+    require_rows(cells)
+    return cells.groupBy("subject", VALUE).agg(row_count().alias(ROWS)), replace(checked, frame=cells).tally(ROWS)
+
+
+def _old_and_new(before: DataFrame, merge: UpsertResult, updates: DataFrame) -> list[DataFrame]:
+    """The rows that an update names, before and after the merge. Only a repeated close must search gold for them."""
+    if merge.revisions is not None:
+        return [merge.revisions.select("row_id", name).filter(F.isnotnull(name)) for name in ("old", "new")]
     touched = materialize(updates.select("row_id").distinct())
     touched_ids = KeyFilter.of(touched, "row_id")
 
@@ -96,7 +108,12 @@ def _changes(before: DataFrame, after: DataFrame, updates: DataFrame) -> dict[st
         rows = touched_ids.mark(gold, "row_id").filter(MAY_MATCH).join(touched.hint("merge"), "row_id", "left_semi")
         return rows.select("row_id", F.struct(*CORRECTED).alias(name))
 
-    old, new = touched_rows(before, "old"), touched_rows(after, "new")
+    return [touched_rows(before, "old"), touched_rows(merge.gold, "new")]
+
+
+def _changes(before: DataFrame, merge: UpsertResult, updates: DataFrame) -> dict[str, int]:
+    """How many rows were added, removed and changed. Only rows that an update names can differ."""
+    old, new = _old_and_new(before, merge, updates)
     counts = old.join(new, "row_id", "full").agg(
         F.count_if(F.isnull("old")).alias("rows_added"),
         F.count_if(F.isnull("new")).alias("rows_removed"),

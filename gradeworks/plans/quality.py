@@ -60,14 +60,18 @@ def run_quality_checks(
     threshold: float = DEFAULT_THRESHOLD,
     run_id: str | None = None,
     as_csv: bool = False,
+    tally: DataFrame | None = None,
 ) -> QualityRun:
     """Check gold, write the failing rows below ``failures`` and append the verdict to ``run_log``.
 
     FAIL is a result, but an empty table is an error. A run repeated under one ``run_ts`` replaces its failing
     rows, and one repeated under one ``run_id`` is logged once. Both outputs are Parquet unless ``as_csv``.
+    A caller that has counted the same rules over this gold already passes its :meth:`CheckedRows.tally`.
     """
     checked = check_rows(gold, uniqueness)
-    if checked.n_rows is None:
+    if tally is not None:
+        counts = tally
+    elif checked.n_rows is None:
         counts = checked.tally()
     else:
         # The uniqueness rule takes a join, so the failing rows are found once and the rules counted from them.

@@ -80,15 +80,18 @@ def report_percentiles(gold: DataFrame) -> DataFrame:
     return final_grade_percentiles(gold, REPORT_PERCENTILES).drop("n")
 
 
-def daily_report(gold: DataFrame) -> DataFrame:
-    """All sections in one table, from three narrow scans: for moments, for the histogram and for the top rows."""
+def daily_report(gold: DataFrame, grade_counts: DataFrame | None = None) -> DataFrame:
+    """All sections in one table, from three narrow scans: for moments, for the histogram and for the top rows.
+
+    A caller that has the histogram of final grades per subject passes it as ``grade_counts`` and saves that scan.
+    """
 
     def from_moments() -> list[DataFrame]:
         stats, overall, by_subject = grade_summaries(gold, {"corr_g1_g3": ("g1", "g3")}, [(), ["subject"]])
         return [as_averages(stats), overall.toDF("corr_g1_g3_overall"), by_subject]
 
     def from_histogram() -> list[DataFrame]:
-        counts = materialize(histogram(gold, ["subject"], "g3"))
+        counts = materialize(histogram(gold, ["subject"], "g3") if grade_counts is None else grade_counts)
         percentiles = partial(summarize_histogram, counts, ["subject"], REPORT_PERCENTILES)
         return concurrently(gold.sparkSession, percentiles, partial(top_pupils, gold, counts))
 
@@ -96,9 +99,9 @@ def daily_report(gold: DataFrame) -> DataFrame:
     return stack_sections(dict(zip(SECTIONS, sections, strict=True)))
 
 
-def publish_report(gold: DataFrame, reports: str, run_ts: str) -> DataFrame:
+def publish_report(gold: DataFrame, reports: str, run_ts: str, grade_counts: DataFrame | None = None) -> DataFrame:
     """Save the report as CSV under the run's timestamp, section by section in order, and return it as saved."""
     section_no = F.array_position(F.lit(list(SECTIONS)), F.col("section"))
     school = F.when(F.col("section") == AVERAGES, F.col("school"))
-    report = daily_report(gold).orderBy(section_no, school.asc_nulls_last(), *ascending("subject", RANK))
+    report = daily_report(gold, grade_counts).orderBy(section_no, school.asc_nulls_last(), *ascending("subject", RANK))
     return write_csv(report, snapshot_path(reports, run_ts))

@@ -46,7 +46,7 @@ class GoldUpsert(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.log("quarantine").append(batch_id, rejected_updates(batch))
         winners = materialize(winning_updates(batch))
-        self._tables.merge(batch_id, winners, lambda gold, withdrawn: merge_winners(gold, withdrawn, winners))
+        self._tables.merge(batch_id, winners, lambda gold, withdrawn: merge_winners(gold, withdrawn, winners)[:2])
 
     def result(self) -> DataFrame:
         return self._tables.read("gold")

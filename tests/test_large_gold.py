@@ -60,6 +60,12 @@ def test_closing_a_period_shuffles_little_more_than_the_corrected_rows(spark, go
     assert 0 < sum(task.shuffled for task in tasks) < ROWS / 3
 
 
+def test_closing_a_period_reads_gold_six_times(spark, gold, updates, tmp_path):
+    with recorded_tasks(spark) as tasks:
+        periods.close_period(gold.withColumn("school", F.lit("A")), updates, str(tmp_path), "20250101_000000")
+    assert ROWS < sum(task.read for task in tasks) < 6.1 * ROWS
+
+
 def test_an_upsert_joins_once_for_gold_and_its_withdrawn_rows(spark, gold, updates, tmp_path):
     with recorded_tasks(spark) as tasks:
         merged = corrections.upsert_gold(gold, updates, str(tmp_path), "1").gold

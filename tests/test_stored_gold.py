@@ -2,18 +2,22 @@
 
 import csv
 import json
+import logging
 from datetime import datetime
 from itertools import pairwise
 
 import pytest
 
 from gradeworks import cli, pupils
-from gradeworks.errors import GradeworksError
+from gradeworks.errors import EmptyTableError, GradeworksError
 from gradeworks.plans import corrections, periods
+from gradeworks.plans.report import SCHEMA as REPORT_SCHEMA
 from gradeworks.plans.report import daily_report
+from gradeworks.plans.rules import check_rows
 from gradeworks.queries import sql_parts as sql
 from gradeworks.queries.corrections import PERIOD_ENDS
 from gradeworks.queries.kpis import DAILY_REPORT_SQL
+from gradeworks.sources.csv_tables import read_csv
 from gradeworks.sources.gold import read_gold, read_subject, replace_subject, write_by_subject
 from gradeworks.sources.parquet import load_gradebook, load_table, write_parquet
 from gradeworks.sources.run_log import RunLog
@@ -98,3 +102,34 @@ def test_periods_are_closed_in_turn(spark, small_dir, tmp_path):
         assert (close.gold_rows, close.failed_rows) == (len(new), len(failing))
     log = RunLog(spark, str(tmp_path / "run_log"), as_csv=True).read()
     assert_rows(log.select("run_ts", "status"), [(close.run_ts, close.dq_status) for close in closes])
+
+
+def test_a_close_counts_null_and_repeated_ids_as_a_comparison_of_both_tables_does(spark, tmp_path, caplog):
+    sound = {"school": "A", "subject": "Math", "age": 16.0, "absences": 0.0, "g1": 9.0, "g2": 9.0}
+    grades = [(1, 5.0), (1, 6.0), (2, 7.0), (2, 7.0), (3, float("nan")), (4, None), (5, 25.0), (None, 8.0)]
+    rows = [{"row_id": row_id, "g3": g3, **sound} for row_id, g3 in grades]
+    changes = [(1, 6.0, None), (2, 7.0, True), (3, float("nan"), False), (4, None, False), (8, 1.0, False)]
+    updates = [
+        {"update_id": number, "changed_at": 0, "row_id": row_id, "g3": g3, "withdrawn": withdrawn, **sound}
+        for number, (row_id, g3, withdrawn) in enumerate([*changes, (9, 1.0, True), (None, 1.0, False)])
+    ]
+    gold, output = frame_of(spark, [*rows, {}], pupils.GRADEBOOK_SCHEMA), str(tmp_path)
+    inputs = gold, frame_of(spark, updates * 2, corrections.UPDATES_SCHEMA), output, PERIOD_ENDS[0]
+    with caplog.at_level(logging.INFO, "gradeworks"):
+        close = periods.close_period(*inputs)
+    assert (close.rows_added, close.rows_removed, close.rows_changed) == (1, 2, 2)
+    assert (close.gold_rows, close.failed_rows) == (8, 4)
+
+    stored = corrections.current_gold(spark, output)
+    assert str(dict(check_rows(stored).tally().first().rules)) in caplog.text
+    saved, expected = read_csv(spark, f"{output}/reports/run_ts={close.run_ts}", REPORT_SCHEMA), daily_report(stored)
+    assert_rows(saved.select(expected.columns), tuples(expected))
+    assert periods.close_period(*inputs) == close
+
+
+def test_a_close_that_leaves_gold_empty_publishes_nothing(spark, tmp_path):
+    gold = frame_of(spark, [{"row_id": 1}], pupils.GRADEBOOK_SCHEMA)
+    updates = frame_of(spark, [(1, 1, 0, True)], corrections.UPDATES_SCHEMA)
+    with pytest.raises(EmptyTableError):
+        periods.close_period(gold, updates, str(tmp_path), PERIOD_ENDS[0])
+    assert not (tmp_path / "reports").exists()
