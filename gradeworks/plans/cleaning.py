plain_csv_cleaning: stop shuffling records as wide rows

Symptom: Cleaning 900,000 records, 108 MB as CSV, wrote and read 473 MB of shuffle.
Evidence: Every record crossed two shuffles with all its columns, 151 MB to drop repeats and 149 MB to restore the input order; another 135 MB lay out the input files before the cleaner starts.
Fix: Find the first of each record from 128-bit fingerprints and positions, then put the text blocks in order and read just those records from them, so the clean table needs no sort.
Effect: at 1 GB of input CPU 992 -> 1060 s, shuffle 4.88 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 252 MB; at 6 GB of input CPU 4486 -> 4211 s, shuffle 29.29 -> 16.19 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 738 -> 302 MB; with hot keys, at 1 GB of input CPU 982 -> 1018 s, shuffle 5.00 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 403 -> 252 MB.

@@ -1,7 +1,7 @@
 """Clean the unified table: deduplicate, type, strip and filter it, and derive five features."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from gradeworks.operators.cleaning import COPIES, coerce_integer, distinct_rows,
 from gradeworks.operators.joins import look_up
 from gradeworks.operators.windows import running_total, with_first_and_count, with_ordered
 from gradeworks.sources.csv_tables import write_csv
+from gradeworks.sources.delimited import BLOCK_START
 from gradeworks.sources.folders import check_csv_files
 from gradeworks.sources.parquet import write_parquet
 from gradeworks.storage import join, materialize, materialize_with_totals
@@ -41,6 +42,9 @@ _SUMMARISED = ("row_id", "school", "subject", "studytime", "dalc", "walc", *pupi
 # Judged rows keep each measure as it was stored, and hold its integer value under this name.
 _INTEGER = {name: f"_integer_{name}" for name in pupils.MEASURES}
 
+# Turns a table of positions into the rows at those positions, keeping its other columns.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class CleaningResult:
@@ -65,6 +69,8 @@ def clean_csv_files(spark: SparkSession, location: str, output: str) -> Cleaning
 
     Records are numbered through all files in path order. The clean table is written in that order and
     without the numbers; the returned rows have them as ``record_no``.
+
+    Records are never shuffled as rows: one pass finds the first of each, and a second reads just those, in order.
     """
     files = check_csv_files(spark, location, separator=",")
     files.require_readable()
@@ -76,17 +82,24 @@ def clean_csv_files(spark: SparkSession, location: str, output: str) -> Cleaning
     sizes = with_ordered(sizes, [], ["file_path"], reached=running_total("n_records"))
     offsets = materialize(sizes.selectExpr("file_path", "reached - n_records AS earlier"))
     columns = [*pupils.COLUMNS, "subject"]
-    records = files.narrowed(lambda blocks: look_up(blocks, offsets, ["file_path"])).records(["earlier"], columns)
-    numbered = records.selectExpr("earlier + record_no AS record_no", *columns)
-    unified = coerce_integer(numbered, pupils.CODES, strict=False)
-    kept, set_aside, counts = _sort_out(unified, output, ["record_no"])
-    write_csv(kept.orderBy("record_no").drop("record_no"), join(output, "clean"))
+    files = files.narrowed(lambda blocks: look_up(blocks, offsets, ["file_path"])).in_sequence("earlier")
+
+    def fetch(places: DataFrame) -> DataFrame:
+        records = files.records_at(places, ["earlier"], columns)
+        numbered = records.selectExpr("earlier + record_no AS record_no", *columns, COPIES)
+        return coerce_integer(numbered, pupils.CODES, strict=False)
+
+    unified = coerce_integer(files.records([BLOCK_START], columns), pupils.CODES, strict=False)
+    kept, set_aside, counts = _sort_out(unified, output, [BLOCK_START, "record_no"], fetch)
+    write_csv(kept.drop("record_no"), join(output, "clean"))
     return CleaningResult(kept, set_aside, counts)
 
 
-def _sort_out(unified: DataFrame, output: str, position: Sequence[str]) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+def _sort_out(
+    unified: DataFrame, output: str, position: Sequence[str], fetch: Fetch | None = None
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """The rows to keep, the rows set aside as written, and the counts per step."""
-    judged, counts = materialize_with_totals(judge_distinct(unified, position), *_counts_per_step())
+    judged, counts = materialize_with_totals(judge_distinct(unified, position, fetch), *_counts_per_step())
     logger.info("Cleaning counts: %s", counts)
     fractional = judged.filter(F.col(OUTCOME) == NON_INTEGER).drop(COPIES, OUTCOME, *_INTEGER.values())
     return surviving_rows(judged), write_parquet(fractional, join(output, "set_aside")), counts
@@ -106,13 +119,17 @@ def cleaned(unified: DataFrame) -> DataFrame:
     return surviving_rows(judge_distinct(unified))
 
 
-def judge_distinct(unified: DataFrame, position: Sequence[str] = ("row_id",)) -> DataFrame:
+def judge_distinct(unified: DataFrame, position: Sequence[str] = ("row_id",), fetch: Fetch | None = None) -> DataFrame:
     """The distinct rows with their number of ``copies`` and their ``outcome``.
 
-    Rows are compared as stored, so two that differ only in padding both stay.
+    Rows are compared as stored, so two that differ only in padding both stay. If the caller can
+    ``fetch`` rows by their position, only their fingerprints are shuffled.
     """
     require_columns(unified, pupils.MEASURES)
-    return _judge(distinct_rows(unified, position))
+    if fetch is None:
+        return _judge(distinct_rows(unified, position))
+    keyed = unified.select(*position, fingerprint(unified.drop(*position).columns).alias("content"))
+    return _judge(fetch(distinct_rows(keyed, position).drop("content")))
 
 
 def surviving_rows(judged: DataFrame) -> DataFrame:

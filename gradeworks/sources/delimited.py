@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from gradeworks.errors import UnreadableInputError
 from gradeworks.functions.columns import quoted
+from gradeworks.operators.stacking import stack
 from gradeworks.sources.contents import Content, content_column, opened
 from gradeworks.sources.splitting import Fields
 from gradeworks.sources.unpacking import unpack_column
@@ -37,6 +38,8 @@ SEPARATOR = ";"
 # The spellings of a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 BLOCK_BYTES = 1 << 20
+# How many records of all files come before a block.
+BLOCK_START = "_block_start"
 
 _FACT_FIELDS = (
     "encoding string, status string, header array<string>, n_records bigint, n_short bigint, n_non_ascii bigint"
@@ -71,6 +74,11 @@ class CheckedFiles:
         """The files that a filter or a lookup on their own columns keeps."""
         return CheckedFiles(choose(self.blocks), self.separator)
 
+    def in_sequence(self, earlier: str) -> "CheckedFiles":
+        """The files that have records, with ``BLOCK_START``. Column ``earlier`` counts the records before a file."""
+        filled = self.blocks.filter("n_records > 0")
+        return CheckedFiles(filled.withColumn(BLOCK_START, F.col(earlier) + F.col("_records_before")), self.separator)
+
     def require_readable(self) -> None:
         """Raise, naming a file by its ``file_path``, unless all can be read."""
         if broken := self.facts.filter(F.col("status") != OK).select("file_path", "status").first():
@@ -87,6 +95,35 @@ class CheckedFiles:
         split = partial(_records, columns=[name.lower() for name in columns], with_headers=with_headers)
         return self._split(keep, split, fields).toDF(*keep, "record_no", *columns)
 
+    def records_at(self, places: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Those :meth:`records` of files :meth:`in_sequence` that ``places`` names, in that sequence.
+
+        A place is a ``BLOCK_START`` and a ``record_no``; its other columns are added to the record. Blocks are put in
+        order before they are split, because their text takes far fewer bytes in a shuffle than their rows would.
+        """
+        place = F.struct("record_no", *places.drop(BLOCK_START, "record_no").columns)
+        wanted = materialize(places.groupBy(BLOCK_START).agg(F.sort_array(F.collect_list(place)).alias("_places")))
+        # One shuffle by ranges both orders the blocks and gives each its places; a join and a sort would take two.
+        both = stack([self.blocks.select(BLOCK_START, *keep, "_records_before", "_block"), wanted])
+        filled = (F.first(name, ignorenulls=True).alias(name) for name in both.drop(BLOCK_START).columns)
+        paired = both.repartitionByRange(BLOCK_START).groupBy(BLOCK_START).agg(*filled)
+        blocks = paired.filter(F.isnotnull("_places")).orderBy(BLOCK_START)
+        texts = (F.lit(None).cast("string").alias(name) for name in columns)
+        schema = blocks.select(*keep, F.inline("_places"), *texts).schema
+        separator, names = self.separator, [name.lower() for name in columns]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _portions(batches):
+                block, record_no, *values = _records(_Lines(rows, separator), names, with_headers=False)
+                chosen = rows["_places"].flatten()
+                source = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["_places"]))
+                first = np.searchsorted(block, source)
+                found = first + chosen.field("record_no").to_numpy() - record_no[first]
+                own = (rows[name].take(source) for name in keep)
+                yield pa.record_batch([*own, *chosen.flatten(), *(text.take(found) for text in values)], schema.names)
+
+        return blocks.mapInArrow(run, schema)
+
     def value_counts(self, keep: Sequence[str]) -> DataFrame:
         """Partial counts ``n`` of each ``value`` under ``column_no`` and ``column_name``.
 
@@ -104,12 +141,9 @@ class CheckedFiles:
         separator = self.separator
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                portion = np.cumsum(pc.binary_length(batch["_block"])) // BLOCK_BYTES
-                for start, end in pairwise([*np.unique(portion, return_index=True)[1], len(batch)]):
-                    rows = batch[start:end]
-                    source, *columns = split(_Lines(rows, separator))
-                    yield pa.record_batch([*(rows[name].take(source) for name in keep), *columns], schema.names)
+            for rows in _portions(batches):
+                source, *columns = split(_Lines(rows, separator))
+                yield pa.record_batch([*(rows[name].take(source) for name in keep), *columns], schema.names)
 
         return blocks.mapInArrow(run, schema)
 
@@ -215,6 +249,14 @@ def _in_utf_8(text: bytes, encoding: str) -> bytes:
     return text if encoding == UTF_8 else text.decode(encoding).encode()
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks in runs of about ``BLOCK_BYTES``, so that small files are split together."""
+    for batch in batches:
+        portion = np.cumsum(pc.binary_length(batch["_block"])) // BLOCK_BYTES
+        for start, end in pairwise([*np.unique(portion, return_index=True)[1], len(batch)]):
+            yield batch[start:end]
+
+
 class _Lines:
     """The cells of several blocks. For each line: its block, its first cell, its width, and its number in the block."""
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def recorded_tasks(spark):
-    """A list that holds, once the block has ended, the row counts and the peak memory of each task in it."""
+    """A list that holds, once the block has ended, the row counts, shuffled bytes and peak memory of each task."""
     context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -33,6 +33,7 @@ def _task(metrics):
     return SimpleNamespace(
         read=metrics["Input Metrics"]["Records Read"],
         shuffled=metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+        shuffled_bytes=metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
         written=metrics["Output Metrics"]["Records Written"],
         memory=metrics["Peak Execution Memory"],
     )
