@@ -3,7 +3,7 @@
 They use no watermark, because a row counts however late it arrives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeworks import pupils
@@ -13,7 +13,7 @@ from gradeworks.operators.stacking import stack
 from gradeworks.plans.kpis import SCHOOL_AND_SUBJECT, final_grade_stats
 from gradeworks.plans.rules import STUDENT_KEY_COLUMN, check_rows
 from gradeworks.sources.batches import BucketedTables
-from gradeworks.storage import cached
+from gradeworks.storage import cached, exists, join
 from gradeworks.streaming.job import StreamJob, without_resent
 
 
@@ -26,12 +26,20 @@ class RunningAggregate(StreamJob):
     # Groups are dealt to buckets by hash, so a few groups would otherwise make as many files.
     n_buckets = 8
 
+    def to_stored(self, groups: DataFrame) -> DataFrame:
+        """Aggregated groups in the form that the stored table has."""
+        return groups
+
+    def from_stored(self, stored: DataFrame) -> DataFrame:
+        """The inverse of :meth:`to_stored`."""
+        return stored
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def revise(stored: DataFrame) -> list[DataFrame]:
-            return [latest_per_key(stored.union(batch), self.keys, [self.revision])]
+            return [self.to_stored(latest_per_key(self.from_stored(stored).union(batch), self.keys, [self.revision]))]
 
         with cached(batch):
-            self._groups.merge(batch_id, batch, revise)
+            self._groups.merge(batch_id, self.to_stored(batch), revise)
 
     def result(self) -> DataFrame:
         return self._groups.read("groups")
@@ -39,7 +47,7 @@ class RunningAggregate(StreamJob):
     @property
     def _groups(self) -> BucketedTables:
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets))
-        return BucketedTables(self.spark, self.folder, {"groups": self._changes.schema}, bucket)
+        return BucketedTables(self.spark, self.folder, {"groups": self.to_stored(self._changes).schema}, bucket)
 
 
 class RunningKpis(RunningAggregate):
@@ -53,19 +61,40 @@ class RunningKpis(RunningAggregate):
 
 
 class RepeatedKeys(RunningAggregate):
-    """The student keys that have occurred more than once among all gold rows so far."""
+    """The student keys that have occurred more than once among all gold rows so far.
+
+    Every distinct key is shuffled and kept as state, so there it is 16 bytes. It is stored as 32 hexadecimal digits.
+    """
 
     keys = (STUDENT_KEY_COLUMN,)
     revision = "n_repeats"
 
+    def __init__(self, source: DataFrame, folder: str, n_buckets: int | None = None):
+        # State cannot change its keys. A job that began with hexadecimal ones, in the folder "progress", keeps them.
+        self._has_short_keys = not exists(source.sparkSession, join(folder, "progress"))
+        super().__init__(source, folder, n_buckets)
+        if self._has_short_keys:
+            self.progress = join(folder, "short_key_progress")
+
     def transform(self, source: DataFrame) -> DataFrame:
-        seen = source.groupBy(row_key(source, pupils.STUDENT_KEY).alias(STUDENT_KEY_COLUMN)).agg(
+        seen = source.groupBy(self._state_key(row_key(source, pupils.STUDENT_KEY)).alias(STUDENT_KEY_COLUMN)).agg(
             F.min("row_id").alias("first_row_id"),
             F.max("row_id").alias("last_row_id"),
             (F.count("*") - 1).alias("n_repeats"),
         )
         return seen.filter("n_repeats > 0")
 
+    def to_stored(self, groups: DataFrame) -> DataFrame:
+        key = F.col(STUDENT_KEY_COLUMN)
+        return groups.withColumn(STUDENT_KEY_COLUMN, F.lower(F.hex(key)) if self._has_short_keys else key)
+
+    def from_stored(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn(STUDENT_KEY_COLUMN, self._state_key(F.col(STUDENT_KEY_COLUMN)))
+
+    def _state_key(self, digits: Column) -> Column:
+        # The cast keeps the bytes as they are. Spark's fast aggregation map takes string keys, but no binary ones.
+        return F.unhex(digits).cast("string") if self._has_short_keys else digits
+
 
 class DailyVerdicts(RunningAggregate):
     """A quality verdict on each day's corrections, revised when late ones arrive. Resent ones count once."""

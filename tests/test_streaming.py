@@ -1,13 +1,16 @@
 """Streaming jobs fed in many batches, with restarts and a crash, end where a single pass would."""
 
+from hashlib import md5
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gradeworks import pupils
+from gradeworks.functions.keys import row_key
 from gradeworks.plans.corrections import UPDATES_SCHEMA, rejected_updates
 from gradeworks.plans.rules import check_rows
 from gradeworks.queries import streams
@@ -18,8 +21,9 @@ from gradeworks.sources.parquet import load_gradebook, load_table, write_parquet
 from gradeworks.streaming.corrections import GoldUpsert, TopPupils
 from gradeworks.streaming.ingest import FileIngest
 from gradeworks.streaming.job import read_stream
-from gradeworks.streaming.monitors import CorrectionRouter, DailyVerdicts, RepeatedKeys, RunningKpis
+from gradeworks.streaming.monitors import CorrectionRouter, DailyVerdicts, RepeatedKeys, RunningAggregate, RunningKpis
 from tests.support.frames import arrow_table, assert_rows, frame_of, run_statement, settings, stored_rows, tuples
+from tests.support.metrics import recorded_tasks
 
 
 @pytest.fixture(autouse=True)
@@ -99,6 +103,45 @@ def test_a_flood_of_resent_copies_does_not_reach_the_state(spark, tmp_path, job)
     assert feed.job().result().count() == 1
 
 
+def test_a_student_key_and_its_counts_are_shuffled_in_few_bytes(spark, tmp_path):
+    feed, n_keys = Feed(spark, tmp_path, pupils.GRADEBOOK_SCHEMA, RepeatedKeys), 20_000
+    feed.deliver([{"row_id": row_id, "school": str(min(row_id, n_keys))} for row_id in range(1, 25_001)])
+    with recorded_tasks(spark) as tasks:
+        repeated = feed.job().catch_up()
+    assert_rows(repeated.drop("student_key"), [(n_keys, 25_000, 5_000)])
+    assert 0 < sum(task.shuffled_bytes for task in tasks) < 35 * n_keys
+
+
+def test_null_values_and_repeated_rows_are_stored_under_hexadecimal_keys(spark, tmp_path):
+    feed = Feed(spark, tmp_path, pupils.GRADEBOOK_SCHEMA, RepeatedKeys)
+    feed.deliver([])
+    assert feed.job().catch_up().dtypes[0] == ("student_key", "string")
+    feed.deliver([{"row_id": 1}, {"row_id": 1}, {"school": "A|", "sex": ""}, {"row_id": 2, "school": ""}])
+    feed.job().catch_up()
+    feed.deliver([{"row_id": 3, "school": "nan", "g1": float("nan")}, {"school": "A", "sex": "|"}])
+    all_null, with_bars = (md5(start + b"|nan" * 6).hexdigest() for start in (b"nan|nan", b"A||"))
+    expected = [(all_null, 1, 3, 2), (with_bars, None, None, 1)]
+    assert_rows(feed.job().catch_up(), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "job" / "groups")).drop("bucket"), expected)
+
+
+def test_a_job_whose_state_has_hexadecimal_keys_resumes_with_its_counts(spark, tmp_path):
+    class HexadecimalKeys(RunningAggregate):
+        keys, revision = RepeatedKeys.keys, RepeatedKeys.revision
+
+        def transform(self, source):
+            counts = "min(row_id) AS first_row_id", "max(row_id) AS last_row_id", "count(*) - 1 AS n_repeats"
+            seen = source.groupBy(row_key(source, pupils.STUDENT_KEY).alias("student_key")).agg(*map(F.expr, counts))
+            return seen.filter("n_repeats > 0")
+
+    jobs = iter([HexadecimalKeys, RepeatedKeys])
+    feed = Feed(spark, tmp_path, pupils.GRADEBOOK_SCHEMA, lambda *args: next(jobs)(*args))
+    feed.deliver([(1, "A"), (2, "B"), (3, "B")])
+    feed.job().catch_up()
+    feed.deliver([(4, "A"), (5, "B")])
+    assert_rows(feed.job().catch_up().drop("student_key"), [(1, 4, 1), (2, 5, 2)])
+
+
 def test_gold_upsert(spark, odd_dir, tmp_path):
     feed = Feed(spark, tmp_path, UPDATES_SCHEMA, lambda *args: GoldUpsert(load_gradebook(spark, odd_dir), *args))
     result = feed.deliver_unsteadily(stored_rows(odd_dir, "grade_updates"))
